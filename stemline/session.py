@@ -19,6 +19,7 @@ def local_session(master: str = "local[*]", shuffle_partitions: int = 8, checkpo
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     if checkpoint_dir:

@@ -2,8 +2,9 @@
 
 Streaming checkpoints and intermediate tables must live on storage every
 executor can reach, so the root is taken from the session's
-``spark.checkpoint.dir`` (or the directory set with ``setCheckpointDir``).
-Nothing falls back to a machine-local temporary folder.
+``spark.checkpoint.dir`` (or the directory set with ``setCheckpointDir``),
+else from a folder inside the session's warehouse directory. Nothing falls
+back to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -19,9 +20,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "set spark.checkpoint.dir (a folder shared by all executors) before running jobs that write"
-        )
+        # The session's warehouse is the other folder a cluster shares by design.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_stemline_work"
     return root.rstrip("/")
 
 

@@ -308,3 +308,37 @@ def cross_validated_classifier_choice(spark: SparkSession, tables_dir: str, fold
              "NaiveBayesModel": "NaiveBayes", "RandomForestClassificationModel": "RandomForest"}
     rows = [(n, float(a), names.get(best) == n) for n, a in zip(CLASSIFIERS, model.avgMetrics)]
     return spark.createDataFrame(rows, "classifier string, mean_accuracy double, chosen boolean")
+
+
+def decision_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best single threshold split of the training rows by Gini impurity."""
+    from stemline.operators.stump import best_stump
+
+    train, _ = split_holdout(usable_rows(observations(spark, tables_dir)))
+    return best_stump(train)
+
+
+def daily_retrain_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each landing day, naive Bayes trained on all earlier usable rows, scored on that day's rows.
+
+    Per-day sufficient statistics are summed over all earlier days with one
+    range join of the (small) day list against the (small) per-day
+    statistics, so no row is read more than once per aggregation.
+    """
+    from stemline.operators.generate import bounded_broadcast
+    from stemline.operators.naive_bayes import models_from_stats, predict_with, sufficient_stats
+
+    usable = usable_rows(observations(spark, tables_dir)).withColumn("day", F.to_date("landed_at"))
+    stats = sufficient_stats(usable, "day")
+    days = usable.select(F.col("day").alias("target_day")).distinct()
+    earlier = bounded_broadcast(days, 100_000).join(stats, F.col("day") < F.col("target_day"))
+    sums = [c for c in stats.columns if c.startswith("s_")]
+    cum = earlier.groupBy("target_day", LABEL).agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in sums])
+    models = models_from_stats(cum, "target_day").withColumnRenamed("target_day", "day")
+    pred = predict_with(usable, models, "day")
+    correct = F.coalesce(F.col(LABEL) == F.col("predicted_label"), F.lit(False)).cast("int")
+    return pred.groupBy("day").agg(
+        F.first("n_train").alias("n_train"),
+        F.count("*").alias("n_rows"),
+        F.sum(correct).cast("bigint").alias("n_correct"),
+    ).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))

@@ -10,6 +10,7 @@ from stemline.functions.checks import observation_status
 from stemline.operators.features import assemble_features, categorical_codes, features_as_array
 from stemline.operators.records import cast_features, unpivot_features
 from stemline.sources.tables import read_table
+from stemline.plans import sql_fragments as q
 from stemline.workspace import run_folder
 
 LANDED_COLUMNS = (
@@ -204,3 +205,41 @@ def compact_landed_folder(spark: SparkSession, tables_dir: str, target_file_byte
     out = output or run_folder(spark, "observations-compacted")
     version = compact_folder(spark, table_path(tables_dir, "observations"), out, target_file_bytes)
     return spark.read.parquet(version)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+CAST_MEASUREMENTS_SQL = (
+    "SELECT obs_id, batch_id, " + ", ".join(f"{q.num(f)} AS {f}" for f in q.FEATURES) + " FROM observations"
+)
+
+VALIDATE_OBSERVATIONS_SQL = "WITH " + q.status_cte() + " SELECT obs_id, batch_id, status FROM st"
+
+DEDUPE_LANDED_OBSERVATIONS_SQL = (
+    "SELECT obs_id, batch_id, SepalLength, PetalLength, SepalWidth, PetalWidth, flower, station, "
+    "_corrupt_record, landed_at FROM (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY batch_id, "
+    "landed_at, SepalLength NULLS FIRST, PetalLength NULLS FIRST, SepalWidth NULLS FIRST, "
+    "PetalWidth NULLS FIRST, flower NULLS FIRST, station NULLS FIRST, _corrupt_record NULLS FIRST) AS r "
+    "FROM observations) WHERE r = 1"
+)
+
+LANDED_BATCH_REPORT_SQL = (
+    "WITH " + q.status_cte() + ", fb AS (SELECT obs_id, min(batch_id) AS first_batch FROM observations GROUP BY obs_id) "
+    "SELECT batch_id, count(*) AS n_rows, "
+    "count(*) FILTER (WHERE status = 'ok') AS n_ok, "
+    "count(*) FILTER (WHERE status = 'corrupt') AS n_corrupt, "
+    "count(*) FILTER (WHERE status = 'unusable_measurement') AS n_unusable, "
+    "count(*) FILTER (WHERE status = 'missing_label') AS n_missing_label, "
+    "min(landed_at) AS first_landed_at, "
+    "count(*) FILTER (WHERE batch_id > first_batch) AS n_relanded "
+    "FROM st JOIN fb USING (obs_id) GROUP BY batch_id"
+)
+
+FEATURE_SUMMARY_BY_LABEL_SQL = (
+    "WITH " + q.status_cte() + ", u AS (SELECT flower AS label, "
+    + ", ".join(f"d_{f} AS {f}" for f in q.FEATURES)
+    + " FROM st WHERE status = 'ok'), x AS (UNPIVOT u ON "
+    + ", ".join(q.FEATURES)
+    + " INTO NAME feature VALUE value) SELECT label, feature, count(value) AS n, avg(value) AS mean, "
+    "stddev_samp(value) AS stddev, min(value) AS min_value, max(value) AS max_value FROM x GROUP BY label, feature"
+)

@@ -23,6 +23,7 @@ from stemline.operators.classifiers import (
 )
 from stemline.operators.metrics import confusion, evaluate, grouped_accuracy, precision_recall
 from stemline.plans.landed import observations, usable_rows
+from stemline.plans import sql_fragments as q
 from stemline.workspace import list_dir, run_folder
 
 
@@ -342,3 +343,83 @@ def daily_retrain_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count("*").alias("n_rows"),
         F.sum(correct).cast("bigint").alias("n_correct"),
     ).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_NB_HOLDOUT = (
+    "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), "
+    "te AS (SELECT * FROM us WHERE obs_id % 5 = 0), " + q.naive_bayes_ctes("tr", "te", "rid") + ", "
+    "pr AS (SELECT te.obs_id, te.station, te.label, p.predicted_label FROM te JOIN nb_p p ON p.rid = te.rid) "
+)
+
+NAIVE_BAYES_HOLDOUT_PREDICTIONS_SQL = _NB_HOLDOUT + "SELECT obs_id, label, predicted_label FROM pr"
+
+CONFUSION_MATRIX_SQL = _NB_HOLDOUT + (
+    "SELECT label, predicted_label, count(*) AS n_rows FROM pr GROUP BY label, predicted_label"
+)
+
+ACCURACY_BY_STATION_SQL = _NB_HOLDOUT + (
+    "SELECT station, count(*) AS n_rows, CAST(sum(CAST(label = predicted_label AS INT)) AS BIGINT) AS n_correct, "
+    "sum(CAST(label = predicted_label AS INT)) / count(*) AS accuracy FROM pr GROUP BY station"
+)
+
+PER_LABEL_PRECISION_RECALL_SQL = _NB_HOLDOUT + (
+    ", sides AS (SELECT label AS lab, 1 AS t, 0 AS p, CAST(label = predicted_label AS INT) AS c FROM pr "
+    "UNION ALL SELECT predicted_label, 0, 1, 0 FROM pr), "
+    "agg AS (SELECT lab AS label, CAST(sum(t) AS BIGINT) AS n_true, CAST(sum(p) AS BIGINT) AS n_predicted, "
+    "CAST(sum(c) AS BIGINT) AS n_correct FROM sides GROUP BY lab), "
+    "pr2 AS (SELECT *, CASE WHEN n_predicted > 0 THEN n_correct / n_predicted END AS precision, "
+    "CASE WHEN n_true > 0 THEN n_correct / n_true END AS recall FROM agg) "
+    "SELECT label, n_true, n_predicted, n_correct, precision, recall, "
+    "CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1 FROM pr2"
+).replace("pr AS (SELECT te.obs_id", "pr AS (SELECT te.obs_id", 1)
+
+NAIVE_BAYES_MODEL_PARAMETERS_SQL = (
+    "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), te AS (SELECT * FROM tr LIMIT 0), "
+    + q.naive_bayes_ctes("tr", "te", "rid") + " "
+    + " UNION ALL ".join(
+        f"SELECT label, CAST(li AS INT) AS label_index, '{s}' AS feature, t{i} AS theta, prior FROM nb_m"
+        for i, s in enumerate(q.SLOTS)
+    )
+)
+
+NAIVE_BAYES_CLASS_PROBABILITIES_SQL = (
+    "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), "
+    "te AS (SELECT obs_id AS rid, any_value(f0) AS f0, any_value(f1) AS f1, any_value(f2) AS f2, "
+    "any_value(f3) AS f3 FROM us WHERE obs_id % 5 = 0 GROUP BY obs_id), "
+    + q.naive_bayes_ctes("tr", "te", "rid")
+    + ", mx AS (SELECT rid, max(score) AS top FROM nb_s GROUP BY rid), "
+    "e AS (SELECT nb_s.rid, cand, exp(score - top) AS w FROM nb_s JOIN mx USING (rid)) "
+    "SELECT rid AS obs_id, cand AS label, w / sum(w) OVER (PARTITION BY rid) AS probability FROM e"
+)
+
+LEAST_CONFIDENT_PREDICTIONS_SQL = (
+    "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), "
+    "te AS (SELECT obs_id AS rid, any_value(label) AS label, any_value(f0) AS f0, any_value(f1) AS f1, "
+    "any_value(f2) AS f2, any_value(f3) AS f3 FROM us WHERE obs_id % 5 = 0 GROUP BY obs_id), "
+    + q.naive_bayes_ctes("tr", "te", "rid")
+    + ", mx AS (SELECT rid, max(score) AS top FROM nb_s GROUP BY rid), "
+    "c AS (SELECT nb_s.rid, 1 / sum(exp(score - top)) AS confidence FROM nb_s JOIN mx USING (rid) GROUP BY nb_s.rid) "
+    "SELECT te.rid AS obs_id, te.label, p.predicted_label, c.confidence FROM te JOIN nb_p p ON p.rid = te.rid "
+    "JOIN c ON c.rid = te.rid ORDER BY confidence, obs_id LIMIT 100"
+)
+
+DAILY_RETRAIN_NAIVE_BAYES_SQL = (
+    "WITH " + q.usable_slots_cte() + ", ud AS (SELECT *, CAST(" + q.utc("landed_at") + " AS DATE) AS day FROM us), "
+    "days AS (SELECT DISTINCT day AS tday FROM ud), "
+    "c AS (SELECT day, label, count(*) AS n, sum(f0) s0, sum(f1) s1, sum(f2) s2, sum(f3) s3 FROM ud GROUP BY day, label), "
+    "cum AS (SELECT tday, label, sum(n) AS n, sum(s0) s0, sum(s1) s1, sum(s2) s2, sum(s3) s3 "
+    "FROM days JOIN c ON c.day < days.tday GROUP BY tday, label), "
+    "i AS (SELECT *, row_number() OVER (PARTITION BY tday ORDER BY n DESC, label) - 1 AS li, "
+    "sum(n) OVER (PARTITION BY tday) AS nn, count(*) OVER (PARTITION BY tday) AS k FROM cum), "
+    "m AS (SELECT tday, label, li, nn, ln((n + 1) / (nn + k)) AS prior, "
+    + ", ".join(f"ln((s{i} + 1) / (s0 + s1 + s2 + s3 + 4)) AS t{i}" for i in range(4))
+    + " FROM i), "
+    "s AS (SELECT x.rid, x.label AS true_label, m.tday, m.nn, m.label AS cand, m.li, "
+    "m.prior + (x.f0 * m.t0 + x.f1 * m.t1 + x.f2 * m.t2 + x.f3 * m.t3) AS score FROM ud x JOIN m ON x.day = m.tday), "
+    "p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY score DESC, li) AS r FROM s) WHERE r = 1) "
+    "SELECT tday AS day, CAST(any_value(nn) AS BIGINT) AS n_train, count(*) AS n_rows, "
+    "CAST(sum(CAST(true_label = cand AS INT)) AS BIGINT) AS n_correct, "
+    "sum(CAST(true_label = cand AS INT)) / count(*) AS accuracy FROM p GROUP BY tday"
+)

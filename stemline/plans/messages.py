@@ -13,6 +13,7 @@ from stemline.operators.records import landed_messages, message_values, parse_me
 from stemline.plans.landed import observations, usable_rows
 from stemline.sources.sinks import write_outcomes
 from stemline.sources.tables import read_table
+from stemline.plans import sql_fragments as q
 from stemline.workspace import run_folder
 
 
@@ -143,3 +144,125 @@ def daily_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.join(F.broadcast(train_means), "feature", "left").select(
         "day", "feature", "n", "mean", "train_mean", (F.col("mean") - F.col("train_mean")).alias("shift")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_KEY = "topic, kafka_partition, msg_offset"
+
+MESSAGE_PAYLOADS_SQL = f"SELECT {_KEY}, value FROM messages WHERE {q.has_content('value')}"
+
+MESSAGE_ROW_IDS_SQL = (
+    f"SELECT {_KEY}, sha256(topic || ':' || CAST(kafka_partition AS VARCHAR) || ':' || CAST(msg_offset AS VARCHAR)) "
+    f"AS row_id FROM messages WHERE {q.has_content('value')}"
+)
+
+DEDUPE_REPLAYED_MESSAGES_SQL = (
+    f"SELECT {_KEY}, any_value(msg_key) AS msg_key, any_value(value) AS value, any_value(ts) AS ts, "
+    f"count(*) AS n_copies FROM messages GROUP BY {_KEY}"
+)
+
+PARTITION_OFFSET_RANGES_SQL = (
+    "SELECT topic, kafka_partition, min(msg_offset) AS min_offset, max(msg_offset) AS max_offset, "
+    "count(*) AS n_rows, count(DISTINCT msg_offset) AS n_offsets, "
+    "max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS n_missing "
+    "FROM messages GROUP BY topic, kafka_partition"
+)
+
+OFFSET_GAPS_SQL = (
+    "WITH d AS (SELECT DISTINCT topic, kafka_partition, msg_offset FROM messages), "
+    "l AS (SELECT *, lag(msg_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY msg_offset) AS prev FROM d) "
+    "SELECT topic, kafka_partition, prev + 1 AS gap_start, msg_offset - 1 AS gap_end, "
+    "msg_offset - prev - 1 AS gap_size FROM l WHERE msg_offset - prev > 1"
+)
+
+LATE_MESSAGE_REPORT_SQL = (
+    f"WITH d AS (SELECT {_KEY}, any_value(msg_key) AS msg_key, any_value(ts) AS ts FROM messages GROUP BY {_KEY}), "
+    "p AS (SELECT *, max(ts) OVER (PARTITION BY topic, kafka_partition ORDER BY msg_offset "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max_ts FROM d) "
+    f"SELECT {_KEY}, msg_key, ts, prev_max_ts, (epoch_us(prev_max_ts) - epoch_us(ts)) / 1e6 AS lag_seconds "
+    "FROM p WHERE (epoch_us(prev_max_ts) - epoch_us(ts)) / 1e6 > 60"
+)
+
+TOP_STATIONS_BY_MESSAGES_SQL = (
+    f"WITH d AS (SELECT {_KEY}, any_value(msg_key) AS msg_key FROM messages GROUP BY {_KEY}), "
+    "c AS (SELECT msg_key, count(*) AS n_messages FROM d GROUP BY msg_key), "
+    "t AS (SELECT sum(n_messages) AS total FROM c) "
+    "SELECT CAST(row_number() OVER (ORDER BY n_messages DESC, msg_key) AS INT) AS rank, msg_key, n_messages, "
+    "n_messages / total AS share FROM c, t WHERE msg_key IS NOT NULL ORDER BY n_messages DESC, msg_key LIMIT 10"
+)
+
+LABEL_DISTRIBUTION_SQL = (
+    "WITH " + q.parsed_messages_cte() + ", c AS (SELECT topic, flower AS label, count(*) AS n_rows FROM pm "
+    "WHERE _corrupt_record IS NULL GROUP BY topic, flower) "
+    "SELECT topic, label, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY topic) AS share FROM c"
+)
+
+_REASON = (
+    "CASE WHEN value IS NULL THEN 'null_value' "
+    f"WHEN NOT {q.has_content('value')} THEN 'blank_value' "
+    "WHEN _corrupt_record IS NOT NULL THEN 'not_one_object' "
+    "WHEN " + " OR ".join(f"{f} IS NULL" for f in q.FEATURES) + " THEN 'missing_measurement' "
+    f"WHEN NOT {q.all_usable(q.FEATURES)} THEN 'bad_measurement' "
+    "WHEN flower IS NULL THEN 'missing_label' END"
+)
+
+QUARANTINE_BAD_MESSAGES_SQL = (
+    "WITH " + q.parsed_messages_cte("pm", keep_blank=True) + f", r AS (SELECT *, {_REASON} AS reason FROM pm) "
+    f"SELECT {_KEY}, reason, value FROM r WHERE reason IS NOT NULL"
+)
+
+INGEST_ERRORS_PER_HOUR_SQL = (
+    "WITH " + q.parsed_messages_cte("pm", keep_blank=True) + f", r AS (SELECT *, {_REASON} AS reason FROM pm) "
+    "SELECT topic, date_trunc('hour', " + q.utc("ts") + ") AS window_start, coalesce(reason, 'ok') AS reason, "
+    "count(*) AS n_rows FROM r GROUP BY ALL"
+)
+
+UNSEEN_LABEL_REPORT_SQL = (
+    "WITH " + q.parsed_messages_cte() + ", " + q.status_cte() + ", "
+    "tl AS (SELECT DISTINCT flower FROM st WHERE status = 'ok') "
+    "SELECT flower AS label, count(*) AS n_rows, min(ts) AS first_ts FROM pm "
+    "WHERE flower IS NOT NULL AND flower NOT IN (SELECT flower FROM tl) GROUP BY flower"
+)
+
+DAILY_FEATURE_MEANS_SQL = (
+    "WITH " + q.parsed_messages_cte() + ", " + q.status_cte() + ", "
+    "mu AS (UNPIVOT (SELECT CAST(" + q.utc("ts") + " AS DATE) AS day, " + ", ".join(q.FEATURES) + " FROM pm) "
+    "ON " + ", ".join(q.FEATURES) + " INTO NAME feature VALUE value), "
+    "tu AS (UNPIVOT (SELECT " + ", ".join(f"d_{f} AS {f}" for f in q.FEATURES) + " FROM st WHERE status = 'ok') "
+    "ON " + ", ".join(q.FEATURES) + " INTO NAME feature VALUE value), "
+    "tm AS (SELECT feature, avg(value) AS train_mean FROM tu GROUP BY feature), "
+    "dm AS (SELECT day, feature, count(*) AS n, avg(value) AS mean FROM mu WHERE " + q.usable("value")
+    + " GROUP BY day, feature) "
+    "SELECT day, feature, n, mean, train_mean, mean - train_mean AS shift FROM dm LEFT JOIN tm USING (feature)"
+)
+
+_KIND = (
+    "CASE WHEN k IS NULL THEN 'missing' WHEN k = 'NULL' THEN 'null' "
+    "WHEN k IN ('UBIGINT', 'BIGINT', 'HUGEINT') THEN 'integer' WHEN k = 'DOUBLE' THEN 'decimal' "
+    "WHEN k = 'VARCHAR' THEN 'string' ELSE 'other' END"
+)
+
+PAYLOAD_TYPE_DRIFT_BY_DAY_SQL = (
+    "WITH o AS (SELECT CAST(" + q.utc("ts") + " AS DATE) AS day, value FROM messages WHERE "
+    + q.is_object("value") + "), "
+    "k AS (" + " UNION ALL ".join(
+        f"SELECT day, '{f}' AS field, json_type(value, '$.{f}') AS k FROM o" for f in (*q.FEATURES, "flower")
+    ) + ") "
+    f"SELECT day, field, {_KIND} AS kind, count(*) AS n_rows FROM k GROUP BY ALL"
+)
+
+INFER_MESSAGE_SCHEMA_SQL = (
+    "WITH o AS (SELECT value FROM messages WHERE " + q.is_object("value") + "), "
+    "f AS (SELECT value, unnest(json_keys(value)) AS field FROM o), "
+    "k AS (SELECT field, json_type(value, '$.\"' || field || '\"') AS k FROM f), "
+    "c AS (SELECT field, count(*) AS n_present, count(*) FILTER (WHERE k = 'NULL') AS n_null, "
+    "count(*) FILTER (WHERE k IN ('UBIGINT', 'BIGINT', 'HUGEINT')) AS n_int, "
+    "count(*) FILTER (WHERE k = 'DOUBLE') AS n_dec, count(*) FILTER (WHERE k = 'VARCHAR') AS n_str, "
+    "count(*) FILTER (WHERE k = 'OBJECT') AS n_obj, count(*) FILTER (WHERE k = 'BOOLEAN') AS n_bool, "
+    "count(*) FILTER (WHERE k = 'ARRAY') AS n_arr FROM k GROUP BY field) "
+    "SELECT field, CASE WHEN n_present = n_null THEN 'string' WHEN n_str > 0 THEN 'string' "
+    "WHEN n_int = n_present - n_null THEN 'bigint' WHEN n_int + n_dec = n_present - n_null THEN 'double' "
+    "WHEN n_obj = n_present - n_null THEN 'struct' WHEN n_bool = n_present - n_null THEN 'boolean' "
+    "WHEN n_arr = n_present - n_null THEN 'array' ELSE 'string' END AS spark_type, n_present, n_null FROM c"
+)

@@ -34,7 +34,7 @@ def has_content(x: str) -> str:
 
 
 def is_object(x: str) -> str:
-    return f"COALESCE(json_valid({x}) AND json_type({x}) = 'OBJECT', false)"
+    return f"(CASE WHEN json_valid({x}) THEN json_type({x}) = 'OBJECT' ELSE false END)"
 
 
 def json_measurement(x: str, name: str) -> str:

@@ -24,6 +24,24 @@ CASES = {
 }
 
 
+CASES.update({
+    "message_payloads": (messages.message_payloads, messages.MESSAGE_PAYLOADS_SQL),
+    "message_row_ids": (messages.message_row_ids, messages.MESSAGE_ROW_IDS_SQL),
+    "dedupe_replayed_messages": (messages.dedupe_replayed_messages, messages.DEDUPE_REPLAYED_MESSAGES_SQL),
+    "partition_offset_ranges": (messages.partition_offset_ranges, messages.PARTITION_OFFSET_RANGES_SQL),
+    "offset_gaps": (messages.offset_gaps, messages.OFFSET_GAPS_SQL),
+    "late_message_report": (messages.late_message_report, messages.LATE_MESSAGE_REPORT_SQL),
+    "top_stations_by_messages": (messages.top_stations_by_messages, messages.TOP_STATIONS_BY_MESSAGES_SQL),
+    "label_distribution": (messages.label_distribution, messages.LABEL_DISTRIBUTION_SQL),
+    "quarantine_bad_messages": (messages.quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
+    "ingest_errors_per_hour": (messages.ingest_errors_per_hour, messages.INGEST_ERRORS_PER_HOUR_SQL),
+    "unseen_label_report": (messages.unseen_label_report, messages.UNSEEN_LABEL_REPORT_SQL),
+    "daily_feature_means": (messages.daily_feature_means, messages.DAILY_FEATURE_MEANS_SQL),
+    "payload_type_drift_by_day": (messages.payload_type_drift_by_day, messages.PAYLOAD_TYPE_DRIFT_BY_DAY_SQL),
+    "infer_message_schema": (messages.infer_message_schema, messages.INFER_MESSAGE_SCHEMA_SQL),
+})
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, name):
     fn, sql = CASES[name]

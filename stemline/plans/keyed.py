@@ -17,6 +17,7 @@ from stemline.plans.landed import observations, usable_rows
 from stemline.plans.models import train_and_save
 from stemline.sources.sinks import publish_messages, read_version, write_version
 from stemline.sources.tables import read_table
+from stemline.plans import sql_fragments as q
 from stemline.workspace import run_folder
 
 KEYED_FEATURES = tuple(KEYED_TO_PAYLOAD)
@@ -139,3 +140,69 @@ def naive_bayes_score_keyed_table(spark: SparkSession, tables_dir: str) -> DataF
     """Naive Bayes trained on every usable landed row, applied to every scorable keyed row."""
     pred = keyed_predictions(spark, tables_dir, "NaiveBayes")
     return pred.select("id", F.col(LABEL).alias("label"), F.col("predictedLabel").alias("predicted_label"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_COLS = "id, sepal_length, sepal_width, petal_length, petal_width, flower, station, seq, updated_at"
+_MEAS = ("sepal_length", "sepal_width", "petal_length", "petal_width")
+
+
+def _upsert_sql(where: str = "") -> str:
+    return (
+        f"WITH u AS (SELECT {_COLS} FROM specimen_updates {where}), "
+        "l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS r FROM u) "
+        "WHERE r = 1) "
+        f"SELECT {_COLS} FROM l UNION ALL SELECT {_COLS} FROM specimens WHERE id NOT IN (SELECT id FROM l)"
+    )
+
+
+UPSERT_SPECIMEN_UPDATES_SQL = _upsert_sql()
+
+KEYED_SNAPSHOT_AS_OF_SQL = _upsert_sql(f"WHERE updated_at <= TIMESTAMPTZ '{DEFAULT_AS_OF}+00'")
+
+SPECIMEN_CHANGE_HISTORY_SQL = (
+    "SELECT id, count(DISTINCT seq) AS n_versions, count(*) AS n_rows, min(seq) AS first_seq, max(seq) AS last_seq, "
+    "arg_max(updated_at, seq) AS last_updated_at, count(DISTINCT flower) AS n_labels, "
+    "id IN (SELECT id FROM specimens) AS existed FROM specimen_updates GROUP BY id"
+)
+
+UPSERT_BATCH_SUMMARY_SQL = (
+    "WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS r "
+    "FROM specimen_updates) WHERE r = 1), "
+    "j AS (SELECT l.*, c.id AS cid, c.seq AS cseq, "
+    + " AND ".join(f"l.{c} IS NOT DISTINCT FROM c.{c}" for c in _COLS.split(", "))
+    + " AS same FROM l LEFT JOIN specimens c ON c.id = l.id) "
+    "SELECT (SELECT count(*) FROM specimen_updates) AS n_update_rows, count(*) AS n_ids_updated, "
+    "count(*) FILTER (WHERE cid IS NULL) AS n_inserted, "
+    "count(*) FILTER (WHERE cid IS NOT NULL AND NOT same) AS n_replaced, "
+    "count(*) FILTER (WHERE cid IS NOT NULL AND same) AS n_same, "
+    "count(*) FILTER (WHERE cid IS NOT NULL AND seq < cseq) AS n_stale FROM j"
+)
+
+VALIDATE_KEYED_TABLE_SQL = (
+    "SELECT id, reason FROM (SELECT id, CASE WHEN "
+    + " OR ".join(f"{c} IS NULL" for c in _MEAS)
+    + f" THEN 'missing_measurement' WHEN NOT {q.all_usable(_MEAS)} THEN 'bad_measurement' "
+    "WHEN flower IS NULL THEN 'missing_label' END AS reason FROM specimens) WHERE reason IS NOT NULL"
+)
+
+INDEX_KEYED_LABELS_SQL = (
+    "SELECT label, CAST(row_number() OVER (ORDER BY n_rows DESC, label) - 1 AS INT) AS label_index, n_rows "
+    "FROM (SELECT flower AS label, count(*) AS n_rows FROM specimens WHERE flower IS NOT NULL GROUP BY flower)"
+)
+
+PREVIEW_SPECIMENS_SQL = f"SELECT {_COLS} FROM specimens ORDER BY id LIMIT 20"
+
+EXPORT_KEYED_TABLE_FOR_TRAINING_SQL = (
+    "SELECT id, sepal_length AS SepalLength, petal_length AS PetalLength, sepal_width AS SepalWidth, "
+    f"petal_width AS PetalWidth, flower, station FROM specimens WHERE flower IS NOT NULL AND {q.all_usable(_MEAS)}"
+)
+
+NAIVE_BAYES_SCORE_KEYED_TABLE_SQL = (
+    "WITH " + q.usable_slots_cte() + ", "
+    "te AS (SELECT id AS rid, flower AS label, petal_length AS f0, petal_width AS f1, sepal_length AS f2, "
+    f"sepal_width AS f3 FROM specimens WHERE {q.all_usable(_MEAS)}), "
+    + q.naive_bayes_ctes("us", "te", "rid")
+    + " SELECT te.rid AS id, te.label, p.predicted_label FROM te JOIN nb_p p ON p.rid = te.rid"
+)

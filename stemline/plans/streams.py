@@ -21,6 +21,7 @@ from stemline.plans.models import train_and_save
 from stemline.sources.messages import MESSAGE_COLUMNS, message_table_stream, parse_topics
 from stemline.sources.sinks import read_version
 from stemline.streaming import ingest, scoring, windows
+from stemline.plans import sql_fragments as q
 from stemline.workspace import run_folder
 
 TIMEOUT_S = 3600
@@ -163,3 +164,51 @@ def land_train_score_end_to_end(spark: SparkSession, tables_dir: str, name: str
         [(counts["n_landed"], counts["n_trained"] or 0, m["n_rows"], m["accuracy"])],
         "n_landed bigint, n_trained bigint, n_scored bigint, accuracy double",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+READ_MESSAGE_STREAM_SQL = "SELECT topic, kafka_partition, msg_offset, msg_key, value, ts FROM messages"
+
+INGEST_MESSAGES_TO_LANDED_TABLE_SQL = (
+    "WITH " + q.parsed_messages_cte() + " SELECT topic, kafka_partition, msg_offset, msg_key, ts, "
+    + ", ".join(q.FEATURES) + ", flower, value, _corrupt_record FROM pm"
+)
+
+INGEST_MESSAGES_TO_KEYED_TABLE_SQL = (
+    "WITH " + q.parsed_messages_cte() + ", k AS (SELECT DISTINCT "
+    "sha256(topic || ':' || CAST(kafka_partition AS VARCHAR) || ':' || CAST(msg_offset AS VARCHAR)) AS row_id, "
+    "topic, kafka_partition, msg_offset, SepalLength AS sepal_length, SepalWidth AS sepal_width, "
+    "PetalLength AS petal_length, PetalWidth AS petal_width, flower, msg_key AS station, ts "
+    "FROM pm WHERE _corrupt_record IS NULL) SELECT * FROM k"
+)
+
+LATEST_READING_PER_STATION_SQL = (
+    "WITH " + q.parsed_messages_cte() + ", r AS (SELECT *, row_number() OVER (PARTITION BY msg_key "
+    "ORDER BY ts DESC, topic DESC, kafka_partition DESC, msg_offset DESC) AS rn FROM pm "
+    "WHERE msg_key IS NOT NULL AND _corrupt_record IS NULL) "
+    "SELECT msg_key, ts, topic, kafka_partition, msg_offset, " + ", ".join(q.FEATURES) + ", flower FROM r WHERE rn = 1"
+)
+
+INGEST_VOLUME_PER_WINDOW_SQL = (
+    "SELECT topic, time_bucket(INTERVAL 10 MINUTES, " + q.utc("ts") + ") AS window_start, count(*) AS n_rows, "
+    "count(DISTINCT msg_key) AS n_stations FROM messages GROUP BY ALL"
+)
+
+_STREAM_NB = (
+    "WITH " + q.usable_slots_cte() + ", " + q.parsed_messages_cte() + ", "
+    "te AS (SELECT row_number() OVER () AS rid, topic, ts, flower AS label, PetalLength AS f0, PetalWidth AS f1, "
+    "SepalLength AS f2, SepalWidth AS f3 FROM pm WHERE _corrupt_record IS NULL AND flower IS NOT NULL AND "
+    + q.all_usable(q.FEATURES) + "), " + q.naive_bayes_ctes("us", "te", "rid")
+    + ", pr AS (SELECT te.*, CAST(te.label = p.predicted_label AS INT) AS ok FROM te JOIN nb_p p ON p.rid = te.rid) "
+)
+
+CUMULATIVE_STREAM_ACCURACY_SQL = _STREAM_NB + (
+    "SELECT topic, count(*) AS n_rows, CAST(sum(ok) AS BIGINT) AS n_correct, sum(ok) / count(*) AS accuracy "
+    "FROM pr GROUP BY topic"
+)
+
+HOURLY_STREAM_ACCURACY_SQL = _STREAM_NB + (
+    "SELECT date_trunc('hour', " + q.utc("ts") + ") AS window_start, count(*) AS n_rows, "
+    "CAST(sum(ok) AS BIGINT) AS n_correct, sum(ok) / count(*) AS accuracy FROM pr GROUP BY ALL"
+)

@@ -42,6 +42,29 @@ CASES.update({
 })
 
 
+CASES.update({
+    "upsert_specimen_updates": (keyed.upsert_specimen_updates, keyed.UPSERT_SPECIMEN_UPDATES_SQL),
+    "keyed_snapshot_as_of": (keyed.keyed_snapshot_as_of, keyed.KEYED_SNAPSHOT_AS_OF_SQL),
+    "specimen_change_history": (keyed.specimen_change_history, keyed.SPECIMEN_CHANGE_HISTORY_SQL),
+    "upsert_batch_summary": (keyed.upsert_batch_summary, keyed.UPSERT_BATCH_SUMMARY_SQL),
+    "validate_keyed_table": (keyed.validate_keyed_table, keyed.VALIDATE_KEYED_TABLE_SQL),
+    "index_keyed_labels": (keyed.index_keyed_labels, keyed.INDEX_KEYED_LABELS_SQL),
+    "preview_specimens": (keyed.preview_specimens, keyed.PREVIEW_SPECIMENS_SQL),
+    "export_keyed_table_for_training": (keyed.export_keyed_table_for_training,
+                                        keyed.EXPORT_KEYED_TABLE_FOR_TRAINING_SQL),
+    "naive_bayes_score_keyed_table": (keyed.naive_bayes_score_keyed_table, keyed.NAIVE_BAYES_SCORE_KEYED_TABLE_SQL),
+    "read_message_stream": (streams.read_message_stream, streams.READ_MESSAGE_STREAM_SQL),
+    "ingest_messages_to_landed_table": (streams.ingest_messages_to_landed_table,
+                                        streams.INGEST_MESSAGES_TO_LANDED_TABLE_SQL),
+    "ingest_messages_to_keyed_table": (streams.ingest_messages_to_keyed_table,
+                                       streams.INGEST_MESSAGES_TO_KEYED_TABLE_SQL),
+    "latest_reading_per_station": (streams.latest_reading_per_station, streams.LATEST_READING_PER_STATION_SQL),
+    "ingest_volume_per_window": (streams.ingest_volume_per_window, streams.INGEST_VOLUME_PER_WINDOW_SQL),
+    "cumulative_stream_accuracy": (streams.cumulative_stream_accuracy, streams.CUMULATIVE_STREAM_ACCURACY_SQL),
+    "hourly_stream_accuracy": (streams.hourly_stream_accuracy, streams.HOURLY_STREAM_ACCURACY_SQL),
+})
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, sf001, name):
     fn, sql = CASES[name]

@@ -9,27 +9,29 @@ from stemline.config import LABEL
 from stemline.functions.text import has_content, usable_measurement
 
 
-def all_usable(cols) -> Column:
-    """True when every given measurement is present, finite and not negative."""
-    out = F.lit(True)
-    for c in cols:
-        out = out & usable_measurement(c)
-    return out
+def _values(cols) -> Column:
+    return F.array(*[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def _any(cols, pred) -> Column:
-    out = F.lit(False)
-    for c in cols:
-        out = out | pred(F.col(c))
-    return out
+def all_usable(cols) -> Column:
+    """True when every given measurement is present, finite and not negative.
+
+    The measurements are gathered into one array and tested inside a lambda,
+    so each is referenced once. When Spark pushes this test below the
+    projection that computes the measurements, it then copies each
+    measurement's expression once, not once per comparison.
+    """
+    return F.forall(_values(cols), usable_measurement)
 
 
 def measurement_problem(cols) -> Column:
     """'missing_measurement' if any is null, 'bad_measurement' if any is NaN, infinite or negative."""
-    return (
-        F.when(_any(cols, lambda x: x.isNull()), F.lit("missing_measurement"))
-        .when(~all_usable(cols), F.lit("bad_measurement"))
+    kinds = F.transform(
+        _values(cols),
+        lambda x: F.when(x.isNull(), F.lit(2)).when(~usable_measurement(x), F.lit(1)).otherwise(F.lit(0)),
     )
+    worst = F.array_max(kinds)
+    return F.when(worst == 2, F.lit("missing_measurement")).when(worst == 1, F.lit("bad_measurement"))
 
 
 def observation_status(features, corrupt: str = "_corrupt_record", label: str = LABEL) -> Column:

@@ -34,8 +34,15 @@ def kind_of(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def is_object(v: Column) -> Column:
-    """True when a parsed payload is exactly one JSON object."""
+def is_object(v: Column, raw: Column | str | None = None) -> Column:
+    """True when a parsed payload is exactly one JSON object.
+
+    With the raw text at hand the test is cheap and exact: valid JSON whose
+    first non-blank character is ``{`` is an object. Without it, the kind of
+    the parsed value is asked for.
+    """
+    if raw is not None:
+        return v.isNotNull() & F.coalesce(_col(raw).rlike(r"^\s*\{"), F.lit(False))
     return F.coalesce(kind_of(v).startswith("OBJECT"), F.lit(False))
 
 
@@ -48,32 +55,67 @@ def is_number_kind(kind: Column) -> Column:
     return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
 
 
-def measurement(v: Column, name: str) -> Column:
-    """A measurement: a JSON number, or a string holding a number; else null."""
-    f = field(v, name)
-    k = kind_of(f)
+def measurement_of(fv: Column) -> Column:
+    """A measurement from a field's VARIANT: a JSON number, or a string holding a number; else null."""
+    k = kind_of(fv)
     return (
-        F.when(is_number_kind(k), F.variant_get(v, f"$.{name}", "double"))
-        .when(k == "STRING", number_from_text(F.variant_get(v, f"$.{name}", "string")))
+        F.when(is_number_kind(k), F.variant_get(fv, "$", "double"))
+        .when(k == "STRING", number_from_text(F.variant_get(fv, "$", "string")))
         .otherwise(F.lit(None).cast("double"))
     )
 
 
-def text_field(v: Column, name: str) -> Column:
+def text_of(fv: Column) -> Column:
     """A field that must be a JSON string; null if missing, null or another kind."""
-    return F.when(kind_of(field(v, name)) == "STRING", F.variant_get(v, f"$.{name}", "string"))
+    return F.when(kind_of(fv) == "STRING", F.variant_get(fv, "$", "string"))
+
+
+def measurement(v: Column, name: str) -> Column:
+    """A measurement field of a parsed payload (see ``measurement_of``)."""
+    return measurement_of(field(v, name))
+
+
+def text_field(v: Column, name: str) -> Column:
+    """A string field of a parsed payload (see ``text_of``)."""
+    return text_of(field(v, name))
+
+
+def parse_reading_stages(value: str = "value"):
+    """The reading parse as three projections, each computing its inputs once per row.
+
+    Spark does not share a subexpression between branches of a CASE, so
+    writing the parse as one expression would parse the payload once per
+    field test. Staging it keeps one JSON parse and one field lookup per
+    field: (1) the payload as VARIANT and its object flag, (2) each field's
+    VARIANT, (3) the typed values. Returns the three column maps and the
+    temporary names to drop afterwards.
+    """
+    raw = F.col(value)
+    v = to_variant(raw)
+    first = {"__v": v}
+    second = {"__obj": is_object(F.col("__v"), raw)}
+    for name in (*PAYLOAD_FEATURES, LABEL):
+        second[f"__f_{name}"] = F.when(is_object(F.col("__v"), raw), field(F.col("__v"), name))
+    obj = F.col("__obj")
+    third = {name: F.when(obj, measurement_of(F.col(f"__f_{name}"))) for name in PAYLOAD_FEATURES}
+    third[LABEL] = F.when(obj, text_of(F.col(f"__f_{LABEL}")))
+    third[CORRUPT] = F.when(~obj, raw)
+    temps = ["__v", "__obj", *[f"__f_{n}" for n in (*PAYLOAD_FEATURES, LABEL)]]
+    return [first, second, third], temps
 
 
 def parse_reading(value: Column | str = "value") -> dict[str, Column]:
-    """Columns of a reading parsed from its payload text.
+    """Columns of a reading parsed from its payload text, as single expressions.
 
     Field names match exactly (case matters); other fields are ignored. A
     payload that is not one JSON object (malformed text, a top-level array or
     scalar) gives null fields and keeps its text in ``_corrupt_record``.
+    Prefer ``stemline.operators.records.parse_messages`` on a DataFrame,
+    which stages the same rules so each payload is parsed once.
     """
     raw = _col(value)
     v = to_variant(raw)
-    obj = is_object(v)
+    obj = is_object(v, raw)
     cols = {name: F.when(obj, measurement(v, name)) for name in PAYLOAD_FEATURES}
     cols[LABEL] = F.when(obj, text_field(v, LABEL))
     cols[CORRUPT] = F.when(~obj, raw)

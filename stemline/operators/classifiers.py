@@ -85,9 +85,12 @@ def fit_pipeline(df: DataFrame, name: str, features=SLOT_ORDER, label: str = LAB
     """
     from pyspark.ml.feature import StringIndexer
 
+    from stemline.operators.records import spread
+
     check_classifier(name)
     data = df.select(*features, label)
     if persist:
+        data = spread(data)
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         labels = StringIndexer(inputCol=label, outputCol=INDEXED_LABEL, stringOrderType="frequencyDesc",

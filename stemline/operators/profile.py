@@ -13,8 +13,10 @@ _INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 def object_payloads(log: DataFrame) -> DataFrame:
     """Message rows whose value is exactly one JSON object, with the parsed VARIANT as ``v``."""
-    parsed = log.withColumn("v", to_variant("value"))
-    return parsed.where(is_object(F.col("v")))
+    from stemline.operators.records import spread
+
+    parsed = spread(log).withColumn("v", to_variant("value"))
+    return parsed.where(is_object(F.col("v"), "value"))
 
 
 def infer_schema(log: DataFrame) -> DataFrame:

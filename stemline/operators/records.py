@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
-from stemline.functions.payload import CORRUPT, parse_reading, row_id
+from stemline.functions.payload import CORRUPT, parse_reading_stages, row_id
 from stemline.functions.text import has_content, number_from_text
 
 
@@ -19,17 +19,38 @@ def message_values(df: DataFrame, keep: tuple[str, ...] = ("topic", "kafka_parti
     return df.where(has_content("value")).select(*keep, F.col("value").cast("string").alias("value"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than there are cores over all cores.
+
+    Parsing costs far more than reading, so an input of a few unsplittable
+    files would otherwise keep most cores idle. Inputs that already have
+    enough partitions (any large table) are left alone, so no shuffle is
+    added where the scan already parallelises. Streams are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
     """Add the parsed reading columns (four measurements, label, corrupt text) to a message log.
 
-    Rows are kept as they are; callers decide which values to skip.
+    Rows are kept as they are; callers decide which values to skip. The
+    parse is staged so that each payload is parsed once per row.
     """
-    return df.withColumns(parse_reading(value))
+    stages, temps = parse_reading_stages(value)
+    out = df
+    for cols in stages:
+        out = out.withColumns(cols)
+    return out.drop(*temps)
 
 
 def landed_messages(df: DataFrame) -> DataFrame:
     """Message rows as landed readings: non-blank payloads, parsed, envelope kept."""
-    parsed = parse_messages(df.where(has_content("value")))
+    parsed = parse_messages(spread(df.where(has_content("value"))))
     return parsed.select(
         "topic", "kafka_partition", "msg_offset", "msg_key", "ts",
         *PAYLOAD_FEATURES, LABEL, "value", CORRUPT,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stemline.config import LABEL, PAYLOAD_FEATURES, SLOT_ORDER
 from stemline.functions.checks import observation_status
 from stemline.operators.features import assemble_features, categorical_codes, features_as_array
-from stemline.operators.records import cast_features, unpivot_features
+from stemline.operators.records import cast_features, spread, unpivot_features
 from stemline.sources.tables import read_table
 from stemline.plans import sql_fragments as q
 from stemline.workspace import run_folder
@@ -25,7 +25,7 @@ def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def with_status(obs: DataFrame) -> DataFrame:
     """Landed rows with measurements as doubles and a ``status`` column."""
-    cast = cast_features(obs)
+    cast = cast_features(spread(obs))
     return cast.withColumn("status", observation_status(PAYLOAD_FEATURES))
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -49,6 +50,26 @@ def for_each_batch(stream: DataFrame, fn: BatchFn, checkpoint: str, trigger: dic
     return w.start()
 
 
+def transformed(fn: BatchFn, transform: Callable[[DataFrame], DataFrame]) -> BatchFn:
+    """A batch function applied to ``transform(batch)`` instead of the raw batch.
+
+    Stateless per-record work (parsing, scoring) placed here runs on the
+    micro-batch as a table, so it can be spread over all cores even when the
+    source delivers a batch in few partitions. The transformed batch is kept
+    (memory, then disk) while ``fn`` runs, so the empty-batch check and the
+    write do not compute it twice.
+    """
+
+    def run(df: DataFrame, batch_id: int) -> None:
+        out = transform(df).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fn(out, batch_id)
+        finally:
+            out.unpersist()
+
+    return run
+
+
 def partition_writer(path: str, stamp: bool = True) -> BatchFn:
     """Append a non-empty batch to a Parquet folder, one ``batch_id=<n>`` partition per batch.
 

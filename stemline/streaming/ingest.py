@@ -14,7 +14,7 @@ from stemline.config import KEYED_TO_PAYLOAD, LABEL, PAYLOAD_FEATURES, PAYLOAD_T
 from stemline.functions.payload import CORRUPT
 from stemline.operators.keyed import upsert
 from stemline.operators.records import landed_messages, rename_columns, with_row_id
-from stemline.streaming.batches import create_table, for_each_batch, keyed_merge_writer, partition_writer
+from stemline.streaming.batches import create_table, for_each_batch, keyed_merge_writer, partition_writer, transformed
 
 KEYED_MESSAGE_COLUMNS = (
     "row_id", "topic", "kafka_partition", "msg_offset",
@@ -30,7 +30,7 @@ def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict
     micro-batch becomes its own ``batch_id`` partition, stamped with
     ``landed_at``; empty micro-batches write nothing.
     """
-    return for_each_batch(landed_messages(messages), partition_writer(path), checkpoint, trigger)
+    return for_each_batch(messages, transformed(partition_writer(path), landed_messages), checkpoint, trigger)
 
 
 def keyed_rows(messages: DataFrame) -> DataFrame:
@@ -67,4 +67,5 @@ def ingest_keyed(messages: DataFrame, table_root: str, checkpoint: str, trigger:
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
         return upsert(current, batch, keys=("row_id",), order_by="msg_offset")
 
-    return for_each_batch(keyed_rows(messages), keyed_merge_writer(table_root, merge), checkpoint, trigger)
+    writer = transformed(keyed_merge_writer(table_root, merge), keyed_rows)
+    return for_each_batch(messages, writer, checkpoint, trigger)

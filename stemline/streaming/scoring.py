@@ -22,12 +22,26 @@ from stemline.streaming.batches import (
     partition_writer,
     replace_by_key,
     snapshot_writer,
+    transformed,
 )
 
 
 def scorable_messages(messages: DataFrame) -> DataFrame:
     """Parsed messages whose four measurements are present, finite and not negative."""
-    return landed_messages(messages).where(F.col("_corrupt_record").isNull() & all_usable(PAYLOAD_FEATURES))
+    return scorable_parsed(landed_messages(messages))
+
+
+def scorable_parsed(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("_corrupt_record").isNull() & all_usable(PAYLOAD_FEATURES))
+
+
+def score_parsed(parsed: DataFrame, model: PipelineModel) -> DataFrame:
+    """Predictions for the scorable rows of already parsed messages."""
+    pred = predict(model, scorable_parsed(parsed))
+    return pred.select(
+        "topic", "kafka_partition", "msg_offset", "ts", F.col(LABEL).alias("label"),
+        F.col(PREDICTED_LABEL).alias("predicted_label"),
+    )
 
 
 def scored_messages(messages: DataFrame, model: PipelineModel) -> DataFrame:
@@ -42,7 +56,9 @@ def scored_messages(messages: DataFrame, model: PipelineModel) -> DataFrame:
 def score_stream(messages: DataFrame, model: PipelineModel, path: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Score a message stream and append the predictions to a Parquet folder, batch by batch."""
-    return for_each_batch(scored_messages(messages, model), partition_writer(path, stamp=False), checkpoint, trigger)
+    write = partition_writer(path, stamp=False)
+    writer = transformed(lambda parsed, batch_id: write(score_parsed(parsed, model), batch_id), landed_messages)
+    return for_each_batch(messages, writer, checkpoint, trigger)
 
 
 def _correct():
@@ -56,9 +72,8 @@ def accuracy_per_batch(messages: DataFrame, model: PipelineModel, path: str, che
     Each batch's metrics are one aggregation; the single row is written to
     the batch's own ``batch_id`` folder, so a replayed batch rewrites it.
     """
-    labelled = scored_messages(messages, model).where(F.col("label").isNotNull())
-
-    def write(df: DataFrame, batch_id: int) -> None:
+    def write(parsed: DataFrame, batch_id: int) -> None:
+        df = score_parsed(parsed, model).where(F.col("label").isNotNull())
         m = df.agg(F.count("*").alias("n"), F.avg(_correct()).alias("acc")).first()
         if not m["n"]:
             return
@@ -69,7 +84,7 @@ def accuracy_per_batch(messages: DataFrame, model: PipelineModel, path: str, che
         )
         row.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
-    return for_each_batch(labelled, write, checkpoint, trigger)
+    return for_each_batch(messages, transformed(write, landed_messages), checkpoint, trigger)
 
 
 def labelled_scored(messages: DataFrame, model: PipelineModel) -> DataFrame:

@@ -37,26 +37,26 @@ def check_classifier(name: str) -> str:
     return name
 
 
-def train_decision_tree(seed: int = DEFAULT_SEED, **params) -> DecisionTreeClassifier:
+def decision_tree(seed: int = DEFAULT_SEED, **params) -> DecisionTreeClassifier:
     """Decision tree on category-coded features: Gini, depth 5, 32 bins by default."""
     return DecisionTreeClassifier(labelCol=INDEXED_LABEL, featuresCol=INDEXED_FEATURES, seed=seed, **params)
 
 
-def train_logistic_regression(**params) -> LogisticRegression:
+def logistic_regression(**params) -> LogisticRegression:
     """Strongly regularised multinomial logistic regression on the raw features."""
     settings = dict(maxIter=10, regParam=0.3, elasticNetParam=0.8, family="multinomial")
     settings.update(params)
     return LogisticRegression(labelCol=INDEXED_LABEL, featuresCol=FEATURES_COL, **settings)
 
 
-def train_naive_bayes(**params) -> NaiveBayes:
+def naive_bayes(**params) -> NaiveBayes:
     """Multinomial naive Bayes with add-one smoothing on the raw features."""
     settings = dict(modelType="multinomial", smoothing=1.0)
     settings.update(params)
     return NaiveBayes(labelCol=INDEXED_LABEL, featuresCol=FEATURES_COL, **settings)
 
 
-def train_random_forest(seed: int = DEFAULT_SEED, **params) -> RandomForestClassifier:
+def random_forest(seed: int = DEFAULT_SEED, **params) -> RandomForestClassifier:
     """Ten-tree random forest on category-coded features, bootstrap and sqrt-sized feature subsets."""
     settings = dict(numTrees=10, featureSubsetStrategy="auto", bootstrap=True)
     settings.update(params)
@@ -67,12 +67,12 @@ def classifier(name: str, seed: int = DEFAULT_SEED, **params):
     """The untrained classifier stage for a name."""
     check_classifier(name)
     if name == "DecisionTree":
-        return train_decision_tree(seed=seed, **params)
+        return decision_tree(seed=seed, **params)
     if name == "LogisticRegression":
-        return train_logistic_regression(**params)
+        return logistic_regression(**params)
     if name == "NaiveBayes":
-        return train_naive_bayes(**params)
-    return train_random_forest(seed=seed, **params)
+        return naive_bayes(**params)
+    return random_forest(seed=seed, **params)
 
 
 def fit_pipeline(df: DataFrame, name: str, features=SLOT_ORDER, label: str = LABEL,
@@ -108,6 +108,28 @@ def fit_pipeline(df: DataFrame, name: str, features=SLOT_ORDER, label: str = LAB
             data.unpersist()
 
 
+def train_decision_tree(df: DataFrame, features=SLOT_ORDER, label: str = LABEL, seed: int = DEFAULT_SEED,
+                        **params) -> PipelineModel:
+    """Fit the decision-tree pipeline (Gini, depth 5, 32 bins unless overridden)."""
+    return fit_pipeline(df, "DecisionTree", features, label, seed=seed, **params)
+
+
+def train_logistic_regression(df: DataFrame, features=SLOT_ORDER, label: str = LABEL, **params) -> PipelineModel:
+    """Fit the regularised multinomial logistic-regression pipeline."""
+    return fit_pipeline(df, "LogisticRegression", features, label, **params)
+
+
+def train_naive_bayes(df: DataFrame, features=SLOT_ORDER, label: str = LABEL, **params) -> PipelineModel:
+    """Fit the multinomial naive Bayes pipeline (features must not be negative)."""
+    return fit_pipeline(df, "NaiveBayes", features, label, **params)
+
+
+def train_random_forest(df: DataFrame, features=SLOT_ORDER, label: str = LABEL, seed: int = DEFAULT_SEED,
+                        **params) -> PipelineModel:
+    """Fit the ten-tree random-forest pipeline."""
+    return fit_pipeline(df, "RandomForest", features, label, seed=seed, **params)
+
+
 def model_labels(model: PipelineModel) -> list[str]:
     """The label dictionary of a fitted pipeline, in index order."""
     for stage in model.stages:
@@ -145,3 +167,23 @@ def save_model(model: PipelineModel, root: str, name: str) -> str:
 def load_model(root: str, name: str) -> PipelineModel:
     """Load the model saved under ``root/name``."""
     return PipelineModel.load(f"{root.rstrip('/')}/{name}")
+
+
+def score_table(df: DataFrame, model: PipelineModel, mapping: dict[str, str] | None = None,
+                label: str = LABEL) -> tuple[DataFrame, DataFrame]:
+    """Score a table with a loaded model: (predictions, one-row metrics over the labelled rows).
+
+    ``mapping`` renames storage column names to the model's names first
+    (for a keyed table, snake_case to payload names). Only rows whose
+    features are present, finite and not negative are scored.
+    """
+    from stemline.functions.checks import all_usable
+    from stemline.operators.metrics import evaluate
+    from stemline.operators.records import cast_features, rename_columns
+
+    src = rename_columns(df, mapping) if mapping else df
+    feats = list(model.stages[0].getInputCols())
+    src = cast_features(src, feats).where(all_usable(feats))
+    pred = predict(model, src, label)
+    metrics = evaluate(pred.where(pred[label].isNotNull()), label) if label in pred.columns else None
+    return pred, metrics

@@ -67,6 +67,19 @@ def infer_schema(log: DataFrame) -> DataFrame:
     return per.select("field", spark_type.alias("spark_type"), "n_present", "n_null")
 
 
+def infer_struct(log: DataFrame):
+    """A ``StructType`` for the payloads of a message log, from ``infer_schema``.
+
+    Only the per-field summary (one row per field name) reaches the Spark
+    driver. Object fields become strings holding their JSON text.
+    """
+    from pyspark.sql import types as T
+
+    kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
+    rows = infer_schema(log).orderBy("field").collect()
+    return T.StructType([T.StructField(r["field"], kinds.get(r["spark_type"], T.StringType())) for r in rows])
+
+
 def type_drift(log: DataFrame, fields=(*PAYLOAD_FEATURES, LABEL)) -> DataFrame:
     """Per UTC day, payload field and kind (missing, null, integer, decimal, string, other): row counts."""
     objs = object_payloads(log)

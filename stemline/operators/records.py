@@ -103,3 +103,20 @@ def unpivot_features(df: DataFrame, ids: list[str], features=PAYLOAD_FEATURES,
                      name: str = "feature", value: str = "value") -> DataFrame:
     """One row per input row and feature: the id columns, the feature name and its value."""
     return df.unpivot(ids, list(features), name, value)
+
+
+def parse_json(df: DataFrame, schema, value: str = "value", corrupt: str = CORRUPT) -> DataFrame:
+    """Parse JSON payloads with any declared schema; unparseable text is kept in ``corrupt``.
+
+    The schema is declared once for the whole stream or table (see
+    ``stemline.operators.profile.infer_struct`` to derive it from a sample),
+    so every batch gets the same columns; fields absent from a payload are
+    null. Payload fields are added next to the existing columns.
+    """
+    from pyspark.sql import types as T
+
+    st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
+    with_corrupt = T.StructType([*st.fields, T.StructField(corrupt, T.StringType())])
+    parsed = F.from_json(F.col(value), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt})
+    return df.withColumn("__p", parsed).select(*df.columns, *[F.col(f"__p.{f.name}").alias(f.name)
+                                                              for f in with_corrupt.fields])

@@ -22,21 +22,48 @@ KEYED_MESSAGE_COLUMNS = (
 )
 
 
-def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
+                  keyed_sink: str | None = None) -> StreamingQuery:
     """Land a message stream as parsed readings appended to a Parquet folder.
 
     Null and blank payloads are skipped; payloads that are not one JSON
     object are kept with their text in ``_corrupt_record``. Each non-empty
     micro-batch becomes its own ``batch_id`` partition, stamped with
     ``landed_at``; empty micro-batches write nothing.
+
+    With ``keyed_sink`` (the root of a keyed table made by
+    ``create_keyed_table``) the same parsed batch is also upserted there,
+    keyed by ``row_id``; the batch is parsed once and kept for both writes.
     """
-    return for_each_batch(messages, transformed(partition_writer(path), landed_messages), checkpoint, trigger)
+    land = partition_writer(path)
+    if keyed_sink is None:
+        return for_each_batch(messages, transformed(land, landed_messages), checkpoint, trigger)
+    from stemline.sources.sinks import table_exists
+
+    if not table_exists(messages.sparkSession, keyed_sink):
+        raise FileNotFoundError(f"keyed table {keyed_sink} does not exist")
+    upsert_rows = keyed_merge_writer(keyed_sink, _merge_by_row_id)
+
+    def both(parsed: DataFrame, batch_id: int) -> None:
+        land(parsed, batch_id)
+        upsert_rows(keyed_layout(parsed), batch_id)
+
+    return for_each_batch(messages, transformed(both, landed_messages), checkpoint, trigger)
+
+
+def _merge_by_row_id(current: DataFrame, batch: DataFrame) -> DataFrame:
+    return upsert(current, batch, keys=("row_id",), order_by="msg_offset")
 
 
 def keyed_rows(messages: DataFrame) -> DataFrame:
     """Parsed, parseable messages in the keyed table's layout with a stable ``row_id``."""
-    parsed = landed_messages(messages).where(F.col(CORRUPT).isNull())
-    keyed = rename_columns(with_row_id(parsed), PAYLOAD_TO_KEYED).withColumn("station", F.col("msg_key"))
+    return keyed_layout(landed_messages(messages))
+
+
+def keyed_layout(parsed: DataFrame) -> DataFrame:
+    """Already parsed messages (corrupt ones dropped) in the keyed table's layout with ``row_id``."""
+    ok = parsed.where(F.col(CORRUPT).isNull())
+    keyed = rename_columns(with_row_id(ok), PAYLOAD_TO_KEYED).withColumn("station", F.col("msg_key"))
     return keyed.select(*KEYED_MESSAGE_COLUMNS)
 
 
@@ -64,8 +91,5 @@ def ingest_keyed(messages: DataFrame, table_root: str, checkpoint: str, trigger:
     if not table_exists(messages.sparkSession, table_root):
         raise FileNotFoundError(f"keyed table {table_root} does not exist")
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        return upsert(current, batch, keys=("row_id",), order_by="msg_offset")
-
-    writer = transformed(keyed_merge_writer(table_root, merge), keyed_rows)
+    writer = transformed(keyed_merge_writer(table_root, _merge_by_row_id), keyed_rows)
     return for_each_batch(messages, writer, checkpoint, trigger)

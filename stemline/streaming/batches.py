@@ -8,6 +8,7 @@ folder or a table version) instead of appending to shared files.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 from pyspark import StorageLevel
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stemline.sources.sinks import latest_version, read_version, write_version
+from stemline.workspace import read_marker, write_marker
 
 BatchFn = Callable[[DataFrame, int], None]
 
@@ -92,28 +94,51 @@ def partition_writer(path: str, stamp: bool = True) -> BatchFn:
     return skip_empty(write)
 
 
-def keyed_merge_writer(root: str, merge: Callable[[DataFrame, DataFrame], DataFrame],
-                       require_table: bool = True) -> BatchFn:
-    """Merge each batch into a versioned keyed table: version ``batch_id + 1`` = merge(previous, batch).
+def _batch_marker(root: str, writer: str, batch_id: int) -> str:
+    key = hashlib.sha1(writer.encode("utf-8")).hexdigest()[:16]
+    return f"{root.rstrip('/')}/_batches/{key}-{batch_id}"
+
 
-    The previous version is the newest complete one below this batch's
-    version, so a replayed batch recomputes the same version. With
-    ``require_table`` the batch fails before writing when the table has no
-    version yet (it was never created).
+def versioned_batch_writer(root: str, build: Callable[[DataFrame | None, DataFrame], DataFrame], writer: str,
+                           require_table: bool = True) -> BatchFn:
+    """Turn each micro-batch into a new version of a table: version = build(parent version, batch).
+
+    Versions are numbered per table, not per batch, and every batch records
+    (under ``_batches/``) which version it produced from which parent. A
+    replayed batch of the same ``writer`` (its checkpoint) rebuilds that
+    same version from the same parent, so it changes nothing; a new writer
+    (a new checkpoint, whose batch ids start again at 0) appends after the
+    newest version instead of overwriting it. With ``require_table`` the
+    batch fails before writing when the table has no version at all.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        prev = latest_version(df.sparkSession, root, below=version)
-        if prev is None:
-            if require_table:
-                raise FileNotFoundError(f"keyed table {root} does not exist")
-            merged = df
+        spark = df.sparkSession
+        marker = _batch_marker(root, writer, batch_id)
+        seen = read_marker(spark, marker)
+        if seen is not None:
+            version, parent = (None if x == "-" else int(x) for x in seen.split(":"))
         else:
-            merged = merge(read_version(df.sparkSession, root, prev), df)
-        write_version(merged, root, version)
+            parent = latest_version(spark, root)
+            version = 0 if parent is None else parent + 1
+        if parent is None and require_table:
+            raise FileNotFoundError(f"table {root} does not exist")
+        previous = read_version(spark, root, parent) if parent is not None else None
+        write_version(build(previous, df), root, version)
+        if seen is None:
+            write_marker(spark, marker, f"{version}:{'-' if parent is None else parent}")
 
-    return skip_empty(write)
+    return write
+
+
+def keyed_merge_writer(root: str, merge: Callable[[DataFrame, DataFrame], DataFrame], writer: str,
+                       require_table: bool = True) -> BatchFn:
+    """Merge each non-empty batch into a versioned keyed table (see ``versioned_batch_writer``)."""
+
+    def build(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return batch if previous is None else merge(previous, batch)
+
+    return skip_empty(versioned_batch_writer(root, build, writer, require_table))
 
 
 def replace_by_key(keys) -> Callable[[DataFrame, DataFrame], DataFrame]:
@@ -130,13 +155,9 @@ def replace_by_key(keys) -> Callable[[DataFrame, DataFrame], DataFrame]:
     return merge
 
 
-def snapshot_writer(root: str) -> BatchFn:
+def snapshot_writer(root: str, writer: str) -> BatchFn:
     """Write each batch as the new full version of a table (for complete-mode aggregates)."""
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        write_version(df, root, batch_id + 1)
-
-    return write
+    return versioned_batch_writer(root, lambda previous, batch: batch, writer, require_table=False)
 
 
 def create_table(df_empty: DataFrame, root: str) -> str:

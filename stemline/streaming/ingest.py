@@ -42,7 +42,7 @@ def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict
 
     if not table_exists(messages.sparkSession, keyed_sink):
         raise FileNotFoundError(f"keyed table {keyed_sink} does not exist")
-    upsert_rows = keyed_merge_writer(keyed_sink, _merge_by_row_id)
+    upsert_rows = keyed_merge_writer(keyed_sink, _merge_by_row_id, writer=checkpoint)
 
     def both(parsed: DataFrame, batch_id: int) -> None:
         land(parsed, batch_id)
@@ -91,5 +91,5 @@ def ingest_keyed(messages: DataFrame, table_root: str, checkpoint: str, trigger:
     if not table_exists(messages.sparkSession, table_root):
         raise FileNotFoundError(f"keyed table {table_root} does not exist")
 
-    writer = transformed(keyed_merge_writer(table_root, _merge_by_row_id), keyed_rows)
+    writer = transformed(keyed_merge_writer(table_root, _merge_by_row_id, writer=checkpoint), keyed_rows)
     return for_each_batch(messages, writer, checkpoint, trigger)

@@ -101,7 +101,7 @@ def cumulative_accuracy(messages: DataFrame, model: PipelineModel, root: str, ch
     agg = labelled_scored(messages, model).groupBy("topic").agg(
         F.count("*").alias("n_rows"), F.sum(_correct()).cast("bigint").alias("n_correct")
     ).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
-    return for_each_batch(agg, snapshot_writer(root), checkpoint, trigger, output_mode="complete")
+    return for_each_batch(agg, snapshot_writer(root, writer=checkpoint), checkpoint, trigger, output_mode="complete")
 
 
 def hourly_accuracy(messages: DataFrame, model: PipelineModel, root: str, checkpoint: str,
@@ -120,5 +120,5 @@ def hourly_accuracy(messages: DataFrame, model: PipelineModel, root: str, checkp
         .select(F.col("window.start").alias("window_start"), "n_rows", "n_correct",
                 (F.col("n_correct") / F.col("n_rows")).alias("accuracy"))
     )
-    return for_each_batch(agg, keyed_merge_writer(root, replace_by_key(["window_start"]), require_table=False),
+    return for_each_batch(agg, keyed_merge_writer(root, replace_by_key(["window_start"]), writer=checkpoint, require_table=False),
                           checkpoint, trigger, output_mode="update")

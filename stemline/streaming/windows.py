@@ -27,7 +27,7 @@ def volume_per_window(messages: DataFrame, root: str, checkpoint: str, window: s
                 F.size("keys").cast("bigint").alias("n_stations"))
     )
     merge = replace_by_key(["topic", "window_start"])
-    return for_each_batch(agg, keyed_merge_writer(root, merge, require_table=False), checkpoint, trigger,
+    return for_each_batch(agg, keyed_merge_writer(root, merge, writer=checkpoint, require_table=False), checkpoint, trigger,
                           output_mode="update")
 
 
@@ -50,5 +50,5 @@ def latest_per_station(messages: DataFrame, root: str, checkpoint: str, trigger:
         both = current.select(*LATEST_COLUMNS).unionByName(batch.select(*LATEST_COLUMNS))
         return both.groupBy("msg_key").agg(F.max(F.struct(*order)).alias("r")).select("msg_key", "r.*")
 
-    return for_each_batch(agg, keyed_merge_writer(root, merge, require_table=False), checkpoint, trigger,
+    return for_each_batch(agg, keyed_merge_writer(root, merge, writer=checkpoint, require_table=False), checkpoint, trigger,
                           output_mode="update")

@@ -67,3 +67,16 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(hpath, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    """Text of a small marker file, or None if it does not exist."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    stream = fs.open(hpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()

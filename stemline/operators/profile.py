@@ -71,12 +71,20 @@ def infer_struct(log: DataFrame):
     """A ``StructType`` for the payloads of a message log, from ``infer_schema``.
 
     Only the per-field summary (one row per field name) reaches the Spark
-    driver. Object fields become strings holding their JSON text.
+    driver. Object fields become strings holding their JSON text. Spark
+    resolves column names without regard to case, so of names that differ
+    only in case the most frequent spelling is kept; payload fields match
+    exactly, so mis-cased variants are then ignored, not merged.
     """
     from pyspark.sql import types as T
 
     kinds = {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
-    rows = infer_schema(log).orderBy("field").collect()
+    best = {}
+    for r in infer_schema(log).collect():
+        key = r["field"].lower()
+        if key not in best or (r["n_present"], r["field"]) > (best[key]["n_present"], best[key]["field"]):
+            best[key] = r
+    rows = sorted(best.values(), key=lambda r: r["field"])
     return T.StructType([T.StructField(r["field"], kinds.get(r["spark_type"], T.StringType())) for r in rows])
 
 

@@ -118,5 +118,4 @@ def parse_json(df: DataFrame, schema, value: str = "value", corrupt: str = CORRU
     st = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     with_corrupt = T.StructType([*st.fields, T.StructField(corrupt, T.StringType())])
     parsed = F.from_json(F.col(value), with_corrupt, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt})
-    return df.withColumn("__p", parsed).select(*df.columns, *[F.col(f"__p.{f.name}").alias(f.name)
-                                                              for f in with_corrupt.fields])
+    return df.withColumn("__p", parsed).select(*df.columns, "__p.*")

@@ -116,15 +116,21 @@ def accuracy_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     return grouped_accuracy(pred, ["station"]).select("station", "n_rows", "n_correct", "accuracy")
 
 
-def _label_probabilities(pred: DataFrame, labels: list[str]) -> DataFrame:
-    """One row per distinct test reading and training label with the model's probability.
+def _first_copy(pred: DataFrame, value) -> DataFrame:
+    """One row per obs_id from its first-landed copy: smallest batch, earliest landing, smallest values.
 
-    Copies of a reading share their features, so one copy per obs_id is kept
-    (a map-side pre-aggregated ``any_value``) before the probabilities are
-    spread out per label.
+    Copies of a reading normally carry the same values; when they do not,
+    this rule (the one used to dedupe the landed table) picks the copy. The
+    pick is a ``min_by``, pre-aggregated on the map side.
     """
+    order = F.struct("batch_id", "landed_at", *SLOT_ORDER, LABEL)
+    return pred.groupBy("obs_id").agg(F.min_by(value, order).alias("r"))
+
+
+def _label_probabilities(pred: DataFrame, labels: list[str]) -> DataFrame:
+    """One row per distinct test reading and training label with the model's probability."""
     names = F.array(*[F.lit(x) for x in labels])
-    one = pred.groupBy("obs_id").agg(F.any_value(vector_to_array("probability")).alias("p"))
+    one = _first_copy(pred, vector_to_array("probability")).withColumnRenamed("r", "p")
     return one.select(
         "obs_id",
         F.posexplode("p").alias("i", "probability"),
@@ -140,10 +146,8 @@ def naive_bayes_class_probabilities(spark: SparkSession, tables_dir: str) -> Dat
 def least_confident_predictions(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` held-out readings with the lowest top-label probability (ties: smaller obs_id)."""
     pred, _ = _nb_holdout(spark, tables_dir)
-    per_id = pred.groupBy("obs_id").agg(
-        F.any_value(F.struct(F.col(LABEL).alias("label"), F.col(PREDICTED_LABEL).alias("predicted_label"),
-                             F.array_max(vector_to_array("probability")).alias("confidence"))).alias("r")
-    )
+    per_id = _first_copy(pred, F.struct(F.col(LABEL).alias("label"), F.col(PREDICTED_LABEL).alias("predicted_label"),
+                                        F.array_max(vector_to_array("probability")).alias("confidence")))
     return per_id.select("obs_id", "r.label", "r.predicted_label", "r.confidence").orderBy(
         "confidence", "obs_id"
     ).limit(k)
@@ -384,10 +388,14 @@ NAIVE_BAYES_MODEL_PARAMETERS_SQL = (
     )
 )
 
+_FIRST_TEST_COPY = (
+    "te AS (SELECT obs_id AS rid, label, f0, f1, f2, f3 FROM (SELECT *, row_number() OVER (PARTITION BY obs_id "
+    "ORDER BY batch_id, landed_at, f0, f1, f2, f3, label) AS rn FROM us WHERE obs_id % 5 = 0) WHERE rn = 1), "
+)
+
 NAIVE_BAYES_CLASS_PROBABILITIES_SQL = (
     "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), "
-    "te AS (SELECT obs_id AS rid, any_value(f0) AS f0, any_value(f1) AS f1, any_value(f2) AS f2, "
-    "any_value(f3) AS f3 FROM us WHERE obs_id % 5 = 0 GROUP BY obs_id), "
+    + _FIRST_TEST_COPY
     + q.naive_bayes_ctes("tr", "te", "rid")
     + ", mx AS (SELECT rid, max(score) AS top FROM nb_s GROUP BY rid), "
     "e AS (SELECT nb_s.rid, cand, exp(score - top) AS w FROM nb_s JOIN mx USING (rid)) "
@@ -396,8 +404,7 @@ NAIVE_BAYES_CLASS_PROBABILITIES_SQL = (
 
 LEAST_CONFIDENT_PREDICTIONS_SQL = (
     "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), "
-    "te AS (SELECT obs_id AS rid, any_value(label) AS label, any_value(f0) AS f0, any_value(f1) AS f1, "
-    "any_value(f2) AS f2, any_value(f3) AS f3 FROM us WHERE obs_id % 5 = 0 GROUP BY obs_id), "
+    + _FIRST_TEST_COPY
     + q.naive_bayes_ctes("tr", "te", "rid")
     + ", mx AS (SELECT rid, max(score) AS top FROM nb_s GROUP BY rid), "
     "c AS (SELECT nb_s.rid, 1 / sum(exp(score - top)) AS confidence FROM nb_s JOIN mx USING (rid) GROUP BY nb_s.rid) "

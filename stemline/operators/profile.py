@@ -99,9 +99,13 @@ def type_drift(log: DataFrame, fields=(*PAYLOAD_FEATURES, LABEL)) -> DataFrame:
     )
 
 
-def label_shares(parsed: DataFrame) -> DataFrame:
-    """Rows per topic and label text (null its own row) and the share of the topic's rows."""
-    counts = parsed.groupBy("topic", F.col(LABEL).alias("label")).agg(F.count("*").alias("n_rows"))
+def label_shares(parsed: DataFrame, counted: bool = False) -> DataFrame:
+    """Rows per topic and label text (null its own row) and the share of the topic's rows.
+
+    With ``counted`` the input already holds (topic, label, n_rows).
+    """
+    counts = parsed if counted else parsed.groupBy("topic", F.col(LABEL).alias("label")).agg(
+        F.count("*").alias("n_rows"))
     total = F.sum("n_rows").over(Window.partitionBy("topic"))
     return counts.withColumn("share", F.col("n_rows") / total)
 

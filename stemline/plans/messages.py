@@ -73,9 +73,16 @@ def parsed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Readings per topic and exact label text, with each label's share of the topic."""
-    parsed = parsed_messages(spark, tables_dir).where(F.col("_corrupt_record").isNull())
-    return profile.label_shares(parsed)
+    """Readings per topic and exact label text, with each label's share of the topic.
+
+    Rows are counted per (topic, label, parsed-or-corrupt) and corrupt
+    groups dropped afterwards: a filter on a parsed column would be pushed
+    below the parse and make Spark parse every payload twice.
+    """
+    parsed = parsed_messages(spark, tables_dir)
+    counts = parsed.groupBy("topic", F.col(LABEL).alias("label"),
+                            F.col("_corrupt_record").isNull().alias("parsed")).agg(F.count("*").alias("n_rows"))
+    return profile.label_shares(counts.where("parsed").drop("parsed"), counted=True)
 
 
 def payload_type_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,10 +133,10 @@ def unseen_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     join only ever sees the (small) sets of distinct labels.
     """
     train_labels = usable_rows(observations(spark, tables_dir)).select(F.col(LABEL).alias("label")).distinct()
-    msgs = parsed_messages(spark, tables_dir).where(F.col(LABEL).isNotNull())
+    msgs = parsed_messages(spark, tables_dir)
     per_label = msgs.groupBy(F.col(LABEL).alias("label")).agg(
         F.count("*").alias("n_rows"), F.min("ts").alias("first_ts")
-    )
+    ).where(F.col("label").isNotNull())
     return per_label.join(train_labels, "label", "left_anti")
 
 

@@ -42,9 +42,16 @@ def latest_per_station(messages: DataFrame, root: str, checkpoint: str, trigger:
     equal and change nothing. Merging a batch into the table applies the same
     maximum, so a replayed batch is harmless too.
     """
-    parsed = landed_messages(messages).where(F.col("msg_key").isNotNull() & F.col("_corrupt_record").isNull())
+    parsed = landed_messages(messages).where(F.col("msg_key").isNotNull())
     order = ("ts", "topic", "kafka_partition", "msg_offset", *PAYLOAD_FEATURES, LABEL)
-    agg = parsed.groupBy("msg_key").agg(F.max(F.struct(*order)).alias("r")).select("msg_key", "r.*")
+    # Corrupt payloads are left out inside the aggregate (max ignores nulls) rather than by a
+    # filter, which Spark would push below the parse and so parse every payload twice.
+    reading = F.when(F.col("_corrupt_record").isNull(), F.struct(*order))
+    agg = (
+        parsed.groupBy("msg_key").agg(F.max(reading).alias("r"))
+        .where(F.col("r").isNotNull())
+        .select("msg_key", "r.*")
+    )
 
     def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
         both = current.select(*LATEST_COLUMNS).unionByName(batch.select(*LATEST_COLUMNS))

@@ -141,6 +141,35 @@ def keyed_merge_writer(root: str, merge: Callable[[DataFrame, DataFrame], DataFr
     return skip_empty(versioned_batch_writer(root, build, writer, require_table))
 
 
+def catalog_merge_writer(table: str, keys, order_by: str | None = None) -> BatchFn:
+    """Upsert each non-empty batch into a catalog table with ``MERGE INTO`` (row-level rewrite).
+
+    For keyed tables too large to rewrite per micro-batch, on a catalog whose
+    tables support row-level MERGE (Delta Lake, Apache Iceberg). The batch
+    is first reduced to its latest row per key (by ``order_by``), matched
+    rows are replaced wholesale and new keys inserted; the target table must
+    exist, so a missing table fails the batch before anything is written.
+    Re-running a batch merges the same rows again and changes nothing.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if not spark.catalog.tableExists(table):
+            raise FileNotFoundError(f"keyed table {table} does not exist")
+        rows = df
+        if order_by is not None:
+            latest = F.max_by(F.struct(*[F.col(c) for c in df.columns]), F.col(order_by))
+            rows = df.groupBy(*keys).agg(latest.alias("r")).select("r.*")
+        src = rows.alias("s")
+        cond = None
+        for k in keys:
+            c = F.col(f"t.{k}") == F.col(f"s.{k}")
+            cond = c if cond is None else cond & c
+        src.mergeInto(f"{table} AS t", cond).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+
+    return skip_empty(write)
+
+
 def replace_by_key(keys) -> Callable[[DataFrame, DataFrame], DataFrame]:
     """Merge rule: a batch row replaces the table row with the same key; other rows stay."""
 

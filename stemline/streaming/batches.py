@@ -161,11 +161,12 @@ def catalog_merge_writer(table: str, keys, order_by: str | None = None) -> Batch
             latest = F.max_by(F.struct(*[F.col(c) for c in df.columns]), F.col(order_by))
             rows = df.groupBy(*keys).agg(latest.alias("r")).select("r.*")
         src = rows.alias("s")
+        target = table.split(".")[-1]
         cond = None
         for k in keys:
-            c = F.col(f"t.{k}") == F.col(f"s.{k}")
+            c = F.col(f"{target}.{k}") == F.col(f"s.{k}")
             cond = c if cond is None else cond & c
-        src.mergeInto(f"{table} AS t", cond).whenMatched().updateAll().whenNotMatched().insertAll().merge()
+        src.mergeInto(table, cond).whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
     return skip_empty(write)
 

@@ -6,16 +6,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemline.config import LABEL, SLOT_ORDER
+from stemline.operators.generate import bounded_broadcast
 
+BUCKETS = 256
 
-def best_stump(rows: DataFrame, features=SLOT_ORDER, label: str = LABEL) -> DataFrame:
+
+def _running_counts(counts: DataFrame, k: int, buckets: int) -> DataFrame:
+    """Per (feature, value): class counts at or below the value, feature totals, and the next value.
+
+    Distinct values of each feature are cut into about ``buckets``
+    equal-frequency buckets (boundaries from ``percentile_approx``, a list of
+    bounded size). Running counts are computed inside each bucket; counts of
+    all earlier buckets come from a one-row-per-bucket table. No task ever
+    orders more than one bucket of values.
+    """
+    qs = [i / buckets for i in range(1, buckets)]
+    bounds = counts.groupBy("feature").agg(F.percentile_approx("value", qs, 10 * buckets).alias("b"))
+    bucketed = counts.join(F.broadcast(bounds), "feature").withColumn(
+        "bucket", F.size(F.filter("b", lambda x: x < F.col("value")))
+    ).drop("b")
+    c = [f"c{i}" for i in range(k)]
+    in_bucket = Window.partitionBy("feature", "bucket").orderBy("value")
+    local = bucketed.select(
+        "feature", "bucket", "value",
+        F.lead("value").over(in_bucket).alias("next_in_bucket"),
+        *[F.sum(x).over(in_bucket.rowsBetween(Window.unboundedPreceding, 0)).alias(f"r{i}") for i, x in enumerate(c)],
+    )
+    per_bucket = bucketed.groupBy("feature", "bucket").agg(F.min("value").alias("lo"), *[F.sum(x).alias(x) for x in c])
+    by_bucket = Window.partitionBy("feature").orderBy("bucket")
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_bucket.select(
+        "feature", "bucket",
+        F.lead("lo").over(by_bucket).alias("next_bucket_lo"),
+        *[F.coalesce(F.sum(x).over(earlier), F.lit(0)).alias(f"p{i}") for i, x in enumerate(c)],
+        *[F.sum(x).over(Window.partitionBy("feature")).alias(f"t{i}") for i, x in enumerate(c)],
+    )
+    joined = local.join(bounded_broadcast(carried, 4 * buckets * 64), ["feature", "bucket"])
+    return joined.select(
+        "feature", "value",
+        F.coalesce("next_in_bucket", "next_bucket_lo").alias("next_value"),
+        *[(F.col(f"p{i}") + F.col(f"r{i}")).alias(f"l{i}") for i in range(k)],
+        *[F.col(f"t{i}") for i in range(k)],
+    )
+
+
+def best_stump(rows: DataFrame, features=SLOT_ORDER, label: str = LABEL, buckets: int = BUCKETS) -> DataFrame:
     """The split (feature, threshold) with the lowest row-weighted Gini impurity.
 
     Candidates are midpoints between consecutive distinct values of each
     feature; rows with value <= threshold go left. Ties prefer the earlier
     feature, then the lower threshold. Rows are first reduced to class counts
-    per (feature, value); running counts then come from one window per
-    feature over its distinct values only.
+    per (feature, value); the distinct labels (the model's classes) are the
+    only thing gathered on the Spark driver.
     """
     spark = rows.sparkSession
     labels = sorted(r[0] for r in rows.select(label).distinct().collect())
@@ -30,14 +72,7 @@ def best_stump(rows: DataFrame, features=SLOT_ORDER, label: str = LABEL) -> Data
     counts = long.groupBy("feature", "value").agg(
         *[F.sum((idx == i).cast("long")).alias(f"c{i}") for i in range(k)]
     )
-    w = Window.partitionBy("feature").orderBy("value")
-    running = counts.select(
-        "feature",
-        "value",
-        F.lead("value").over(w).alias("next_value"),
-        *[F.sum(f"c{i}").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(f"l{i}") for i in range(k)],
-        *[F.sum(f"c{i}").over(Window.partitionBy("feature")).alias(f"t{i}") for i in range(k)],
-    ).where(F.col("next_value").isNotNull())
+    running = _running_counts(counts, k, buckets).where(F.col("next_value").isNotNull())
     left = [F.col(f"l{i}") for i in range(k)]
     right = [F.col(f"t{i}") - F.col(f"l{i}") for i in range(k)]
     n_left = sum(left)

@@ -134,3 +134,17 @@ def test_offsets_across_blocks_match_brute_force(spark):
         if prev is not None and prev - s > 60:
             want[o] = float(prev - s)
     assert late == want
+
+
+def test_stump_does_not_depend_on_bucketing(spark):
+    import random
+
+    from stemline.operators.stump import best_stump
+
+    rng = random.Random(1)
+    # Made-up readings with few distinct values, so small buckets hold several values each.
+    rows = [(rng.choice([1.0, 2.0, 2.5, 3.0, 4.0, 7.0]), rng.random() * 3, float(rng.randint(0, 3)), 1.0,
+             rng.choice("abc")) for _ in range(300)]
+    df = spark.createDataFrame(rows, "PetalLength double, PetalWidth double, SepalLength double, "
+                                     "SepalWidth double, flower string")
+    assert best_stump(df, buckets=2).first() == best_stump(df, buckets=256).first()

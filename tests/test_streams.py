@@ -107,3 +107,37 @@ def test_topic_subscription_is_a_union(spark, sf001):
     ab = read_message_stream(spark, sf001, topics="specimen.readings,specimen.readings.lab")
     assert ab.count() == a.count() + b.count() > 0
     assert ab.exceptAll(a.unionByName(b)).count() == 0
+
+
+def test_window_counts_accept_six_hours_of_lateness(spark):
+    """Rows up to six hours behind the newest time seen still count in their window.
+
+    Spark guarantees this direction only: rows later than the bound may be
+    dropped, but a row for a window that never had state can still count.
+    """
+    import datetime as dt
+    import time
+
+    from stemline.sources.sinks import read_version
+    from stemline.streaming.windows import volume_per_window
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime(2026, 3, 2)
+
+    def msg(off, key, hours):
+        # Made-up message envelopes; only topic, key and time matter here.
+        return ("topic-a", 0, off, key, "{}", t + dt.timedelta(hours=hours))
+
+    first = [msg(1, "s1", 1.0), msg(2, "s2", 1.05), msg(3, "s1", 12.0)]
+    second = [msg(4, "s3", 6.55), msg(6, "s1", 12.1)]
+    spark.createDataFrame(first, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{d}/feed/a")
+    time.sleep(1.1)
+    spark.createDataFrame(second, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{d}/feed/b")
+    stream = read_messages(spark, "parquet", path=f"{d}/feed/*", maxFilesPerTrigger=1)
+    volume_per_window(stream, f"{d}/table", f"{d}/ck").awaitTermination(600)
+    got = {(r.window_start.hour, r.window_start.minute): (r.n_rows, r.n_stations)
+           for r in read_version(spark, f"{d}/table").collect()}
+    assert got[(6, 30)] == (1, 1)       # 5.45 h behind the newest time seen: counted
+    assert got[(12, 0)] == (2, 1)       # both batches update the same window
+    assert got[(1, 0)] == (2, 2)
+    assert len(got) == 3

@@ -70,16 +70,6 @@ def text_of(fv: Column) -> Column:
     return F.when(kind_of(fv) == "STRING", F.variant_get(fv, "$", "string"))
 
 
-def measurement(v: Column, name: str) -> Column:
-    """A measurement field of a parsed payload (see ``measurement_of``)."""
-    return measurement_of(field(v, name))
-
-
-def text_field(v: Column, name: str) -> Column:
-    """A string field of a parsed payload (see ``text_of``)."""
-    return text_of(field(v, name))
-
-
 def parse_reading_stages(value: str = "value"):
     """The reading parse as three projections, each computing its inputs once per row.
 
@@ -104,24 +94,6 @@ def parse_reading_stages(value: str = "value"):
     return [first, second, third], temps
 
 
-def parse_reading(value: Column | str = "value") -> dict[str, Column]:
-    """Columns of a reading parsed from its payload text, as single expressions.
-
-    Field names match exactly (case matters); other fields are ignored. A
-    payload that is not one JSON object (malformed text, a top-level array or
-    scalar) gives null fields and keeps its text in ``_corrupt_record``.
-    Prefer ``stemline.operators.records.parse_messages`` on a DataFrame,
-    which stages the same rules so each payload is parsed once.
-    """
-    raw = _col(value)
-    v = to_variant(raw)
-    obj = is_object(v, raw)
-    cols = {name: F.when(obj, measurement(v, name)) for name in PAYLOAD_FEATURES}
-    cols[LABEL] = F.when(obj, text_field(v, LABEL))
-    cols[CORRUPT] = F.when(~obj, raw)
-    return cols
-
-
 def value_kind(v: Column, name: str, raw: Column | str = "value") -> Column:
     """How a payload field arrives: missing, null, integer, decimal, string or other.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemline.config import KEYED_TO_PAYLOAD, LABEL, PAYLOAD_FEATURES, PAYLOAD_TO_KEYED
+from stemline.config import KEYED_TO_PAYLOAD, LABEL, PAYLOAD_FEATURES
 from stemline.functions.checks import all_usable, keyed_reason
 from stemline.functions.payload import encode_json
 from stemline.operators import keyed

@@ -161,16 +161,9 @@ def feature_quantiles_by_label(spark: SparkSession, tables_dir: str, accuracy: i
 
 def status_of_text(obs: DataFrame):
     """Status of landed rows computed from their measurement text, leaving the text as it is."""
-    from stemline.functions.checks import all_usable
     from stemline.functions.text import number_from_text
 
-    usable = all_usable([number_from_text(F.col(c)) for c in PAYLOAD_FEATURES])
-    return (
-        F.when(F.col("_corrupt_record").isNotNull(), F.lit("corrupt"))
-        .when(~usable, F.lit("unusable_measurement"))
-        .when(F.col(LABEL).isNull(), F.lit("missing_label"))
-        .otherwise(F.lit("ok"))
-    )
+    return observation_status([number_from_text(F.col(c)) for c in PAYLOAD_FEATURES])
 
 
 def stratified_sample(obs: DataFrame, fractions: dict[str, float] | float, seed: int) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stemline.config import KEYED_TO_PAYLOAD, LABEL, PAYLOAD_FEATURES, PAYLOAD_TO_KEYED
+from stemline.config import LABEL, PAYLOAD_TO_KEYED
 from stemline.functions.payload import CORRUPT
 from stemline.operators.keyed import upsert
 from stemline.operators.records import landed_messages, rename_columns, with_row_id

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stemline.config import SLOT_ORDER
-from stemline.operators.classifiers import classifier_stage, fit_pipeline, load_model, model_labels, predict, save_model
+from stemline.operators.classifiers import fit_pipeline, load_model, model_labels, predict, save_model
 from stemline.plans import models
 from stemline.plans.landed import observations, usable_rows
 

@@ -2,7 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
 
 from stemline.functions.text import number_from_text
 from stemline.operators.records import parse_messages

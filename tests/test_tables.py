@@ -4,7 +4,6 @@ import math
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from stemline.plans import generation, keyed, landed, messages

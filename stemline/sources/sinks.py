@@ -29,6 +29,9 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str | None = None, trig
     if df.isStreaming:
         if checkpoint is None:
             raise ValueError("a streaming append needs a checkpoint location")
+        from stemline.streaming.batches import check_output_owner
+
+        check_output_owner(df.sparkSession, path, checkpoint)
         w = df.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
         if partition_by:
             w = w.partitionBy(*partition_by)

@@ -14,7 +14,14 @@ from stemline.config import LABEL, PAYLOAD_TO_KEYED
 from stemline.functions.payload import CORRUPT
 from stemline.operators.keyed import upsert
 from stemline.operators.records import landed_messages, rename_columns, with_row_id
-from stemline.streaming.batches import create_table, for_each_batch, keyed_merge_writer, partition_writer, transformed
+from stemline.streaming.batches import (
+    check_output_owner,
+    create_table,
+    for_each_batch,
+    keyed_merge_writer,
+    partition_writer,
+    transformed,
+)
 
 KEYED_MESSAGE_COLUMNS = (
     "row_id", "topic", "kafka_partition", "msg_offset",
@@ -35,6 +42,7 @@ def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict
     ``create_keyed_table``) the same parsed batch is also upserted there,
     keyed by ``row_id``; the batch is parsed once and kept for both writes.
     """
+    check_output_owner(messages.sparkSession, path, checkpoint)
     land = partition_writer(path)
     if keyed_sink is None:
         return for_each_batch(messages, transformed(land, landed_messages), checkpoint, trigger)

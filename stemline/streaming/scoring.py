@@ -17,6 +17,7 @@ from stemline.functions.checks import all_usable
 from stemline.operators.classifiers import predict
 from stemline.operators.records import landed_messages
 from stemline.streaming.batches import (
+    check_output_owner,
     for_each_batch,
     keyed_merge_writer,
     partition_writer,
@@ -56,6 +57,7 @@ def scored_messages(messages: DataFrame, model: PipelineModel) -> DataFrame:
 def score_stream(messages: DataFrame, model: PipelineModel, path: str, checkpoint: str,
                  trigger: dict | None = None) -> StreamingQuery:
     """Score a message stream and append the predictions to a Parquet folder, batch by batch."""
+    check_output_owner(messages.sparkSession, path, checkpoint)
     write = partition_writer(path, stamp=False)
     writer = transformed(lambda parsed, batch_id: write(score_parsed(parsed, model), batch_id), landed_messages)
     return for_each_batch(messages, writer, checkpoint, trigger)
@@ -72,6 +74,8 @@ def accuracy_per_batch(messages: DataFrame, model: PipelineModel, path: str, che
     Each batch's metrics are one aggregation; the single row is written to
     the batch's own ``batch_id`` folder, so a replayed batch rewrites it.
     """
+    check_output_owner(messages.sparkSession, path, checkpoint)
+
     def write(parsed: DataFrame, batch_id: int) -> None:
         df = score_parsed(parsed, model).where(F.col("label").isNotNull())
         m = df.agg(F.count("*").alias("n"), F.avg(_correct()).alias("acc")).first()

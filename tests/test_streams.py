@@ -35,6 +35,9 @@ def test_landing_restart_adds_nothing(spark, feed):
     q2 = ingest.ingest_stream(_stream(spark, path), f"{d}/landed", f"{d}/ck")
     q2.awaitTermination(600)
     assert spark.read.parquet(f"{d}/landed").count() == n1
+    # A new checkpoint would restart batch ids over the old batches: refused.
+    with pytest.raises(FileExistsError):
+        ingest.ingest_stream(_stream(spark, path), f"{d}/landed", f"{d}/other-ck")
 
 
 def test_replayed_batch_rewrites_its_own_partition(spark):

@@ -84,16 +84,30 @@ def compare_classifiers_holdout(spark: SparkSession, tables_dir: str) -> DataFra
     usable = usable.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train, test = split_holdout(usable)
-        rows = []
-        for name in CLASSIFIERS:
+
+        def run(name):
             model = fit_pipeline(train, name, persist=False)
             m = evaluate(predict(model, test)).first()
-            rows.append((name, m["n_rows"], m["accuracy"], m["error_rate"]))
+            return (name, m["n_rows"], m["accuracy"], m["error_rate"])
+
+        rows = _in_parallel(run, CLASSIFIERS)
     finally:
         usable.unpersist()
     return spark.createDataFrame(rows, "classifier string, n_rows bigint, accuracy double, error_rate double")
 
 
+def _in_parallel(fn, items, workers: int = 4):
+    """Run independent Spark jobs from a few driver threads (as ``CrossValidator`` does).
+
+    Each fit is a chain of small jobs; running several at once keeps the
+    cluster busy. Results come back in the order of ``items``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return list(pool.map(fn, items))
+
+
 def _nb_holdout(spark: SparkSession, tables_dir: str):
     return holdout_predictions(observations(spark, tables_dir), "NaiveBayes")
 
@@ -264,14 +278,16 @@ def tree_depth_grid_search(spark: SparkSession, tables_dir: str, depths=(1, 2, 3
 
     usable = usable_rows(observations(spark, tables_dir)).select("obs_id", *SLOT_ORDER, LABEL)
     usable = usable.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
     try:
         train, test = split_holdout(usable)
-        for d in depths:
-            for b in bins:
-                model = fit_pipeline(train, "DecisionTree", seed=seed, persist=False, maxDepth=d, maxBins=b)
-                m = evaluate(predict(model, test)).first()
-                rows.append((d, b, m["n_rows"], m["accuracy"]))
+
+        def run(setting):
+            d, b = setting
+            model = fit_pipeline(train, "DecisionTree", seed=seed, persist=False, maxDepth=d, maxBins=b)
+            m = evaluate(predict(model, test)).first()
+            return (d, b, m["n_rows"], m["accuracy"])
+
+        rows = _in_parallel(run, [(d, b) for d in depths for b in bins])
     finally:
         usable.unpersist()
     return spark.createDataFrame(rows, "max_depth int, max_bins int, n_rows bigint, accuracy double")
@@ -304,7 +320,7 @@ def cross_validated_classifier_choice(spark: SparkSession, tables_dir: str, fold
         ev = MulticlassClassificationEvaluator(labelCol=INDEXED_LABEL, predictionCol="prediction",
                                                metricName="accuracy")
         cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=ev, numFolds=folds, seed=seed,
-                            parallelism=2)
+                            parallelism=4)
         model = cv.fit(train)
         best = classifier_stage(model.bestModel).__class__.__name__
     finally:

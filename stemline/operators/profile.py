@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
@@ -124,3 +124,34 @@ def top_keys(distinct_msgs: DataFrame, k: int = 10) -> DataFrame:
         rank.cast("int").alias("rank"), "msg_key", "n_messages",
         (F.col("n_messages") / F.lit(float(total) if total else None)).alias("share"),
     )
+
+
+# Accented Latin letters and their plain forms, position by position, used to fold labels.
+ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüýÿñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÝÑÇ"
+PLAIN = "aaaaaaeeeeiiiiooooouuuuyyncAAAAAAEEEEIIIIOOOOOUUUUYNC"
+
+
+def folded_label(c: Column | str) -> Column:
+    """A label's comparison form: accents removed, surrounding white space trimmed, lower case."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.lower(F.regexp_replace(F.translate(col, ACCENTED, PLAIN), r"^\s+|\s+$", ""))
+
+
+def label_variants(parsed: DataFrame) -> DataFrame:
+    """Label texts grouped by folded form: how many spellings each label arrives in.
+
+    Counting per exact text is one pre-combined aggregation; folding and
+    ranking then run on the distinct texts only.
+    """
+    per_text = parsed.groupBy(F.col(LABEL).alias("label")).agg(F.count("*").alias("n_rows")).where(
+        F.col("label").isNotNull()
+    )
+    folded = per_text.withColumn("folded", folded_label("label"))
+    per_form = Window.partitionBy("folded")
+    return folded.select(
+        "folded",
+        "label",
+        "n_rows",
+        F.count("*").over(per_form).alias("n_variants"),
+        (F.col("n_rows") / F.sum("n_rows").over(per_form)).alias("share_of_form"),
+    )

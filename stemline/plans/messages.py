@@ -85,6 +85,15 @@ def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.label_shares(counts.where("parsed").drop("parsed"), counted=True)
 
 
+def label_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label texts of the message log grouped by folded form (case, accents, surrounding space).
+
+    Shows which spellings of one label arrive and how often, so variants can
+    be mapped before they reach training or scoring as unknown labels.
+    """
+    return profile.label_variants(parsed_messages(spark, tables_dir))
+
+
 def payload_type_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each payload field arrives per UTC day: missing, null, integer, decimal, string or other."""
     return profile.type_drift(message_log(spark, tables_dir))
@@ -273,3 +282,11 @@ INFER_MESSAGE_SCHEMA_SQL = (
     "WHEN n_obj = n_present - n_null THEN 'struct' WHEN n_bool = n_present - n_null THEN 'boolean' "
     "WHEN n_arr = n_present - n_null THEN 'array' ELSE 'string' END AS spark_type, n_present, n_null FROM c"
 )
+
+LABEL_VARIANTS_SQL = (
+    "WITH " + q.parsed_messages_cte() + ", t AS (SELECT flower AS label, count(*) AS n_rows FROM pm "
+    "WHERE flower IS NOT NULL GROUP BY flower), "
+    "f AS (SELECT *, lower(regexp_replace(strip_accents(label), '^\\s+|\\s+$', '', 'g')) AS folded FROM t) "
+    "SELECT folded, label, n_rows, count(*) OVER (PARTITION BY folded) AS n_variants, "
+    "n_rows / sum(n_rows) OVER (PARTITION BY folded) AS share_of_form FROM f"
+)

@@ -39,6 +39,7 @@ CASES.update({
     "daily_feature_means": (messages.daily_feature_means, messages.DAILY_FEATURE_MEANS_SQL),
     "payload_type_drift_by_day": (messages.payload_type_drift_by_day, messages.PAYLOAD_TYPE_DRIFT_BY_DAY_SQL),
     "infer_message_schema": (messages.infer_message_schema, messages.INFER_MESSAGE_SCHEMA_SQL),
+    "label_variants": (messages.label_variants, messages.LABEL_VARIANTS_SQL),
 })
 
 

@@ -98,4 +98,6 @@ def best_stump(rows: DataFrame, features=SLOT_ORDER, label: str = LABEL, buckets
         majority(right).alias("right_label"),
         feature_rank.alias("rank"),
     )
-    return scored.orderBy("gini", "rank", "threshold").limit(1).drop("rank")
+    # Equal splits can differ in the last bits of their impurity; compare at 12 decimals so the
+    # tie rule (earlier feature, then lower threshold) decides them.
+    return scored.orderBy(F.round("gini", 12), "rank", "threshold").limit(1).drop("rank")

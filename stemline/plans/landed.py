@@ -236,3 +236,24 @@ FEATURE_SUMMARY_BY_LABEL_SQL = (
     + " INTO NAME feature VALUE value) SELECT label, feature, count(value) AS n, avg(value) AS mean, "
     "stddev_samp(value) AS stddev, min(value) AS min_value, max(value) AS max_value FROM x GROUP BY label, feature"
 )
+
+ASSEMBLE_FEATURE_VECTORS_SQL = (
+    "WITH " + q.status_cte() + " SELECT obs_id, ["
+    + ", ".join(f"d_{f}" for f in q.SLOTS)
+    + "] AS features, flower AS label FROM st WHERE status = 'ok'"
+)
+
+CATEGORICAL_FEATURE_CODES_SQL = (
+    "WITH " + q.status_cte() + ", v AS (UNPIVOT (SELECT "
+    + ", ".join(f"d_{f} AS s{i}" for i, f in enumerate(q.SLOTS))
+    + " FROM st WHERE status = 'ok') ON s0, s1, s2, s3 INTO NAME slot VALUE value), "
+    "d AS (SELECT DISTINCT slot, value FROM v), "
+    "c AS (SELECT slot, count(*) AS n_distinct, list(value ORDER BY value <> 0, value) AS vals FROM d GROUP BY slot), "
+    "names AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('s{i}', {i}, '{f}')" for i, f in enumerate(q.SLOTS))
+    + ") AS t(slot, slot_no, feature)) "
+    "SELECT CAST(names.slot_no AS INT) AS slot, names.feature, coalesce(c.n_distinct, 0) AS n_distinct, "
+    "coalesce(c.n_distinct, 0) <= 4 AS categorical, "
+    "CASE WHEN coalesce(c.n_distinct, 0) <= 4 THEN coalesce(c.vals, []) ELSE [] END AS codes "
+    "FROM names LEFT JOIN c USING (slot)"
+)

@@ -446,3 +446,31 @@ DAILY_RETRAIN_NAIVE_BAYES_SQL = (
     "CAST(sum(CAST(true_label = cand AS INT)) AS BIGINT) AS n_correct, "
     "sum(CAST(true_label = cand AS INT)) / count(*) AS accuracy FROM p GROUP BY tday"
 )
+
+DECISION_STUMP_SQL = (
+    "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), "
+    "v AS (UNPIVOT (SELECT label, f0, f1, f2, f3 FROM tr) ON f0, f1, f2, f3 INTO NAME fk VALUE value), "
+    "c AS (SELECT fk, value, label, count(*) AS n FROM v GROUP BY ALL), "
+    "vals AS (SELECT DISTINCT fk, value FROM c), "
+    "labs AS (SELECT DISTINCT label FROM tr), "
+    "grid AS (SELECT vals.fk, vals.value, labs.label FROM vals, labs), "
+    "cum AS (SELECT grid.fk, grid.value, grid.label, "
+    "sum(coalesce(c.n, 0)) OVER (PARTITION BY grid.fk, grid.label ORDER BY grid.value "
+    "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS l, "
+    "sum(coalesce(c.n, 0)) OVER (PARTITION BY grid.fk, grid.label) AS t "
+    "FROM grid LEFT JOIN c USING (fk, value, label)), "
+    "nx AS (SELECT fk, value, lead(value) OVER (PARTITION BY fk ORDER BY value) AS nxt FROM vals), "
+    "s AS (SELECT cum.fk, cum.value, nx.nxt, cum.label, cum.l, cum.t - cum.l AS r, "
+    "sum(cum.l) OVER (PARTITION BY cum.fk, cum.value) AS nl, "
+    "sum(cum.t - cum.l) OVER (PARTITION BY cum.fk, cum.value) AS nr "
+    "FROM cum JOIN nx USING (fk, value) WHERE nx.nxt IS NOT NULL), "
+    "agg AS (SELECT fk, value, nxt, any_value(nl) AS nl, any_value(nr) AS nr, "
+    "1 - sum((l / nl) * (l / nl)) AS gl, 1 - sum((r / nr) * (r / nr)) AS gr, "
+    "first(label ORDER BY l DESC, label) AS left_label, first(label ORDER BY r DESC, label) AS right_label "
+    "FROM s GROUP BY fk, value, nxt) "
+    "SELECT CASE fk "
+    + " ".join(f"WHEN 'f{i}' THEN '{f}'" for i, f in enumerate(q.SLOTS))
+    + " END AS feature, (value + nxt) / 2 AS threshold, (nl * gl + nr * gr) / (nl + nr) AS gini, "
+    "CAST(nl AS BIGINT) AS n_left, CAST(nr AS BIGINT) AS n_right, left_label, right_label "
+    "FROM agg ORDER BY round(gini, 12), fk, threshold LIMIT 1"
+)

@@ -11,6 +11,9 @@ CASES = {
     "dedupe_landed_observations": (landed.dedupe_landed_observations, landed.DEDUPE_LANDED_OBSERVATIONS_SQL),
     "landed_batch_report": (landed.landed_batch_report, landed.LANDED_BATCH_REPORT_SQL),
     "feature_summary_by_label": (landed.feature_summary_by_label, landed.FEATURE_SUMMARY_BY_LABEL_SQL),
+    "assemble_feature_vectors": (landed.assemble_feature_vectors, landed.ASSEMBLE_FEATURE_VECTORS_SQL),
+    "categorical_feature_codes": (landed.categorical_feature_codes, landed.CATEGORICAL_FEATURE_CODES_SQL),
+    "decision_stump": (models.decision_stump, models.DECISION_STUMP_SQL),
     "naive_bayes_holdout_predictions": (models.naive_bayes_holdout_predictions,
                                         models.NAIVE_BAYES_HOLDOUT_PREDICTIONS_SQL),
     "confusion_matrix": (models.confusion_matrix, models.CONFUSION_MATRIX_SQL),

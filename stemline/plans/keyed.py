@@ -157,17 +157,17 @@ def _upsert_sql(where: str = "") -> str:
     )
 
 
-UPSERT_SPECIMEN_UPDATES_SQL = _upsert_sql()
+UPSERT_SPECIMEN_UPDATES_SQL = q.utc_tables(_upsert_sql())
 
-KEYED_SNAPSHOT_AS_OF_SQL = _upsert_sql(f"WHERE updated_at <= TIMESTAMPTZ '{DEFAULT_AS_OF}+00'")
+KEYED_SNAPSHOT_AS_OF_SQL = q.utc_tables(_upsert_sql(f"WHERE updated_at <= TIMESTAMP '{DEFAULT_AS_OF}'"))
 
-SPECIMEN_CHANGE_HISTORY_SQL = (
+SPECIMEN_CHANGE_HISTORY_SQL = q.utc_tables(
     "SELECT id, count(DISTINCT seq) AS n_versions, count(*) AS n_rows, min(seq) AS first_seq, max(seq) AS last_seq, "
     "arg_max(updated_at, seq) AS last_updated_at, count(DISTINCT flower) AS n_labels, "
     "id IN (SELECT id FROM specimens) AS existed FROM specimen_updates GROUP BY id"
 )
 
-UPSERT_BATCH_SUMMARY_SQL = (
+UPSERT_BATCH_SUMMARY_SQL = q.utc_tables(
     "WITH l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC) AS r "
     "FROM specimen_updates) WHERE r = 1), "
     "j AS (SELECT l.*, c.id AS cid, c.seq AS cseq, "
@@ -180,26 +180,26 @@ UPSERT_BATCH_SUMMARY_SQL = (
     "count(*) FILTER (WHERE cid IS NOT NULL AND seq < cseq) AS n_stale FROM j"
 )
 
-VALIDATE_KEYED_TABLE_SQL = (
+VALIDATE_KEYED_TABLE_SQL = q.utc_tables(
     "SELECT id, reason FROM (SELECT id, CASE WHEN "
     + " OR ".join(f"{c} IS NULL" for c in _MEAS)
     + f" THEN 'missing_measurement' WHEN NOT {q.all_usable(_MEAS)} THEN 'bad_measurement' "
     "WHEN flower IS NULL THEN 'missing_label' END AS reason FROM specimens) WHERE reason IS NOT NULL"
 )
 
-INDEX_KEYED_LABELS_SQL = (
+INDEX_KEYED_LABELS_SQL = q.utc_tables(
     "SELECT label, CAST(row_number() OVER (ORDER BY n_rows DESC, label) - 1 AS INT) AS label_index, n_rows "
     "FROM (SELECT flower AS label, count(*) AS n_rows FROM specimens WHERE flower IS NOT NULL GROUP BY flower)"
 )
 
-PREVIEW_SPECIMENS_SQL = f"SELECT {_COLS} FROM specimens ORDER BY id LIMIT 20"
+PREVIEW_SPECIMENS_SQL = q.utc_tables(f"SELECT {_COLS} FROM specimens ORDER BY id LIMIT 20")
 
-EXPORT_KEYED_TABLE_FOR_TRAINING_SQL = (
+EXPORT_KEYED_TABLE_FOR_TRAINING_SQL = q.utc_tables(
     "SELECT id, sepal_length AS SepalLength, petal_length AS PetalLength, sepal_width AS SepalWidth, "
     f"petal_width AS PetalWidth, flower, station FROM specimens WHERE flower IS NOT NULL AND {q.all_usable(_MEAS)}"
 )
 
-NAIVE_BAYES_SCORE_KEYED_TABLE_SQL = (
+NAIVE_BAYES_SCORE_KEYED_TABLE_SQL = q.utc_tables(
     "WITH " + q.usable_slots_cte() + ", "
     "te AS (SELECT id AS rid, flower AS label, petal_length AS f0, petal_width AS f1, sepal_length AS f2, "
     f"sepal_width AS f3 FROM specimens WHERE {q.all_usable(_MEAS)}), "

@@ -202,13 +202,13 @@ def compact_landed_folder(spark: SparkSession, tables_dir: str, target_file_byte
 
 # Reference SQL (DuckDB, tables registered as views under their names).
 
-CAST_MEASUREMENTS_SQL = (
+CAST_MEASUREMENTS_SQL = q.utc_tables(
     "SELECT obs_id, batch_id, " + ", ".join(f"{q.num(f)} AS {f}" for f in q.FEATURES) + " FROM observations"
 )
 
-VALIDATE_OBSERVATIONS_SQL = "WITH " + q.status_cte() + " SELECT obs_id, batch_id, status FROM st"
+VALIDATE_OBSERVATIONS_SQL = q.utc_tables("WITH " + q.status_cte() + " SELECT obs_id, batch_id, status FROM st")
 
-DEDUPE_LANDED_OBSERVATIONS_SQL = (
+DEDUPE_LANDED_OBSERVATIONS_SQL = q.utc_tables(
     "SELECT obs_id, batch_id, SepalLength, PetalLength, SepalWidth, PetalWidth, flower, station, "
     "_corrupt_record, landed_at FROM (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY batch_id, "
     "landed_at, SepalLength NULLS FIRST, PetalLength NULLS FIRST, SepalWidth NULLS FIRST, "
@@ -216,7 +216,7 @@ DEDUPE_LANDED_OBSERVATIONS_SQL = (
     "FROM observations) WHERE r = 1"
 )
 
-LANDED_BATCH_REPORT_SQL = (
+LANDED_BATCH_REPORT_SQL = q.utc_tables(
     "WITH " + q.status_cte() + ", fb AS (SELECT obs_id, min(batch_id) AS first_batch FROM observations GROUP BY obs_id) "
     "SELECT batch_id, count(*) AS n_rows, "
     "count(*) FILTER (WHERE status = 'ok') AS n_ok, "
@@ -228,7 +228,7 @@ LANDED_BATCH_REPORT_SQL = (
     "FROM st JOIN fb USING (obs_id) GROUP BY batch_id"
 )
 
-FEATURE_SUMMARY_BY_LABEL_SQL = (
+FEATURE_SUMMARY_BY_LABEL_SQL = q.utc_tables(
     "WITH " + q.status_cte() + ", u AS (SELECT flower AS label, "
     + ", ".join(f"d_{f} AS {f}" for f in q.FEATURES)
     + " FROM st WHERE status = 'ok'), x AS (UNPIVOT u ON "
@@ -237,13 +237,13 @@ FEATURE_SUMMARY_BY_LABEL_SQL = (
     "stddev_samp(value) AS stddev, min(value) AS min_value, max(value) AS max_value FROM x GROUP BY label, feature"
 )
 
-ASSEMBLE_FEATURE_VECTORS_SQL = (
+ASSEMBLE_FEATURE_VECTORS_SQL = q.utc_tables(
     "WITH " + q.status_cte() + " SELECT obs_id, ["
     + ", ".join(f"d_{f}" for f in q.SLOTS)
     + "] AS features, flower AS label FROM st WHERE status = 'ok'"
 )
 
-CATEGORICAL_FEATURE_CODES_SQL = (
+CATEGORICAL_FEATURE_CODES_SQL = q.utc_tables(
     "WITH " + q.status_cte() + ", v AS (UNPIVOT (SELECT "
     + ", ".join(f"d_{f} AS s{i}" for i, f in enumerate(q.SLOTS))
     + " FROM st WHERE status = 'ok') ON s0, s1, s2, s3 INTO NAME slot VALUE value), "

@@ -166,33 +166,33 @@ def daily_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _KEY = "topic, kafka_partition, msg_offset"
 
-MESSAGE_PAYLOADS_SQL = f"SELECT {_KEY}, value FROM messages WHERE {q.has_content('value')}"
+MESSAGE_PAYLOADS_SQL = q.utc_tables(f"SELECT {_KEY}, value FROM messages WHERE {q.has_content('value')}")
 
-MESSAGE_ROW_IDS_SQL = (
+MESSAGE_ROW_IDS_SQL = q.utc_tables(
     f"SELECT {_KEY}, sha256(topic || ':' || CAST(kafka_partition AS VARCHAR) || ':' || CAST(msg_offset AS VARCHAR)) "
     f"AS row_id FROM messages WHERE {q.has_content('value')}"
 )
 
-DEDUPE_REPLAYED_MESSAGES_SQL = (
+DEDUPE_REPLAYED_MESSAGES_SQL = q.utc_tables(
     f"SELECT {_KEY}, any_value(msg_key) AS msg_key, any_value(value) AS value, any_value(ts) AS ts, "
     f"count(*) AS n_copies FROM messages GROUP BY {_KEY}"
 )
 
-PARTITION_OFFSET_RANGES_SQL = (
+PARTITION_OFFSET_RANGES_SQL = q.utc_tables(
     "SELECT topic, kafka_partition, min(msg_offset) AS min_offset, max(msg_offset) AS max_offset, "
     "count(*) AS n_rows, count(DISTINCT msg_offset) AS n_offsets, "
     "max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS n_missing "
     "FROM messages GROUP BY topic, kafka_partition"
 )
 
-OFFSET_GAPS_SQL = (
+OFFSET_GAPS_SQL = q.utc_tables(
     "WITH d AS (SELECT DISTINCT topic, kafka_partition, msg_offset FROM messages), "
     "l AS (SELECT *, lag(msg_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY msg_offset) AS prev FROM d) "
     "SELECT topic, kafka_partition, prev + 1 AS gap_start, msg_offset - 1 AS gap_end, "
     "msg_offset - prev - 1 AS gap_size FROM l WHERE msg_offset - prev > 1"
 )
 
-LATE_MESSAGE_REPORT_SQL = (
+LATE_MESSAGE_REPORT_SQL = q.utc_tables(
     f"WITH d AS (SELECT {_KEY}, any_value(msg_key) AS msg_key, any_value(ts) AS ts FROM messages GROUP BY {_KEY}), "
     "p AS (SELECT *, max(ts) OVER (PARTITION BY topic, kafka_partition ORDER BY msg_offset "
     "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max_ts FROM d) "
@@ -200,7 +200,7 @@ LATE_MESSAGE_REPORT_SQL = (
     "FROM p WHERE (epoch_us(prev_max_ts) - epoch_us(ts)) / 1e6 > 60"
 )
 
-TOP_STATIONS_BY_MESSAGES_SQL = (
+TOP_STATIONS_BY_MESSAGES_SQL = q.utc_tables(
     f"WITH d AS (SELECT {_KEY}, any_value(msg_key) AS msg_key FROM messages GROUP BY {_KEY}), "
     "c AS (SELECT msg_key, count(*) AS n_messages FROM d GROUP BY msg_key), "
     "t AS (SELECT sum(n_messages) AS total FROM c) "
@@ -208,7 +208,7 @@ TOP_STATIONS_BY_MESSAGES_SQL = (
     "n_messages / total AS share FROM c, t WHERE msg_key IS NOT NULL ORDER BY n_messages DESC, msg_key LIMIT 10"
 )
 
-LABEL_DISTRIBUTION_SQL = (
+LABEL_DISTRIBUTION_SQL = q.utc_tables(
     "WITH " + q.parsed_messages_cte() + ", c AS (SELECT topic, flower AS label, count(*) AS n_rows FROM pm "
     "WHERE _corrupt_record IS NULL GROUP BY topic, flower) "
     "SELECT topic, label, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY topic) AS share FROM c"
@@ -223,25 +223,25 @@ _REASON = (
     "WHEN flower IS NULL THEN 'missing_label' END"
 )
 
-QUARANTINE_BAD_MESSAGES_SQL = (
+QUARANTINE_BAD_MESSAGES_SQL = q.utc_tables(
     "WITH " + q.parsed_messages_cte("pm", keep_blank=True) + f", r AS (SELECT *, {_REASON} AS reason FROM pm) "
     f"SELECT {_KEY}, reason, value FROM r WHERE reason IS NOT NULL"
 )
 
-INGEST_ERRORS_PER_HOUR_SQL = (
+INGEST_ERRORS_PER_HOUR_SQL = q.utc_tables(
     "WITH " + q.parsed_messages_cte("pm", keep_blank=True) + f", r AS (SELECT *, {_REASON} AS reason FROM pm) "
     "SELECT topic, date_trunc('hour', " + q.utc("ts") + ") AS window_start, coalesce(reason, 'ok') AS reason, "
     "count(*) AS n_rows FROM r GROUP BY ALL"
 )
 
-UNSEEN_LABEL_REPORT_SQL = (
+UNSEEN_LABEL_REPORT_SQL = q.utc_tables(
     "WITH " + q.parsed_messages_cte() + ", " + q.status_cte() + ", "
     "tl AS (SELECT DISTINCT flower FROM st WHERE status = 'ok') "
     "SELECT flower AS label, count(*) AS n_rows, min(ts) AS first_ts FROM pm "
     "WHERE flower IS NOT NULL AND flower NOT IN (SELECT flower FROM tl) GROUP BY flower"
 )
 
-DAILY_FEATURE_MEANS_SQL = (
+DAILY_FEATURE_MEANS_SQL = q.utc_tables(
     "WITH " + q.parsed_messages_cte() + ", " + q.status_cte() + ", "
     "mu AS (UNPIVOT (SELECT CAST(" + q.utc("ts") + " AS DATE) AS day, " + ", ".join(q.FEATURES) + " FROM pm) "
     "ON " + ", ".join(q.FEATURES) + " INTO NAME feature VALUE value), "
@@ -259,7 +259,7 @@ _KIND = (
     "WHEN k = 'VARCHAR' THEN 'string' ELSE 'other' END"
 )
 
-PAYLOAD_TYPE_DRIFT_BY_DAY_SQL = (
+PAYLOAD_TYPE_DRIFT_BY_DAY_SQL = q.utc_tables(
     "WITH o AS (SELECT CAST(" + q.utc("ts") + " AS DATE) AS day, value FROM messages WHERE "
     + q.is_object("value") + "), "
     "k AS (" + " UNION ALL ".join(
@@ -268,7 +268,7 @@ PAYLOAD_TYPE_DRIFT_BY_DAY_SQL = (
     f"SELECT day, field, {_KIND} AS kind, count(*) AS n_rows FROM k GROUP BY ALL"
 )
 
-INFER_MESSAGE_SCHEMA_SQL = (
+INFER_MESSAGE_SCHEMA_SQL = q.utc_tables(
     "WITH o AS (SELECT value FROM messages WHERE " + q.is_object("value") + "), "
     "f AS (SELECT value, unnest(json_keys(value)) AS field FROM o), "
     "k AS (SELECT field, json_type(value, '$.\"' || field || '\"') AS k FROM f), "
@@ -283,7 +283,7 @@ INFER_MESSAGE_SCHEMA_SQL = (
     "WHEN n_arr = n_present - n_null THEN 'array' ELSE 'string' END AS spark_type, n_present, n_null FROM c"
 )
 
-LABEL_VARIANTS_SQL = (
+LABEL_VARIANTS_SQL = q.utc_tables(
     "WITH " + q.parsed_messages_cte() + ", t AS (SELECT flower AS label, count(*) AS n_rows FROM pm "
     "WHERE flower IS NOT NULL GROUP BY flower), "
     "f AS (SELECT *, lower(regexp_replace(strip_accents(label), '^\\s+|\\s+$', '', 'g')) AS folded FROM t) "

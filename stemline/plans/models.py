@@ -373,18 +373,18 @@ _NB_HOLDOUT = (
     "pr AS (SELECT te.obs_id, te.station, te.label, p.predicted_label FROM te JOIN nb_p p ON p.rid = te.rid) "
 )
 
-NAIVE_BAYES_HOLDOUT_PREDICTIONS_SQL = _NB_HOLDOUT + "SELECT obs_id, label, predicted_label FROM pr"
+NAIVE_BAYES_HOLDOUT_PREDICTIONS_SQL = q.utc_tables(_NB_HOLDOUT + "SELECT obs_id, label, predicted_label FROM pr")
 
-CONFUSION_MATRIX_SQL = _NB_HOLDOUT + (
+CONFUSION_MATRIX_SQL = q.utc_tables(_NB_HOLDOUT + (
     "SELECT label, predicted_label, count(*) AS n_rows FROM pr GROUP BY label, predicted_label"
-)
+))
 
-ACCURACY_BY_STATION_SQL = _NB_HOLDOUT + (
+ACCURACY_BY_STATION_SQL = q.utc_tables(_NB_HOLDOUT + (
     "SELECT station, count(*) AS n_rows, CAST(sum(CAST(label = predicted_label AS INT)) AS BIGINT) AS n_correct, "
     "sum(CAST(label = predicted_label AS INT)) / count(*) AS accuracy FROM pr GROUP BY station"
-)
+))
 
-PER_LABEL_PRECISION_RECALL_SQL = _NB_HOLDOUT + (
+PER_LABEL_PRECISION_RECALL_SQL = q.utc_tables(_NB_HOLDOUT + (
     ", sides AS (SELECT label AS lab, 1 AS t, 0 AS p, CAST(label = predicted_label AS INT) AS c FROM pr "
     "UNION ALL SELECT predicted_label, 0, 1, 0 FROM pr), "
     "agg AS (SELECT lab AS label, CAST(sum(t) AS BIGINT) AS n_true, CAST(sum(p) AS BIGINT) AS n_predicted, "
@@ -393,9 +393,9 @@ PER_LABEL_PRECISION_RECALL_SQL = _NB_HOLDOUT + (
     "CASE WHEN n_true > 0 THEN n_correct / n_true END AS recall FROM agg) "
     "SELECT label, n_true, n_predicted, n_correct, precision, recall, "
     "CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END AS f1 FROM pr2"
-).replace("pr AS (SELECT te.obs_id", "pr AS (SELECT te.obs_id", 1)
+))
 
-NAIVE_BAYES_MODEL_PARAMETERS_SQL = (
+NAIVE_BAYES_MODEL_PARAMETERS_SQL = q.utc_tables(
     "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), te AS (SELECT * FROM tr LIMIT 0), "
     + q.naive_bayes_ctes("tr", "te", "rid") + " "
     + " UNION ALL ".join(
@@ -409,7 +409,7 @@ _FIRST_TEST_COPY = (
     "ORDER BY batch_id, landed_at, f0, f1, f2, f3, label) AS rn FROM us WHERE obs_id % 5 = 0) WHERE rn = 1), "
 )
 
-NAIVE_BAYES_CLASS_PROBABILITIES_SQL = (
+NAIVE_BAYES_CLASS_PROBABILITIES_SQL = q.utc_tables(
     "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), "
     + _FIRST_TEST_COPY
     + q.naive_bayes_ctes("tr", "te", "rid")
@@ -418,7 +418,7 @@ NAIVE_BAYES_CLASS_PROBABILITIES_SQL = (
     "SELECT rid AS obs_id, cand AS label, w / sum(w) OVER (PARTITION BY rid) AS probability FROM e"
 )
 
-LEAST_CONFIDENT_PREDICTIONS_SQL = (
+LEAST_CONFIDENT_PREDICTIONS_SQL = q.utc_tables(
     "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), "
     + _FIRST_TEST_COPY
     + q.naive_bayes_ctes("tr", "te", "rid")
@@ -428,7 +428,7 @@ LEAST_CONFIDENT_PREDICTIONS_SQL = (
     "JOIN c ON c.rid = te.rid ORDER BY confidence, obs_id LIMIT 100"
 )
 
-DAILY_RETRAIN_NAIVE_BAYES_SQL = (
+DAILY_RETRAIN_NAIVE_BAYES_SQL = q.utc_tables(
     "WITH " + q.usable_slots_cte() + ", ud AS (SELECT *, CAST(" + q.utc("landed_at") + " AS DATE) AS day FROM us), "
     "days AS (SELECT DISTINCT day AS tday FROM ud), "
     "c AS (SELECT day, label, count(*) AS n, sum(f0) s0, sum(f1) s1, sum(f2) s2, sum(f3) s3 FROM ud GROUP BY day, label), "
@@ -447,7 +447,7 @@ DAILY_RETRAIN_NAIVE_BAYES_SQL = (
     "sum(CAST(true_label = cand AS INT)) / count(*) AS accuracy FROM p GROUP BY tday"
 )
 
-DECISION_STUMP_SQL = (
+DECISION_STUMP_SQL = q.utc_tables(
     "WITH " + q.usable_slots_cte() + ", tr AS (SELECT * FROM us WHERE obs_id % 5 <> 0), "
     "v AS (UNPIVOT (SELECT label, f0, f1, f2, f3 FROM tr) ON f0, f1, f2, f3 INTO NAME fk VALUE value), "
     "c AS (SELECT fk, value, label, count(*) AS n FROM v GROUP BY ALL), "

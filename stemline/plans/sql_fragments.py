@@ -106,5 +106,29 @@ def usable_slots_cte(name: str = "us") -> str:
 
 
 def utc(x: str) -> str:
-    """A TIMESTAMPTZ as a UTC wall-clock TIMESTAMP, whatever the session time zone."""
-    return f"({x} AT TIME ZONE 'UTC')"
+    """A time column as UTC wall-clock time (``utc_tables`` already converted the tables)."""
+    return x
+
+
+# Time columns of each table, stored as instants (TIMESTAMP WITH TIME ZONE).
+TIME_COLUMNS = {
+    "messages": "ts",
+    "observations": "landed_at",
+    "specimens": "updated_at",
+    "specimen_updates": "updated_at",
+}
+
+
+def utc_tables(sql: str) -> str:
+    """Run ``sql`` over the tables with their time columns as UTC wall-clock TIMESTAMPs.
+
+    Same-named CTEs shadow the tables, so results carry plain UTC timestamps
+    (as Spark returns them in a UTC session) whatever DuckDB's time zone is.
+    """
+    ctes = ", ".join(
+        f"{t} AS (SELECT * REPLACE ({c} AT TIME ZONE 'UTC' AS {c}) FROM {t})" for t, c in TIME_COLUMNS.items()
+    )
+    body = sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {ctes}, {body[5:]}"
+    return f"WITH {ctes} {body}"

@@ -168,14 +168,14 @@ def land_train_score_end_to_end(spark: SparkSession, tables_dir: str, name: str
 
 # Reference SQL (DuckDB, tables registered as views under their names).
 
-READ_MESSAGE_STREAM_SQL = "SELECT topic, kafka_partition, msg_offset, msg_key, value, ts FROM messages"
+READ_MESSAGE_STREAM_SQL = q.utc_tables("SELECT topic, kafka_partition, msg_offset, msg_key, value, ts FROM messages")
 
-INGEST_MESSAGES_TO_LANDED_TABLE_SQL = (
+INGEST_MESSAGES_TO_LANDED_TABLE_SQL = q.utc_tables(
     "WITH " + q.parsed_messages_cte() + " SELECT topic, kafka_partition, msg_offset, msg_key, ts, "
     + ", ".join(q.FEATURES) + ", flower, value, _corrupt_record FROM pm"
 )
 
-INGEST_MESSAGES_TO_KEYED_TABLE_SQL = (
+INGEST_MESSAGES_TO_KEYED_TABLE_SQL = q.utc_tables(
     "WITH " + q.parsed_messages_cte() + ", k AS (SELECT DISTINCT "
     "sha256(topic || ':' || CAST(kafka_partition AS VARCHAR) || ':' || CAST(msg_offset AS VARCHAR)) AS row_id, "
     "topic, kafka_partition, msg_offset, SepalLength AS sepal_length, SepalWidth AS sepal_width, "
@@ -183,14 +183,14 @@ INGEST_MESSAGES_TO_KEYED_TABLE_SQL = (
     "FROM pm WHERE _corrupt_record IS NULL) SELECT * FROM k"
 )
 
-LATEST_READING_PER_STATION_SQL = (
+LATEST_READING_PER_STATION_SQL = q.utc_tables(
     "WITH " + q.parsed_messages_cte() + ", r AS (SELECT *, row_number() OVER (PARTITION BY msg_key "
     "ORDER BY ts DESC, topic DESC, kafka_partition DESC, msg_offset DESC) AS rn FROM pm "
     "WHERE msg_key IS NOT NULL AND _corrupt_record IS NULL) "
     "SELECT msg_key, ts, topic, kafka_partition, msg_offset, " + ", ".join(q.FEATURES) + ", flower FROM r WHERE rn = 1"
 )
 
-INGEST_VOLUME_PER_WINDOW_SQL = (
+INGEST_VOLUME_PER_WINDOW_SQL = q.utc_tables(
     "SELECT topic, time_bucket(INTERVAL 10 MINUTES, " + q.utc("ts") + ") AS window_start, count(*) AS n_rows, "
     "count(DISTINCT msg_key) AS n_stations FROM messages GROUP BY ALL"
 )
@@ -203,12 +203,12 @@ _STREAM_NB = (
     + ", pr AS (SELECT te.*, CAST(te.label = p.predicted_label AS INT) AS ok FROM te JOIN nb_p p ON p.rid = te.rid) "
 )
 
-CUMULATIVE_STREAM_ACCURACY_SQL = _STREAM_NB + (
+CUMULATIVE_STREAM_ACCURACY_SQL = q.utc_tables(_STREAM_NB + (
     "SELECT topic, count(*) AS n_rows, CAST(sum(ok) AS BIGINT) AS n_correct, sum(ok) / count(*) AS accuracy "
     "FROM pr GROUP BY topic"
-)
+))
 
-HOURLY_STREAM_ACCURACY_SQL = _STREAM_NB + (
+HOURLY_STREAM_ACCURACY_SQL = q.utc_tables(_STREAM_NB + (
     "SELECT date_trunc('hour', " + q.utc("ts") + ") AS window_start, count(*) AS n_rows, "
     "CAST(sum(ok) AS BIGINT) AS n_correct, sum(ok) / count(*) AS accuracy FROM pr GROUP BY ALL"
-)
+))

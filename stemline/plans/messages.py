@@ -125,6 +125,25 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str, output: str |
     return bad.select("topic", "kafka_partition", "msg_offset", "reason", "value")
 
 
+REASONS = ("null_value", "blank_value", "not_one_object", "missing_measurement", "bad_measurement", "missing_label")
+
+
+def station_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sending station: messages, usable ones, and how many fail for each reason.
+
+    One pre-combined aggregation over all message rows (replays count), so a
+    station sending a large share of traffic costs one row per partition
+    before the shuffle. A null station is its own row.
+    """
+    r = with_reasons(message_log(spark, tables_dir))
+    counts = [F.sum(F.col("reason").eqNullSafe(x).cast("int")).cast("bigint").alias(f"n_{x}") for x in REASONS]
+    return r.groupBy(F.col("msg_key").alias("station")).agg(
+        F.count("*").alias("n_rows"),
+        F.sum(F.col("reason").isNull().cast("int")).cast("bigint").alias("n_ok"),
+        *counts,
+    ).withColumn("ok_share", F.col("n_ok") / F.col("n_rows"))
+
+
 def ingest_errors_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per topic, UTC hour and validation outcome ('ok' or the first failing reason)."""
     r = with_reasons(message_log(spark, tables_dir))
@@ -290,3 +309,10 @@ LABEL_VARIANTS_SQL = q.utc_tables(
     "SELECT folded, label, n_rows, count(*) OVER (PARTITION BY folded) AS n_variants, "
     "n_rows / sum(n_rows) OVER (PARTITION BY folded) AS share_of_form FROM f"
 )
+
+STATION_QUALITY_REPORT_SQL = q.utc_tables(
+    "WITH " + q.parsed_messages_cte("pm", keep_blank=True) + f", r AS (SELECT *, {_REASON} AS reason FROM pm) "
+    "SELECT msg_key AS station, count(*) AS n_rows, count(*) FILTER (WHERE reason IS NULL) AS n_ok, "
+    + ", ".join(f"count(*) FILTER (WHERE reason = '{x}') AS n_{x}" for x in REASONS)
+    + ", count(*) FILTER (WHERE reason IS NULL) / count(*) AS ok_share FROM r GROUP BY msg_key"
+)

@@ -43,6 +43,7 @@ CASES.update({
     "payload_type_drift_by_day": (messages.payload_type_drift_by_day, messages.PAYLOAD_TYPE_DRIFT_BY_DAY_SQL),
     "infer_message_schema": (messages.infer_message_schema, messages.INFER_MESSAGE_SCHEMA_SQL),
     "label_variants": (messages.label_variants, messages.LABEL_VARIANTS_SQL),
+    "station_quality_report": (messages.station_quality_report, messages.STATION_QUALITY_REPORT_SQL),
 })
 
 

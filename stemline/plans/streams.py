@@ -15,14 +15,15 @@ from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.functions.checks import all_usable
 from stemline.operators.classifiers import load_model, predict
 from stemline.operators.metrics import evaluate
+from stemline.operators.records import landed_messages
+from stemline.plans import sql_fragments as q
 from stemline.plans.keyed import scorable, specimens
 from stemline.plans.landed import observations, usable_rows
 from stemline.plans.models import train_and_save
-from stemline.sources.messages import MESSAGE_COLUMNS, message_table_stream, parse_topics
-from stemline.sources.sinks import read_version
+from stemline.sources.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, message_table_stream, parse_topics
+from stemline.sources.sinks import append_parquet, read_version
 from stemline.streaming import ingest, scoring, windows
-from stemline.plans import sql_fragments as q
-from stemline.workspace import run_folder
+from stemline.workspace import path_exists, run_folder
 
 TIMEOUT_S = 3600
 
@@ -41,6 +42,22 @@ def _stream(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
     return message_table_stream(spark, tables_dir, "messages", **options)
 
 
+def _read_back(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """Rows a stream wrote under ``path``; ``empty`` (right schema, no rows) if it wrote none."""
+    return spark.read.parquet(path) if path_exists(spark, path) else empty
+
+
+def _read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Newest version of a table a stream maintained; no rows (``schema``) if it never wrote one."""
+    from stemline.sources.sinks import table_exists
+
+    return read_version(spark, root) if table_exists(spark, root) else spark.createDataFrame([], schema)
+
+
+def _no_messages(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame([], MESSAGE_SCHEMA)
+
+
 def read_message_stream(spark: SparkSession, tables_dir: str, topics: str | None = None) -> DataFrame:
     """Stream the message log (optionally only some topics) into a checkpointed Parquet folder.
 
@@ -52,8 +69,6 @@ def read_message_stream(spark: SparkSession, tables_dir: str, topics: str | None
     stream = _stream(spark, tables_dir)
     if topics is not None:
         stream = stream.where(F.col("topic").isin(parse_topics(topics)))
-    from stemline.sources.sinks import append_parquet
-
     _run(append_parquet(stream, f"{run}/data", checkpoint=f"{run}/checkpoint"))
     return spark.read.schema(stream.schema).parquet(f"{run}/data").select(*MESSAGE_COLUMNS)
 
@@ -73,7 +88,7 @@ LANDED_MESSAGE_COLUMNS = (
 def ingest_messages_to_landed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the message stream as parsed readings in a Parquet folder, corrupt payloads kept."""
     path = land_messages(spark, tables_dir)
-    return spark.read.parquet(path).select(*LANDED_MESSAGE_COLUMNS)
+    return _read_back(spark, path, landed_messages(_no_messages(spark))).select(*LANDED_MESSAGE_COLUMNS)
 
 
 def ingest_messages_to_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +110,9 @@ def score_message_stream(spark: SparkSession, tables_dir: str, name: str = "Deci
     model = _saved_model(spark, tables_dir, name)
     run = run_folder(spark, "scored-messages")
     _run(scoring.score_stream(_stream(spark, tables_dir), model, f"{run}/data", f"{run}/checkpoint"))
-    return spark.read.parquet(f"{run}/data").select("topic", "kafka_partition", "msg_offset", "label",
-                                                     "predicted_label")
+    empty = scoring.scored_messages(_no_messages(spark), model)
+    return _read_back(spark, f"{run}/data", empty).select("topic", "kafka_partition", "msg_offset", "label",
+                                                          "predicted_label")
 
 
 def stream_accuracy_per_batch(spark: SparkSession, tables_dir: str, name: str = "DecisionTree") -> DataFrame:
@@ -104,12 +120,8 @@ def stream_accuracy_per_batch(spark: SparkSession, tables_dir: str, name: str =
     model = _saved_model(spark, tables_dir, name)
     run = run_folder(spark, "batch-accuracy")
     _run(scoring.accuracy_per_batch(_stream(spark, tables_dir), model, f"{run}/metrics", f"{run}/checkpoint"))
-    schema = "batch_id bigint, n_rows bigint, accuracy double, error_rate double"
-    from stemline.workspace import path_exists
-
-    if not path_exists(spark, f"{run}/metrics"):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(f"{run}/metrics").select("batch_id", "n_rows", "accuracy", "error_rate")
+    empty = spark.createDataFrame([], "batch_id bigint, n_rows bigint, accuracy double, error_rate double")
+    return _read_back(spark, f"{run}/metrics", empty).select("batch_id", "n_rows", "accuracy", "error_rate")
 
 
 def cumulative_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +129,8 @@ def cumulative_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
     model = _saved_model(spark, tables_dir, "NaiveBayes")
     run = run_folder(spark, "cumulative-accuracy")
     _run(scoring.cumulative_accuracy(_stream(spark, tables_dir), model, f"{run}/table", f"{run}/checkpoint"))
-    return read_version(spark, f"{run}/table").select("topic", "n_rows", "n_correct", "accuracy")
+    schema = "topic string, n_rows bigint, n_correct bigint, accuracy double"
+    return _read_table(spark, f"{run}/table", schema).select("topic", "n_rows", "n_correct", "accuracy")
 
 
 def hourly_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,21 +138,27 @@ def hourly_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = _saved_model(spark, tables_dir, "NaiveBayes")
     run = run_folder(spark, "hourly-accuracy")
     _run(scoring.hourly_accuracy(_stream(spark, tables_dir), model, f"{run}/table", f"{run}/checkpoint"))
-    return read_version(spark, f"{run}/table").select("window_start", "n_rows", "n_correct", "accuracy")
+    schema = "window_start timestamp, n_rows bigint, n_correct bigint, accuracy double"
+    return _read_table(spark, f"{run}/table", schema).select("window_start", "n_rows", "n_correct", "accuracy")
 
 
 def ingest_volume_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages and distinct stations per topic in ten-minute windows, allowing six hours of lateness."""
     run = run_folder(spark, "volume")
     _run(windows.volume_per_window(_stream(spark, tables_dir), f"{run}/table", f"{run}/checkpoint"))
-    return read_version(spark, f"{run}/table").select("topic", "window_start", "n_rows", "n_stations")
+    schema = "topic string, window_start timestamp, n_rows bigint, n_stations bigint"
+    return _read_table(spark, f"{run}/table", schema).select("topic", "window_start", "n_rows", "n_stations")
 
 
 def latest_reading_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each station's newest parsed reading from the stream, as a keyed table."""
     run = run_folder(spark, "latest-per-station")
     _run(windows.latest_per_station(_stream(spark, tables_dir), f"{run}/table", f"{run}/checkpoint"))
-    return read_version(spark, f"{run}/table").select(*windows.LATEST_COLUMNS)
+    schema = (
+        "msg_key string, ts timestamp, topic string, kafka_partition int, msg_offset bigint, SepalLength double, "
+        "PetalLength double, SepalWidth double, PetalWidth double, flower string"
+    )
+    return _read_table(spark, f"{run}/table", schema).select(*windows.LATEST_COLUMNS)
 
 
 def land_train_score_end_to_end(spark: SparkSession, tables_dir: str, name: str = "DecisionTree") -> DataFrame:
@@ -149,7 +168,7 @@ def land_train_score_end_to_end(spark: SparkSession, tables_dir: str, name: str
     four usable measurements; replayed messages count as landed.
     """
     run = run_folder(spark, "end-to-end")
-    landed = spark.read.parquet(land_messages(spark, tables_dir, run))
+    landed = _read_back(spark, land_messages(spark, tables_dir, run), landed_messages(_no_messages(spark)))
     train = landed.where(F.col("_corrupt_record").isNull() & F.col(LABEL).isNotNull() & all_usable(PAYLOAD_FEATURES))
     train_and_save(train, name, f"{run}/models")
     model = load_model(f"{run}/models", name)

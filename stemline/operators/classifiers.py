@@ -16,6 +16,7 @@ from pyspark.ml.classification import (
     NaiveBayes,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame
 
 from stemline.config import (
@@ -27,7 +28,10 @@ from stemline.config import (
     LABEL,
     SLOT_ORDER,
 )
+from stemline.functions.checks import all_usable
 from stemline.operators.features import assembler, category_indexer, decoder
+from stemline.operators.metrics import evaluate
+from stemline.operators.records import cast_features, rename_columns, spread
 
 
 def check_classifier(name: str) -> str:
@@ -83,10 +87,6 @@ def fit_pipeline(df: DataFrame, name: str, features=SLOT_ORDER, label: str = LAB
     The input's columns are reduced to the features and the label and kept
     (memory, then disk) while the stages make their passes over it.
     """
-    from pyspark.ml.feature import StringIndexer
-
-    from stemline.operators.records import spread
-
     check_classifier(name)
     data = df.select(*features, label)
     if persist:
@@ -177,10 +177,6 @@ def score_table(df: DataFrame, model: PipelineModel, mapping: dict[str, str] | N
     (for a keyed table, snake_case to payload names). Only rows whose
     features are present, finite and not negative are scored.
     """
-    from stemline.functions.checks import all_usable
-    from stemline.operators.metrics import evaluate
-    from stemline.operators.records import cast_features, rename_columns
-
     src = rename_columns(df, mapping) if mapping else df
     feats = list(model.stages[0].getInputCols())
     src = cast_features(src, feats).where(all_usable(feats))

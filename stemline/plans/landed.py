@@ -9,7 +9,9 @@ from stemline.config import LABEL, PAYLOAD_FEATURES, SLOT_ORDER
 from stemline.functions.checks import observation_status
 from stemline.operators.features import assemble_features, categorical_codes, features_as_array
 from stemline.operators.records import cast_features, spread, unpivot_features
-from stemline.sources.tables import read_table
+from stemline.functions.text import number_from_text
+from stemline.sources.sinks import compact_folder
+from stemline.sources.tables import read_table, table_path
 from stemline.plans import sql_fragments as q
 from stemline.workspace import run_folder
 
@@ -161,8 +163,6 @@ def feature_quantiles_by_label(spark: SparkSession, tables_dir: str, accuracy: i
 
 def status_of_text(obs: DataFrame):
     """Status of landed rows computed from their measurement text, leaving the text as it is."""
-    from stemline.functions.text import number_from_text
-
     return observation_status([number_from_text(F.col(c)) for c in PAYLOAD_FEATURES])
 
 
@@ -192,9 +192,6 @@ def stratified_training_sample(spark: SparkSession, tables_dir: str, fractions:
 def compact_landed_folder(spark: SparkSession, tables_dir: str, target_file_bytes: int = 128 * 1024 * 1024,
                           output: str | None = None) -> DataFrame:
     """Rewrite the landed table into fewer, larger files and read the new version back."""
-    from stemline.sources.sinks import compact_folder
-    from stemline.sources.tables import table_path
-
     out = output or run_folder(spark, "observations-compacted")
     version = compact_folder(spark, table_path(tables_dir, "observations"), out, target_file_bytes)
     return spark.read.parquet(version)

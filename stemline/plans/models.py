@@ -8,22 +8,42 @@ copies fall on the same side.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import StorageLevel
+from pyspark.ml import Pipeline
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemline.config import CLASSIFIERS, DEFAULT_CLASSIFIER, DEFAULT_SEED, LABEL, PREDICTED_LABEL, SLOT_ORDER
+from stemline.config import (
+    CLASSIFIERS,
+    DEFAULT_CLASSIFIER,
+    DEFAULT_SEED,
+    INDEXED_LABEL,
+    LABEL,
+    PREDICTED_LABEL,
+    SLOT_ORDER,
+)
 from stemline.operators.classifiers import (
     check_classifier,
+    classifier,
     classifier_stage,
     fit_pipeline,
     model_labels,
     predict,
     save_model,
 )
+from stemline.operators.features import assembler, category_indexer, decoder
+from stemline.operators.generate import bounded_broadcast
 from stemline.operators.metrics import confusion, evaluate, grouped_accuracy, precision_recall
-from stemline.plans.landed import observations, usable_rows
+from stemline.operators.naive_bayes import models_from_stats, predict_with, sufficient_stats
+from stemline.operators.stump import best_stump
 from stemline.plans import sql_fragments as q
+from stemline.plans.landed import observations, usable_rows
 from stemline.workspace import list_dir, run_folder
 
 
@@ -78,8 +98,6 @@ def compare_classifiers_holdout(spark: SparkSession, tables_dir: str) -> DataFra
     The usable rows are cached once and shared by the four fits; each model's
     metrics come from one aggregation over its predictions.
     """
-    from pyspark import StorageLevel
-
     usable = usable_rows(observations(spark, tables_dir)).select("obs_id", *SLOT_ORDER, LABEL)
     usable = usable.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -102,8 +120,6 @@ def _in_parallel(fn, items, workers: int = 4):
     Each fit is a chain of small jobs; running several at once keeps the
     cluster busy. Results come back in the order of ``items``.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     with ThreadPoolExecutor(max_workers=workers) as pool:
         return list(pool.map(fn, items))
 
@@ -274,8 +290,6 @@ def random_forest_feature_importance(spark: SparkSession, tables_dir: str, seed:
 def tree_depth_grid_search(spark: SparkSession, tables_dir: str, depths=(1, 2, 3, 5, 8), bins=(8, 16, 32, 64),
                            seed: int = DEFAULT_SEED) -> DataFrame:
     """Validation accuracy of the decision tree for each depth and bin count on the hold-out split."""
-    from pyspark import StorageLevel
-
     usable = usable_rows(observations(spark, tables_dir)).select("obs_id", *SLOT_ORDER, LABEL)
     usable = usable.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -300,15 +314,6 @@ def cross_validated_classifier_choice(spark: SparkSession, tables_dir: str, fold
     ``CrossValidator`` assigns folds with a seeded random column, fits every
     candidate on each fold in Spark, and refits the winner on all rows.
     """
-    from pyspark.ml import Pipeline
-    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
-    from pyspark.ml.feature import StringIndexer
-    from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-
-    from stemline.config import INDEXED_LABEL
-    from stemline.operators.classifiers import classifier
-    from stemline.operators.features import assembler, category_indexer, decoder
-
     train = usable_rows(observations(spark, tables_dir)).select(*SLOT_ORDER, LABEL).cache()
     try:
         labels = StringIndexer(inputCol=LABEL, outputCol=INDEXED_LABEL, handleInvalid="keep").fit(train)
@@ -333,8 +338,6 @@ def cross_validated_classifier_choice(spark: SparkSession, tables_dir: str, fold
 
 def decision_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best single threshold split of the training rows by Gini impurity."""
-    from stemline.operators.stump import best_stump
-
     train, _ = split_holdout(usable_rows(observations(spark, tables_dir)))
     return best_stump(train)
 
@@ -346,9 +349,6 @@ def daily_retrain_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame
     range join of the (small) day list against the (small) per-day
     statistics, so no row is read more than once per aggregation.
     """
-    from stemline.operators.generate import bounded_broadcast
-    from stemline.operators.naive_bayes import models_from_stats, predict_with, sufficient_stats
-
     usable = usable_rows(observations(spark, tables_dir)).withColumn("day", F.to_date("landed_at"))
     stats = sufficient_stats(usable, "day")
     days = usable.select(F.col("day").alias("target_day")).distinct()

@@ -21,7 +21,7 @@ from stemline.plans.keyed import scorable, specimens
 from stemline.plans.landed import observations, usable_rows
 from stemline.plans.models import train_and_save
 from stemline.sources.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, message_table_stream, parse_topics
-from stemline.sources.sinks import append_parquet, read_version
+from stemline.sources.sinks import append_parquet, read_version, table_exists
 from stemline.streaming import ingest, scoring, windows
 from stemline.workspace import path_exists, run_folder
 
@@ -49,8 +49,6 @@ def _read_back(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
 
 def _read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """Newest version of a table a stream maintained; no rows (``schema``) if it never wrote one."""
-    from stemline.sources.sinks import table_exists
-
     return read_version(spark, root) if table_exists(spark, root) else spark.createDataFrame([], schema)
 
 

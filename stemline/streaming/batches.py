@@ -33,21 +33,6 @@ def skip_empty(fn: BatchFn) -> BatchFn:
     return run
 
 
-def check_output_owner(spark, path: str, checkpoint: str) -> None:
-    """Refuse to start a new checkpoint on an output folder that already holds batches.
-
-    Batch ids start again at 0 under a new checkpoint, so its batches would
-    replace (or, in Spark's file sink, be skipped as) the earlier ones. A
-    restart with the same checkpoint is always allowed.
-    """
-    from stemline.workspace import list_dir, path_exists
-
-    fresh = not path_exists(spark, f"{checkpoint.rstrip('/')}/offsets")
-    used = any(not name.startswith((".", "_")) for name, _, _ in list_dir(spark, path))
-    if fresh and used:
-        raise FileExistsError(f"{path} already holds batches written under another checkpoint")
-
-
 def for_each_batch(stream: DataFrame, fn: BatchFn, checkpoint: str, trigger: dict | None = None,
                    output_mode: str = "append", name: str | None = None) -> StreamingQuery:
     """Apply ``fn`` to every micro-batch until stopped (or, by default, until the input is drained).

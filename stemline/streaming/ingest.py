@@ -14,8 +14,8 @@ from stemline.config import LABEL, PAYLOAD_TO_KEYED
 from stemline.functions.payload import CORRUPT
 from stemline.operators.keyed import upsert
 from stemline.operators.records import landed_messages, rename_columns, with_row_id
+from stemline.sources.sinks import check_output_owner, table_exists
 from stemline.streaming.batches import (
-    check_output_owner,
     create_table,
     for_each_batch,
     keyed_merge_writer,
@@ -46,8 +46,6 @@ def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict
     land = partition_writer(path)
     if keyed_sink is None:
         return for_each_batch(messages, transformed(land, landed_messages), checkpoint, trigger)
-    from stemline.sources.sinks import table_exists
-
     if not table_exists(messages.sparkSession, keyed_sink):
         raise FileNotFoundError(f"keyed table {keyed_sink} does not exist")
     upsert_rows = keyed_merge_writer(keyed_sink, _merge_by_row_id, writer=checkpoint)
@@ -94,8 +92,6 @@ def ingest_keyed(messages: DataFrame, table_root: str, checkpoint: str, trigger:
     the same id and values, so it changes nothing. The table must already
     exist (see ``create_keyed_table``): a batch fails before writing if not.
     """
-    from stemline.sources.sinks import table_exists
-
     if not table_exists(messages.sparkSession, table_root):
         raise FileNotFoundError(f"keyed table {table_root} does not exist")
 

@@ -16,8 +16,8 @@ from stemline.config import LABEL, PAYLOAD_FEATURES, PREDICTED_LABEL
 from stemline.functions.checks import all_usable
 from stemline.operators.classifiers import predict
 from stemline.operators.records import landed_messages
+from stemline.sources.sinks import check_output_owner
 from stemline.streaming.batches import (
-    check_output_owner,
     for_each_batch,
     keyed_merge_writer,
     partition_writer,

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from stemline.config import LABEL, PAYLOAD_FEATURES, SLOT_ORDER
 from stemline.functions.checks import observation_status
+from stemline.functions.text import number_from_text
 from stemline.operators.features import assemble_features, categorical_codes, features_as_array
 from stemline.operators.records import cast_features, spread, unpivot_features
-from stemline.functions.text import number_from_text
+from stemline.plans import sql_fragments as q
 from stemline.sources.sinks import compact_folder
 from stemline.sources.tables import read_table, table_path
-from stemline.plans import sql_fragments as q
 from stemline.workspace import run_folder
 
 LANDED_COLUMNS = (
@@ -22,6 +22,7 @@ LANDED_COLUMNS = (
 
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed reading table of a folder of tables."""
     return read_table(spark, tables_dir, "observations")
 
 
@@ -42,10 +43,6 @@ def cast_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cast_features(obs).select("obs_id", "batch_id", *PAYLOAD_FEATURES)
 
 
-def status_table(obs: DataFrame) -> DataFrame:
-    return with_status(obs).select("obs_id", "batch_id", "status")
-
-
 def validate_observations(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
     """Status of every landed row; rows that are not 'ok' are written to a quarantine table.
 

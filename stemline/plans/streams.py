@@ -132,12 +132,20 @@ def cumulative_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def hourly_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Naive Bayes accuracy per UTC hour of sender time, allowing six hours of lateness."""
+    """Naive Bayes accuracy per UTC hour of sender time, allowing six hours of lateness.
+
+    The stream writes each hour once it is final. When the bounded run ends,
+    the last hours are still open (within the lateness of the newest
+    message); they are read from the query's state, so the result holds
+    every hour.
+    """
     model = _saved_model(spark, tables_dir, "NaiveBayes")
     run = run_folder(spark, "hourly-accuracy")
-    _run(scoring.hourly_accuracy(_stream(spark, tables_dir), model, f"{run}/table", f"{run}/checkpoint"))
-    schema = "window_start timestamp, n_rows bigint, n_correct bigint, accuracy double"
-    return _read_table(spark, f"{run}/table", schema).select("window_start", "n_rows", "n_correct", "accuracy")
+    _run(scoring.hourly_accuracy(_stream(spark, tables_dir), model, f"{run}/final", f"{run}/checkpoint"))
+    cols = ("window_start", "n_rows", "n_correct", "accuracy")
+    empty = spark.createDataFrame([], "window_start timestamp, n_rows bigint, n_correct bigint, accuracy double")
+    final = _read_back(spark, f"{run}/final", empty).select(*cols)
+    return final.unionByName(scoring.open_hours(spark, f"{run}/checkpoint").select(*cols))
 
 
 def ingest_volume_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,11 +17,10 @@ from stemline.functions.checks import all_usable
 from stemline.operators.classifiers import predict
 from stemline.operators.records import landed_messages
 from stemline.sources.sinks import check_output_owner
+from stemline.workspace import path_exists
 from stemline.streaming.batches import (
     for_each_batch,
-    keyed_merge_writer,
     partition_writer,
-    replace_by_key,
     snapshot_writer,
     transformed,
 )
@@ -108,21 +107,42 @@ def cumulative_accuracy(messages: DataFrame, model: PipelineModel, root: str, ch
     return for_each_batch(agg, snapshot_writer(root, writer=checkpoint), checkpoint, trigger, output_mode="complete")
 
 
-def hourly_accuracy(messages: DataFrame, model: PipelineModel, root: str, checkpoint: str,
+def hourly_accuracy(messages: DataFrame, model: PipelineModel, path: str, checkpoint: str,
                     lateness: str = "6 hours", trigger: dict | None = None) -> StreamingQuery:
-    """Accuracy per UTC hour of sender time, accepting messages up to ``lateness`` behind.
+    """Accuracy per UTC hour of sender time, each hour emitted once, when it is final.
 
-    The watermark bounds the state: an hour's counts are dropped from state
-    once the watermark passes its end, and later messages for it are
-    ignored. Updated hours are merged into a keyed result table per batch.
+    The watermark trails the newest sender time by ``lateness``: messages up
+    to that late still count, and an hour is final (written once, to its
+    batch's folder under ``path``) when the watermark passes its end. Hours
+    not yet final stay in the query's checkpointed state; ``open_hours``
+    reads them.
     """
+    check_output_owner(messages.sparkSession, path, checkpoint)
     agg = (
         labelled_scored(messages, model)
         .withWatermark("ts", lateness)
         .groupBy(F.window("ts", "1 hour"))
-        .agg(F.count("*").alias("n_rows"), F.sum(_correct()).cast("bigint").alias("n_correct"))
-        .select(F.col("window.start").alias("window_start"), "n_rows", "n_correct",
+        .agg(F.count("*").alias("n_rows"), F.sum(_correct()).alias("n_correct"))
+        .select(F.col("window.start").alias("window_start"), "n_rows", F.col("n_correct").cast("bigint"),
                 (F.col("n_correct") / F.col("n_rows")).alias("accuracy"))
     )
-    return for_each_batch(agg, keyed_merge_writer(root, replace_by_key(["window_start"]), writer=checkpoint, require_table=False),
-                          checkpoint, trigger, output_mode="update")
+    return for_each_batch(agg, partition_writer(path, stamp=False), checkpoint, trigger, output_mode="append")
+
+
+def open_hours(spark, checkpoint: str) -> DataFrame:
+    """Hours an ``hourly_accuracy`` query still holds open, read from its checkpointed state.
+
+    Uses Spark's state data source: one state row per open hour whose value
+    holds the running count and sum, in the order of the aggregates.
+    """
+    schema = "window_start timestamp, n_rows bigint, n_correct bigint, accuracy double"
+    if not path_exists(spark, f"{checkpoint.rstrip('/')}/state"):
+        return spark.createDataFrame([], schema)
+    state = spark.read.format("statestore").load(checkpoint)
+    rows = state.select(F.col("key.window.start").alias("window_start"), "value.*").toDF(
+        "window_start", "n_rows", "n_correct"
+    )
+    return rows.select(
+        "window_start", F.col("n_rows").cast("bigint"), F.col("n_correct").cast("bigint"),
+        (F.col("n_correct") / F.col("n_rows")).alias("accuracy"),
+    )

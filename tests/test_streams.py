@@ -144,3 +144,33 @@ def test_window_counts_accept_six_hours_of_lateness(spark):
     assert got[(12, 0)] == (2, 1)       # both batches update the same window
     assert got[(1, 0)] == (2, 2)
     assert len(got) == 3
+
+
+def test_hours_are_emitted_once_final_and_open_hours_come_from_state(spark, sf001):
+    import datetime as dt
+    import json
+    import time
+
+    from stemline.operators.classifiers import fit_pipeline
+    from stemline.plans.landed import observations, usable_rows
+
+    model = fit_pipeline(usable_rows(observations(spark, sf001)), "NaiveBayes")
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime(2026, 3, 2)
+
+    def msg(off, hours):
+        # Made-up reading; the label is one the model knows.
+        value = json.dumps({"SepalLength": 5.1, "PetalLength": 1.4, "SepalWidth": 3.5, "PetalWidth": 0.2,
+                            "flower": "sibirica"})
+        return ("topic-a", 0, off, "s1", value, t + dt.timedelta(hours=hours))
+
+    spark.createDataFrame([msg(1, 1.0), msg(2, 1.2), msg(3, 12.0)], MESSAGE_SCHEMA).coalesce(1) \
+        .write.parquet(f"{d}/feed/a")
+    time.sleep(1.1)
+    spark.createDataFrame([msg(4, 6.5), msg(5, 12.1)], MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{d}/feed/b")
+    stream = read_messages(spark, "parquet", path=f"{d}/feed/*", maxFilesPerTrigger=1)
+    scoring.hourly_accuracy(stream, model, f"{d}/final", f"{d}/ck").awaitTermination(600)
+    final = [(r.window_start.hour, r.n_rows) for r in spark.read.parquet(f"{d}/final").collect()]
+    assert final == [(1, 2)]                      # written once, when the watermark passed 02:00
+    still_open = sorted((r.window_start.hour, r.n_rows) for r in scoring.open_hours(spark, f"{d}/ck").collect())
+    assert still_open == [(6, 1), (12, 2)]        # within six hours of the newest message

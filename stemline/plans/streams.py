@@ -149,11 +149,17 @@ def hourly_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_volume_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages and distinct stations per topic in ten-minute windows, allowing six hours of lateness."""
+    """Messages and distinct stations per topic in ten-minute windows, allowing six hours of lateness.
+
+    Final windows come from the stream's output; windows still open at the
+    end of the bounded run come from its state.
+    """
     run = run_folder(spark, "volume")
-    _run(windows.volume_per_window(_stream(spark, tables_dir), f"{run}/table", f"{run}/checkpoint"))
-    schema = "topic string, window_start timestamp, n_rows bigint, n_stations bigint"
-    return _read_table(spark, f"{run}/table", schema).select("topic", "window_start", "n_rows", "n_stations")
+    _run(windows.volume_per_window(_stream(spark, tables_dir), f"{run}/final", f"{run}/checkpoint"))
+    cols = ("topic", "window_start", "n_rows", "n_stations")
+    empty = spark.createDataFrame([], "topic string, window_start timestamp, n_rows bigint, n_stations bigint")
+    final = _read_back(spark, f"{run}/final", empty).select(*cols)
+    return final.unionByName(windows.open_windows(spark, f"{run}/checkpoint").select(*cols))
 
 
 def latest_reading_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,27 +8,70 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.operators.records import landed_messages
-from stemline.streaming.batches import for_each_batch, keyed_merge_writer, replace_by_key
+from stemline.sources.sinks import check_output_owner
+from stemline.streaming.batches import for_each_batch, keyed_merge_writer, partition_writer
+from stemline.workspace import path_exists
 
 
-def volume_per_window(messages: DataFrame, root: str, checkpoint: str, window: str = "10 minutes",
+def volume_per_window(messages: DataFrame, path: str, checkpoint: str, window: str = "10 minutes",
                       lateness: str = "6 hours", trigger: dict | None = None) -> StreamingQuery:
-    """Messages and distinct stations per topic and time window of sender time.
+    """Messages and distinct stations per topic and time window of sender time, each window once.
 
-    Every row counts, null and bad payloads included. Distinct stations are
-    kept as a set per (topic, window) in state; the watermark drops a
-    window's state once it can no longer change.
+    Every row counts, null and bad payloads included. Two chained stateful
+    aggregations keep the state spread out: first one count per (topic,
+    window, station), then, once a window is final, per (topic, window) the
+    sum of those counts and the number of non-null stations. No state row
+    ever holds a window's whole set of stations. Windows are written once,
+    when the watermark (newest sender time minus ``lateness``) passes their
+    end; ``open_windows`` reads the ones still open from the query state.
     """
-    agg = (
+    check_output_owner(messages.sparkSession, path, checkpoint)
+    per_station = (
         messages.withWatermark("ts", lateness)
-        .groupBy("topic", F.window("ts", window))
-        .agg(F.count("*").alias("n_rows"), F.collect_set("msg_key").alias("keys"))
-        .select("topic", F.col("window.start").alias("window_start"), "n_rows",
-                F.size("keys").cast("bigint").alias("n_stations"))
+        .groupBy("topic", F.window("ts", window), "msg_key")
+        .agg(F.count("*").alias("n"))
+    )
+    per_window = (
+        per_station.groupBy("topic", F.window(F.window_time("window"), window).alias("window"))
+        .agg(F.sum("n").alias("n_rows"), F.count("msg_key").alias("n_stations"))
+        .select("topic", F.col("window.start").alias("window_start"), F.col("n_rows").cast("bigint"),
+                F.col("n_stations").cast("bigint"))
+    )
+    return for_each_batch(per_window, partition_writer(path, stamp=False), checkpoint, trigger,
+                          output_mode="append")
+
+
+def open_windows(spark, checkpoint: str) -> DataFrame:
+    """Windows a ``volume_per_window`` query still holds open, read from its checkpointed state.
+
+    Open windows sit in the per-station state (counts not yet passed on) or,
+    briefly, in the per-window state; both are read with Spark's state data
+    source and summed per (topic, window).
+    """
+    schema = "topic string, window_start timestamp, n_rows bigint, n_stations bigint"
+    if not path_exists(spark, f"{checkpoint.rstrip('/')}/state"):
+        return spark.createDataFrame([], schema)
+    ops = [r.operatorId for r in spark.read.format("state-metadata").load(checkpoint).collect()]
+    parts = [spark.createDataFrame([], schema)]
+    for op in ops:
+        state = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
+        if "msg_key" in state.schema["key"].dataType.fieldNames():
+            rows = state.select(
+                F.col("key.topic").alias("topic"), F.col("key.window.start").alias("window_start"),
+                F.col("value.count").alias("n_rows"), F.col("key.msg_key").isNotNull().cast("bigint").alias("n_stations"),
+            )
+        else:
+            rows = state.select("key.topic", F.col("key.window.start").alias("window_start"), "value.*").toDF(
+                "topic", "window_start", "n_rows", "n_stations"
+            )
+        parts.append(rows.select("topic", "window_start", F.col("n_rows").cast("bigint"),
+                                 F.col("n_stations").cast("bigint")))
+    both = parts[0]
+    for part in parts[1:]:
+        both = both.unionByName(part)
+    return both.groupBy("topic", "window_start").agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"), F.sum("n_stations").cast("bigint").alias("n_stations")
     )
-    merge = replace_by_key(["topic", "window_start"])
-    return for_each_batch(agg, keyed_merge_writer(root, merge, writer=checkpoint, require_table=False), checkpoint, trigger,
-                          output_mode="update")
 
 
 LATEST_COLUMNS = ("msg_key", "ts", "topic", "kafka_partition", "msg_offset", *PAYLOAD_FEATURES, LABEL)

@@ -121,8 +121,7 @@ def test_window_counts_accept_six_hours_of_lateness(spark):
     import datetime as dt
     import time
 
-    from stemline.sources.sinks import read_version
-    from stemline.streaming.windows import volume_per_window
+    from stemline.streaming.windows import open_windows, volume_per_window
 
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t = dt.datetime(2026, 3, 2)
@@ -137,9 +136,11 @@ def test_window_counts_accept_six_hours_of_lateness(spark):
     time.sleep(1.1)
     spark.createDataFrame(second, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{d}/feed/b")
     stream = read_messages(spark, "parquet", path=f"{d}/feed/*", maxFilesPerTrigger=1)
-    volume_per_window(stream, f"{d}/table", f"{d}/ck").awaitTermination(600)
-    got = {(r.window_start.hour, r.window_start.minute): (r.n_rows, r.n_stations)
-           for r in read_version(spark, f"{d}/table").collect()}
+    volume_per_window(stream, f"{d}/final", f"{d}/ck").awaitTermination(600)
+    final = spark.read.parquet(f"{d}/final").select("topic", "window_start", "n_rows", "n_stations")
+    assert [r.window_start.hour for r in final.collect()] == [1]    # final once the watermark passed it
+    rows = final.unionByName(open_windows(spark, f"{d}/ck")).collect()
+    got = {(r.window_start.hour, r.window_start.minute): (r.n_rows, r.n_stations) for r in rows}
     assert got[(6, 30)] == (1, 1)       # 5.45 h behind the newest time seen: counted
     assert got[(12, 0)] == (2, 1)       # both batches update the same window
     assert got[(1, 0)] == (2, 2)

@@ -171,20 +171,6 @@ def catalog_merge_writer(table: str, keys, order_by: str | None = None) -> Batch
     return skip_empty(write)
 
 
-def replace_by_key(keys) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """Merge rule: a batch row replaces the table row with the same key; other rows stay."""
-
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        cols = current.columns
-        tagged = current.select(*cols, F.lit(0).alias("_src")).unionByName(
-            batch.select(*cols, F.lit(1).alias("_src"))
-        )
-        picked = tagged.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_src")).alias("r"))
-        return picked.select("r.*")
-
-    return merge
-
-
 def snapshot_writer(root: str, writer: str) -> BatchFn:
     """Write each batch as the new full version of a table (for complete-mode aggregates)."""
     return versioned_batch_writer(root, lambda previous, batch: batch, writer, require_table=False)

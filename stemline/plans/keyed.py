@@ -14,8 +14,7 @@ from stemline.operators.features import label_dictionary
 from stemline.operators.metrics import evaluate
 from stemline.operators.records import preview, rename_columns
 from stemline.plans import sql_fragments as q
-from stemline.plans.landed import observations, usable_rows
-from stemline.plans.models import train_and_save
+from stemline.plans.models import saved_model
 from stemline.sources.sinks import publish_messages, read_version, write_version
 from stemline.sources.tables import read_table
 from stemline.workspace import run_folder
@@ -109,18 +108,10 @@ def export_keyed_table_for_training(spark: SparkSession, tables_dir: str, output
     return spark.read.parquet(out)
 
 
-def _model_root(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Train ``name`` on the usable landed rows and save it; returns the model root."""
-    root = run_folder(spark, "models")
-    train_and_save(usable_rows(observations(spark, tables_dir)), name, root)
-    return root
-
-
 def keyed_predictions(spark: SparkSession, tables_dir: str, name: str = "DecisionTree",
                       model_root: str | None = None) -> DataFrame:
     """Scorable keyed rows with the saved model's predicted label (labelled or not)."""
-    root = model_root or _model_root(spark, tables_dir, name)
-    model = load_model(root, name)
+    model = load_model(model_root, name) if model_root else saved_model(spark, tables_dir, name)
     return predict(model, scorable(specimens(spark, tables_dir)))
 
 

@@ -33,6 +33,7 @@ from stemline.operators.classifiers import (
     classifier,
     classifier_stage,
     fit_pipeline,
+    load_model,
     model_labels,
     predict,
     save_model,
@@ -208,6 +209,17 @@ def train_and_save(df: DataFrame, name: str, root: str, seed: int = DEFAULT_SEED
     return model
 
 
+def saved_model(spark: SparkSession, tables_dir: str, name: str = DEFAULT_CLASSIFIER, root: str | None = None):
+    """Train ``name`` on every usable landed row, save it under ``root/name`` and load it back.
+
+    Scoring jobs use the reloaded model, exactly as a separate scoring job
+    reading the saved model would.
+    """
+    root = root or run_folder(spark, "models")
+    train_and_save(usable_rows(observations(spark, tables_dir)), name, root)
+    return load_model(root, name)
+
+
 def label_dictionary_of(model, train: DataFrame) -> DataFrame:
     """(label, label_index, n_rows) of a fitted model and the rows it was trained on."""
     spark = train.sparkSession

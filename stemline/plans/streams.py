@@ -18,8 +18,7 @@ from stemline.operators.metrics import evaluate
 from stemline.operators.records import landed_messages
 from stemline.plans import sql_fragments as q
 from stemline.plans.keyed import scorable, specimens
-from stemline.plans.landed import observations, usable_rows
-from stemline.plans.models import train_and_save
+from stemline.plans.models import saved_model, train_and_save
 from stemline.sources.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, message_table_stream, parse_topics
 from stemline.sources.sinks import append_parquet, read_version, table_exists
 from stemline.streaming import ingest, scoring, windows
@@ -97,15 +96,9 @@ def ingest_messages_to_keyed_table(spark: SparkSession, tables_dir: str) -> Data
     return read_version(spark, f"{run}/table").select(*ingest.KEYED_MESSAGE_COLUMNS)
 
 
-def _saved_model(spark: SparkSession, tables_dir: str, name: str):
-    root = run_folder(spark, "models")
-    train_and_save(usable_rows(observations(spark, tables_dir)), name, root)
-    return load_model(root, name)
-
-
 def score_message_stream(spark: SparkSession, tables_dir: str, name: str = "DecisionTree") -> DataFrame:
     """Predicted label of every scorable message in the stream, from a model loaded once."""
-    model = _saved_model(spark, tables_dir, name)
+    model = saved_model(spark, tables_dir, name)
     run = run_folder(spark, "scored-messages")
     _run(scoring.score_stream(_stream(spark, tables_dir), model, f"{run}/data", f"{run}/checkpoint"))
     empty = scoring.scored_messages(_no_messages(spark), model)
@@ -115,7 +108,7 @@ def score_message_stream(spark: SparkSession, tables_dir: str, name: str = "Deci
 
 def stream_accuracy_per_batch(spark: SparkSession, tables_dir: str, name: str = "DecisionTree") -> DataFrame:
     """Row count, accuracy and error rate per non-empty micro-batch of labelled scorable messages."""
-    model = _saved_model(spark, tables_dir, name)
+    model = saved_model(spark, tables_dir, name)
     run = run_folder(spark, "batch-accuracy")
     _run(scoring.accuracy_per_batch(_stream(spark, tables_dir), model, f"{run}/metrics", f"{run}/checkpoint"))
     empty = spark.createDataFrame([], "batch_id bigint, n_rows bigint, accuracy double, error_rate double")
@@ -124,7 +117,7 @@ def stream_accuracy_per_batch(spark: SparkSession, tables_dir: str, name: str =
 
 def cumulative_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running naive Bayes accuracy per topic over the labelled message stream (final totals)."""
-    model = _saved_model(spark, tables_dir, "NaiveBayes")
+    model = saved_model(spark, tables_dir, "NaiveBayes")
     run = run_folder(spark, "cumulative-accuracy")
     _run(scoring.cumulative_accuracy(_stream(spark, tables_dir), model, f"{run}/table", f"{run}/checkpoint"))
     schema = "topic string, n_rows bigint, n_correct bigint, accuracy double"
@@ -139,7 +132,7 @@ def hourly_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     message); they are read from the query's state, so the result holds
     every hour.
     """
-    model = _saved_model(spark, tables_dir, "NaiveBayes")
+    model = saved_model(spark, tables_dir, "NaiveBayes")
     run = run_folder(spark, "hourly-accuracy")
     _run(scoring.hourly_accuracy(_stream(spark, tables_dir), model, f"{run}/final", f"{run}/checkpoint"))
     cols = ("window_start", "n_rows", "n_correct", "accuracy")

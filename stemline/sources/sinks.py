@@ -13,9 +13,10 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stemline.workspace import list_dir, path_exists, total_bytes, write_marker
+from stemline.workspace import list_dir, path_exists, read_marker, remove_path, total_bytes, write_marker
 
 _DONE = "_VERSION_DONE"
+_LATEST = "_LATEST"
 
 
 def append_parquet(df: DataFrame, path: str, checkpoint: str | None = None, trigger: dict | None = None,
@@ -70,7 +71,16 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """Newest complete version, optionally only among versions below ``below``."""
+    """Newest complete version, optionally only among versions below ``below``.
+
+    The newest version is read from the table's ``_LATEST`` pointer (one
+    small read); the folder is listed only when the pointer is missing or a
+    bound is given.
+    """
+    if below is None:
+        pointer = read_marker(spark, f"{root.rstrip('/')}/{_LATEST}")
+        if pointer is not None and path_exists(spark, f"{version_path(root, int(pointer))}/{_DONE}"):
+            return int(pointer)
     vs = [v for v in committed_versions(spark, root) if below is None or v < below]
     return vs[-1] if vs else None
 
@@ -81,9 +91,13 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     Writing the same version again (a replayed micro-batch) overwrites it
     with the same rows, so replays are harmless.
     """
+    spark = df.sparkSession
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
-    write_marker(df.sparkSession, f"{path}/{_DONE}", str(version))
+    write_marker(spark, f"{path}/{_DONE}", str(version))
+    current = read_marker(spark, f"{root.rstrip('/')}/{_LATEST}")
+    if current is None or int(current) <= version:
+        write_marker(spark, f"{root.rstrip('/')}/{_LATEST}", str(version))
     return path
 
 
@@ -95,6 +109,11 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(version_path(root, v))
 
 
+def drop_version(spark: SparkSession, root: str, version: int) -> None:
+    """Remove one table version folder (for a writer pruning versions it made itself)."""
+    remove_path(spark, version_path(root, version))
+
+
 def table_exists(spark: SparkSession, root: str) -> bool:
     return latest_version(spark, root) is not None
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stemline.sources.sinks import latest_version, read_version, write_version
+from stemline.sources.sinks import drop_version, latest_version, read_version, write_version
 from stemline.workspace import read_marker, write_marker
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -100,7 +100,7 @@ def _batch_marker(root: str, writer: str, batch_id: int) -> str:
 
 
 def versioned_batch_writer(root: str, build: Callable[[DataFrame | None, DataFrame], DataFrame], writer: str,
-                           require_table: bool = True) -> BatchFn:
+                           require_table: bool = True, keep: int = 3) -> BatchFn:
     """Turn each micro-batch into a new version of a table: version = build(parent version, batch).
 
     Versions are numbered per table, not per batch, and every batch records
@@ -110,7 +110,12 @@ def versioned_batch_writer(root: str, build: Callable[[DataFrame | None, DataFra
     (a new checkpoint, whose batch ids start again at 0) appends after the
     newest version instead of overwriting it. With ``require_table`` the
     batch fails before writing when the table has no version at all.
+
+    Each batch writes a whole new version, so the writer prunes: of the
+    versions it created itself in this run, only the newest ``keep`` stay.
+    Versions made by others, or before this run, are never removed.
     """
+    made: list[int] = []
 
     def write(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -127,6 +132,9 @@ def versioned_batch_writer(root: str, build: Callable[[DataFrame | None, DataFra
         write_version(build(previous, df), root, version)
         if seen is None:
             write_marker(spark, marker, f"{version}:{'-' if parent is None else parent}")
+            made.append(version)
+            while len(made) > keep:
+                drop_version(spark, root, made.pop(0))
 
     return write
 

@@ -80,3 +80,10 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (recursively)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if fs.exists(hpath):
+        fs.delete(hpath, True)

@@ -175,3 +175,25 @@ def test_hours_are_emitted_once_final_and_open_hours_come_from_state(spark, sf00
     assert final == [(1, 2)]                      # written once, when the watermark passed 02:00
     still_open = sorted((r.window_start.hour, r.n_rows) for r in scoring.open_hours(spark, f"{d}/ck").collect())
     assert still_open == [(6, 1), (12, 2)]        # within six hours of the newest message
+
+
+def test_versioned_writer_replays_appends_and_prunes(spark):
+    from stemline.sources.sinks import committed_versions, latest_version, read_version
+    from stemline.streaming.batches import versioned_batch_writer
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = f"{d}/t"
+
+    def add(previous, batch):
+        return batch if previous is None else previous.unionByName(batch)
+
+    w = versioned_batch_writer(root, add, writer="ck-a", require_table=False, keep=2)
+    for b in range(5):
+        w(spark.createDataFrame([(b,)], "x int"), b)
+    assert committed_versions(spark, root) == [3, 4] and latest_version(spark, root) == 4
+    w(spark.createDataFrame([(4,)], "x int"), 4)          # a replayed batch rewrites its own version
+    assert sorted(r.x for r in read_version(spark, root).collect()) == [0, 1, 2, 3, 4]
+    other = versioned_batch_writer(root, add, writer="ck-b", require_table=False, keep=2)
+    other(spark.createDataFrame([(9,)], "x int"), 0)       # a new writer appends after the newest version
+    assert latest_version(spark, root) == 5
+    assert sorted(r.x for r in read_version(spark, root).collect()) == [0, 1, 2, 3, 4, 9]

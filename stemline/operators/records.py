@@ -1,7 +1,9 @@
 """Record-level operators: payload projection, parsing, casting, renaming, preview.
 
-All are narrow transformations (no shuffle), so they fuse into one
-whole-stage-codegen stage with the scan that feeds them.
+They are narrow transformations that fuse into one whole-stage-codegen
+stage with the scan that feeds them; the one exception is ``spread``, which
+adds a round-robin shuffle only when an input has fewer partitions than the
+cluster has cores.
 """
 
 from __future__ import annotations

@@ -42,6 +42,7 @@ from stemline.operators.features import assembler, category_indexer, decoder
 from stemline.operators.generate import bounded_broadcast
 from stemline.operators.metrics import confusion, evaluate, grouped_accuracy, precision_recall
 from stemline.operators.naive_bayes import models_from_stats, predict_with, sufficient_stats
+from stemline.operators.records import spread
 from stemline.operators.stump import best_stump
 from stemline.plans import sql_fragments as q
 from stemline.plans.landed import observations, usable_rows
@@ -234,9 +235,15 @@ def train_and_save_classifier(spark: SparkSession, tables_dir: str, name: str =
     """Train the named classifier on every usable landed row, save it, return its label dictionary."""
     check_classifier(name)
     root = root or run_folder(spark, "models")
-    train = usable_rows(observations(spark, tables_dir))
-    model = train_and_save(train, name, root)
-    return label_dictionary_of(model, train)
+    train = spread(usable_rows(observations(spark, tables_dir)).select(*SLOT_ORDER, LABEL))
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = fit_pipeline(train, name, persist=False)
+        save_model(model, root, name)
+        return spark.createDataFrame(label_dictionary_of(model, train).collect(),
+                                     "label string, label_index int, n_rows bigint")
+    finally:
+        train.unpersist()
 
 
 def decision_tree_structure(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:

@@ -197,3 +197,48 @@ def test_versioned_writer_replays_appends_and_prunes(spark):
     other(spark.createDataFrame([(9,)], "x int"), 0)       # a new writer appends after the newest version
     assert latest_version(spark, root) == 5
     assert sorted(r.x for r in read_version(spark, root).collect()) == [0, 1, 2, 3, 4, 9]
+
+
+def test_late_message_never_replaces_newer_reading(spark):
+    import datetime as dt
+    import json
+    import time
+
+    from stemline.sources.sinks import read_version
+    from stemline.streaming.windows import latest_per_station
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = dt.datetime(2026, 3, 2)
+
+    def msg(off, key, hours, length):
+        # Made-up readings; SepalLength tells the copies apart.
+        value = json.dumps({"SepalLength": length, "PetalLength": 1.0, "SepalWidth": 1.0, "PetalWidth": 1.0})
+        return ("topic-a", 0, off, key, value, t + dt.timedelta(hours=hours))
+
+    spark.createDataFrame([msg(1, "s1", 5.0, 1.1), msg(2, "s2", 1.0, 2.1)], MESSAGE_SCHEMA).coalesce(1) \
+        .write.parquet(f"{d}/feed/a")
+    time.sleep(1.1)
+    spark.createDataFrame([msg(3, "s1", 4.0, 9.9), msg(4, "s2", 2.0, 2.2), msg(5, "s3", 0.5, "bad")],
+                          MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{d}/feed/b")
+    stream = read_messages(spark, "parquet", path=f"{d}/feed/*", maxFilesPerTrigger=1)
+    latest_per_station(stream, f"{d}/table", f"{d}/ck").awaitTermination(600)
+    got = {r.msg_key: (r.msg_offset, r.SepalLength) for r in read_version(spark, f"{d}/table").collect()}
+    assert got["s1"] == (1, 1.1)      # the later-arriving but older reading did not win
+    assert got["s2"] == (4, 2.2)      # a newer reading in a later batch did
+    assert got["s3"] == (5, None)     # a parsed reading with a non-numeric measurement still counts
+
+
+def test_running_totals_across_batches_equal_whole_log(spark, feed, sf001):
+    from stemline.operators.classifiers import fit_pipeline
+    from stemline.plans.landed import observations, usable_rows
+    from stemline.sources.sinks import read_version
+
+    path, log = feed
+    model = fit_pipeline(usable_rows(observations(spark, sf001)), "NaiveBayes")
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    scoring.cumulative_accuracy(_stream(spark, path), model, f"{d}/table", f"{d}/ck").awaitTermination(600)
+    got = {r.topic: (r.n_rows, r.n_correct) for r in read_version(spark, f"{d}/table").collect()}
+    whole = scoring.scored_messages(log, model).where(F.col("label").isNotNull())
+    want = {r.topic: (r.n, r.c) for r in whole.groupBy("topic").agg(
+        F.count("*").alias("n"), F.sum((F.col("label") == F.col("predicted_label")).cast("int")).alias("c")).collect()}
+    assert got == want

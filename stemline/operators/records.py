@@ -8,6 +8,8 @@ cluster has cores.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.functions.payload import CORRUPT, parse_reading_stages, row_id
 from stemline.functions.text import has_content, number_from_text
+from stemline.workspace import total_bytes
 
 
 def message_values(df: DataFrame, keep: tuple[str, ...] = ("topic", "kafka_partition", "msg_offset")) -> DataFrame:
@@ -22,20 +25,27 @@ def message_values(df: DataFrame, keep: tuple[str, ...] = ("topic", "kafka_parti
     return df.where(has_content("value")).select(*keep, F.col("value").cast("string").alias("value"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than there are cores over all cores.
+def spread(df: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
+    """Spread a table that arrives in fewer partitions than there are cores over more tasks.
 
     Parsing costs far more than reading, so an input of a few unsplittable
-    files would otherwise keep most cores idle. Inputs that already have
-    enough partitions (any large table) are left alone, so no shuffle is
-    added where the scan already parallelises. Streams are left alone.
+    files would otherwise keep most cores idle. The input is re-split into
+    about one task per ``bytes_per_task`` of input files, never more tasks
+    than cores, so a small table is not scattered over a large cluster.
+    Inputs that already have enough partitions (any large table) and
+    streams are left alone, so no shuffle is added where the scan already
+    parallelises.
     """
     if df.isStreaming:
         return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    current = df.rdd.getNumPartitions()
+    if current >= cores:
         return df
-    return df.repartition(cores)
+    size = sum(total_bytes(spark, f) for f in df.inputFiles())
+    target = min(cores, max(current, math.ceil(size / bytes_per_task)))
+    return df.repartition(target) if target > current else df
 
 
 def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:

@@ -235,7 +235,7 @@ def train_and_save_classifier(spark: SparkSession, tables_dir: str, name: str =
     """Train the named classifier on every usable landed row, save it, return its label dictionary."""
     check_classifier(name)
     root = root or run_folder(spark, "models")
-    train = spread(usable_rows(observations(spark, tables_dir)).select(*SLOT_ORDER, LABEL))
+    train = spread(usable_rows(observations(spark, tables_dir)).select(*SLOT_ORDER, LABEL), bytes_per_task=1 << 17)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_pipeline(train, name, persist=False)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.functions.payload import is_object, kind_of, to_variant, value_kind
+from stemline.functions.time import utc_day
 from stemline.operators.records import spread
 
 _INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
@@ -91,7 +92,7 @@ def type_drift(log: DataFrame, fields=(*PAYLOAD_FEATURES, LABEL)) -> DataFrame:
     objs = object_payloads(log)
     kinds = F.array(*[F.struct(F.lit(f).alias("field"), value_kind(F.col("v"), f).alias("kind")) for f in fields])
     return (
-        objs.select(F.to_date("ts").alias("day"), F.explode(kinds).alias("fk"))
+        objs.select(utc_day("ts").alias("day"), F.explode(kinds).alias("fk"))
         .groupBy("day", "fk.field", "fk.kind")
         .agg(F.count("*").alias("n_rows"))
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.functions.checks import message_reason
 from stemline.functions.text import has_content, usable_measurement
+from stemline.functions.time import utc_day, utc_hour
 from stemline.operators import offsets, profile
 from stemline.operators.records import landed_messages, message_values, parse_messages, unpivot_features, with_row_id
 from stemline.plans import sql_fragments as q
@@ -61,7 +62,7 @@ def top_stations_by_messages(spark: SparkSession, tables_dir: str, k: int = 10)
 def approx_stations_per_day(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     """Rows and an estimate of distinct stations per topic and UTC day (HyperLogLog++ sketch)."""
     log = message_log(spark, tables_dir)
-    return log.groupBy("topic", F.to_date("ts").alias("day")).agg(
+    return log.groupBy("topic", utc_day("ts").alias("day")).agg(
         F.count("*").alias("n_rows"),
         F.approx_count_distinct("msg_key", rsd).alias("n_stations"),
     )
@@ -149,7 +150,7 @@ def ingest_errors_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = with_reasons(message_log(spark, tables_dir))
     return r.groupBy(
         "topic",
-        F.date_trunc("hour", "ts").alias("window_start"),
+        utc_hour("ts").alias("window_start"),
         F.coalesce("reason", F.lit("ok")).alias("reason"),
     ).agg(F.count("*").alias("n_rows"))
 
@@ -170,7 +171,7 @@ def unseen_label_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def daily_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean of each measurement per UTC day of the message log next to its training mean."""
-    msgs = parsed_messages(spark, tables_dir).select(F.to_date("ts").alias("day"), *PAYLOAD_FEATURES)
+    msgs = parsed_messages(spark, tables_dir).select(utc_day("ts").alias("day"), *PAYLOAD_FEATURES)
     long = unpivot_features(msgs, ["day"]).where(usable_measurement("value"))
     daily = long.groupBy("day", "feature").agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
     train = unpivot_features(usable_rows(observations(spark, tables_dir)).select("obs_id", *PAYLOAD_FEATURES),

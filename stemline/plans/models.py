@@ -28,6 +28,7 @@ from stemline.config import (
     PREDICTED_LABEL,
     SLOT_ORDER,
 )
+from stemline.functions.time import utc_day
 from stemline.operators.classifiers import (
     check_classifier,
     classifier,
@@ -368,7 +369,7 @@ def daily_retrain_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame
     range join of the (small) day list against the (small) per-day
     statistics, so no row is read more than once per aggregation.
     """
-    usable = usable_rows(observations(spark, tables_dir)).withColumn("day", F.to_date("landed_at"))
+    usable = usable_rows(observations(spark, tables_dir)).withColumn("day", utc_day("landed_at"))
     stats = sufficient_stats(usable, "day")
     days = usable.select(F.col("day").alias("target_day")).distinct()
     earlier = bounded_broadcast(days, 100_000).join(stats, F.col("day") < F.col("target_day"))

@@ -74,3 +74,14 @@ CASES.update({
 def test_matches_reference_sql(spark, sf001, name):
     fn, sql = CASES[name]
     assert_same(fn(spark, sf001), sf001, sql)
+
+
+@pytest.mark.parametrize("name", ["ingest_errors_per_hour", "payload_type_drift_by_day", "daily_retrain_naive_bayes"])
+def test_utc_days_and_hours_do_not_follow_the_session_zone(spark, sf001, name):
+    fn, sql = CASES[name]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert_same(fn(spark, sf001), sf001, sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

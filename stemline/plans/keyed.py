@@ -20,7 +20,9 @@ from stemline.sources.tables import read_table
 from stemline.workspace import run_folder
 
 KEYED_FEATURES = tuple(KEYED_TO_PAYLOAD)
-DEFAULT_AS_OF = "2026-03-09 00:00:00"
+# Default snapshot time, in UTC; passed to Spark as an instant so the session zone does not move it.
+DEFAULT_AS_OF_UTC = "2026-03-09 00:00:00"
+DEFAULT_AS_OF = DEFAULT_AS_OF_UTC.replace(" ", "T") + "Z"
 
 
 def specimens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,7 +152,7 @@ def _upsert_sql(where: str = "") -> str:
 
 UPSERT_SPECIMEN_UPDATES_SQL = q.utc_tables(_upsert_sql())
 
-KEYED_SNAPSHOT_AS_OF_SQL = q.utc_tables(_upsert_sql(f"WHERE updated_at <= TIMESTAMP '{DEFAULT_AS_OF}'"))
+KEYED_SNAPSHOT_AS_OF_SQL = q.utc_tables(_upsert_sql(f"WHERE updated_at <= TIMESTAMP '{DEFAULT_AS_OF_UTC}'"))
 
 SPECIMEN_CHANGE_HISTORY_SQL = q.utc_tables(
     "SELECT id, count(DISTINCT seq) AS n_versions, count(*) AS n_rows, min(seq) AS first_seq, max(seq) AS last_seq, "

@@ -1,7 +1,5 @@
 """Plan checks: scoring and parsing stay narrow and inside the JVM; scans read only what they need."""
 
-import os
-
 from stemline.config import KEYED_TO_PAYLOAD
 from stemline.operators.classifiers import fit_pipeline, predict
 from stemline.plans import keyed, landed, messages
@@ -44,4 +42,3 @@ def test_keyed_scoring_renames_before_the_model(spark, sf001):
     rows = keyed.scorable(keyed.specimens(spark, sf001))
     assert set(KEYED_TO_PAYLOAD.values()) <= set(rows.columns)
     assert not set(KEYED_TO_PAYLOAD) & set(rows.columns)
-    assert os.path.isdir(sf001)

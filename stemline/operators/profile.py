@@ -15,9 +15,14 @@ _INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def object_payloads(log: DataFrame) -> DataFrame:
-    """Message rows whose value is exactly one JSON object, with the parsed VARIANT as ``v``."""
+    """Message rows with the parsed payload as ``v`` and ``obj``, true when it is one JSON object.
+
+    Rows are flagged rather than filtered: a filter on the parsed value would
+    be pushed below the parse (and below ``spread``) and parse every payload
+    twice.
+    """
     parsed = spread(log).withColumn("v", to_variant("value"))
-    return parsed.where(is_object(F.col("v"), "value"))
+    return parsed.withColumn("obj", is_object(F.col("v"), "value"))
 
 
 def infer_schema(log: DataFrame) -> DataFrame:
@@ -30,7 +35,7 @@ def infer_schema(log: DataFrame) -> DataFrame:
     string when any is a string, kinds are mixed or all are null.
     """
     spark = log.sparkSession
-    objs = object_payloads(log).select("value", "v")
+    objs = object_payloads(log).select("value", F.when(F.col("obj"), F.col("v")).alias("v"))
     pairs = spark.sql(
         "SELECT t.value AS raw, e.key AS field, e.value AS fv FROM {objs} t, LATERAL variant_explode(t.v) e",
         objs=objs,
@@ -87,12 +92,17 @@ def infer_struct(log: DataFrame):
     return T.StructType([T.StructField(r["field"], kinds.get(r["spark_type"], T.StringType())) for r in rows])
 
 
+def kinds_type() -> str:
+    return "array<struct<field:string,kind:string>>"
+
+
 def type_drift(log: DataFrame, fields=(*PAYLOAD_FEATURES, LABEL)) -> DataFrame:
     """Per UTC day, payload field and kind (missing, null, integer, decimal, string, other): row counts."""
     objs = object_payloads(log)
     kinds = F.array(*[F.struct(F.lit(f).alias("field"), value_kind(F.col("v"), f).alias("kind")) for f in fields])
+    only_objects = F.when(F.col("obj"), kinds).otherwise(F.array().cast(kinds_type()))
     return (
-        objs.select(utc_day("ts").alias("day"), F.explode(kinds).alias("fk"))
+        objs.select(utc_day("ts").alias("day"), F.explode(only_objects).alias("fk"))
         .groupBy("day", "fk.field", "fk.kind")
         .agg(F.count("*").alias("n_rows"))
     )

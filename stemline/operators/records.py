@@ -31,7 +31,8 @@ def spread(df: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
     Parsing costs far more than reading, so an input of a few unsplittable
     files would otherwise keep most cores idle. The input is re-split into
     about one task per ``bytes_per_task`` of input files, never more tasks
-    than cores, so a small table is not scattered over a large cluster.
+    than cores, so a small table is not scattered over a large cluster. When
+    the input size is unknown (a micro-batch), it fans out by at most 16x.
     Inputs that already have enough partitions (any large table) and
     streams are left alone, so no shuffle is added where the scan already
     parallelises.
@@ -43,8 +44,12 @@ def spread(df: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
     current = df.rdd.getNumPartitions()
     if current >= cores:
         return df
-    size = sum(total_bytes(spark, f) for f in df.inputFiles())
-    target = min(cores, max(current, math.ceil(size / bytes_per_task)))
+    files = df.inputFiles()
+    if files:
+        target = min(cores, max(current, math.ceil(sum(total_bytes(spark, f) for f in files) / bytes_per_task)))
+    else:
+        # Size unknown (a micro-batch, an in-memory frame): fan out by a bounded factor.
+        target = min(cores, current * 16)
     return df.repartition(target) if target > current else df
 
 

@@ -95,5 +95,11 @@ def ingest_keyed(messages: DataFrame, table_root: str, checkpoint: str, trigger:
     if not table_exists(messages.sparkSession, table_root):
         raise FileNotFoundError(f"keyed table {table_root} does not exist")
 
-    writer = transformed(keyed_merge_writer(table_root, _merge_by_row_id, writer=checkpoint), keyed_rows)
-    return for_each_batch(messages, writer, checkpoint, trigger)
+    upsert_rows = keyed_merge_writer(table_root, _merge_by_row_id, writer=checkpoint)
+
+    def write(parsed: DataFrame, batch_id: int) -> None:
+        # Dropping corrupt rows after the parsed batch is persisted keeps that filter from being
+        # pushed below the parse, which would parse every payload twice.
+        upsert_rows(keyed_layout(parsed), batch_id)
+
+    return for_each_batch(messages, transformed(write, landed_messages), checkpoint, trigger)

@@ -90,8 +90,29 @@ def accuracy_per_batch(messages: DataFrame, model: PipelineModel, path: str, che
     return for_each_batch(messages, transformed(write, landed_messages), checkpoint, trigger)
 
 
-def labelled_scored(messages: DataFrame, model: PipelineModel) -> DataFrame:
-    return scored_messages(messages, model).where(F.col("label").isNotNull())
+def flagged_scores(messages: DataFrame, model: PipelineModel) -> DataFrame:
+    """Every parsed message scored, with ``counted``: scorable and labelled.
+
+    Rows that cannot be scored get zero features, so the model runs on every
+    row and nothing has to be filtered out before the aggregate: such a
+    filter would be pushed below the JSON parse and parse every payload
+    twice. Aggregates count only ``counted`` rows.
+    """
+    parsed = landed_messages(messages)
+    ok = F.col("_corrupt_record").isNull() & all_usable(PAYLOAD_FEATURES) & F.col(LABEL).isNotNull()
+    flagged = parsed.withColumn("counted", ok)
+    safe = flagged.withColumns({f: F.when(F.col("counted"), F.col(f)).otherwise(F.lit(0.0)) for f in PAYLOAD_FEATURES})
+    pred = predict(model, safe)
+    return pred.select("topic", "ts", "counted", F.col(LABEL).alias("label"),
+                       F.col(PREDICTED_LABEL).alias("predicted_label"))
+
+
+def _counted_rows():
+    return F.sum(F.col("counted").cast("int"))
+
+
+def _counted_correct():
+    return F.sum((F.col("counted") & F.coalesce(F.col("label") == F.col("predicted_label"), F.lit(False))).cast("int"))
 
 
 def cumulative_accuracy(messages: DataFrame, model: PipelineModel, root: str, checkpoint: str,
@@ -101,9 +122,12 @@ def cumulative_accuracy(messages: DataFrame, model: PipelineModel, root: str, ch
     The streaming aggregation keeps one small state row per topic; each batch
     writes the complete table as a new version of ``root``.
     """
-    agg = labelled_scored(messages, model).groupBy("topic").agg(
-        F.count("*").alias("n_rows"), F.sum(_correct()).cast("bigint").alias("n_correct")
-    ).withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
+    agg = (
+        flagged_scores(messages, model).groupBy("topic")
+        .agg(_counted_rows().cast("bigint").alias("n_rows"), _counted_correct().cast("bigint").alias("n_correct"))
+        .where(F.col("n_rows") > 0)
+        .withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
+    )
     return for_each_batch(agg, snapshot_writer(root, writer=checkpoint), checkpoint, trigger, output_mode="complete")
 
 
@@ -119,12 +143,13 @@ def hourly_accuracy(messages: DataFrame, model: PipelineModel, path: str, checkp
     """
     check_output_owner(messages.sparkSession, path, checkpoint)
     agg = (
-        labelled_scored(messages, model)
+        flagged_scores(messages, model)
         .withWatermark("ts", lateness)
         .groupBy(F.window("ts", "1 hour"))
-        .agg(F.count("*").alias("n_rows"), F.sum(_correct()).alias("n_correct"))
-        .select(F.col("window.start").alias("window_start"), "n_rows", F.col("n_correct").cast("bigint"),
-                (F.col("n_correct") / F.col("n_rows")).alias("accuracy"))
+        .agg(_counted_rows().alias("n_rows"), _counted_correct().alias("n_correct"))
+        .where(F.col("n_rows") > 0)
+        .select(F.col("window.start").alias("window_start"), F.col("n_rows").cast("bigint"),
+                F.col("n_correct").cast("bigint"), (F.col("n_correct") / F.col("n_rows")).alias("accuracy"))
     )
     return for_each_batch(agg, partition_writer(path, stamp=False), checkpoint, trigger, output_mode="append")
 
@@ -139,9 +164,11 @@ def open_hours(spark, checkpoint: str) -> DataFrame:
     if not path_exists(spark, f"{checkpoint.rstrip('/')}/state"):
         return spark.createDataFrame([], schema)
     state = spark.read.format("statestore").load(checkpoint)
-    rows = state.select(F.col("key.window.start").alias("window_start"), "value.*").toDF(
-        "window_start", "n_rows", "n_correct"
-    )
+    # Aggregation buffers can share a name (two sums), so fields are taken by position.
+    value = F.col("value").cast("struct<n_rows:bigint,n_correct:bigint>")
+    rows = state.select(F.col("key.window.start").alias("window_start"), value.alias("v")).select(
+        "window_start", "v.n_rows", "v.n_correct"
+    ).where(F.col("n_rows") > 0)
     return rows.select(
         "window_start", F.col("n_rows").cast("bigint"), F.col("n_correct").cast("bigint"),
         (F.col("n_correct") / F.col("n_rows")).alias("accuracy"),

@@ -61,9 +61,9 @@ def open_windows(spark, checkpoint: str) -> DataFrame:
                 F.col("value.count").alias("n_rows"), F.col("key.msg_key").isNotNull().cast("bigint").alias("n_stations"),
             )
         else:
-            rows = state.select("key.topic", F.col("key.window.start").alias("window_start"), "value.*").toDF(
-                "topic", "window_start", "n_rows", "n_stations"
-            )
+            value = F.col("value").cast("struct<n_rows:bigint,n_stations:bigint>")   # by position
+            rows = state.select("key.topic", F.col("key.window.start").alias("window_start"),
+                                value.alias("v")).select("topic", "window_start", "v.n_rows", "v.n_stations")
         parts.append(rows.select("topic", "window_start", F.col("n_rows").cast("bigint"),
                                  F.col("n_stations").cast("bigint")))
     both = parts[0]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stemline.llm.byte_bpe import decode, encode, load_vocabulary
 from stemline.llm.personal_data import find_personal_data
 from stemline.sources.tables import read_table
 
@@ -26,3 +29,19 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         *map(count, base),
         F.sha2(listed(F.filter("found", lambda s: s.kind.isin(*base))), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"))
+
+
+def token_report(spark: SparkSession, tables_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Per document: how many tokens it has, and digests of its token ids and of the text decoded from them.
+
+    ``vocabulary_path`` is a byte-level BPE file; without it, ``byte_bpe_50k.json`` in the TOKENIZER_DIR folder.
+    """
+    path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = load_vocabulary(path)
+    ids = read_table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+    )

@@ -19,6 +19,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,10 @@ from pyspark.sql import functions as F
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Encoded pieces kept from batch to batch; beyond it, the store is emptied and refilled.
-MAX_KEPT_PIECES = 500_000
+MAX_KEPT_PIECES = 200_000
+
+# Pieces merged together; their symbols and index take about 1 KB each.
+PIECES_AT_ONCE = 200_000
 
 
 def _byte_signs() -> dict[str, int]:
@@ -89,14 +93,17 @@ def load_vocabulary(path: str) -> Vocabulary:
     return Vocabulary(tuple(tokens), merges, special)
 
 
-def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[np.ndarray]:
-    """Token ids of each piece, by merging all pieces together in rank order."""
-    data = np.frombuffer(b"\0".join([*pieces, b""]), np.uint8)
-    lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+def encode_pieces(pieces: list[str | tuple], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all pieces, by merging them together in rank order, and the number of ids of each piece."""
+    special = {k: vocabulary.special[p[1]] for k, p in enumerate(pieces) if isinstance(p, tuple)}
+    encoded = ["?" if k in special else p for k, p in enumerate(pieces)] if special else pieces
+    data = np.frombuffer("\0".join([*encoded, ""]).encode(), np.uint8)
+    lengths = np.fromiter((len(p.encode()) for p in encoded), np.int64, len(pieces))
     ends = np.cumsum(lengths + 1) - 1  # each piece ends in a gap, which pairs with nothing
     symbols = vocabulary.byte_ids[data]
     symbols[ends] = -1
-    following, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+    symbols[ends[list(special)] - 1] = list(special.values())
+    following, before = np.arange(1, len(data) + 1, dtype=np.int32), np.arange(-1, len(data) - 1, dtype=np.int32)
     places: dict[int, list[np.ndarray]] = {}
     active: list[int] = []
 
@@ -114,7 +121,7 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[np.ndarra
                 heapq.heappush(active, rank)
             places[rank].append(some)
 
-    note(np.arange(len(symbols)))
+    note(np.arange(len(symbols), dtype=np.int32))
     while active:
         rank = heapq.heappop(active)
         left, right, merged = vocabulary.merges[rank]
@@ -135,8 +142,7 @@ def encode_pieces(pieces: list[bytes], vocabulary: Vocabulary) -> list[np.ndarra
         ahead = before[at]
         note(np.concatenate([at, np.setdiff1d(ahead[ahead >= 0], at)]))
     kept = symbols >= 0
-    counts = np.add.reduceat(kept, np.concatenate([[0], ends[:-1] + 1])) if len(pieces) else []
-    return np.split(symbols[kept].astype(np.int32), np.cumsum(counts)[:-1])
+    return symbols[kept].astype(np.int32), np.add.reduceat(kept, ends - lengths, dtype=np.int64)
 
 
 class _Numbers(dict):
@@ -151,10 +157,10 @@ def encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Itera
     """Token ids of each text of each batch; none for null and empty texts."""
     find = regex.compile(PIECES).findall
     special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")")
-    numbers, encoded = _Numbers(), []
+    numbers, ids, sizes = _Numbers(), np.array([], np.int32), np.array([], np.int64)
     for batch in batches:
         if len(numbers) > MAX_KEPT_PIECES:
-            numbers, encoded = _Numbers(), []
+            numbers, ids, sizes = _Numbers(), np.array([], np.int32), np.array([], np.int64)
         texts = []
         for text in batch:
             text, pieces = text.as_py() or "", []
@@ -164,13 +170,18 @@ def encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Itera
             else:
                 pieces = find(text)
             texts.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
-        new = list(numbers)[len(encoded):]
-        merged = iter(encode_pieces([p.encode() for p in new if isinstance(p, str)], vocabulary) if new else ())
-        encoded += [next(merged) if isinstance(p, str) else np.array([vocabulary.special[p[1]]], np.int32) for p in new]
-        ids = [np.concatenate([encoded[k] for k in text.tolist()]) if len(text) else np.array([], np.int32)
-               for text in texts]
-        offsets = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-        yield pa.ListArray.from_arrays(offsets, np.concatenate(ids) if ids else np.array([], np.int32))
+        while len(sizes) < len(numbers):
+            new = list(islice(numbers, len(sizes), len(sizes) + PIECES_AT_ONCE))
+            ids, sizes = map(np.concatenate, zip((ids, sizes), encode_pieces(new, vocabulary)))
+        starts = np.cumsum(sizes) - sizes
+        out = [_gather(ids, starts[text], sizes[text]) for text in texts]
+        offsets = np.cumsum([0, *map(len, out)]).astype(np.int32)
+        yield pa.ListArray.from_arrays(offsets, np.concatenate(out) if out else np.array([], np.int32))
+
+
+def _gather(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The given stretches of an array, one after another."""
+    return values[np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:

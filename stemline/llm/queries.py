@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stemline.llm.byte_bpe import decode, encode, load_vocabulary
 from stemline.llm.personal_data import find_personal_data
+from stemline.llm.repeated_passages import remove_repeated
 from stemline.sources.tables import read_table
 
 
@@ -45,3 +46,9 @@ def token_report(spark: SparkSession, tables_dir: str, vocabulary_path: str | No
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
         F.sha2(decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its words, how many lie in 50-word passages of earlier documents, and a digest of the rest."""
+    cut = remove_repeated(read_table(spark, tables_dir, "documents"), window=50)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,0 +1,17 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from stemline.workspace import run_folder
+
+
+def shared_copy(df: DataFrame) -> DataFrame:
+    """Compute a frame once, as a Parquet table in the session's shared work folder, and read it from there.
+
+    Later steps neither repeat the work nor depend on the executors that did it.
+    """
+    path = run_folder(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -13,6 +13,7 @@ from stemline.llm.licence_scan import find_licences, fit_licences
 from stemline.llm.main_text import extract_main_text, fit_main_text
 from stemline.llm.personal_data import find_personal_data
 from stemline.llm.repeated_passages import remove_repeated
+from stemline.llm.similar_documents import similar_documents
 from stemline.llm.toxicity import fit_toxicity, toxicity_score
 from stemline.llm.url_filter import fit_url_filter, matching_rule, url_host, url_path
 from stemline.sources.tables import read_table
@@ -100,3 +101,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages")
     texts = pages.select("page_id", "url", extract_main_text(F.col("html"), fit_main_text(pages)).alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its number of distinct five-word shingles and the group of near copies it belongs to."""
+    return similar_documents(read_table(spark, tables_dir, "documents"))

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from stemline.llm.words import Block, word_blocks
 
 K1, B = 1.2, 0.75
-BLOCK = 16  # items per block
+BLOCK = 4  # items per block
 SLACK = 0.1
 SEQUENCE = 5  # words of a sequence in the word-for-word check
 LEAKS = pa.schema([("id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()), ("overlap", pa.float64()),

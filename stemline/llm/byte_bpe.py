@@ -206,8 +206,14 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = vocabulary.tokens.__getitem__
+        token_bytes = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
+        sizes = np.fromiter(map(len, vocabulary.tokens), np.int64, len(vocabulary.tokens))
+        starts = np.cumsum(sizes) - sizes
         for batch in batches:
-            yield pa.array([b"".join(map(token, x.as_py() or ())).decode(errors="replace") for x in batch], pa.string())
+            out = []
+            for x in batch:
+                found = x.values.to_numpy() if x.is_valid else np.array([], np.int32)
+                out.append(_gather(token_bytes, starts[found], sizes[found]).tobytes().decode(errors="replace"))
+            yield pa.array(out, pa.string())
 
     return text(ids)

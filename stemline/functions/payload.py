@@ -10,7 +10,7 @@ runs in the JVM as column expressions; there is no per-row Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
@@ -24,9 +24,23 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def to_variant(value: Column | str) -> Column:
-    """Parse JSON text to VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(_col(value))
+def allow_repeated_fields(spark: SparkSession) -> None:
+    """Let the session parse objects that name a field twice (the last one counts)."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def wrapped(value: Column | str) -> Column:
+    """Parse a payload inside an object of its own, closed by a marker field.
+
+    Spark's parser stops after the first complete value. Text after it would go unnoticed, but here it damages
+    the wrapping object or cuts off the marker, a field that no payload carries.
+    """
+    return F.try_parse_json(F.concat(F.lit('{"__payload":'), _col(value), F.lit(',"__complete":1}')))
+
+
+def unwrapped(v: Column) -> Column:
+    """The payload of ``wrapped`` text as VARIANT; null unless the text was exactly one JSON value."""
+    return F.when(F.variant_get(v, "$.__complete", "int") == 1, F.variant_get(v, "$.__payload", "variant"))
 
 
 def kind_of(v: Column) -> Column:
@@ -71,18 +85,18 @@ def text_of(fv: Column) -> Column:
 
 
 def parse_reading_stages(value: str = "value"):
-    """The reading parse as three projections, each computing its inputs once per row.
+    """The reading parse as four projections, each computing its inputs once per row.
 
     Spark does not share a subexpression between branches of a CASE, so
     writing the parse as one expression would parse the payload once per
     field test. Staging it keeps one JSON parse and one field lookup per
-    field: (1) the payload as VARIANT and its object flag, (2) each field's
-    VARIANT, (3) the typed values. Returns the three column maps and the
+    field: (1) the text as VARIANT, (2) the payload in it, (3) the object flag and each
+    field's VARIANT, (4) the typed values. Returns the column maps and the
     temporary names to drop afterwards.
     """
     raw = F.col(value)
-    v = to_variant(raw)
-    first = {"__v": v}
+    first = {"__w": wrapped(raw)}
+    inner = {"__v": unwrapped(F.col("__w"))}
     second = {"__obj": is_object(F.col("__v"), raw)}
     for name in (*PAYLOAD_FEATURES, LABEL):
         second[f"__f_{name}"] = F.when(is_object(F.col("__v"), raw), field(F.col("__v"), name))
@@ -90,8 +104,8 @@ def parse_reading_stages(value: str = "value"):
     third = {name: F.when(obj, measurement_of(F.col(f"__f_{name}"))) for name in PAYLOAD_FEATURES}
     third[LABEL] = F.when(obj, text_of(F.col(f"__f_{LABEL}")))
     third[CORRUPT] = F.when(~obj, raw)
-    temps = ["__v", "__obj", *[f"__f_{n}" for n in (*PAYLOAD_FEATURES, LABEL)]]
-    return [first, second, third], temps
+    temps = ["__w", "__v", "__obj", *[f"__f_{n}" for n in (*PAYLOAD_FEATURES, LABEL)]]
+    return [first, inner, second, third], temps
 
 
 def value_kind(v: Column, name: str, raw: Column | str = "value") -> Column:

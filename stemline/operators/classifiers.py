@@ -90,9 +90,7 @@ def fit_pipeline(df: DataFrame, name: str, features=SLOT_ORDER, label: str = LAB
     check_classifier(name)
     data = df.select(*features, label)
     if persist:
-        # A fit makes many passes over its input, so it is split finer than a one-pass parse.
-        data = spread(data, bytes_per_task=1 << 17)
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
+        data = spread(data).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         labels = StringIndexer(inputCol=label, outputCol=INDEXED_LABEL, stringOrderType="frequencyDesc",
                                handleInvalid="error").fit(data)

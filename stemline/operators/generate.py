@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.functions.payload import encode_json
-
-MAX_SPEC_ROWS = 100_000
+from stemline.sources.tables import small_side
 
 
 def class_spec(value_lists: DataFrame, features=PAYLOAD_FEATURES) -> DataFrame:
@@ -27,12 +26,6 @@ def class_spec(value_lists: DataFrame, features=PAYLOAD_FEATURES) -> DataFrame:
     return lists.withColumn("class_no", (F.row_number().over(Window.orderBy(LABEL)) - 1).cast("bigint"))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``max_rows`` rows; else join by shuffle."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def generate_labelled(spark: SparkSession, value_lists: DataFrame, n: int, seed: int = 42,
                       features=PAYLOAD_FEATURES) -> DataFrame:
     """``n`` labelled readings: row i has class i mod k and one uniform draw per feature from its list."""
@@ -41,7 +34,7 @@ def generate_labelled(spark: SparkSession, value_lists: DataFrame, n: int, seed:
     if k == 0:
         raise ValueError("value lists hold no class")
     rows = spark.range(n).select(F.col("id").alias("generated_no"), (F.col("id") % k).alias("class_no"))
-    joined = rows.join(bounded_broadcast(spec, MAX_SPEC_ROWS), "class_no")
+    joined = rows.join(small_side(spec), "class_no")
 
     def draw(f: str):
         h = F.xxhash64(F.lit(seed), F.col("generated_no"), F.lit(f))

@@ -18,9 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemline.config import LABEL, SLOT_ORDER
-from stemline.operators.generate import bounded_broadcast
-
-MAX_SLICE_MODELS = 1_000_000
+from stemline.sources.tables import small_side
 
 
 def sufficient_stats(rows: DataFrame, slice_col: str, features=SLOT_ORDER, label: str = LABEL) -> DataFrame:
@@ -62,6 +60,6 @@ def predict_with(rows: DataFrame, models: DataFrame, slice_col: str, features=SL
             dot = dot + x[i] * m[f"t_{i}"]
         return F.struct((m["prior"] + dot).alias("score"), (-m["idx"]).alias("neg_idx"), m["label"].alias("label"))
 
-    joined = rows.join(bounded_broadcast(models, MAX_SLICE_MODELS), slice_col)
+    joined = rows.join(small_side(models), slice_col)
     best = F.array_max(F.transform("model", scored))
     return joined.withColumn("predicted_label", best["label"])

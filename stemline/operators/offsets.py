@@ -63,7 +63,7 @@ def offset_gaps(log: DataFrame, block: int = BLOCK) -> DataFrame:
         .where(F.col("msg_offset") - F.col("prev") > 1)
         .select(*PART, (F.col("prev") + 1).alias("gap_start"), (F.col("msg_offset") - 1).alias("gap_end"))
     )
-    blocks = offsets.groupBy(*PART, "blk").agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
+    blocks = _blocked(log, block).groupBy(*PART, "blk").agg(F.min("msg_offset").alias("lo"), F.max("msg_offset").alias("hi"))
     across = (
         blocks.withColumn("prev_hi", F.lag("hi").over(Window.partitionBy(*PART).orderBy("blk")))
         .where(F.col("lo") - F.col("prev_hi") > 1)
@@ -77,12 +77,13 @@ def late_messages(log: DataFrame, threshold_seconds: float = 60.0, block: int =
 
     ``prev_max_ts`` is a running maximum over offsets. Inside a block it is a
     window over the block's rows; across blocks it is the running maximum of
-    per-block maxima, computed on one row per block.
+    per-block maxima, computed on one row per block. Replays do not change a
+    maximum, so those come straight from the log.
     """
     msgs = _blocked(dedupe_messages(log).select(*KEY, "msg_key", "ts"), block)
     before = Window.partitionBy(*PART, "blk").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
     local = msgs.withColumn("local_prev", F.max("ts").over(before))
-    per_block = msgs.groupBy(*PART, "blk").agg(F.max("ts").alias("blk_max"))
+    per_block = _blocked(log, block).groupBy(*PART, "blk").agg(F.max("ts").alias("blk_max"))
     earlier = Window.partitionBy(*PART).orderBy("blk").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_block.withColumn("carry", F.max("blk_max").over(earlier)).select(*PART, "blk", "carry")
     joined = local.join(carried, [*PART, "blk"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
-from stemline.functions.payload import is_object, kind_of, to_variant, value_kind
+from stemline.functions.payload import allow_repeated_fields, is_object, kind_of, unwrapped, value_kind, wrapped
 from stemline.functions.time import utc_day
 from stemline.operators.records import spread
 
@@ -21,7 +21,8 @@ def object_payloads(log: DataFrame) -> DataFrame:
     be pushed below the parse (and below ``spread``) and parse every payload
     twice.
     """
-    parsed = spread(log).withColumn("v", to_variant("value"))
+    allow_repeated_fields(log.sparkSession)
+    parsed = spread(log).withColumn("w", wrapped("value")).withColumn("v", unwrapped(F.col("w"))).drop("w")
     return parsed.withColumn("obj", is_object(F.col("v"), "value"))
 
 

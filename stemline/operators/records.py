@@ -2,22 +2,20 @@
 
 They are narrow transformations that fuse into one whole-stage-codegen
 stage with the scan that feeds them; the one exception is ``spread``, which
-adds a round-robin shuffle only when an input has fewer partitions than the
-cluster has cores.
+adds a round-robin shuffle if the session asks for one.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
-from stemline.functions.payload import CORRUPT, parse_reading_stages, row_id
+from stemline.functions.payload import CORRUPT, allow_repeated_fields, parse_reading_stages, row_id
 from stemline.functions.text import has_content, number_from_text
-from stemline.workspace import total_bytes
+
+PARSE_PARTITIONS = "stemline.parse.partitions"
 
 
 def message_values(df: DataFrame, keep: tuple[str, ...] = ("topic", "kafka_partition", "msg_offset")) -> DataFrame:
@@ -25,32 +23,14 @@ def message_values(df: DataFrame, keep: tuple[str, ...] = ("topic", "kafka_parti
     return df.where(has_content("value")).select(*keep, F.col("value").cast("string").alias("value"))
 
 
-def spread(df: DataFrame, bytes_per_task: int = 1 << 20) -> DataFrame:
-    """Spread a table that arrives in fewer partitions than there are cores over more tasks.
+def spread(df: DataFrame) -> DataFrame:
+    """Split a table into the number of partitions set as ``stemline.parse.partitions`` before it is parsed.
 
-    Parsing costs far more than reading, so an input of a few unsplittable
-    files would otherwise keep most cores idle. The input is re-split into
-    about one task per ``bytes_per_task`` of input files, never more tasks
-    than cores, so a small table is not scattered over a large cluster. When
-    the input size is unknown (a micro-batch), it fans out by at most 16x.
-    Inputs that already have enough partitions (any large table) and
-    streams are left alone, so no shuffle is added where the scan already
-    parallelises.
+    Parsing costs far more than reading, so a table that arrives as one unsplittable file may be worth a shuffle
+    first. Without the setting, and for streams, rows are parsed in the partitions in which they are scanned.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= cores:
-        return df
-    files = df.inputFiles()
-    if files:
-        target = min(cores, max(current, math.ceil(sum(total_bytes(spark, f) for f in files) / bytes_per_task)))
-    else:
-        # Size unknown (a micro-batch, an in-memory frame): fan out by a bounded factor.
-        target = min(cores, current * 16)
-    return df.repartition(target) if target > current else df
+    partitions = None if df.isStreaming else df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
@@ -59,6 +39,7 @@ def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
     Rows are kept as they are; callers decide which values to skip. The
     parse is staged so that each payload is parsed once per row.
     """
+    allow_repeated_fields(df.sparkSession)
     stages, temps = parse_reading_stages(value)
     out = df
     for cols in stages:

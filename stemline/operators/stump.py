@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stemline.config import LABEL, SLOT_ORDER
-from stemline.operators.generate import bounded_broadcast
+from stemline.sources.tables import small_side
 
 BUCKETS = 256
 
@@ -41,7 +41,7 @@ def _running_counts(counts: DataFrame, k: int, buckets: int) -> DataFrame:
         *[F.coalesce(F.sum(x).over(earlier), F.lit(0)).alias(f"p{i}") for i, x in enumerate(c)],
         *[F.sum(x).over(Window.partitionBy("feature")).alias(f"t{i}") for i, x in enumerate(c)],
     )
-    joined = local.join(bounded_broadcast(carried, 4 * buckets * 64), ["feature", "bucket"])
+    joined = local.join(small_side(carried), ["feature", "bucket"])
     return joined.select(
         "feature", "value",
         F.coalesce("next_in_bucket", "next_bucket_lo").alias("next_value"),

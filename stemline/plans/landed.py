@@ -48,10 +48,11 @@ def validate_observations(spark: SparkSession, tables_dir: str, quarantine: str
 
     One pass writes all rows partitioned by outcome, so the quarantine table
     (``outcome=quarantined``) and the clean rows (``outcome=ok``) come from the
-    same scan.
+    same scan. Rows are written as they landed, so the quarantine shows the
+    text that failed.
     """
     obs = observations(spark, tables_dir)
-    staged = with_status(obs)
+    staged = obs.withColumn("status", status_of_text(obs))
     out = quarantine or run_folder(spark, "observations-checked")
     (
         staged.withColumn("outcome", F.when(F.col("status") == "ok", "ok").otherwise("quarantined"))
@@ -166,9 +167,9 @@ def status_of_text(obs: DataFrame):
 def stratified_sample(obs: DataFrame, fractions: dict[str, float] | float, seed: int) -> DataFrame:
     """Keep each usable row independently with its label's fraction (labels not listed: 0).
 
-    Rows come back unchanged. The draw is Spark's seeded per-partition
-    generator, as in ``sampleBy``: the same seed over the same input gives the
-    same rows, and no shuffle is involved.
+    Rows come back unchanged. Each draw is a hash of the seed, the row's values
+    and, among fully equal rows, the number of the copy, so the same seed over
+    the same rows gives the same sample however they are stored or split.
     """
     if isinstance(fractions, dict):
         frac = F.lit(0.0)
@@ -177,7 +178,10 @@ def stratified_sample(obs: DataFrame, fractions: dict[str, float] | float, seed:
     else:
         frac = F.lit(float(fractions))
     ok = obs.where(status_of_text(obs) == "ok")
-    return ok.where(F.rand(seed) < frac).select(*obs.columns)
+    copies = ok.groupBy(*obs.columns).agg(F.count("*").alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_copy", *obs.columns), F.lit(1 << 32)) / F.lit(float(1 << 32))
+    return numbered.where(draw < frac).select(*obs.columns)
 
 
 def stratified_training_sample(spark: SparkSession, tables_dir: str, fractions: dict[str, float] | float = 0.5,

@@ -16,7 +16,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stemline.config import (
@@ -40,13 +40,12 @@ from stemline.operators.classifiers import (
     save_model,
 )
 from stemline.operators.features import assembler, category_indexer, decoder
-from stemline.operators.generate import bounded_broadcast
 from stemline.operators.metrics import confusion, evaluate, grouped_accuracy, precision_recall
 from stemline.operators.naive_bayes import models_from_stats, predict_with, sufficient_stats
-from stemline.operators.records import spread
 from stemline.operators.stump import best_stump
 from stemline.plans import sql_fragments as q
 from stemline.plans.landed import observations, usable_rows
+from stemline.sources.tables import shared_copy
 from stemline.workspace import list_dir, run_folder
 
 
@@ -236,7 +235,7 @@ def train_and_save_classifier(spark: SparkSession, tables_dir: str, name: str =
     """Train the named classifier on every usable landed row, save it, return its label dictionary."""
     check_classifier(name)
     root = root or run_folder(spark, "models")
-    train = spread(usable_rows(observations(spark, tables_dir)).select(*SLOT_ORDER, LABEL), bytes_per_task=1 << 17)
+    train = usable_rows(observations(spark, tables_dir)).select(*SLOT_ORDER, LABEL)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = fit_pipeline(train, name, persist=False)
@@ -328,8 +327,8 @@ def tree_depth_grid_search(spark: SparkSession, tables_dir: str, depths=(1, 2, 3
 
 
 def cross_validated_classifier_choice(spark: SparkSession, tables_dir: str, folds: int = 3,
-                                      seed: int = DEFAULT_SEED) -> DataFrame:
-    """Mean k-fold accuracy of each classifier; the best is refitted on all usable rows.
+                                      seed: int = DEFAULT_SEED, root: str | None = None) -> DataFrame:
+    """Mean k-fold accuracy of each classifier; the best is refitted on all usable rows and saved under its name.
 
     ``CrossValidator`` assigns folds with a seeded random column, fits every
     candidate on each fold in Spark, and refits the winner on all rows.
@@ -352,6 +351,7 @@ def cross_validated_classifier_choice(spark: SparkSession, tables_dir: str, fold
         train.unpersist()
     names = {"DecisionTreeClassificationModel": "DecisionTree", "LogisticRegressionModel": "LogisticRegression",
              "NaiveBayesModel": "NaiveBayes", "RandomForestClassificationModel": "RandomForest"}
+    save_model(model.bestModel, root or run_folder(spark, "models"), names[best])
     rows = [(n, float(a), names.get(best) == n) for n, a in zip(CLASSIFIERS, model.avgMetrics)]
     return spark.createDataFrame(rows, "classifier string, mean_accuracy double, chosen boolean")
 
@@ -365,17 +365,20 @@ def decision_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_retrain_naive_bayes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each landing day, naive Bayes trained on all earlier usable rows, scored on that day's rows.
 
-    Per-day sufficient statistics are summed over all earlier days with one
-    range join of the (small) day list against the (small) per-day
-    statistics, so no row is read more than once per aggregation.
+    The statistics of a day and label are summed once. Running sums per label
+    then hold from the next day until the next one on which the label occurs,
+    and are repeated for the days in between.
     """
     usable = usable_rows(observations(spark, tables_dir)).withColumn("day", utc_day("landed_at"))
-    stats = sufficient_stats(usable, "day")
-    days = usable.select(F.col("day").alias("target_day")).distinct()
-    earlier = bounded_broadcast(days, 100_000).join(stats, F.col("day") < F.col("target_day"))
-    sums = [c for c in stats.columns if c.startswith("s_")]
-    cum = earlier.groupBy("target_day", LABEL).agg(F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in sums])
-    models = models_from_stats(cum, "target_day").withColumnRenamed("target_day", "day")
+    stats = shared_copy(sufficient_stats(usable, "day"))
+    last_day = stats.agg(F.max("day")).first()[0]
+    by_day = Window.partitionBy(LABEL).orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, 0)
+    sums = [c for c in stats.columns if c == "n" or c.startswith("s_")]
+    running = stats.select(LABEL, "day", F.coalesce(F.lead("day").over(by_day), F.lit(last_day)).alias("until"),
+                           *[F.sum(c).over(so_far).alias(c) for c in sums]).where("day < until")
+    held = running.withColumn("day", F.explode(F.sequence(F.date_add("day", 1), "until")))
+    models = models_from_stats(held, "day")
     pred = predict_with(usable, models, "day")
     correct = F.coalesce(F.col(LABEL) == F.col("predicted_label"), F.lit(False)).cast("int")
     return pred.groupBy("day").agg(

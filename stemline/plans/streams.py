@@ -20,25 +20,23 @@ from stemline.plans import sql_fragments as q
 from stemline.plans.keyed import scorable, specimens
 from stemline.plans.models import saved_model, train_and_save
 from stemline.sources.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, message_table_stream, parse_topics
-from stemline.sources.sinks import append_parquet, read_version, table_exists
+from stemline.sources.sinks import append_parquet
 from stemline.streaming import ingest, scoring, windows
+from stemline.streaming.batches import read_newest_batch
 from stemline.workspace import path_exists, run_folder
 
-TIMEOUT_S = 3600
+# A micro-batch holds about this much of the log; a catch-up run takes as many batches as it needs.
+BATCH_BYTES = 1 << 30
 
 
 def _run(query) -> None:
-    """Wait for a bounded stream to drain; surface its failure if it had one."""
-    query.awaitTermination(TIMEOUT_S)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.id} did not finish")
-    if query.exception() is not None:
-        raise query.exception()
+    """Wait for a bounded stream to drain, however long it takes; a failure of the stream is raised here."""
+    query.awaitTermination()
 
 
 def _stream(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
-    return message_table_stream(spark, tables_dir, "messages", **options)
+    """The message log as a stream, oldest files first, in micro-batches of bounded size."""
+    return message_table_stream(spark, tables_dir, "messages", **{"maxBytesPerTrigger": BATCH_BYTES, **options})
 
 
 def _read_back(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
@@ -46,11 +44,6 @@ def _read_back(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
     return spark.read.parquet(path) if path_exists(spark, path) else empty
 
 
-def _read_table(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Newest version of a table a stream maintained; no rows (``schema``) if it never wrote one."""
-    return read_version(spark, root) if table_exists(spark, root) else spark.createDataFrame([], schema)
-
-
 def _no_messages(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], MESSAGE_SCHEMA)
 
@@ -93,7 +86,7 @@ def ingest_messages_to_keyed_table(spark: SparkSession, tables_dir: str) -> Data
     run = run_folder(spark, "keyed-messages")
     ingest.create_keyed_table(spark, f"{run}/table")
     _run(ingest.ingest_keyed(_stream(spark, tables_dir), f"{run}/table", f"{run}/checkpoint"))
-    return read_version(spark, f"{run}/table").select(*ingest.KEYED_MESSAGE_COLUMNS)
+    return ingest.read_keyed_table(spark, f"{run}/table")
 
 
 def score_message_stream(spark: SparkSession, tables_dir: str, name: str = "DecisionTree") -> DataFrame:
@@ -120,8 +113,7 @@ def cumulative_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFram
     model = saved_model(spark, tables_dir, "NaiveBayes")
     run = run_folder(spark, "cumulative-accuracy")
     _run(scoring.cumulative_accuracy(_stream(spark, tables_dir), model, f"{run}/table", f"{run}/checkpoint"))
-    schema = "topic string, n_rows bigint, n_correct bigint, accuracy double"
-    return _read_table(spark, f"{run}/table", schema).select("topic", "n_rows", "n_correct", "accuracy")
+    return read_newest_batch(spark, f"{run}/table").select("topic", "n_rows", "n_correct", "accuracy")
 
 
 def hourly_stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,11 +151,7 @@ def latest_reading_per_station(spark: SparkSession, tables_dir: str) -> DataFram
     """Each station's newest parsed reading from the stream, as a keyed table."""
     run = run_folder(spark, "latest-per-station")
     _run(windows.latest_per_station(_stream(spark, tables_dir), f"{run}/table", f"{run}/checkpoint"))
-    schema = (
-        "msg_key string, ts timestamp, topic string, kafka_partition int, msg_offset bigint, SepalLength double, "
-        "PetalLength double, SepalWidth double, PetalWidth double, flower string"
-    )
-    return _read_table(spark, f"{run}/table", schema).select(*windows.LATEST_COLUMNS)
+    return windows.read_latest_per_station(spark, f"{run}/table").select(*windows.LATEST_COLUMNS)
 
 
 def land_train_score_end_to_end(spark: SparkSession, tables_dir: str, name: str = "DecisionTree") -> DataFrame:

@@ -46,7 +46,7 @@ def _from_kafka(df: DataFrame) -> DataFrame:
 
 
 def _topic_filter(topics: list[str] | None) -> Column | None:
-    return F.col("topic").isin(topics) if topics else None
+    return F.col("topic").isin(topics) if topics is not None else None
 
 
 def read_messages(

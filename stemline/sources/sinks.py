@@ -1,6 +1,6 @@
 """Writers: Parquet appends, versioned keyed tables, compaction and message publishing.
 
-Tables that are rewritten (keyed tables, compacted folders) are kept as
+Tables that are rewritten (such as compacted folders) are kept as
 numbered versions under one root. A version is written to its own folder
 through Spark's commit protocol and only then marked complete, so readers
 see either the old version or the new one, never a mix, and a failed write
@@ -13,7 +13,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stemline.workspace import list_dir, path_exists, read_marker, remove_path, total_bytes, write_marker
+from stemline.workspace import list_dir, path_exists, read_marker, total_bytes, write_marker
 
 _DONE = "_VERSION_DONE"
 _LATEST = "_LATEST"
@@ -70,6 +70,12 @@ def committed_versions(spark: SparkSession, root: str) -> list[int]:
     return sorted(out)
 
 
+def _pointer(spark: SparkSession, root: str) -> int | None:
+    """The version that the pointer names; None if it is missing or caught half written."""
+    text = read_marker(spark, f"{root.rstrip('/')}/{_LATEST}")
+    return int(text) if text and text.strip().isdigit() else None
+
+
 def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
     """Newest complete version, optionally only among versions below ``below``.
 
@@ -78,9 +84,9 @@ def latest_version(spark: SparkSession, root: str, below: int | None = None) ->
     bound is given.
     """
     if below is None:
-        pointer = read_marker(spark, f"{root.rstrip('/')}/{_LATEST}")
-        if pointer is not None and path_exists(spark, f"{version_path(root, int(pointer))}/{_DONE}"):
-            return int(pointer)
+        pointer = _pointer(spark, root)
+        if pointer is not None and path_exists(spark, f"{version_path(root, pointer)}/{_DONE}"):
+            return pointer
     vs = [v for v in committed_versions(spark, root) if below is None or v < below]
     return vs[-1] if vs else None
 
@@ -95,8 +101,8 @@ def write_version(df: DataFrame, root: str, version: int) -> str:
     path = version_path(root, version)
     df.write.mode("overwrite").parquet(path)
     write_marker(spark, f"{path}/{_DONE}", str(version))
-    current = read_marker(spark, f"{root.rstrip('/')}/{_LATEST}")
-    if current is None or int(current) <= version:
+    current = _pointer(spark, root)
+    if current is None or current <= version:
         write_marker(spark, f"{root.rstrip('/')}/{_LATEST}", str(version))
     return path
 
@@ -109,15 +115,6 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.parquet(version_path(root, v))
 
 
-def drop_version(spark: SparkSession, root: str, version: int) -> None:
-    """Remove one table version folder (for a writer pruning versions it made itself)."""
-    remove_path(spark, version_path(root, version))
-
-
-def table_exists(spark: SparkSession, root: str) -> bool:
-    return latest_version(spark, root) is not None
-
-
 def compact_folder(spark: SparkSession, source: str, output_root: str,
                    target_file_bytes: int = 128 * 1024 * 1024) -> str:
     """Rewrite a Parquet table into about ``size / target_file_bytes`` files as a new version.

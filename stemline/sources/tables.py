@@ -7,6 +7,12 @@ made later are pushed into the scan by Catalyst.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stemline.workspace import run_folder, total_bytes
+
+# A side of a join is broadcast up to this size on disk; compressed, it is several times smaller than in memory.
+BROADCAST_BYTES = 8 << 20
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -19,6 +25,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def shared_copy(df: DataFrame) -> DataFrame:
+    """Compute a frame once, as a Parquet table in the session's shared work folder, and read it from there.
+
+    Later steps neither repeat the work nor depend on the executors that did it.
+    """
+    path = run_folder(df.sparkSession, "kept")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """The side of a join that is usually small: kept as a table, and broadcast if that table is small enough.
+
+    A larger one is joined by shuffling; as a table it has one row per key and a shuffle of its own, so Spark
+    splits the other side's hot keys.
+    """
+    path = run_folder(df.sparkSession, "kept")
+    df.write.parquet(path)
+    kept = df.sparkSession.read.schema(df.schema).parquet(path)
+    return F.broadcast(kept) if total_bytes(df.sparkSession, path) <= max_bytes else kept
+
+
 def scan_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Read a whole Parquet table (a file or a folder of part files)."""
     return spark.read.parquet(path)

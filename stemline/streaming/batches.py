@@ -2,8 +2,8 @@
 
 ``foreachBatch`` runs at least once per batch id: after a failure Spark may
 run the same batch again. Every writer here is therefore idempotent per
-batch id: it overwrites the output that belongs to that id (a partition
-folder or a table version) instead of appending to shared files.
+batch id: it overwrites the partition folder that belongs to that id instead
+of appending to shared files.
 """
 
 from __future__ import annotations
@@ -12,15 +12,16 @@ import hashlib
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stemline.sources.sinks import drop_version, latest_version, read_version, write_version
-from stemline.workspace import read_marker, write_marker
+from stemline.workspace import path_exists, read_marker, write_marker
 
 BatchFn = Callable[[DataFrame, int], None]
 
+_SCHEMA = "_TABLE_SCHEMA"
+
 
 def skip_empty(fn: BatchFn) -> BatchFn:
     """Wrap a batch function so that an empty micro-batch writes and reports nothing."""
@@ -94,59 +95,54 @@ def partition_writer(path: str, stamp: bool = True) -> BatchFn:
     return skip_empty(write)
 
 
-def _batch_marker(root: str, writer: str, batch_id: int) -> str:
-    key = hashlib.sha1(writer.encode("utf-8")).hexdigest()[:16]
-    return f"{root.rstrip('/')}/_batches/{key}-{batch_id}"
+def create_table(spark: SparkSession, root: str, schema: str) -> str:
+    """Create an empty table that ``batch_table_writer`` can write to; ``schema`` is a DDL string."""
+    write_marker(spark, f"{root.rstrip('/')}/{_SCHEMA}", schema)
+    return root
+
 
+def table_exists(spark: SparkSession, root: str) -> bool:
+    return path_exists(spark, f"{root.rstrip('/')}/{_SCHEMA}")
 
-def versioned_batch_writer(root: str, build: Callable[[DataFrame | None, DataFrame], DataFrame], writer: str,
-                           require_table: bool = True, keep: int = 3) -> BatchFn:
-    """Turn each micro-batch into a new version of a table: version = build(parent version, batch).
 
-    Versions are numbered per table, not per batch, and every batch records
-    (under ``_batches/``) which version it produced from which parent. A
-    replayed batch of the same ``writer`` (its checkpoint) rebuilds that
-    same version from the same parent, so it changes nothing; a new writer
-    (a new checkpoint, whose batch ids start again at 0) appends after the
-    newest version instead of overwriting it. With ``require_table`` the
-    batch fails before writing when the table has no version at all.
+def batch_table_writer(root: str, writer: str) -> BatchFn:
+    """Add each non-empty batch's rows to a table, in a partition of their own per writer and batch.
 
-    Each batch writes a whole new version, so the writer prunes: of the
-    versions it created itself in this run, only the newest ``keep`` stay.
-    Versions made by others, or before this run, are never removed.
+    A batch costs what its rows cost, however large the table is; readers merge (``read_batches`` with
+    ``operators.keyed.latest_per_key``). A replayed batch replaces its earlier attempt. ``writer`` is the checkpoint:
+    batch ids start again at 0 under a new one, which must not touch the batches of the others. A missing table
+    fails the batch before anything is written.
     """
-    made: list[int] = []
+    name = hashlib.sha1(writer.encode("utf-8")).hexdigest()[:16]
 
     def write(df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        marker = _batch_marker(root, writer, batch_id)
-        seen = read_marker(spark, marker)
-        if seen is not None:
-            version, parent = (None if x == "-" else int(x) for x in seen.split(":"))
-        else:
-            parent = latest_version(spark, root)
-            version = 0 if parent is None else parent + 1
-        if parent is None and require_table:
+        if not table_exists(df.sparkSession, root):
             raise FileNotFoundError(f"table {root} does not exist")
-        previous = read_version(spark, root, parent) if parent is not None else None
-        write_version(build(previous, df), root, version)
-        if seen is None:
-            write_marker(spark, marker, f"{version}:{'-' if parent is None else parent}")
-            made.append(version)
-            while len(made) > keep:
-                drop_version(spark, root, made.pop(0))
+        rows = df.withColumns({"writer": F.lit(f"w-{name}"), "batch": F.lit(batch_id).cast("bigint"),
+                               "written_at": F.current_timestamp()})
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("writer", "batch")
+         .parquet(f"{root.rstrip('/')}/rows"))
 
-    return write
+    return skip_empty(write)
 
 
-def keyed_merge_writer(root: str, merge: Callable[[DataFrame, DataFrame], DataFrame], writer: str,
-                       require_table: bool = True) -> BatchFn:
-    """Merge each non-empty batch into a versioned keyed table (see ``versioned_batch_writer``)."""
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All rows of a batch table, with their ``writer``, ``batch`` and ``written_at``."""
+    schema = read_marker(spark, f"{root.rstrip('/')}/{_SCHEMA}")
+    if schema is None:
+        raise FileNotFoundError(f"table {root} does not exist")
+    schema += ", written_at timestamp, writer string, batch bigint"
+    path = f"{root.rstrip('/')}/rows"
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
-    def build(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return batch if previous is None else merge(previous, batch)
 
-    return skip_empty(versioned_batch_writer(root, build, writer, require_table))
+def read_newest_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the batch written last, for tables whose every batch is a full result."""
+    rows = read_batches(spark, root)
+    newest = rows.agg(F.max(F.struct("written_at", "writer", "batch")).alias("m")).first().m
+    if newest is not None:
+        rows = rows.where((F.col("writer") == newest.writer) & (F.col("batch") == newest.batch))
+    return rows.drop("writer", "batch", "written_at")
 
 
 def catalog_merge_writer(table: str, keys, order_by: str | None = None) -> BatchFn:
@@ -177,13 +173,3 @@ def catalog_merge_writer(table: str, keys, order_by: str | None = None) -> Batch
         src.mergeInto(table, cond).whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
     return skip_empty(write)
-
-
-def snapshot_writer(root: str, writer: str) -> BatchFn:
-    """Write each batch as the new full version of a table (for complete-mode aggregates)."""
-    return versioned_batch_writer(root, lambda previous, batch: batch, writer, require_table=False)
-
-
-def create_table(df_empty: DataFrame, root: str) -> str:
-    """Create a versioned table with an empty version 0 of the given schema."""
-    return write_version(df_empty, root, 0)

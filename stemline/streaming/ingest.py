@@ -6,20 +6,22 @@ batch) and a checkpoint, so a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stemline.config import LABEL, PAYLOAD_TO_KEYED
 from stemline.functions.payload import CORRUPT
-from stemline.operators.keyed import upsert
+from stemline.operators.keyed import latest_per_key
 from stemline.operators.records import landed_messages, rename_columns, with_row_id
-from stemline.sources.sinks import check_output_owner, table_exists
+from stemline.sources.sinks import check_output_owner
 from stemline.streaming.batches import (
+    batch_table_writer,
     create_table,
     for_each_batch,
-    keyed_merge_writer,
     partition_writer,
+    read_batches,
+    table_exists,
     transformed,
 )
 
@@ -48,7 +50,7 @@ def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict
         return for_each_batch(messages, transformed(land, landed_messages), checkpoint, trigger)
     if not table_exists(messages.sparkSession, keyed_sink):
         raise FileNotFoundError(f"keyed table {keyed_sink} does not exist")
-    upsert_rows = keyed_merge_writer(keyed_sink, _merge_by_row_id, writer=checkpoint)
+    upsert_rows = batch_table_writer(keyed_sink, writer=checkpoint)
 
     def both(parsed: DataFrame, batch_id: int) -> None:
         land(parsed, batch_id)
@@ -57,10 +59,6 @@ def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict
     return for_each_batch(messages, transformed(both, landed_messages), checkpoint, trigger)
 
 
-def _merge_by_row_id(current: DataFrame, batch: DataFrame) -> DataFrame:
-    return upsert(current, batch, keys=("row_id",), order_by="msg_offset")
-
-
 def keyed_rows(messages: DataFrame) -> DataFrame:
     """Parsed, parseable messages in the keyed table's layout with a stable ``row_id``."""
     return keyed_layout(landed_messages(messages))
@@ -73,29 +71,33 @@ def keyed_layout(parsed: DataFrame) -> DataFrame:
     return keyed.select(*KEYED_MESSAGE_COLUMNS)
 
 
-def keyed_schema(spark) -> str:
-    return (
-        "row_id string, topic string, kafka_partition int, msg_offset bigint, sepal_length double, "
-        "sepal_width double, petal_length double, petal_width double, flower string, station string, ts timestamp"
-    )
+KEYED_SCHEMA = (
+    "row_id string, topic string, kafka_partition int, msg_offset bigint, sepal_length double, "
+    "sepal_width double, petal_length double, petal_width double, flower string, station string, ts timestamp"
+)
+
+
+def create_keyed_table(spark: SparkSession, root: str) -> str:
+    """An empty keyed message table that ``ingest_keyed`` can upsert into."""
+    return create_table(spark, root, KEYED_SCHEMA)
 
 
-def create_keyed_table(spark, root: str) -> str:
-    """An empty keyed message table (version 0) that ``ingest_keyed`` can upsert into."""
-    return create_table(spark.createDataFrame([], keyed_schema(spark)), root)
+def read_keyed_table(spark: SparkSession, root: str) -> DataFrame:
+    """The current row of every ``row_id`` in a keyed message table."""
+    return latest_per_key(read_batches(spark, root), ("row_id",), "written_at").select(*KEYED_MESSAGE_COLUMNS)
 
 
 def ingest_keyed(messages: DataFrame, table_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Upsert every parsed message into a keyed table whose key is the message's ``row_id``.
 
-    New ids are inserted and existing ones replaced; a replayed message has
-    the same id and values, so it changes nothing. The table must already
-    exist (see ``create_keyed_table``): a batch fails before writing if not.
+    Each batch writes its own rows only; ``read_keyed_table`` keeps one per id. A replayed message has the same id
+    and values, so it changes nothing. The table must already exist (see ``create_keyed_table``): a batch fails
+    before writing if not.
     """
     if not table_exists(messages.sparkSession, table_root):
         raise FileNotFoundError(f"keyed table {table_root} does not exist")
 
-    upsert_rows = keyed_merge_writer(table_root, _merge_by_row_id, writer=checkpoint)
+    upsert_rows = batch_table_writer(table_root, writer=checkpoint)
 
     def write(parsed: DataFrame, batch_id: int) -> None:
         # Dropping corrupt rows after the parsed batch is persisted keeps that filter from being

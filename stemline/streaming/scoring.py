@@ -17,13 +17,15 @@ from stemline.functions.checks import all_usable
 from stemline.operators.classifiers import predict
 from stemline.operators.records import landed_messages
 from stemline.sources.sinks import check_output_owner
-from stemline.workspace import path_exists
 from stemline.streaming.batches import (
+    batch_table_writer,
+    create_table,
     for_each_batch,
     partition_writer,
-    snapshot_writer,
+    table_exists,
     transformed,
 )
+from stemline.workspace import path_exists
 
 
 def scorable_messages(messages: DataFrame) -> DataFrame:
@@ -128,7 +130,9 @@ def cumulative_accuracy(messages: DataFrame, model: PipelineModel, root: str, ch
         .where(F.col("n_rows") > 0)
         .withColumn("accuracy", F.col("n_correct") / F.col("n_rows"))
     )
-    return for_each_batch(agg, snapshot_writer(root, writer=checkpoint), checkpoint, trigger, output_mode="complete")
+    if not table_exists(messages.sparkSession, root):
+        create_table(messages.sparkSession, root, "topic string, n_rows bigint, n_correct bigint, accuracy double")
+    return for_each_batch(agg, batch_table_writer(root, writer=checkpoint), checkpoint, trigger, output_mode="complete")
 
 
 def hourly_accuracy(messages: DataFrame, model: PipelineModel, path: str, checkpoint: str,

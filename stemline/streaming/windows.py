@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.operators.records import landed_messages
 from stemline.sources.sinks import check_output_owner
-from stemline.streaming.batches import for_each_batch, keyed_merge_writer, partition_writer
+from stemline.streaming.batches import (
+    batch_table_writer,
+    create_table,
+    for_each_batch,
+    partition_writer,
+    read_batches,
+    table_exists,
+)
 from stemline.workspace import path_exists
 
 
@@ -74,6 +81,10 @@ def open_windows(spark, checkpoint: str) -> DataFrame:
     )
 
 
+LATEST_SCHEMA = (
+    "msg_key string, ts timestamp, topic string, kafka_partition int, msg_offset bigint, SepalLength double, "
+    "PetalLength double, SepalWidth double, PetalWidth double, flower string"
+)
 LATEST_COLUMNS = ("msg_key", "ts", "topic", "kafka_partition", "msg_offset", *PAYLOAD_FEATURES, LABEL)
 
 
@@ -82,8 +93,8 @@ def latest_per_station(messages: DataFrame, root: str, checkpoint: str, trigger:
 
     The state per station is the maximum of (ts, topic, partition, offset,
     reading): a late message has a smaller ts and never wins; replays are
-    equal and change nothing. Merging a batch into the table applies the same
-    maximum, so a replayed batch is harmless too.
+    equal and change nothing. Each batch writes the stations it changed, and
+    ``read_latest_per_station`` takes the same maximum over all batches.
     """
     parsed = landed_messages(messages).where(F.col("msg_key").isNotNull())
     order = ("ts", "topic", "kafka_partition", "msg_offset", *PAYLOAD_FEATURES, LABEL)
@@ -96,9 +107,12 @@ def latest_per_station(messages: DataFrame, root: str, checkpoint: str, trigger:
         .select("msg_key", "r.*")
     )
 
-    def merge(current: DataFrame, batch: DataFrame) -> DataFrame:
-        both = current.select(*LATEST_COLUMNS).unionByName(batch.select(*LATEST_COLUMNS))
-        return both.groupBy("msg_key").agg(F.max(F.struct(*order)).alias("r")).select("msg_key", "r.*")
+    if not table_exists(messages.sparkSession, root):
+        create_table(messages.sparkSession, root, LATEST_SCHEMA)
+    return for_each_batch(agg, batch_table_writer(root, writer=checkpoint), checkpoint, trigger, output_mode="update")
 
-    return for_each_batch(agg, keyed_merge_writer(root, merge, writer=checkpoint, require_table=False), checkpoint, trigger,
-                          output_mode="update")
+
+def read_latest_per_station(spark: SparkSession, root: str) -> DataFrame:
+    """The newest reading of every station in a table kept by ``latest_per_station``."""
+    newest = F.max(F.struct(*LATEST_COLUMNS[1:])).alias("r")
+    return read_batches(spark, root).groupBy("msg_key").agg(newest).select("msg_key", "r.*")

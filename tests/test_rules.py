@@ -147,3 +147,47 @@ def test_stump_does_not_depend_on_bucketing(spark):
     df = spark.createDataFrame(rows, "PetalLength double, PetalWidth double, SepalLength double, "
                                      "SepalWidth double, flower string")
     assert best_stump(df, buckets=2).first() == best_stump(df, buckets=256).first()
+
+
+def test_exactly_one_json_object(spark):
+    """Made-up payloads: text after the object makes it corrupt, a repeated field does not."""
+    from stemline.operators.profile import infer_schema
+    from stemline.operators.records import parse_messages
+
+    good = '{"SepalLength":1.5,"flower":"x"}'
+    bad = [good + " trailing", good + good, good + ",", good + "}", f"[{good}]", "{", "1"]
+    fine = [good, f"  {good}\n", '{"SepalLength":1.5,"flower":"x","note":1,"note":2}']
+    df = spark.createDataFrame([(v,) for v in bad + fine], "value string")
+    got = {r.value: (r.SepalLength, r.flower, r._corrupt_record) for r in parse_messages(df).collect()}
+    assert got == {**{v: (None, None, v) for v in bad}, **{v: (1.5, "x", None) for v in fine}}
+    assert {r.field: r.n_present for r in infer_schema(df).collect()} == {"SepalLength": 3, "flower": 3, "note": 1}
+
+
+def test_sample_does_not_depend_on_file_splits(spark, sf001):
+    from stemline.plans.landed import observations, stratified_sample
+
+    obs = observations(spark, sf001)
+    one = stratified_sample(obs, 0.5, 7)
+    other = stratified_sample(obs.repartition(7).unionByName(obs.limit(0)), 0.5, 7)
+    assert one.exceptAll(other).count() == other.exceptAll(one).count() == 0
+    assert 0.45 < one.count() / stratified_sample(obs, 1.0, 7).count() < 0.55
+
+
+def test_quarantine_keeps_the_text_that_failed(spark, sf001):
+    import tempfile
+
+    from stemline.plans.landed import validate_observations
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/q"
+    validate_observations(spark, sf001, quarantine=out)
+    texts = {v for r in spark.read.parquet(f"{out}/outcome=quarantined").select(
+        "SepalLength", "PetalLength", "SepalWidth", "PetalWidth").collect() for v in r}
+    assert "n/a" in texts and any(v and "," in v for v in texts)
+
+
+def test_no_topics_read_nothing(spark, sf001):
+    from stemline.sources.messages import read_message_log
+
+    path = f"{sf001}/messages.parquet"
+    assert read_message_log(spark, "parquet", topics=" , ", path=path).count() == 0
+    assert read_message_log(spark, "parquet", path=path).count() > 0

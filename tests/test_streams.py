@@ -1,5 +1,6 @@
 """Streaming laws: restarts add nothing, replays change nothing, streams equal tables."""
 
+import glob
 import os
 import tempfile
 
@@ -59,14 +60,12 @@ def test_keyed_ingest_needs_table_and_is_idempotent(spark, feed):
         ingest.ingest_keyed(_stream(spark, path), f"{d}/table", f"{d}/ck")
     ingest.create_keyed_table(spark, f"{d}/table")
     ingest.ingest_keyed(_stream(spark, path), f"{d}/table", f"{d}/ck").awaitTermination(600)
-    from stemline.sources.sinks import read_version
-
-    t1 = read_version(spark, f"{d}/table")
+    t1 = ingest.read_keyed_table(spark, f"{d}/table")
     n = t1.count()
     assert n == t1.select("row_id").distinct().count()
     # The whole stream again, from a fresh checkpoint, into the same table: nothing changes.
     ingest.ingest_keyed(_stream(spark, path), f"{d}/table", f"{d}/ck2").awaitTermination(600)
-    t2 = read_version(spark, f"{d}/table")
+    t2 = ingest.read_keyed_table(spark, f"{d}/table")
     assert t2.count() == n and t2.exceptAll(t1).count() == 0
 
 
@@ -177,26 +176,36 @@ def test_hours_are_emitted_once_final_and_open_hours_come_from_state(spark, sf00
     assert still_open == [(6, 1), (12, 2)]        # within six hours of the newest message
 
 
-def test_versioned_writer_replays_appends_and_prunes(spark):
-    from stemline.sources.sinks import committed_versions, latest_version, read_version
-    from stemline.streaming.batches import versioned_batch_writer
+def test_batch_table_replays_and_other_writers(spark):
+    from stemline.streaming.batches import batch_table_writer, create_table, read_batches, read_newest_batch
 
-    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    root = f"{d}/t"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    w = batch_table_writer(root, writer="ck-a")
+    with pytest.raises(FileNotFoundError):
+        w(spark.createDataFrame([(0,)], "x int"), 0)
+    create_table(spark, root, "x int")
+    assert read_batches(spark, root).count() == read_newest_batch(spark, root).count() == 0
+    for b in range(3):
+        w(spark.createDataFrame([(b,)], "x int"), b)
+    before = {f: os.path.getmtime(f) for f in glob.glob(f"{root}/rows/*/batch=[01]/*.parquet")}
+    w(spark.createDataFrame([(2,)], "x int"), 2)           # a replayed batch replaces its earlier attempt
+    batch_table_writer(root, writer="ck-b")(spark.createDataFrame([(9,)], "x int"), 0)   # ids restart at 0
+    assert sorted(r.x for r in read_batches(spark, root).collect()) == [0, 1, 2, 9]
+    assert [r.x for r in read_newest_batch(spark, root).collect()] == [9]
+    assert before == {f: os.path.getmtime(f) for f in before} and len(before) == 2   # other batches are not rewritten
 
-    def add(previous, batch):
-        return batch if previous is None else previous.unionByName(batch)
 
-    w = versioned_batch_writer(root, add, writer="ck-a", require_table=False, keep=2)
-    for b in range(5):
-        w(spark.createDataFrame([(b,)], "x int"), b)
-    assert committed_versions(spark, root) == [3, 4] and latest_version(spark, root) == 4
-    w(spark.createDataFrame([(4,)], "x int"), 4)          # a replayed batch rewrites its own version
-    assert sorted(r.x for r in read_version(spark, root).collect()) == [0, 1, 2, 3, 4]
-    other = versioned_batch_writer(root, add, writer="ck-b", require_table=False, keep=2)
-    other(spark.createDataFrame([(9,)], "x int"), 0)       # a new writer appends after the newest version
-    assert latest_version(spark, root) == 5
-    assert sorted(r.x for r in read_version(spark, root).collect()) == [0, 1, 2, 3, 4, 9]
+def test_many_batches_equal_one(spark, feed):
+    from stemline.streaming.windows import latest_per_station, read_latest_per_station
+
+    path, _ = feed
+    results = []
+    for files in (1, 100):
+        d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        stream = read_messages(spark, "parquet", path=path, maxFilesPerTrigger=files)
+        latest_per_station(stream, f"{d}/table", f"{d}/ck").awaitTermination(600)
+        results.append(sorted(map(repr, read_latest_per_station(spark, f"{d}/table").collect())))
+    assert results[0] == results[1] and results[0]
 
 
 def test_late_message_never_replaces_newer_reading(spark):
@@ -204,8 +213,7 @@ def test_late_message_never_replaces_newer_reading(spark):
     import json
     import time
 
-    from stemline.sources.sinks import read_version
-    from stemline.streaming.windows import latest_per_station
+    from stemline.streaming.windows import latest_per_station, read_latest_per_station
 
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     t = dt.datetime(2026, 3, 2)
@@ -222,7 +230,7 @@ def test_late_message_never_replaces_newer_reading(spark):
                           MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{d}/feed/b")
     stream = read_messages(spark, "parquet", path=f"{d}/feed/*", maxFilesPerTrigger=1)
     latest_per_station(stream, f"{d}/table", f"{d}/ck").awaitTermination(600)
-    got = {r.msg_key: (r.msg_offset, r.SepalLength) for r in read_version(spark, f"{d}/table").collect()}
+    got = {r.msg_key: (r.msg_offset, r.SepalLength) for r in read_latest_per_station(spark, f"{d}/table").collect()}
     assert got["s1"] == (1, 1.1)      # the later-arriving but older reading did not win
     assert got["s2"] == (4, 2.2)      # a newer reading in a later batch did
     assert got["s3"] == (5, None)     # a parsed reading with a non-numeric measurement still counts
@@ -231,13 +239,13 @@ def test_late_message_never_replaces_newer_reading(spark):
 def test_running_totals_across_batches_equal_whole_log(spark, feed, sf001):
     from stemline.operators.classifiers import fit_pipeline
     from stemline.plans.landed import observations, usable_rows
-    from stemline.sources.sinks import read_version
+    from stemline.streaming.batches import read_newest_batch
 
     path, log = feed
     model = fit_pipeline(usable_rows(observations(spark, sf001)), "NaiveBayes")
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     scoring.cumulative_accuracy(_stream(spark, path), model, f"{d}/table", f"{d}/ck").awaitTermination(600)
-    got = {r.topic: (r.n_rows, r.n_correct) for r in read_version(spark, f"{d}/table").collect()}
+    got = {r.topic: (r.n_rows, r.n_correct) for r in read_newest_batch(spark, f"{d}/table").collect()}
     whole = scoring.scored_messages(log, model).where(F.col("label").isNotNull())
     want = {r.topic: (r.n, r.c) for r in whole.groupBy("topic").agg(
         F.count("*").alias("n"), F.sum((F.col("label") == F.col("predicted_label")).cast("int")).alias("c")).collect()}

@@ -166,7 +166,6 @@ def test_score_table_on_keyed_rows(spark, sf001):
 
 def test_landing_with_keyed_sink(spark, sf001):
     from stemline.sources.messages import message_table_stream
-    from stemline.sources.sinks import read_version
     from stemline.streaming import ingest
 
     d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -174,7 +173,7 @@ def test_landing_with_keyed_sink(spark, sf001):
     q = ingest.ingest_stream(message_table_stream(spark, sf001), f"{d}/landed", f"{d}/ck", keyed_sink=f"{d}/keyed")
     q.awaitTermination(600)
     landed_rows = spark.read.parquet(f"{d}/landed")
-    table = read_version(spark, f"{d}/keyed")
+    table = ingest.read_keyed_table(spark, f"{d}/keyed")
     distinct_ok = landed_rows.where(F.col("_corrupt_record").isNull()).select(
         "topic", "kafka_partition", "msg_offset").distinct().count()
     assert table.count() == distinct_ok

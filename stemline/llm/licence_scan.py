@@ -13,6 +13,7 @@ All steps are DataFrame and ``pyspark.ml`` operations inside the JVM.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -103,6 +104,12 @@ def _runs(terms: Column, n: int = 3) -> Column:
     return F.array_distinct(F.transform(starts, lambda k: F.array_join(F.slice(terms, k, n), " ")))
 
 
+def _telling_words() -> Column:
+    """Template words that are more than the small words of any text: long ones, acronyms and versions."""
+    words = (w for texts in TEMPLATES.values() for text in texts for w in re.findall(r"\w+(?:\.\d+)?", text))
+    return F.array(*map(F.lit, sorted({w.lower() for w in words if len(w) > 4 or w.isupper() and len(w) > 1 or w[-1].isdigit()})))
+
+
 def _with_features(df: DataFrame) -> DataFrame:
     paired = NGram(n=2, inputCol="terms", outputCol="pairs").transform(df)
     grams = paired.withColumn("grams", F.concat("terms", "pairs")).drop("pairs")
@@ -155,7 +162,8 @@ def fit_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     others = _literals(spark, [(UNKNOWN, t) for t in NO_NOTICES]).select("family", _terms(F.col("paragraph")).alias("terms"))
 
     number = F.array_position(F.array(*map(F.lit, families)), F.col("family")).cast("double") - 1
-    rows = _with_features(fragments.union(others).union(prose).withColumn("label", number)).persist()
+    # The fit passes over these few rows some forty times; fewer partitions make each pass shorter.
+    rows = _with_features(fragments.union(others).union(prose).withColumn("label", number)).repartition(6).persist()
     try:
         held_out = (F.col("label") == 0) & (F.pmod(F.xxhash64("terms"), F.lit(4)) == 0)
         weighted = rows.where(~held_out).withColumn("weight", F.when(F.col("label") == 0, 1.0).otherwise(5.0))
@@ -177,7 +185,10 @@ def find_licences(docs: DataFrame, classifier: LicenceClassifier, least_share: f
     """
     spark, model = docs.sparkSession, classifier.model
     model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("probability")
-    scored = model.transform(_with_features(_paragraphs(docs, id_col, text_col).drop("paragraph")))
+    # Runs of small words prove nothing. A paragraph without a telling word has no other, so its class is not asked for.
+    telling = _telling_words()
+    possible = _paragraphs(docs, id_col, text_col).drop("paragraph").where(F.arrays_overlap("terms", telling))
+    scored = model.transform(_with_features(possible))
     scored = scored.select("id", "place", "terms", vector_to_array("probability").alias("p"))
     families = F.array(*map(F.lit, classifier.families))
     known = F.slice("p", 2, len(classifier.families) - 1)
@@ -186,6 +197,7 @@ def find_licences(docs: DataFrame, classifier: LicenceClassifier, least_share: f
         F.element_at(families, F.array_position(known, F.array_max(known)).cast("int") + 1).alias("family"))
     templates = (_literals(spark, [(f, t) for f, texts in TEMPLATES.items() for t in texts])
                  .select("family", F.explode(_runs(_terms(F.col("paragraph")))).alias("run"))
+                 .where(F.arrays_overlap(F.split("run", " "), telling))
                  .groupBy("family").agg(F.collect_set("run").alias("template")))
     share = F.size(F.array_intersect("runs", "template")) / F.size("runs")
     return (believed.join(F.broadcast(templates), "family").withColumn("template_share", share)

@@ -111,7 +111,7 @@ def fit_url_filter(labelled: DataFrame, url_col: str = "url", label_col: str = "
     n = sum(labels.values())
     if n > max_rows:  # hashes are spread evenly over all 64-bit integers
         rows = rows.where(F.xxhash64("url") < int(-2**63 + 2**64 * max_rows / n))
-    sample = rows.select("label", _features(F.col("url"), blocked).alias("features")).coalesce(2).persist()
+    sample = rows.select("label", _features(F.col("url"), blocked).alias("features")).repartition(2).persist()
     try:
         fitted = GBTClassifier(labelCol="label", maxIter=trees, maxDepth=depth, seed=1, cacheNodeIds=False).fit(sample)
     finally:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.functions.text import number_from_text
@@ -84,7 +85,29 @@ def text_of(fv: Column) -> Column:
     return F.when(kind_of(fv) == "STRING", F.variant_get(fv, "$", "string"))
 
 
-def parse_reading_stages(value: str = "value"):
+# The payload fields that a landed reading has unless a schema says otherwise.
+READING = T.StructType([*[T.StructField(f, T.DoubleType()) for f in PAYLOAD_FEATURES], T.StructField(LABEL, T.StringType())])
+
+
+def typed(fv: Column, kind: T.DataType) -> Column:
+    """A field's VARIANT as a declared type; null if it holds another kind of value.
+
+    Doubles are read as measurements. A bigint takes a JSON number without fraction or exponent that fits 64 bits,
+    a string a JSON string, and a struct an object, whose fields follow the same rules.
+    """
+    if isinstance(kind, T.DoubleType):
+        return measurement_of(fv)
+    if isinstance(kind, T.StringType):
+        return text_of(fv)
+    if isinstance(kind, T.LongType):
+        return F.when(kind_of(fv).isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.variant_get(fv, "$", "bigint"))
+    if isinstance(kind, T.StructType):
+        inner = [typed(field(fv, f.name), f.dataType).alias(f.name) for f in kind]
+        return F.when(kind_of(fv).startswith("OBJECT"), F.struct(*inner))
+    raise ValueError(f"payload fields cannot be read as {kind.simpleString()}")
+
+
+def parse_reading_stages(value: str = "value", schema: T.StructType = READING):
     """The reading parse as four projections, each computing its inputs once per row.
 
     Spark does not share a subexpression between branches of a CASE, so
@@ -98,13 +121,12 @@ def parse_reading_stages(value: str = "value"):
     first = {"__w": wrapped(raw)}
     inner = {"__v": unwrapped(F.col("__w"))}
     second = {"__obj": is_object(F.col("__v"), raw)}
-    for name in (*PAYLOAD_FEATURES, LABEL):
+    for name in schema.names:
         second[f"__f_{name}"] = F.when(is_object(F.col("__v"), raw), field(F.col("__v"), name))
     obj = F.col("__obj")
-    third = {name: F.when(obj, measurement_of(F.col(f"__f_{name}"))) for name in PAYLOAD_FEATURES}
-    third[LABEL] = F.when(obj, text_of(F.col(f"__f_{LABEL}")))
+    third = {f.name: F.when(obj, typed(F.col(f"__f_{f.name}"), f.dataType)) for f in schema}
     third[CORRUPT] = F.when(~obj, raw)
-    temps = ["__w", "__v", "__obj", *[f"__f_{n}" for n in (*PAYLOAD_FEATURES, LABEL)]]
+    temps = ["__w", "__v", "__obj", *[f"__f_{n}" for n in schema.names]]
     return [first, inner, second, third], temps
 
 

@@ -137,6 +137,11 @@ def model_labels(model: PipelineModel) -> list[str]:
     raise ValueError("model has no label indexing stage")
 
 
+def model_features(model: PipelineModel) -> list[str]:
+    """The feature columns that a fitted pipeline reads, in slot order."""
+    return list(model.stages[0].getInputCols())
+
+
 def classifier_stage(model: PipelineModel):
     """The fitted classifier inside a pipeline."""
     return model.stages[3]
@@ -177,7 +182,7 @@ def score_table(df: DataFrame, model: PipelineModel, mapping: dict[str, str] | N
     features are present, finite and not negative are scored.
     """
     src = rename_columns(df, mapping) if mapping else df
-    feats = list(model.stages[0].getInputCols())
+    feats = model_features(model)
     src = cast_features(src, feats).where(all_usable(feats))
     pred = predict(model, src, label)
     metrics = evaluate(pred.where(pred[label].isNotNull()), label) if label in pred.columns else None

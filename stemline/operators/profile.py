@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.functions.payload import allow_repeated_fields, is_object, kind_of, unwrapped, value_kind, wrapped
+from stemline.functions.text import usable_measurement
 from stemline.functions.time import utc_day
-from stemline.operators.records import spread
+from stemline.operators.records import spread, unpivot_features
 
 _INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
@@ -165,3 +166,40 @@ def label_variants(parsed: DataFrame) -> DataFrame:
         F.count("*").over(per_form).alias("n_variants"),
         (F.col("n_rows") / F.sum("n_rows").over(per_form)).alias("share_of_form"),
     )
+
+
+def silences(log: DataFrame, limit_hours: float = 24.0) -> DataFrame:
+    """Periods longer than the limit in which a station (message key) sent nothing.
+
+    Times are cut into spans as long as the limit. No silence fits inside one, so the first and last message of each
+    station and span are enough, however much a station sends. ``silent_until`` is null for a station that is still
+    silent when the log ends; its hours run to the newest message of all.
+    """
+    span = int(limit_hours * 3_600_000_000)
+    newest = log.agg(F.max(F.unix_micros("ts"))).first()[0]
+    spans = log.where(F.col("msg_key").isNotNull()).groupBy(
+        "msg_key", F.floor(F.unix_micros("ts") / F.lit(span)).alias("span")).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    by_time = Window.partitionBy("msg_key").orderBy("span")
+    ends = spans.select("msg_key", F.col("last").alias("silent_from"), F.lead("first").over(by_time).alias("silent_until"))
+    length = F.coalesce(F.unix_micros("silent_until"), F.lit(newest).cast("bigint")) - F.unix_micros("silent_from")
+    return ends.withColumn("hours", length / F.lit(3.6e9)).where(length > span)
+
+
+def station_drift(parsed: DataFrame, training: DataFrame, z: float = 3.0) -> DataFrame:
+    """Stations whose daily mean of a measurement lies outside the range that the training rows lead to expect.
+
+    The range of a mean of n values is the training mean plus or minus z standard deviations divided by the square
+    root of n. ``training`` has the measurements as doubles.
+    """
+    values = unpivot_features(training.select(F.lit(0).alias("all"), *PAYLOAD_FEATURES), ["all"])
+    expected = values.groupBy("feature").agg(F.avg("value").alias("m"), F.stddev_samp("value").alias("s"))
+    sent = parsed.where(F.col("msg_key").isNotNull()).select(
+        F.col("msg_key").alias("station"), utc_day("ts").alias("day"), *PAYLOAD_FEATURES)
+    counted = F.when(usable_measurement("value"), F.col("value"))
+    means = (unpivot_features(sent, ["station", "day"]).groupBy("station", "day", "feature")
+             .agg(F.count(counted).alias("n"), F.avg(counted).alias("mean")))
+    margin = F.lit(float(z)) * F.col("s") / F.sqrt("n")
+    ranged = means.where("n > 0").join(F.broadcast(expected), "feature").withColumns(
+        {"range_low": F.col("m") - margin, "range_high": F.col("m") + margin})
+    return ranged.where("mean < range_low or mean > range_high").select(
+        "station", "day", "feature", "n", "mean", "range_low", "range_high")

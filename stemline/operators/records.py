@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
-from stemline.config import LABEL, PAYLOAD_FEATURES
-from stemline.functions.payload import CORRUPT, allow_repeated_fields, parse_reading_stages, row_id
+from stemline.config import PAYLOAD_FEATURES
+from stemline.functions.payload import CORRUPT, READING, allow_repeated_fields, parse_reading_stages, row_id
 from stemline.functions.text import has_content, number_from_text
 
 PARSE_PARTITIONS = "stemline.parse.partitions"
@@ -33,26 +33,26 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(int(partitions)) if partitions else df
 
 
-def parse_messages(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add the parsed reading columns (four measurements, label, corrupt text) to a message log.
+def parse_messages(df: DataFrame, value: str = "value", schema: T.StructType = READING) -> DataFrame:
+    """Add the schema's payload fields (by default four measurements and the label) and the corrupt text to a log.
 
     Rows are kept as they are; callers decide which values to skip. The
     parse is staged so that each payload is parsed once per row.
     """
     allow_repeated_fields(df.sparkSession)
-    stages, temps = parse_reading_stages(value)
+    stages, temps = parse_reading_stages(value, schema)
     out = df
     for cols in stages:
         out = out.withColumns(cols)
     return out.drop(*temps)
 
 
-def landed_messages(df: DataFrame) -> DataFrame:
+def landed_messages(df: DataFrame, schema: T.StructType = READING) -> DataFrame:
     """Message rows as landed readings: non-blank payloads, parsed, envelope kept."""
-    parsed = parse_messages(spread(df.where(has_content("value"))))
+    parsed = parse_messages(spread(df.where(has_content("value"))), schema=schema)
     return parsed.select(
         "topic", "kafka_partition", "msg_offset", "msg_key", "ts",
-        *PAYLOAD_FEATURES, LABEL, "value", CORRUPT,
+        *schema.names, "value", CORRUPT,
     )
 
 

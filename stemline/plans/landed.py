@@ -37,6 +37,11 @@ def usable_rows(obs: DataFrame) -> DataFrame:
     return with_status(obs).where(F.col("status") == "ok").drop("status")
 
 
+def rows_usable_for(obs: DataFrame, features) -> DataFrame:
+    """Labelled landed rows whose given measurements are all usable, as doubles; other measurements do not matter."""
+    return cast_features(obs, features).where(observation_status(features) == "ok").select(*features, LABEL)
+
+
 def cast_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurement text of every landed row as doubles (null where it is not a number)."""
     obs = observations(spark, tables_dir)

@@ -182,6 +182,17 @@ def daily_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def station_silences(spark: SparkSession, tables_dir: str, limit_hours: float = 24.0) -> DataFrame:
+    """Periods in which a station sent nothing for longer than allowed, open ones included."""
+    return profile.silences(message_log(spark, tables_dir), limit_hours)
+
+
+def station_drift_alerts(spark: SparkSession, tables_dir: str, z: float = 3.0) -> DataFrame:
+    """Stations whose daily mean of a measurement leaves the range expected from the training table."""
+    training = usable_rows(observations(spark, tables_dir))
+    return profile.station_drift(parsed_messages(spark, tables_dir), training, z)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names).
 
 _KEY = "topic, kafka_partition, msg_offset"
@@ -317,3 +328,23 @@ STATION_QUALITY_REPORT_SQL = q.utc_tables(
     + ", ".join(f"count(*) FILTER (WHERE reason = '{x}') AS n_{x}" for x in REASONS)
     + ", count(*) FILTER (WHERE reason IS NULL) / count(*) AS ok_share FROM r GROUP BY msg_key"
 )
+
+STATION_SILENCES_SQL = q.utc_tables(
+    "WITH t AS (SELECT DISTINCT msg_key, ts AS silent_from FROM messages WHERE msg_key IS NOT NULL), "
+    "s AS (SELECT *, lead(silent_from) OVER (PARTITION BY msg_key ORDER BY silent_from) AS silent_until FROM t), "
+    "h AS (SELECT *, (epoch_us(coalesce(silent_until, (SELECT max(ts) FROM messages))) - epoch_us(silent_from)) / 3.6e9 "
+    "AS hours FROM s) SELECT * FROM h WHERE hours > 24"
+)
+
+STATION_DRIFT_ALERTS_SQL = q.utc_tables(
+    "WITH " + q.parsed_messages_cte() + ", " + q.status_cte() + ", "
+    "mu AS (UNPIVOT (SELECT msg_key AS station, CAST(" + q.utc("ts") + " AS DATE) AS day, " + ", ".join(q.FEATURES)
+    + " FROM pm WHERE msg_key IS NOT NULL) ON " + ", ".join(q.FEATURES) + " INTO NAME feature VALUE value), "
+    "tu AS (UNPIVOT (SELECT " + ", ".join(f"d_{f} AS {f}" for f in q.FEATURES) + " FROM st WHERE status = 'ok') "
+    "ON " + ", ".join(q.FEATURES) + " INTO NAME feature VALUE value), "
+    "e AS (SELECT feature, avg(value) AS m, stddev_samp(value) AS s FROM tu GROUP BY feature), "
+    "d AS (SELECT station, day, feature, count(*) AS n, avg(value) AS mean FROM mu WHERE " + q.usable("value")
+    + " GROUP BY station, day, feature), "
+    "r AS (SELECT station, day, feature, n, mean, m - 3 * s / sqrt(n) AS range_low, m + 3 * s / sqrt(n) AS range_high "
+    "FROM d JOIN e USING (feature)) SELECT * FROM r WHERE mean < range_low OR mean > range_high"
+)

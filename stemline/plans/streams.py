@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.functions.checks import all_usable
@@ -18,6 +19,7 @@ from stemline.operators.metrics import evaluate
 from stemline.operators.records import landed_messages
 from stemline.plans import sql_fragments as q
 from stemline.plans.keyed import scorable, specimens
+from stemline.plans.landed import observations, rows_usable_for
 from stemline.plans.models import saved_model, train_and_save
 from stemline.sources.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, message_table_stream, parse_topics
 from stemline.sources.sinks import append_parquet
@@ -81,6 +83,21 @@ def ingest_messages_to_landed_table(spark: SparkSession, tables_dir: str) -> Dat
     return _read_back(spark, path, landed_messages(_no_messages(spark))).select(*LANDED_MESSAGE_COLUMNS)
 
 
+DECLARED_SCHEMA = (
+    "SepalLength double, PetalLength double, SepalWidth double, PetalWidth double, flower string, note string, "
+    "device struct<fw:string,battery:double>, reading_no bigint"
+)
+
+
+def ingest_messages_with_declared_schema(spark: SparkSession, tables_dir: str, schema: str = DECLARED_SCHEMA) -> DataFrame:
+    """Land every payload field that the schema (a DDL string) declares, so no field that messages carry is lost."""
+    fields = StructType.fromDDL(schema)
+    run = run_folder(spark, "landed")
+    _run(ingest.ingest_stream(_stream(spark, tables_dir), f"{run}/data", f"{run}/checkpoint", schema=fields))
+    landed = _read_back(spark, f"{run}/data", landed_messages(_no_messages(spark), fields))
+    return landed.select("topic", "kafka_partition", "msg_offset", "msg_key", "ts", *fields.names, "value", "_corrupt_record")
+
+
 def ingest_messages_to_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every parsed message into a keyed table keyed by a hash of topic, partition and offset."""
     run = run_folder(spark, "keyed-messages")
@@ -99,6 +116,22 @@ def score_message_stream(spark: SparkSession, tables_dir: str, name: str = "Deci
                                                           "predicted_label")
 
 
+def score_stream_with_chosen_features(spark: SparkSession, tables_dir: str,
+                                      features: tuple[str, ...] = ("PetalLength", "PetalWidth"),
+                                      name: str = "DecisionTree") -> DataFrame:
+    """Train on chosen measurements only, save the model, and score the stream with the features the model names.
+
+    A reading whose other measurements are missing or broken is trained on and scored all the same.
+    """
+    run = run_folder(spark, "chosen-features")
+    train_and_save(rows_usable_for(observations(spark, tables_dir), features), name, f"{run}/models", features=features)
+    model = load_model(f"{run}/models", name)
+    _run(scoring.score_stream(_stream(spark, tables_dir), model, f"{run}/data", f"{run}/checkpoint"))
+    empty = scoring.scored_messages(_no_messages(spark), model)
+    return _read_back(spark, f"{run}/data", empty).select("topic", "kafka_partition", "msg_offset", "label",
+                                                          "predicted_label")
+
+
 def stream_accuracy_per_batch(spark: SparkSession, tables_dir: str, name: str = "DecisionTree") -> DataFrame:
     """Row count, accuracy and error rate per non-empty micro-batch of labelled scorable messages."""
     model = saved_model(spark, tables_dir, name)

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from stemline.config import LABEL, PAYLOAD_TO_KEYED
-from stemline.functions.payload import CORRUPT
+from stemline.functions.payload import CORRUPT, READING
 from stemline.operators.keyed import latest_per_key
 from stemline.operators.records import landed_messages, rename_columns, with_row_id
 from stemline.sources.sinks import check_output_owner
@@ -32,13 +33,14 @@ KEYED_MESSAGE_COLUMNS = (
 
 
 def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
-                  keyed_sink: str | None = None) -> StreamingQuery:
+                  keyed_sink: str | None = None, schema: StructType = READING) -> StreamingQuery:
     """Land a message stream as parsed readings appended to a Parquet folder.
 
     Null and blank payloads are skipped; payloads that are not one JSON
     object are kept with their text in ``_corrupt_record``. Each non-empty
     micro-batch becomes its own ``batch_id`` partition, stamped with
-    ``landed_at``; empty micro-batches write nothing.
+    ``landed_at``; empty micro-batches write nothing. ``schema`` declares the
+    payload fields to land and their types, the same for every batch.
 
     With ``keyed_sink`` (the root of a keyed table made by
     ``create_keyed_table``) the same parsed batch is also upserted there,
@@ -47,7 +49,7 @@ def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict
     check_output_owner(messages.sparkSession, path, checkpoint)
     land = partition_writer(path)
     if keyed_sink is None:
-        return for_each_batch(messages, transformed(land, landed_messages), checkpoint, trigger)
+        return for_each_batch(messages, transformed(land, lambda df: landed_messages(df, schema)), checkpoint, trigger)
     if not table_exists(messages.sparkSession, keyed_sink):
         raise FileNotFoundError(f"keyed table {keyed_sink} does not exist")
     upsert_rows = batch_table_writer(keyed_sink, writer=checkpoint)
@@ -56,7 +58,7 @@ def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict
         land(parsed, batch_id)
         upsert_rows(keyed_layout(parsed), batch_id)
 
-    return for_each_batch(messages, transformed(both, landed_messages), checkpoint, trigger)
+    return for_each_batch(messages, transformed(both, lambda df: landed_messages(df, schema)), checkpoint, trigger)
 
 
 def keyed_rows(messages: DataFrame) -> DataFrame:

@@ -11,10 +11,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from stemline.config import LABEL, PAYLOAD_FEATURES, PREDICTED_LABEL
 from stemline.functions.checks import all_usable
-from stemline.operators.classifiers import predict
+from stemline.operators.classifiers import model_features, predict
 from stemline.operators.records import landed_messages
 from stemline.sources.sinks import check_output_owner
 from stemline.streaming.batches import (
@@ -28,18 +29,15 @@ from stemline.streaming.batches import (
 from stemline.workspace import path_exists
 
 
-def scorable_messages(messages: DataFrame) -> DataFrame:
-    """Parsed messages whose four measurements are present, finite and not negative."""
-    return scorable_parsed(landed_messages(messages))
-
-
-def scorable_parsed(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("_corrupt_record").isNull() & all_usable(PAYLOAD_FEATURES))
+def schema_for(model: PipelineModel) -> StructType:
+    """The payload fields to parse for a model: its features, as measurements, and the label."""
+    return StructType([*[StructField(f, DoubleType()) for f in model_features(model)], StructField(LABEL, StringType())])
 
 
 def score_parsed(parsed: DataFrame, model: PipelineModel) -> DataFrame:
-    """Predictions for the scorable rows of already parsed messages."""
-    pred = predict(model, scorable_parsed(parsed))
+    """Predictions for already parsed messages whose model features are all present, finite and not negative."""
+    usable = F.col("_corrupt_record").isNull() & all_usable(model_features(model))
+    pred = predict(model, parsed.where(usable))
     return pred.select(
         "topic", "kafka_partition", "msg_offset", "ts", F.col(LABEL).alias("label"),
         F.col(PREDICTED_LABEL).alias("predicted_label"),
@@ -48,11 +46,7 @@ def score_parsed(parsed: DataFrame, model: PipelineModel) -> DataFrame:
 
 def scored_messages(messages: DataFrame, model: PipelineModel) -> DataFrame:
     """Predictions for every scorable message (labelled or not), with its position and label."""
-    pred = predict(model, scorable_messages(messages))
-    return pred.select(
-        "topic", "kafka_partition", "msg_offset", "ts", F.col(LABEL).alias("label"),
-        F.col(PREDICTED_LABEL).alias("predicted_label"),
-    )
+    return score_parsed(landed_messages(messages, schema_for(model)), model)
 
 
 def score_stream(messages: DataFrame, model: PipelineModel, path: str, checkpoint: str,
@@ -60,7 +54,9 @@ def score_stream(messages: DataFrame, model: PipelineModel, path: str, checkpoin
     """Score a message stream and append the predictions to a Parquet folder, batch by batch."""
     check_output_owner(messages.sparkSession, path, checkpoint)
     write = partition_writer(path, stamp=False)
-    writer = transformed(lambda parsed, batch_id: write(score_parsed(parsed, model), batch_id), landed_messages)
+    schema = schema_for(model)
+    writer = transformed(lambda parsed, batch_id: write(score_parsed(parsed, model), batch_id),
+                         lambda df: landed_messages(df, schema))
     return for_each_batch(messages, writer, checkpoint, trigger)
 
 

@@ -63,6 +63,8 @@ CASES.update({
                                         streams.INGEST_MESSAGES_TO_LANDED_TABLE_SQL),
     "ingest_messages_to_keyed_table": (streams.ingest_messages_to_keyed_table,
                                        streams.INGEST_MESSAGES_TO_KEYED_TABLE_SQL),
+    "station_silences": (messages.station_silences, messages.STATION_SILENCES_SQL),
+    "station_drift_alerts": (messages.station_drift_alerts, messages.STATION_DRIFT_ALERTS_SQL),
     "latest_reading_per_station": (streams.latest_reading_per_station, streams.LATEST_READING_PER_STATION_SQL),
     "ingest_volume_per_window": (streams.ingest_volume_per_window, streams.INGEST_VOLUME_PER_WINDOW_SQL),
     "cumulative_stream_accuracy": (streams.cumulative_stream_accuracy, streams.CUMULATIVE_STREAM_ACCURACY_SQL),

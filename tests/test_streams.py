@@ -250,3 +250,60 @@ def test_running_totals_across_batches_equal_whole_log(spark, feed, sf001):
     want = {r.topic: (r.n, r.c) for r in whole.groupBy("topic").agg(
         F.count("*").alias("n"), F.sum((F.col("label") == F.col("predicted_label")).cast("int")).alias("c")).collect()}
     assert got == want
+
+
+def test_declared_schema_lands_every_field(spark, sf001):
+    from stemline.plans import streams
+
+    names = [c for c in streams.LANDED_MESSAGE_COLUMNS]
+    landed = streams.ingest_messages_with_declared_schema(spark, sf001)
+    usual = streams.ingest_messages_to_landed_table(spark, sf001)
+    assert landed.select(*names).exceptAll(usual.select(*names)).count() == 0 and landed.count() == usual.count()
+    assert dict(landed.dtypes)["device"] == "struct<fw:string,battery:double>"
+    found = landed.agg(*[F.count(c).alias(c) for c in ("note", "device", "reading_no")]).first()
+    assert min(found) > 0
+
+
+def test_declared_fields_take_their_kind_only(spark):
+    from pyspark.sql.types import StructType
+
+    from stemline.operators.records import parse_messages
+
+    schema = StructType.fromDDL("n bigint, d struct<a:string,b:double>")
+    values = {'{"n":12}': (12, None), '{"n":1.0}': (None, None), '{"n":"3"}': (None, None), '{"n":99999999999999999999}': (None, None),
+              '{"d":{"a":"x","b":"2.5"}}': (None, ("x", 2.5)), '{"d":{}}': (None, (None, None)), '{"d":[1]}': (None, None), '{"N":1}': (None, None)}
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    assert {r.value: (r.n, r.d and tuple(r.d)) for r in parse_messages(df, schema=schema).collect()} == values
+
+
+def test_two_other_features_are_landed_trained_on_and_scored(spark):
+    """Made-up readings with fields of their own: height tells the labels apart."""
+    import json
+
+    from pyspark.sql.types import StructType
+
+    from stemline.operators.classifiers import fit_pipeline
+
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [("t", 0, k, "s", json.dumps({"height": k % 2 + k / 1000, "width": 1.0, "flower": "ab"[k % 2]}), None) for k in range(200)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{d}/feed")
+    schema = StructType.fromDDL("height double, width double, flower string")
+    ingest.ingest_stream(_stream(spark, f"{d}/feed"), f"{d}/landed", f"{d}/ck", schema=schema).awaitTermination()
+    model = fit_pipeline(spark.read.parquet(f"{d}/landed"), "DecisionTree", features=("height", "width"))
+    scoring.score_stream(_stream(spark, f"{d}/feed"), model, f"{d}/scored", f"{d}/ck2").awaitTermination()
+    scored = spark.read.parquet(f"{d}/scored")
+    assert scored.count() == scored.where("label = predicted_label").count() == 200
+
+
+def test_chosen_features_and_scoring_laws(spark, sf001):
+    from stemline.plans import streams
+
+    known = F.col("label").isin("pallida", "sibirica", "tectorum", "lacustris")
+    right = F.avg((F.col("label") == F.col("predicted_label")).cast("int"))
+    assert streams.score_stream_with_chosen_features(spark, sf001).where(known).agg(right).first()[0] >= 0.8
+    scored = streams.score_message_stream(spark, sf001)
+    assert scored.where(known).agg(right).first()[0] >= 0.9
+    assert streams.score_stream_with_chosen_features(
+        spark, sf001, ("PetalLength", "PetalWidth", "SepalLength", "SepalWidth")).exceptAll(scored).count() == 0
+    whole = streams.land_train_score_end_to_end(spark, sf001).first()
+    assert whole.n_landed > whole.n_trained > 0 < whole.n_scored and whole.accuracy >= 0.9

@@ -356,6 +356,33 @@ def cross_validated_classifier_choice(spark: SparkSession, tables_dir: str, fold
     return spark.createDataFrame(rows, "classifier string, mean_accuracy double, chosen boolean")
 
 
+def compare_classifiers_cross_validated(spark: SparkSession, tables_dir: str, k: int = 5,
+                                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """Accuracy of all four classifiers on every fold, with each one's mean and spread over the folds.
+
+    A reading's copies share a fold (its id modulo ``k``). Labels that a fold's training rows lack count as wrong.
+    """
+    usable = usable_rows(observations(spark, tables_dir)).select("obs_id", *SLOT_ORDER, LABEL)
+    fold = F.pmod("obs_id", F.lit(k))
+    usable = usable.withColumn("fold", fold.cast("int")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sizes = {r.fold: r["count"] for r in usable.groupBy("fold").count().collect()}
+
+        def run(setting):
+            name, f = setting
+            model = fit_pipeline(usable.where(F.col("fold") != f), name, seed=seed, persist=False)
+            m = evaluate(predict(model, usable.where(F.col("fold") == f))).first()
+            return (name, f, sum(sizes.values()) - sizes[f], m["n_rows"], m["accuracy"])
+
+        rows = _in_parallel(run, [(n, f) for n in CLASSIFIERS for f in sorted(sizes)] if len(sizes) > 1 else [])
+    finally:
+        usable.unpersist()
+    per_fold = spark.createDataFrame(rows, "classifier string, fold int, n_train bigint, n_rows bigint, accuracy double")
+    all_folds = Window.partitionBy("classifier")
+    return per_fold.withColumns({"mean_accuracy": F.avg("accuracy").over(all_folds),
+                                 "stddev_accuracy": F.stddev_samp("accuracy").over(all_folds)})
+
+
 def decision_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best single threshold split of the training rows by Gini impurity."""
     train, _ = split_holdout(usable_rows(observations(spark, tables_dir)))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stemline.config import SLOT_ORDER
+from stemline.operators import classifiers
 from stemline.operators.classifiers import fit_pipeline, load_model, model_labels, predict, save_model
 from stemline.plans import models
 from stemline.plans.landed import observations, usable_rows
@@ -122,3 +123,79 @@ def test_train_and_save_returns_model_dictionary(spark, sf001):
     assert [r.label_index for r in d] == list(range(len(d)))
     counts = [r.n_rows for r in d]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_cross_validated_folds(spark, sf001):
+    rows = models.compare_classifiers_cross_validated(spark, sf001, k=3).collect()
+    usable = usable_rows(observations(spark, sf001)).count()
+    for name in ("DecisionTree", "LogisticRegression", "NaiveBayes", "RandomForest"):
+        mine = [r for r in rows if r.classifier == name]
+        assert [r.fold for r in sorted(mine, key=lambda r: r.fold)] == [0, 1, 2]
+        assert sum(r.n_rows for r in mine) == usable and all(r.n_train + r.n_rows == usable for r in mine)
+        assert mine[0].mean_accuracy == pytest.approx(sum(r.accuracy for r in mine) / 3)
+    assert min(r.mean_accuracy for r in rows if r.classifier in ("DecisionTree", "RandomForest")) >= 0.85
+
+
+def test_coefficients_give_the_predictions(spark, sf001):
+    usable = usable_rows(observations(spark, sf001))
+    weights = {}
+    for r in models.logistic_regression_coefficients(spark, sf001).collect():
+        weights.setdefault(r.label, {"": r.intercept})[r.feature] = r.coefficient
+    for r in predict(fit_pipeline(usable, "LogisticRegression"), usable).limit(200).collect():
+        margin = {lab: w[""] + sum(w[f] * r[f] for f in SLOT_ORDER) for lab, w in weights.items()}
+        assert margin[r.predictedLabel] == pytest.approx(max(margin.values()), abs=1e-9)
+
+
+def test_grid_search_equals_direct_fit(spark, sf001, split):
+    from stemline.operators.metrics import accuracy, count_rows, error_rate
+
+    row = models.tree_depth_grid_search(spark, sf001, depths=(3,), bins=(16,)).first()
+    train, test = split
+    pred = predict(fit_pipeline(train, "DecisionTree", maxDepth=3, maxBins=16), test)
+    assert row.accuracy == pytest.approx(accuracy(pred).first()[0]) == pytest.approx(1 - error_rate(pred).first()[0])
+    assert row.n_rows == count_rows(pred).first()[0]
+
+
+def test_chosen_classifier_is_best_and_saved(spark, sf001):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = models.cross_validated_classifier_choice(spark, sf001, folds=2, root=root).collect()
+    chosen = [r for r in rows if r.chosen]
+    assert len(chosen) == 1 and chosen[0].mean_accuracy == max(r.mean_accuracy for r in rows)
+    assert classifiers.classifier_stage(load_model(root, chosen[0].classifier)) is not None
+
+
+@pytest.mark.parametrize("name", ["decision_tree", "logistic_regression", "naive_bayes", "random_forest"])
+def test_train_functions_fit_their_classifier(split, name):
+    model = getattr(classifiers, f"train_{name}")(split[0])
+    assert name.replace("_", "") in type(classifiers.classifier_stage(model)).__name__.lower()
+
+
+def test_feature_stages(spark):
+    from stemline.operators import features
+    from stemline.operators.records import drop_features
+
+    df = spark.createDataFrame([(1.0, 0.5, "b"), (2.0, 0.5, "a"), (3.0, 0.0, "b")], "x double, y double, flower string")
+    vectors = features.assemble_features(df, ["x", "y"])
+    indexed, codes = features.index_features(vectors, max_categories=2)
+    assert codes.categoryMaps == {1: {0.0: 0, 0.5: 1}} and [r.indexedFeatures[1] for r in indexed.collect()] == [1, 1, 0]
+    labelled, model = features.index_labels(df)
+    back = features.decode_labels(labelled.withColumn("prediction", F.col("indexedFlower")), model.labels)
+    assert back.where("flower <> predictedLabel").count() == 0
+    assert drop_features(df, ["x", "y"]).columns == ["flower"]
+
+
+def test_predicted_keyed_rows(spark, sf001):
+    from stemline.plans import keyed
+
+    pred = keyed.predict_keyed_table(spark, sf001)
+    score = keyed.score_keyed_table(spark, sf001).first()
+    labelled = pred.where("label is not null")
+    assert pred.count() == keyed.scorable(keyed.specimens(spark, sf001)).count() > labelled.count() == score.n_rows
+    assert labelled.where("label = predicted_label").count() / score.n_rows == pytest.approx(score.accuracy)
+
+
+def test_table_scans(spark, sf001):
+    from stemline.sources.tables import scan_parquet, scan_table
+
+    path = f"{sf001}/specimens.parquet"
+    assert scan_parquet(spark, path).count() == scan_table(spark, path=path).count() > 0

@@ -112,7 +112,7 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     runs = texts.mapInArrow(find_runs, "pick long, run long, run2 long, id long, start int, windows int")
     shared = (runs.groupBy("pick").agg(F.min("id").alias("least"), F.max("id").alias("most"))
               .where("least < most").select("pick"))
-    runs = shared_copy(runs.join(shared, "pick"))
+    runs = shared_copy(runs.join(shared_copy(shared), "pick"))
 
     kinds = shared_copy(runs.groupBy("pick", "run", "run2").agg(F.min("id").alias("first_id")))
     runs = runs.join(kinds, ["pick", "run", "run2"])

@@ -33,16 +33,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stemline.llm.components import connected_components
-from stemline.sources.tables import shared_copy
+from stemline.sources.tables import shared_copy, small_side
 from stemline.llm.words import Block, mix, word_blocks
 
 WORDS = 5
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
 FREQUENT = 64  # groups in which a shingle occurs
 
 # Overlap o of sets with x and y elements gives a similarity of 0.8 or more exactly if 9 * o >= 4 * (x + y).
 ENOUGH = "9 * ({overlap}) >= 4 * ({x} + {y})"
 
+# The most shingles that two sets can share beyond the listed ones.
+UNLISTED = "greatest({x} - {x} div 4 - 1, {y} - {y} div 4 - 1)"
+
 
 def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Text and hash of each distinct shingle, in order of both; a text of fewer words is one shingle."""
@@ -124,9 +127,12 @@ def _linked(pairs: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
     counted = pairs.join(side("a"), "a").join(side("b"), "b").select(
         "a", "b", "n_a", "n_b", F.size(F.array_intersect("s_a", "s_b")).alias("shared"))
     # Of the set whose listed shingles end first, all shared ones up to there are counted; the rest may all be shared.
-    left = "greatest(n_a - n_a div 4 - 1, n_b - n_b div 4 - 1)"
-    possible = counted.where(ENOUGH.format(overlap=f"shared + {left}", x="n_a", y="n_b")).select("a", "b")
+    unlisted = UNLISTED.format(x="n_a", y="n_b")
+    possible = counted.where(ENOUGH.format(overlap=f"shared + {unlisted}", x="n_a", y="n_b")).select("a", "b")
     possible = shared_copy(possible)
+    # Usually few documents are compared; if their ids are small enough to broadcast, no other text is shuffled.
+    wanted = small_side(possible.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    texts = texts.join(wanted, "id", "left_semi")
     compared = (possible.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
                 .select("a", "b", "text_a", "text_b"))
@@ -160,15 +166,23 @@ def _remaining_pairs(lists: DataFrame) -> DataFrame:
     frequent = shared_copy(spread.where(F.col("count") > FREQUENT).select("shingle", F.lit(True).alias("frequent")))
     marked = lists.join(frequent, "shingle", "left")
     # With a twentieth of frequent shingles or less, a set shares a rarer one with each of its partners.
-    full = shared_copy(marked.where("frequent").groupBy("id", "n").count().where("25 * count > n").select("id", F.lit(True).alias("full")))
-    used = marked.join(full, "id", "left").where("frequent is null or full").withColumn(
+    full = shared_copy(marked.where("frequent").groupBy("id", "n").agg(F.count("*").alias("h")).where("25 * h > n").select("id", "h"))
+    used = marked.join(full, "id", "left").where("frequent is null or h is not null").withColumn(
         "block", F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.25))))
-    used = shared_copy(used.select("shingle", "id", "group", "n", "place", "block"))
-    own = used.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", "place")],
+    used = shared_copy(used.select("shingle", "id", "group", "n", "place", "block", "frequent", "h"))
+    own = used.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", "place", "h")],
                       F.explode(F.array("block", F.col("block") + 1)).alias("block"))
+
+    def enough(overlap):
+        return ENOUGH.format(overlap=overlap, x="n_a", y="n")
+
+    # What comes before and after the shared shingle in either set bounds the overlap.
+    rare = enough("least(place_a, place) + least(n_a - place_a, n - place)")
+    # A frequent shingle only has to find the pairs that share no rarer one. It is then their first in common, so
+    # nothing before it is shared, and they share at most as many listed shingles as either has frequent ones.
+    first = " and ".join(map(enough, ("n_a - place_a", "n - place", f"least(h_a, h) + {UNLISTED.format(x='n_a', y='n')}")))
     pairs = own.join(used, ["shingle", "block"]).where("group_a <> group and (n_a < n or (n_a = n and id_a < id))")
-    overlap = "least(place_a, place) + least(n_a - place_a, n - place)"
-    return (pairs.where(ENOUGH.format(overlap=overlap, x="n_a", y="n"))
+    return (pairs.where(f"case when frequent then {first} else {rare} end")
             .select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct())
 
 

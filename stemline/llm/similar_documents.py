@@ -8,8 +8,8 @@ join finds every link that matters for the groups of linked documents:
 * **Index.** Every shingle has a place in one global order (by hash). A set lists
   itself under its first quarter of shingles. Linked sets then share more than a
   twentieth of their shingles there. Shingles of a single set are dropped.
-* **Answers from similar sets.** Each list first proposes one set, the pivot, to
-  all others. Verified links join sets to groups, and what a group's answer
+* **Answers from similar sets.** Each list first proposes a few sets, its pivots,
+  to all others. Verified links join sets to groups, and what a group's answer
   already covers is skipped from then on: a list whose sets all belong to one
   group needs no further work, so thousands of near copies cost a few comparisons
   each instead of one per pair.
@@ -38,6 +38,7 @@ from stemline.llm.words import Block, mix, word_blocks
 
 WORDS = 5
 PIVOT_ROUNDS = 2
+PIVOTS = 6  # of each list and round
 FREQUENT = 64  # groups in which a shingle occurs
 
 # Overlap o of sets with x and y elements gives a similarity of 0.8 or more exactly if 9 * o >= 4 * (x + y).
@@ -152,12 +153,18 @@ def _with_group(index: DataFrame, links: DataFrame | None) -> DataFrame:
 
 
 def _pivot_pairs(lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each list's pivot with its sets of other groups; another pivot in every turn."""
-    order = F.xxhash64("id", F.lit(turn))
-    pivots = lists.groupBy("shingle").agg(F.min(F.struct(order.alias("o"), "id", "group", "n")).alias("p"))
-    return (lists.join(shared_copy(pivots), "shingle").where("group <> p.group")
-            .where(ENOUGH.format(overlap="least(n, p.n)", x="n", y="p.n"))
-            .select(F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b")).distinct())
+    """Pairs of each list's pivots with its sets of other groups; other pivots in every turn.
+
+    Near copies meet the same pivot in most of their lists. Sets that only share a passage do not meet it often
+    enough, and are left to the lists' own comparison.
+    """
+    pivots = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[
+        F.min(F.struct(F.xxhash64("id", F.lit(turn * PIVOTS + k)).alias("o"), "id", "group", "n")) for k in range(PIVOTS)
+    ])).alias("pivots"))
+    met = lists.join(shared_copy(pivots), "shingle").select("id", "group", "n", F.explode("pivots").alias("p"))
+    return (met.where("group <> p.group").where(ENOUGH.format(overlap="least(n, p.n)", x="n", y="p.n"))
+            .groupBy(F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b"))
+            .agg(F.count("*").alias("lists"), F.min("n").alias("n")).where("12 * lists >= n").select("a", "b"))
 
 
 def _remaining_pairs(lists: DataFrame) -> DataFrame:

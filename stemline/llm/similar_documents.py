@@ -16,8 +16,9 @@ join finds every link that matters for the groups of linked documents:
 * **Block skipping.** The remaining lists are cut into blocks by set size. A set
   meets its own block and the next one only, and within them only sets in which
   the shared shingle has a position that still allows enough overlap.
-* **Frequent shingles** (in many groups) propose pairs only between sets that
-  consist of them to such a degree that no rarer shared shingle is certain.
+* **Frequent shingles** (in many groups) propose no pairs, unless sets consist of
+  them almost wholly. Sets with many of them are listed under all their shingles
+  instead of a quarter, so that they meet their partners under a rarer one.
 
 Proposed pairs are counted over the index first; those that can still be linked
 are compared in full on their texts.
@@ -95,6 +96,17 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(schema, hashes[first], digest[text[first]], place[first].astype(np.int32))
 
 
+def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All shingles of each set, with its size and their place in it."""
+    schema = pa.schema([("shingle", pa.int64()), ("id", pa.int64()), ("n", pa.int64()), ("place", pa.int32())])
+    for batch in batches:
+        ids = batch["id"].to_numpy()
+        for block in word_blocks(batch["text"], lower=True):
+            text, hashes, size, _ = _sets(block)
+            place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
+            yield _batch(schema, hashes, ids[block.first + text], size[text], place.astype(np.int32))
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose texts are similar enough."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
@@ -167,30 +179,41 @@ def _pivot_pairs(lists: DataFrame, turn: int) -> DataFrame:
             .agg(F.count("*").alias("lists"), F.min("n").alias("n")).where("12 * lists >= n").select("a", "b"))
 
 
-def _remaining_pairs(lists: DataFrame) -> DataFrame:
-    """All pairs of different groups that share a listed shingle and can be linked by size and position."""
-    spread = lists.select("shingle", "group").distinct().groupBy("shingle").count()
-    frequent = shared_copy(spread.where(F.col("count") > FREQUENT).select("shingle", F.lit(True).alias("frequent")))
-    marked = lists.join(frequent, "shingle", "left")
-    # With a twentieth of frequent shingles or less, a set shares a rarer one with each of its partners.
-    full = shared_copy(marked.where("frequent").groupBy("id", "n").agg(F.count("*").alias("h")).where("25 * h > n").select("id", "h"))
-    used = marked.join(full, "id", "left").where("frequent is null or h is not null").withColumn(
-        "block", F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.25))))
-    used = shared_copy(used.select("shingle", "id", "group", "n", "place", "block", "frequent", "h"))
-    own = used.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", "place", "h")],
-                      F.explode(F.array("block", F.col("block") + 1)).alias("block"))
+def _pairs_in_lists(lists: DataFrame, condition: str) -> DataFrame:
+    """Pairs of different groups that share a list, are of fitting sizes and meet the condition on their places."""
+    cut = shared_copy(lists.select("shingle", "id", "group", "n", "place",
+                                   F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.25))).alias("block")))
+    own = cut.select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("id", "group", "n", "place")],
+                     F.explode(F.array("block", F.col("block") + 1)).alias("block"))
+    pairs = own.join(cut, ["shingle", "block"]).where("group_a <> group and (n_a < n or (n_a = n and id_a < id))")
+    return pairs.where(condition).select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b"))
+
 
+def _remaining_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
+    """All pairs of different groups that can be linked by the shingles they share, their sizes and places."""
     def enough(overlap):
         return ENOUGH.format(overlap=overlap, x="n_a", y="n")
 
+    def with_frequency(lists):
+        spread = lists.select("shingle", "group").distinct().groupBy("shingle").count()
+        frequent = spread.where(F.col("count") > FREQUENT).select("shingle", F.lit(True).alias("frequent"))
+        return lists.join(shared_copy(frequent), "shingle", "left")
+
     # What comes before and after the shared shingle in either set bounds the overlap.
-    rare = enough("least(place_a, place) + least(n_a - place_a, n - place)")
-    # A frequent shingle only has to find the pairs that share no rarer one. It is then their first in common, so
-    # nothing before it is shared, and they share at most as many listed shingles as either has frequent ones.
-    first = " and ".join(map(enough, ("n_a - place_a", "n - place", f"least(h_a, h) + {UNLISTED.format(x='n_a', y='n')}")))
-    pairs = own.join(used, ["shingle", "block"]).where("group_a <> group and (n_a < n or (n_a = n and id_a < id))")
-    return (pairs.where(f"case when frequent then {first} else {rare} end")
-            .select(F.greatest("id_a", "id").alias("a"), F.least("id_a", "id").alias("b")).distinct())
+    possible = enough("least(place_a, place) + least(n_a - place_a, n - place)")
+    marked = with_frequency(lists)
+    pairs = _pairs_in_lists(marked.where("frequent is null"), possible)
+
+    # With a twentieth of frequent shingles or less, a set shares a rarer listed one with each of its partners. The
+    # others are listed under all their shingles: they share a rare one, or consist of frequent ones almost wholly.
+    heavy = marked.where("frequent").groupBy("id", "n").count().where("25 * count > n").select("id")
+    whole = texts.join(small_side(heavy), "id", "left_semi").mapInArrow(_all_shingles, "shingle long, id long, n long, place int")
+    marked = shared_copy(with_frequency(whole.join(lists.select("id", "group").distinct(), "id")))
+    pairs = pairs.union(_pairs_in_lists(marked.where("frequent is null"), possible))
+    common = marked.where("frequent").groupBy("id", "n").count().where("5 * count >= 4 * n").select("id")
+    # Here the first shared shingle is enough: nothing before it is in both sets.
+    first = f"{enough('n_a - place_a')} and {enough('n - place')}"
+    return pairs.union(_pairs_in_lists(marked.where("frequent").join(common, "id"), first)).distinct()
 
 
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -213,7 +236,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = None
     for turn in range(PIVOT_ROUNDS + 1):
         lists = _with_group(index, links)
-        pairs = _pivot_pairs(lists, turn) if turn < PIVOT_ROUNDS else _remaining_pairs(lists)
+        pairs = _pivot_pairs(lists, turn) if turn < PIVOT_ROUNDS else _remaining_pairs(lists, texts)
         found = _linked(pairs, index, texts)
         links = found if links is None else links.union(found)
 

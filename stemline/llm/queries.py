@@ -104,5 +104,5 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: its number of distinct five-word shingles and the group of near copies it belongs to."""
+    """Per document: its number of distinct five-word shingles, its group of near copies, and how many are similar to it."""
     return similar_documents(read_table(spark, tables_dir, "documents"))

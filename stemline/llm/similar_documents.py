@@ -2,7 +2,7 @@
 
 Each document is the set of its distinct shingles (five words in a row). Two
 documents are linked if their sets have a Jaccard similarity of 0.8 or more. The
-join finds every link that matters for the groups of linked documents:
+join first finds every link that matters for the groups of linked documents:
 
 * **Equal sets share their answers.** They are one entry of the index.
 * **Index.** Every shingle has a place in one global order (by hash). A set lists
@@ -22,6 +22,12 @@ join finds every link that matters for the groups of linked documents:
 
 Proposed pairs are counted over the index first; those that can still be linked
 are compared in full on their texts.
+
+All links of a set lie in its group, so the groups then give every document's number
+of links. One set of a group is compared with all others; what any two others share
+follows from that answer, corrected by the shingles in which both differ from the
+first. Near copies differ in few shingles, so this costs little per pair, and it is
+exact. Large groups are cut into parts, and every two parts meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -41,6 +47,9 @@ WORDS = 5
 PIVOT_ROUNDS = 2
 PIVOTS = 6  # of each list and round
 FREQUENT = 64  # groups in which a shingle occurs
+PART = 1 << 18  # shingles in a part of a large group; a set counts as SET_COST more
+SET_COST = 250
+CELLS = 1 << 22  # of a table of sets and shingles held at once
 
 # Overlap o of sets with x and y elements gives a similarity of 0.8 or more exactly if 9 * o >= 4 * (x + y).
 ENOUGH = "9 * ({overlap}) >= 4 * ({x} + {y})"
@@ -107,21 +116,25 @@ def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield _batch(schema, hashes, ids[block.first + text], size[text], place.astype(np.int32))
 
 
+def _shingles_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text and hash of each distinct shingle of an array of texts, and the size of every text's set."""
+    found, sizes = [(np.array([], np.int64), np.array([], np.int64))], np.zeros(len(texts), np.int64)
+    for block in word_blocks(texts, lower=True):
+        text, hashes = _shingles(block)
+        found.append((text + block.first, hashes))
+        sizes[block.first:block.first + len(block)] = np.bincount(text, minlength=len(block))
+    text, hashes = (np.concatenate(c) for c in zip(*found))
+    return text, hashes, sizes
+
+
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose texts are similar enough."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
     for batch in batches:
         for at in range(0, len(batch), 200):
             part = batch.slice(at, 200)
-            found, sizes = [], []
-            for name in ("text_a", "text_b"):
-                size = np.zeros(len(part), np.int64)
-                for block in word_blocks(part[name], lower=True):
-                    text, hashes = _shingles(block)
-                    found.append((text + block.first, hashes))
-                    size[block.first:block.first + len(block)] = np.bincount(text, minlength=len(block))
-                sizes.append(size)
-            row, hashes = (np.concatenate(c) for c in zip(*found))
+            *found, sizes = zip(*(_shingles_of(part[name]) for name in ("text_a", "text_b")))
+            row, hashes = map(np.concatenate, found)
             order = np.lexsort((hashes, row))
             row, hashes = row[order], hashes[order]
             twice = (row[1:] == row[:-1]) & (hashes[1:] == hashes[:-1])
@@ -130,6 +143,65 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(schema, part["a"].to_numpy()[near], part["b"].to_numpy()[near])
 
 
+def _shared_counts(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many shingles each of some sets shares with each of the others, derived from what set 0 shares with them."""
+    _, column = np.unique(hashes, return_inverse=True)
+    count = np.bincount(column)
+    first = np.zeros(len(count), bool)
+    first[column[row == 0]] = True
+    kept = np.bincount(row[first[column]], minlength=len(sizes))  # shared with set 0
+    shared = (kept[some, None] + kept[None, others] - sizes[0]).astype(float)
+    # Only shingles in which two sets or more differ from set 0 correct this.
+    telling = np.flatnonzero(np.where(first, len(sizes) - count, count) > 1)
+    place = np.full(len(count), -1)
+    place[telling] = np.arange(len(telling))
+    order = np.argsort(place[column], kind="stable")
+    place, row = place[column][order], row[order]
+    step = max(1, CELLS // len(sizes))
+    for at in range(0, len(telling), step):
+        here = slice(*np.searchsorted(place, [at, at + step]))
+        differs = np.zeros((len(sizes), min(step, len(telling) - at)), np.float32)
+        differs[row[here], place[here] - at] = 1
+        lost = first[telling[at:at + step]]
+        differs[:, lost] = 1 - differs[:, lost]
+        shared += differs[some] @ differs[others].T
+    return shared
+
+
+def _count_in_parts(met: pa.Table) -> pa.Table:
+    """For two parts of a group, or one with itself: the copies of all sets that each set is linked with there."""
+    met = met.take(np.unique(met["id"].to_numpy(), return_index=True)[1])
+    a, b, part, copies = (met[c].to_numpy() for c in ("a", "b", "part", "copies"))
+    some, others = np.flatnonzero(part == a), np.flatnonzero(part == b)
+    row, hashes, sizes = _shingles_of(met["text"].combine_chunks())
+    shared = _shared_counts(row, hashes, sizes, some, others)
+    near = 100 * shared >= 80 * (sizes[some, None] + sizes[None, others] - shared)
+    links = np.zeros(len(met), np.int64)
+    if a[0] == b[0]:
+        np.fill_diagonal(near, False)
+    else:
+        links[others] = copies[some] @ near
+    links[some] = near @ copies[others]
+    return pa.table({"id": met["id"], "links": links})
+
+
+def _link_counts(own: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, links) for the sets of all groups: how many documents with another set are linked with each."""
+    members = shared_copy(own.join(groups, "id").select("id", "n", "copies", F.col("component").alias("group")))
+    totals = small_side(members.groupBy("group").agg(
+        F.count("*").alias("sets"), F.sum("copies").alias("documents"),
+        F.ceil(F.sum(F.col("n") + SET_COST) / PART).cast("int").alias("parts")))
+    members = members.join(totals, "group")
+    pairs = members.where("sets = 2").select("id", (F.col("documents") - F.col("copies")).alias("links"))
+    cut = small_side(members.where("sets > 2").select(
+        "id", "group", "copies", "parts", F.expr("cast(pmod(xxhash64(id), parts) as int)").alias("part")))
+    met = (texts.join(cut, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+           .select("group", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"),
+                   "id", "part", "copies", "text"))
+    counted = met.groupBy("group", "a", "b").applyInArrow(_count_in_parts, "id long, links long")
+    return shared_copy(pairs.union(counted.groupBy("id").agg(F.sum("links").alias("links"))))
+
+
 def _linked(pairs: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) that are similar enough: counted over the index first, then compared in full."""
     sets = index.groupBy("id").agg(F.first("n").alias("n"), F.collect_set("shingle").alias("s"))
@@ -216,16 +288,19 @@ def _remaining_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.union(_pairs_in_lists(marked.where("frequent").join(common, "id"), first)).distinct()
 
 
-def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row (id, n_shingles, component_id) per document; components are the groups that links connect.
+def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", count_links: bool = True) -> DataFrame:
+    """One row (id, n_shingles, component_id, n_links) per document; components are the groups that links connect.
 
     A to Z count as lower case, words end at ASCII white space, and a text of one to four words is one shingle.
     ``component_id`` is the smallest id of the group. Documents without words are linked with nothing. Ids are
     integers and should be unique; a repeated row gets the same answer again, and a null id a null component.
+    ``n_links`` is the number of other documents linked with this one, equal ones included, and null for a null id.
+    Without ``count_links`` the column is left out, and only the links that decide the groups are looked for.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = shared_copy(texts.mapInArrow(_describe, "id long, set long, n long"))
-    own = shared_copy(sets.where("n > 0 and id is not null").groupBy("set").agg(F.min("id").alias("id"), F.first("n").alias("n")))
+    own = shared_copy(sets.where("n > 0 and id is not null").groupBy("set").agg(
+        F.min("id").alias("id"), F.first("n").alias("n"), F.count_distinct("id").alias("copies")))
 
     listed = texts.where("id is not null").mapInArrow(_index, "shingle long, set long, place int")
     shared = (listed.groupBy("shingle").agg(F.min("set").alias("least"), F.max("set").alias("most"))
@@ -241,8 +316,12 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         links = found if links is None else links.union(found)
 
     groups = connected_components(links)
-    named = own.join(groups, "id", "left").select("set", F.coalesce("component", "id").alias("group"))
-    out = sets.join(named, "set", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when(F.expr("n > 0 and id is not null"), F.col("group")).otherwise(F.col("id")).alias("component_id"))
-    return out
+    named = own.join(groups, "id", "left")
+    answers = [F.coalesce("component", "id").alias("group")]
+    columns = [F.when(F.expr("n > 0 and id is not null"), F.col("group")).otherwise(F.col("id")).alias("component_id")]
+    if count_links:
+        named = named.join(_link_counts(own, groups, texts), "id", "left")
+        answers.append((F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
+        columns.append(F.expr("case when id is not null then if(n > 0, links, 0) end").alias("n_links"))
+    return sets.join(named.select("set", *answers), "set", "left").select(
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), *columns)

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ def brute_force(docs):
         sets[i] = {tuple(words[k:k + 5]) for k in range(max(len(words) - 4, 1))} if words else set()
     links = [(a, b) for a in sets for b in sets if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     group = groups_by_links(sets, links)
-    return sorted((i, len(sets[i]), group[i]) for i in sets)
+    count = Counter(i for link in links for i in link)
+    return sorted((i, len(sets[i]), group[i], count[i]) for i in sets)
 
 
 def edited(rng, words, edits):
@@ -43,11 +45,12 @@ def edited(rng, words, edits):
     return words
 
 
-@pytest.mark.parametrize("frequent,rounds", [(64, 3), (3, 1), (1, 0)])
-def test_equals_all_pairs(spark, monkeypatch, frequent, rounds):
+@pytest.mark.parametrize("frequent,rounds,part", [(64, 3, 1 << 18), (3, 1, 700), (1, 0, 300)])
+def test_equals_all_pairs(spark, monkeypatch, frequent, rounds, part):
     """Also with bounds so low that small data takes every path."""
     monkeypatch.setattr(module, "FREQUENT", frequent)
     monkeypatch.setattr(module, "PIVOT_ROUNDS", rounds)
+    monkeypatch.setattr(module, "PART", part)
     rng = random.Random(13)
     common = [f"c{k}" for k in range(12)]  # a passage in many documents
     texts = [None, "", " ", "A b", "a B", "x"]
@@ -61,6 +64,14 @@ def test_equals_all_pairs(spark, monkeypatch, frequent, rounds):
     assert sorted(tuple(r) for r in similar_documents(df).collect()) == brute_force(docs)
 
 
+def test_links_within_a_group(spark):
+    """The ends of a chain are in one group, but not linked; a copy counts as a document of its own."""
+    words = [f"w{k}" for k in range(104)]
+    texts = [" ".join(words), " ".join(words[:92]), " ".join(words[12:]), " ".join(words[12:]).upper()]
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted((r.component_id, r.doc_id, r.n_links) for r in found.collect()) == [(0, 0, 3), (0, 1, 1), (0, 2, 2), (0, 3, 2)]
+
+
 def test_clashing_names_null_ids_and_empty_table(spark):
     df = spark.createDataFrame([(5, "a b c d e f"), (5, "a b c d e f"), (3, "A b c d e f"), (None, "a b")], "doc_id long, text string")
     df = df.withColumns({c: F.lit("x") for c in ("id", "set", "n", "group", "component")})

@@ -1,12 +1,14 @@
 """Find licence notices, paragraph by paragraph, with a trained classifier that a template comparison confirms.
 
-A sparse multinomial logistic regression over single words and word pairs names
-the licence family of each paragraph, or ``unknown``. It is trained on fragments
+A notice may stand among other text, so every paragraph is judged in stretches:
+as a whole, by sentence, and in short overlapping windows. A sparse multinomial
+logistic regression over single words and word pairs names the licence family of
+each stretch, or ``unknown``. It is trained on fragments
 of the templates below and, for ``unknown``, on paragraphs of the corpus that
 share no three words in a row with them. The probability from which a family is
 believed is calibrated on held-out paragraphs without a licence. A believed
-paragraph counts only if enough of its word sequences stand in a template of
-that family.
+stretch counts only if enough of its word sequences stand in a template of that
+family. The stretch with the most of them decides for its paragraph.
 
 All steps are DataFrame and ``pyspark.ml`` operations inside the JVM.
 """
@@ -24,6 +26,10 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 FEATURES = 1 << 13
+WINDOW, STEP = 8, 4  # terms
+
+# Sentences end here. Names and years often run into the short notice without a sign between them.
+ENDS = r"(?i)[.!?;:]+\s+|\W+(?=all rights reserved\b)|(?<=\ball rights reserved)\W+"
 
 # Notices as the licences' stewards recommend them, and common short forms.
 TEMPLATES = {
@@ -104,6 +110,13 @@ def _runs(terms: Column, n: int = 3) -> Column:
     return F.array_distinct(F.transform(starts, lambda k: F.array_join(F.slice(terms, k, n), " ")))
 
 
+def _stretches(paragraph: Column, terms: Column) -> Column:
+    """The terms of the whole paragraph, of each sentence and of each window."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(terms) - STEP, F.lit(1)), F.lit(STEP))
+    windows = F.transform(starts, lambda k: F.slice(terms, k, WINDOW))
+    return F.array_distinct(F.concat(F.array(terms), F.transform(F.split(paragraph, ENDS), _terms), windows))
+
+
 def _telling_words() -> Column:
     """Template words that are more than the small words of any text: long ones, acronyms and versions."""
     words = (w for texts in TEMPLATES.values() for text in texts for w in re.findall(r"\w+(?:\.\d+)?", text))
@@ -180,26 +193,33 @@ def find_licences(docs: DataFrame, classifier: LicenceClassifier, least_share: f
     """One row per paragraph that holds a licence notice.
 
     Columns: the id, ``paragraph`` (its number in the text, from 0), ``family``, ``probability`` of any licence, and
-    ``template_share``, the part of its three-word runs that stands in a template of the family (``least_share`` or
-    more). Paragraphs are lines; null and empty texts have none.
+    ``template_share``, the part of three-word runs that stands in a template of the family (``least_share`` or more).
+    Both are those of the stretch with the most such runs. Paragraphs are lines; null and empty texts have none.
     """
     spark, model = docs.sparkSession, classifier.model
     model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("probability")
-    # Runs of small words prove nothing. A paragraph without a telling word has no other, so its class is not asked for.
+    # Runs of small words prove nothing.
     telling = _telling_words()
-    possible = _paragraphs(docs, id_col, text_col).drop("paragraph").where(F.arrays_overlap("terms", telling))
-    scored = model.transform(_with_features(possible))
-    scored = scored.select("id", "place", "terms", vector_to_array("probability").alias("p"))
-    families = F.array(*map(F.lit, classifier.families))
-    known = F.slice("p", 2, len(classifier.families) - 1)
-    believed = scored.where(1 - F.col("p")[0] >= classifier.least).select(
-        "id", "place", (1 - F.col("p")[0]).alias("probability"), _runs(F.col("terms")).alias("runs"),
-        F.element_at(families, F.array_position(known, F.array_max(known)).cast("int") + 1).alias("family"))
     templates = (_literals(spark, [(f, t) for f, texts in TEMPLATES.items() for t in texts])
                  .select("family", F.explode(_runs(_terms(F.col("paragraph")))).alias("run"))
                  .where(F.arrays_overlap(F.split("run", " "), telling))
                  .groupBy("family").agg(F.collect_set("run").alias("template")))
-    share = F.size(F.array_intersect("runs", "template")) / F.size("runs")
-    return (believed.join(F.broadcast(templates), "family").withColumn("template_share", share)
-            .where(F.col("template_share") >= least_share)
-            .select(F.col("id").alias(id_col), F.col("place").alias("paragraph"), "family", "probability", "template_share"))
+    known_runs = F.array(*map(F.lit, sorted({run for row in templates.collect() for run in row.template})))
+    # A stretch with too few runs of all templates together has too few of any, so its class is not asked for.
+    lines = (_paragraphs(docs, id_col, text_col).where(F.arrays_overlap("terms", telling))
+             .where(F.arrays_overlap(_runs(F.col("terms")), known_runs)).withColumn("line", F.monotonically_increasing_id()))
+    possible = (lines.select("line", "id", "place", F.explode(_stretches(F.col("paragraph"), F.col("terms"))).alias("terms"))
+                .withColumn("runs", _runs(F.col("terms")))
+                .where(F.size(F.array_intersect("runs", known_runs)) >= F.greatest(F.lit(1), least_share * F.size("runs"))))
+    scored = model.transform(_with_features(possible)).withColumn("p", vector_to_array("probability"))
+    families = F.array(*map(F.lit, classifier.families))
+    known = F.slice("p", 2, len(classifier.families) - 1)
+    believed = scored.where(1 - F.col("p")[0] >= classifier.least).select(
+        "line", "id", "place", (1 - F.col("p")[0]).alias("probability"), "runs", F.array_max(known).alias("certainty"),
+        F.element_at(families, F.array_position(known, F.array_max(known)).cast("int") + 1).alias("family"))
+    matched = F.size(F.array_intersect("runs", "template"))
+    return (believed.join(F.broadcast(templates), "family").withColumn("matched", matched)
+            .withColumn("template_share", F.col("matched") / F.size("runs")).where(F.col("template_share") >= least_share)
+            .groupBy("line").agg(F.max(F.struct("matched", "certainty", "id", "place", "family", "probability", "template_share")).alias("best"))
+            .select(F.col("best.id").alias(id_col), F.col("best.place").alias("paragraph"), "best.family", "best.probability",
+                    "best.template_share"))

@@ -28,5 +28,18 @@ def test_notices_and_plan(docs):
     assert "Python" not in plan and "Arrow" not in plan
 
 
+def test_notices_among_other_text(spark, docs):
+    prose = "kera soti melu ra do ba ke soti melu kera"
+    texts = [("Copyright 2021 Acme Inc. All rights reserved.", "proprietary"),
+             ("(c) 2021 Acme Inc All Rights Reserved", "proprietary"),
+             ("Copyright 2020 Google LLC. Licensed under the Apache License, Version 2.0", "apache"),
+             (f"{prose} {prose}. {prose}. Released under the MIT License.", "mit"),
+             (f"{prose} is licensed under the GNU Lesser General Public License, version 3, and {prose}", "lgpl"),
+             (f"{prose} the license of {prose}. All of the rights were reserved for the version.", None)]
+    rows = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.family for r in find_licences(rows, fit_licences(docs)).collect()}
+    assert found == {k: family for k, (_, family) in enumerate(texts) if family}
+
+
 def test_empty_table(docs):
     assert find_licences(docs.limit(0), fit_licences(docs.limit(0))).count() == 0

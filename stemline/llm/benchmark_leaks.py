@@ -12,7 +12,8 @@ Most passages are ruled out without scoring an item:
   in each block. Only blocks whose sum of these bounds can reach the threshold are
   opened, and their items scored exactly.
 
-Retrieved items count as leaks if enough of their word sequences occur in the text.
+Retrieved items count as leaks if enough word sequences of the question and of the
+answer, an item's last line, occur in the passage. Short ones are looked up whole.
 """
 
 from __future__ import annotations
@@ -40,10 +41,15 @@ def _stretches(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-def _sequences(block: Block, start: int, end: int) -> np.ndarray:
+def _sequences(block: Block, start: int, end: int, size: int = SEQUENCE) -> np.ndarray:
     """Hashes of the distinct word sequences between two word positions; a shorter text is one sequence."""
-    begin = np.arange(start, max(end - SEQUENCE, start) + 1)
-    return np.unique(block.sequences()(begin, np.minimum(begin + SEQUENCE, end)))
+    begin = np.arange(start, max(end - size, start) + 1)
+    return np.unique(block.sequences()(begin, np.minimum(begin + size, end)))
+
+
+def _part(block: Block, start: int, end: int) -> tuple[int, np.ndarray]:
+    """Length and hashes of the sequences by which a part of an item is looked up."""
+    return min(SEQUENCE, int(end - start)), _sequences(block, start, end)
 
 
 @dataclass
@@ -55,7 +61,7 @@ class TestItems:
     ids: np.ndarray
     terms: np.ndarray  # hashes of all terms, in order
     items: list[tuple[np.ndarray, np.ndarray]]  # per item: its terms' numbers and weights
-    sequences: list[tuple[np.ndarray, np.ndarray]]  # per item: of the whole text, of its last line
+    sequences: list[list[tuple[int, np.ndarray]]]  # per item: of the whole text, of its last line, of what comes before
     bound_starts: np.ndarray  # per term: where its (block, largest weight) entries start; none for non-essential terms
     bound_blocks: np.ndarray
     bounds: np.ndarray
@@ -71,7 +77,8 @@ class TestItems:
                 last_line = rows[lower.first + k][1].strip().rpartition("\n")[2]
                 n = next(iter(word_blocks(pa.array([last_line])))).starts[-1]
                 words.append(lower.words[start:end])
-                sequences.append((_sequences(lower, start, end), _sequences(lower, end - n, end)))
+                # A single line is question and answer at once.
+                sequences.append([_part(lower, *ends) for ends in ((start, end), (end - n, end), (start, end - n if n < end - start else end))])
         terms, spread = np.unique(np.concatenate([*map(np.unique, words), np.array([], np.uint64)]), return_counts=True)
         rarity = np.log(1 + (len(rows) - spread + 0.5) / (spread + 0.5))
         average = np.mean([len(w) for w in words]) if words else 1
@@ -137,10 +144,11 @@ class TestItems:
         """Per (text, item) the passage with the largest overlap, if that is large enough."""
         best: dict[tuple[int, int], tuple] = {}
         for text, item, score, start, end in self.search(block, least_score):
-            there = _sequences(block, start, end)
-            whole, answer = (float(np.isin(s, there).mean()) for s in self.sequences[item])
+            parts = self.sequences[item]
+            there = {size: _sequences(block, start, end, size) for size in {size for size, _ in parts}}
+            whole, answer, question = (float(np.isin(s, there[size]).mean()) for size, s in parts)
             found = (whole, score, answer, start - int(block.starts[text]), end - int(block.starts[text]))
-            if whole >= least_overlap and found[:2] > best.get((text, item), (0, 0))[:2]:
+            if min(whole, answer, question) >= least_overlap and found[:2] > best.get((text, item), (0, 0))[:2]:
                 best[text, item] = found
         return best
 
@@ -150,8 +158,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5,
     """One row per document and test item that leaked into it.
 
     Columns: the id, ``item_id``, ``score`` (BM25, as a share of the item's own), ``overlap`` and
-    ``answer_overlap`` (shares of the 5-word sequences of the item and of its last line that the passage has), and
-    the passage's ``start`` and ``end`` in words. ``benchmark`` has ``item_id`` and ``text``; items without words
+    ``answer_overlap`` (shares of the 5-word sequences of the item and of its last line that the passage has; fewer
+    words are one sequence), and the passage's ``start`` and ``end`` in words. Both, and the share of the lines before
+    the last, are ``least_overlap`` or more. ``benchmark`` has ``item_id`` and ``text``; items without words
     match nothing. It is sent to every task, so more than ``max_items`` items are an error: pass them in parts.
     """
     rows = benchmark.select("item_id", "text").limit(max_items + 1).collect()

@@ -40,6 +40,17 @@ def test_pruning_loses_nothing(items):
         assert np.allclose([got[k] for k in expected], list(expected.values()))
 
 
+def test_question_and_answer_are_both_needed(spark):
+    rng = random.Random(15)
+    question, answer, short = text(rng, 30), "the right answer", "who wrote it"
+    before, after = text(rng, 60), text(rng, 60)
+    docs = [f"{before} {question} {answer} {after}", f"{before} {question} {after}", f"{before} {answer} {after}",
+            f"{before} {short} {after}", f"{before} it wrote who {after}"]
+    found = find_leaks(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                       spark.createDataFrame([(0, f"{question}\n{answer}"), (1, short)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.overlap, r.answer_overlap) for r in found.collect()) == [(0, 0, 1, 1), (3, 1, 1, 1)]
+
+
 def test_planted_leaks_and_odd_rows(spark, items):
     rng = random.Random(10)
     docs = [(k, text(rng, 300) + "\n" + t.upper() + " " + text(rng, 100)) for k, t in items]

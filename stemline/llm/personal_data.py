@@ -11,9 +11,10 @@ Kinds, in the order in which spans are listed:
 * ``email``, ``ip`` (IPv4, parts up to 255), ``card`` (16 to 19 digits that pass
   the Luhn check), ``phone`` (``+`` and 8 to 15 digits);
 * ``login``: ``user:password@`` in a web address;
-* ``account``: the identifier after a cue word and ``:``, ``=`` or ``#``. It has
-  8 characters or more and at least one digit; after ``IBAN`` it must pass the
-  IBAN check instead.
+* ``account``: the identifier after a cue word and ``:``, ``=`` or ``#``, or after
+  a cue and a word such as ``number`` or ``no.``, where the sign may be missing.
+  It has 8 characters or more and at least one digit; after ``IBAN`` it must pass
+  the IBAN check instead. Cues are found in any case.
 
 Matches of one kind never overlap; spans of different kinds may.
 """
@@ -42,8 +43,10 @@ IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#:@]++:[^\s/?#@]++(?=@)")
-ACCOUNT = re.compile(r"[ \t]*[:=#][ \t]*[\"']?([A-Za-z0-9_-]{8,})")
-IBAN = re.compile(r"[ \t]*[:=#]?[ \t]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8})")
+# Stands between a cue and its sign, or ends the cue.
+NUMBER = r"(?:[ \t_-]*(?i:numbers?|num|no|nr|id|code|key)|(?<=(?i: no| id)))(?![A-Za-z0-9_])\.?"
+ACCOUNT = re.compile(rf"(?:{NUMBER}[ \t]*[:=#]?|[ \t]*[:=#])[ \t]*[\"']?([A-Za-z0-9_-]{{8,}})")
+IBAN = re.compile(rf"(?:{NUMBER})?" r"[ \t]*[:=#]?[ \t]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8})")
 
 
 @cache
@@ -52,12 +55,17 @@ def _anchors() -> ahocorasick.Automaton:
     for sign in ("@", "://", "+", *"0123456789"):
         found.add_word(sign, "digit" if sign.isdigit() else sign)
     for cue in CUES:
-        for spelling in {cue, cue.capitalize(), cue.upper()}:
-            found.add_word(spelling, "iban" if cue == "iban" else "cue")
+        found.add_word(cue, "iban" if cue == "iban" else "cue")
     found.make_automaton()
     return found
 
 
+def _lower(text: str) -> str:
+    """The text in lower case, with every character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
 def _luhn(digits: str) -> bool:
     doubled = (int(d) * 2 for d in digits[-2::-2])
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 if d > 9 else d for d in doubled)) % 10 == 0
@@ -74,7 +82,7 @@ def spans_of(text: str | None) -> list[tuple[str, int, int]]:
         return []
     spans: dict[str, list[tuple[str, int, int]]] = {kind: [] for kind in KINDS}
     email_end = ip_end = card_end = 0
-    for last, anchor in _anchors().iter(text):
+    for last, anchor in _anchors().iter(_lower(text)):
         if anchor == "digit":
             if last >= ip_end:
                 ip_end = DIGITS_AND_DOTS.match(text, last).end()

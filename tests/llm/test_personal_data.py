@@ -49,6 +49,15 @@ def test_cues_and_logins():
     assert masked("mail a.b@example.com now") == "mail [EMAIL] now"
 
 
+@pytest.mark.parametrize("text,value", [  # all made up
+    ("Account number: 12345678", "12345678"), ("Account no. 12345678", "12345678"), ("Tax ID: 12-3456789", "12-3456789"),
+    ("tax id 12-3456789", "12-3456789"), ("İ Customer No. A1234567", "A1234567"), ("ACCOUNT_ID=12345678", "12345678"),
+    ("iban no. DE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 00"), ("Api_Key = k1234567", "k1234567"),
+    ("account numbering 12345678", None), ("customer north 12345678", None), ("the account of 12345678", None)])
+def test_words_between_cue_and_identifier(text, value):
+    assert [text[s:e] for _, s, e in spans_of(text)] == [value] * (value is not None)
+
+
 def test_long_digit_text_is_linear():
     assert spans_of("7" * 300_000) == []
 

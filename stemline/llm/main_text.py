@@ -50,6 +50,7 @@ TAGS = frozenset("article main nav footer aside form header head".split())
 
 PATH_FEATURES, WORD_FEATURES = 1024, 512
 WIDTHS, HIDDEN = (16, 4), 12
+PADDED = 20_000  # blocks of a training batch, with all its pages as long as the longest
 
 
 @dataclass
@@ -172,7 +173,7 @@ def _other_layout(rng: np.random.Generator, page: list[Block], labels: list[int]
 
 
 def fit_main_text(pages: DataFrame, html_col: str = "html", max_pages: int = 400, epochs: int = 12) -> Params:
-    """Train the labeller on about ``max_pages`` pages, chosen by a hash of their content.
+    """Train the labeller on about ``max_pages`` whole pages, chosen by a hash of their content.
 
     Blocks without a certain label are taken as boilerplate if they lie outside every main container. Without a
     page that has a main container, the model is trained on made-up containers around the given texts alone.
@@ -182,7 +183,7 @@ def fit_main_text(pages: DataFrame, html_col: str = "html", max_pages: int = 400
     if n > max_pages:  # hashes are spread evenly over all 64-bit integers
         rows = rows.where(F.col("place") < int(-2**63 + 2**64 * max_pages / n))
     found = [blocks_of(r.html) for r in sorted(rows.collect(), key=lambda r: (r.place, r.html))]
-    found = [page[:200] for page in found if page]
+    found = [page for page in found if page]
     rng = np.random.default_rng(7)
     spare = [b.text for page in found for b in page][:5000] or ["text"]
     seen = []
@@ -194,8 +195,13 @@ def fit_main_text(pages: DataFrame, html_col: str = "html", max_pages: int = 400
             seen.append((page, labels))
         seen += [_other_layout(rng, page, labels, spare) for _ in range(2)]
     params = new_params(rng, (PATH_FEATURES, WORD_FEATURES), WIDTHS, 2, HIDDEN)
-    order = rng.permutation(len(seen))
-    batches = [[seen[k] for k in order[at:at + 32]] for at in range(0, len(seen), 32)]
+    batches, longest = [], 0
+    for k in rng.permutation(len(seen)):
+        longest = max(longest, len(seen[k][0]))
+        if not batches or len(batches[-1]) == 32 or longest * (len(batches[-1]) + 1) > PADDED:
+            batches.append([])
+            longest = len(seen[k][0])
+        batches[-1].append(seen[k])
     return train(params, [(items_of([p for p, _ in b]), np.array([x for _, ls in b for x in ls])) for b in batches], epochs)
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stemline.llm import main_text as module
 from stemline.llm.block_labeller import gradients, new_params
 from stemline.llm.main_text import blocks_of, extract_main_text, fit_main_text, items_of
 
@@ -48,6 +49,15 @@ def page(rng, k):
             "\n".join(paragraphs))
 
 
+def test_trains_on_whole_pages(spark, monkeypatch):
+    monkeypatch.setattr(module, "train", lambda params, batches, epochs: batches)
+    html = "<article>" + "<p>text" * 1500 + "</article><footer>" + "<p>end" * 50 + "</footer>"
+    batches = fit_main_text(spark.createDataFrame([(html + str(k),) for k in range(8)], "html string"))
+    sizes = [items.sizes for items, _ in batches]
+    assert sum(map(len, sizes)) == 24 and min(map(min, sizes)) >= 1550
+    assert max(len(s) * max(s) for s in sizes) <= module.PADDED
+
+
 def test_held_out_pages_and_odd_rows(spark):
     rng = random.Random(11)
     pages = spark.createDataFrame([page(rng, k) for k in range(240)], "page_id long, html string, expected string")

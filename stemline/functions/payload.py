@@ -30,18 +30,23 @@ def allow_repeated_fields(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def _mark(value: Column | str) -> Column:
+    """Text that no payload contains: a hash of the payload itself."""
+    return F.xxhash64(_col(value)).cast("string")
+
+
 def wrapped(value: Column | str) -> Column:
-    """Parse a payload inside an object of its own, closed by a marker field.
+    """Parse a payload as the first of two array elements, the second being a mark made from its text.
 
-    Spark's parser stops after the first complete value. Text after it would go unnoticed, but here it damages
-    the wrapping object or cuts off the marker, a field that no payload carries.
+    Spark's parser stops after the first complete value, so text after it would go unnoticed. Here it damages the
+    array or moves the mark to another place, whatever the text is.
     """
-    return F.try_parse_json(F.concat(F.lit('{"__payload":'), _col(value), F.lit(',"__complete":1}')))
+    return F.try_parse_json(F.concat(F.lit("["), _col(value), F.lit(',"'), _mark(value), F.lit('"]')))
 
 
-def unwrapped(v: Column) -> Column:
+def unwrapped(v: Column, value: Column | str) -> Column:
     """The payload of ``wrapped`` text as VARIANT; null unless the text was exactly one JSON value."""
-    return F.when(F.variant_get(v, "$.__complete", "int") == 1, F.variant_get(v, "$.__payload", "variant"))
+    return F.when(F.variant_get(v, "$[1]", "string") == _mark(value), F.variant_get(v, "$[0]", "variant"))
 
 
 def kind_of(v: Column) -> Column:
@@ -70,6 +75,16 @@ def is_number_kind(kind: Column) -> Column:
     return kind.isin(*_NUMBER_KINDS) | kind.startswith("DECIMAL")
 
 
+def is_integer(kind: Column, text: Column) -> Column:
+    """Whether a number is written without fraction or exponent, from its kind and its text in the payload.
+
+    VARIANT drops trailing zeros of decimals and keeps integers of more than 38 digits as doubles, so for these
+    kinds the text decides.
+    """
+    unclear = (kind.startswith("DECIMAL") & kind.endswith(",0)")) | kind.isin("FLOAT", "DOUBLE")
+    return kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | (unclear & text.rlike(r"^-?[0-9]+$"))
+
+
 def measurement_of(fv: Column) -> Column:
     """A measurement from a field's VARIANT: a JSON number, or a string holding a number; else null."""
     k = kind_of(fv)
@@ -119,7 +134,7 @@ def parse_reading_stages(value: str = "value", schema: T.StructType = READING):
     """
     raw = F.col(value)
     first = {"__w": wrapped(raw)}
-    inner = {"__v": unwrapped(F.col("__w"))}
+    inner = {"__v": unwrapped(F.col("__w"), raw)}
     second = {"__obj": is_object(F.col("__v"), raw)}
     for name in schema.names:
         second[f"__f_{name}"] = F.when(is_object(F.col("__v"), raw), field(F.col("__v"), name))
@@ -133,17 +148,14 @@ def parse_reading_stages(value: str = "value", schema: T.StructType = READING):
 def value_kind(v: Column, name: str, raw: Column | str = "value") -> Column:
     """How a payload field arrives: missing, null, integer, decimal, string or other.
 
-    ``integer`` is a JSON number written without fraction or exponent. VARIANT
-    drops trailing zeros of decimals, so a whole-valued decimal kind is checked
-    against the number's text from a second, map-shaped parse of the payload.
+    ``integer`` is a JSON number written without fraction or exponent.
     """
     k = kind_of(field(v, name))
     text = F.from_json(_col(raw), "map<string,string>").getItem(name)
     return (
         F.when(k.isNull(), F.lit("missing"))
         .when(k == "VOID", F.lit("null"))
-        .when(k.isin("TINYINT", "SMALLINT", "INT", "BIGINT"), F.lit("integer"))
-        .when(k.startswith("DECIMAL") & k.endswith(",0)") & text.rlike(r"^-?[0-9]+$"), F.lit("integer"))
+        .when(is_integer(k, text), F.lit("integer"))
         .when(is_number_kind(k), F.lit("decimal"))
         .when(k == "STRING", F.lit("string"))
         .otherwise(F.lit("other"))

@@ -7,13 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
-from stemline.functions.payload import allow_repeated_fields, is_object, kind_of, unwrapped, value_kind, wrapped
+from stemline.functions.payload import (
+    allow_repeated_fields,
+    is_integer,
+    is_object,
+    kind_of,
+    unwrapped,
+    value_kind,
+    wrapped,
+)
 from stemline.functions.text import usable_measurement
 from stemline.functions.time import utc_day
 from stemline.operators.records import spread, unpivot_features
 
-_INT_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
 
 def object_payloads(log: DataFrame) -> DataFrame:
     """Message rows with the parsed payload as ``v`` and ``obj``, true when it is one JSON object.
@@ -23,7 +29,7 @@ def object_payloads(log: DataFrame) -> DataFrame:
     twice.
     """
     allow_repeated_fields(log.sparkSession)
-    parsed = spread(log).withColumn("w", wrapped("value")).withColumn("v", unwrapped(F.col("w"))).drop("w")
+    parsed = spread(log).withColumn("w", wrapped("value")).withColumn("v", unwrapped(F.col("w"), "value")).drop("w")
     return parsed.withColumn("obj", is_object(F.col("v"), "value"))
 
 
@@ -46,8 +52,7 @@ def infer_schema(log: DataFrame) -> DataFrame:
     text = F.from_json(F.col("raw"), "map<string,string>")[F.col("field")]
     kind = (
         F.when(k == "VOID", F.lit("null"))
-        .when(k.isin(*_INT_KINDS), F.lit("integer"))
-        .when(k.startswith("DECIMAL") & k.endswith(",0)") & text.rlike(r"^-?[0-9]+$"), F.lit("integer"))
+        .when(is_integer(k, text), F.lit("integer"))
         .when(k.isin("FLOAT", "DOUBLE") | k.startswith("DECIMAL"), F.lit("number"))
         .when(k == "STRING", F.lit("string"))
         .when(k.startswith("OBJECT"), F.lit("object"))

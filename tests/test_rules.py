@@ -155,7 +155,8 @@ def test_exactly_one_json_object(spark):
     from stemline.operators.records import parse_messages
 
     good = '{"SepalLength":1.5,"flower":"x"}'
-    bad = [good + " trailing", good + good, good + ",", good + "}", f"[{good}]", "{", "1"]
+    bad = [good + " trailing", good + good, good + ",", good + "}", f"[{good}]", "{", "1", good + ',"note":2',
+           good + ',"x"', good + ',"x"]', good + ',"__complete":1}']
     fine = [good, f"  {good}\n", '{"SepalLength":1.5,"flower":"x","note":1,"note":2}']
     df = spark.createDataFrame([(v,) for v in bad + fine], "value string")
     got = {r.value: (r.SepalLength, r.flower, r._corrupt_record) for r in parse_messages(df).collect()}
@@ -163,6 +164,17 @@ def test_exactly_one_json_object(spark):
     assert {r.field: r.n_present for r in infer_schema(df).collect()} == {"SepalLength": 3, "flower": 3, "note": 1}
 
 
+def test_integers_of_any_length_are_integers(spark):
+    """Made-up payloads: digits without fraction or exponent are an integer, however many there are."""
+    from stemline.operators.profile import infer_schema, type_drift
+
+    values = {"9" * 40: "integer", "-" + "1" * 25: "integer", "1e2": "decimal", "2.0": "decimal", "3": "integer"}
+    for text, kind in values.items():
+        log = spark.createDataFrame([('{"flower":%s}' % text,)], "value string").selectExpr("*", "now() as ts")
+        assert type_drift(log, ("flower",)).first().kind == kind
+        assert infer_schema(log).first().spark_type == {"integer": "bigint", "decimal": "double"}[kind]
+
+
 def test_sample_does_not_depend_on_file_splits(spark, sf001):
     from stemline.plans.landed import observations, stratified_sample
 

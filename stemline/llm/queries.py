@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from stemline.llm.benchmark_leaks import find_leaks
 from stemline.llm.byte_bpe import decode, encode, load_vocabulary
+from stemline.llm.language_id import detect_language, fit_languages
 from stemline.llm.licence_scan import find_licences, fit_licences
 from stemline.llm.main_text import extract_main_text, fit_main_text
 from stemline.llm.personal_data import find_personal_data
 from stemline.llm.repeated_passages import remove_repeated
 from stemline.llm.similar_documents import similar_documents
+from stemline.llm.source_divergence import source_divergence
 from stemline.llm.toxicity import fit_toxicity, toxicity_score
 from stemline.llm.url_filter import fit_url_filter, matching_rule, url_host, url_path
+from stemline.llm.whitening import whiten
 from stemline.sources.tables import read_table
 
 # Verdicts for parts of the web whose worth is known; the learned filter judges the rest.
@@ -106,3 +109,22 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its number of distinct five-word shingles, its group of near copies, and how many are similar to it."""
     return similar_documents(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four leading components of every embedding, scaled to unit variance over the distinct ones."""
+    return whiten(read_table(spark, tables_dir, "embeddings"))
+
+
+def source_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's wording differs from the other sources of its language, and which terms it overuses."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document by its text alone; a quarter of the documents is held out from training to judge it."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), detect_language(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected")

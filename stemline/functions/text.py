@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,6 +22,26 @@ def trim_space(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+@cache
+def _accented_letters() -> tuple[str, str]:
+    """All letters that Unicode composes of one sign and combining marks, and those signs, place by place."""
+    plain = {}
+    for code in range(0xA0, sys.maxunicode + 1):
+        parts = unicodedata.normalize("NFD", chr(code))
+        signs = [c for c in parts if not unicodedata.category(c).startswith("M")]
+        if len(signs) == 1 and len(parts) > 1:
+            plain[chr(code)] = signs[0]
+    return "".join(plain), "".join(plain.values())
+
+
+def folded_label(c: Column | str) -> Column:
+    """A label's comparison form: lower case, without accents and without white space at either end.
+
+    Accents are combining marks, also those inside composed letters. Folding a folded label changes nothing.
+    """
+    return trim_space(F.regexp_replace(F.translate(F.lower(_col(c)), *_accented_letters()), r"\p{M}+", ""))
+
+
 def has_content(c: Column | str) -> Column:
     """True when the text is non-null and holds a character other than white space."""
     return _col(c).isNotNull() & _col(c).rlike(r"\S")

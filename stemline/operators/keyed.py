@@ -1,10 +1,10 @@
 """Keyed tables: upserts from a change feed, as-of snapshots, change summaries.
 
-An upsert is one aggregation, not a join: current rows and update rows are
-unioned, tagged so that any update outranks the current row, and each key
-keeps the row with the highest (is_update, order) rank through ``max_by``.
+An upsert first reduces the feed to each key's latest row, through ``max_by``.
 Spark combines that aggregate on the map side, so a key that takes a large
 share of the feed collapses to one row per partition before the shuffle.
+The result then replaces the current rows of the same keys. While it is small
+enough to broadcast, the current table is neither shuffled nor sorted.
 """
 
 from __future__ import annotations
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stemline.sources.tables import small_side
+
 
 def _row(cols) -> Column:
     return F.struct(*[F.col(c) for c in cols])
@@ -31,13 +33,8 @@ def upsert(current: DataFrame, updates: DataFrame, keys=("id",), order_by: str =
     as an upsert does; nulls in the update replace values. Keys without
     updates keep their row. Applying the same updates again changes nothing.
     """
-    cols = current.columns
-    tagged = current.select(*cols, F.lit(0).alias("_src")).unionByName(
-        updates.select(*cols, F.lit(1).alias("_src"))
-    )
-    rank = F.struct(F.col("_src"), F.col(order_by))
-    picked = tagged.groupBy(*keys).agg(F.max_by(_row(cols), rank).alias("r"))
-    return picked.select("r.*").select(*cols)
+    latest = small_side(latest_per_key(updates.select(*current.columns), keys, order_by))
+    return current.join(latest.select(*keys), list(keys), "left_anti").select(*current.columns).unionByName(latest)
 
 
 def snapshot_as_of(current: DataFrame, updates: DataFrame, as_of, time_col: str = "updated_at",

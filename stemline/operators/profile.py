@@ -16,7 +16,7 @@ from stemline.functions.payload import (
     value_kind,
     wrapped,
 )
-from stemline.functions.text import usable_measurement
+from stemline.functions.text import folded_label, usable_measurement
 from stemline.functions.time import utc_day
 from stemline.operators.records import spread, unpivot_features
 
@@ -142,17 +142,6 @@ def top_keys(distinct_msgs: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-# Accented Latin letters and their plain forms, position by position, used to fold labels.
-ACCENTED = "áàâäãåéèêëíìîïóòôöõúùûüýÿñçÁÀÂÄÃÅÉÈÊËÍÌÎÏÓÒÔÖÕÚÙÛÜÝÑÇ"
-PLAIN = "aaaaaaeeeeiiiiooooouuuuyyncAAAAAAEEEEIIIIOOOOOUUUUYNC"
-
-
-def folded_label(c: Column | str) -> Column:
-    """A label's comparison form: accents removed, surrounding white space trimmed, lower case."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(F.translate(col, ACCENTED, PLAIN), r"^\s+|\s+$", ""))
-
-
 def label_variants(parsed: DataFrame) -> DataFrame:
     """Label texts grouped by folded form: how many spellings each label arrives in.
 

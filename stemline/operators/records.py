@@ -12,7 +12,18 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from stemline.config import PAYLOAD_FEATURES
-from stemline.functions.payload import CORRUPT, READING, allow_repeated_fields, parse_reading_stages, row_id
+from stemline.functions.payload import (
+    CORRUPT,
+    READING,
+    allow_repeated_fields,
+    field,
+    kind_of,
+    parse_reading_stages,
+    row_id,
+    typed,
+    unwrapped,
+    wrapped,
+)
 from stemline.functions.text import has_content, number_from_text
 
 PARSE_PARTITIONS = "stemline.parse.partitions"
@@ -56,6 +67,21 @@ def landed_messages(df: DataFrame, schema: T.StructType = READING) -> DataFrame:
     )
 
 
+def readings_in_arrays(df: DataFrame, schema: T.StructType = READING) -> DataFrame:
+    """The readings of messages whose payload is one JSON array: a row for every element that is an object.
+
+    Adds ``element_no``, the element's place in the array from 0, and the schema's fields, read as in a message of
+    its own. Other messages and other elements give no row.
+    """
+    allow_repeated_fields(df.sparkSession)
+    arrays = df.where(F.col("value").rlike(r"^\s*\[")).withColumn("__w", wrapped("value")).withColumn("__v", unwrapped(F.col("__w"), "value"))
+    elements = F.when(kind_of(F.col("__v")).startswith("ARRAY"), F.col("__v").cast("array<variant>"))
+    rows = arrays.select(*df.columns, F.posexplode(elements).alias("element_no", "__e"))
+    found = rows.where(kind_of(F.col("__e")).startswith("OBJECT"))
+    fields = found.withColumns({f"__f_{f.name}": field(F.col("__e"), f.name) for f in schema})
+    return fields.select(*df.columns, "element_no", *[typed(F.col(f"__f_{f.name}"), f.dataType).alias(f.name) for f in schema])
+
+
 def cast_features(df: DataFrame, cols=PAYLOAD_FEATURES) -> DataFrame:
     """Turn measurement text into doubles in place; text that is not a number becomes null.
 

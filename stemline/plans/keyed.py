@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemline.config import KEYED_TO_PAYLOAD, LABEL, PAYLOAD_FEATURES
+from stemline.config import DEFAULT_CLASSIFIER, KEYED_TO_PAYLOAD, LABEL, PAYLOAD_FEATURES
 from stemline.functions.checks import all_usable, keyed_reason
 from stemline.functions.payload import encode_json
 from stemline.operators import keyed
@@ -15,8 +15,10 @@ from stemline.operators.metrics import evaluate
 from stemline.operators.records import preview, rename_columns
 from stemline.plans import sql_fragments as q
 from stemline.plans.models import saved_model
+from stemline.sources.buckets import read_bucket_table
 from stemline.sources.sinks import publish_messages, read_version, write_version
-from stemline.sources.tables import read_table
+from stemline.sources.tables import read_table, stream_table
+from stemline.streaming.change_feed import PREDICTIONS, score_changes
 from stemline.workspace import run_folder
 
 KEYED_FEATURES = tuple(KEYED_TO_PAYLOAD)
@@ -46,6 +48,15 @@ def upsert_specimen_updates(spark: SparkSession, tables_dir: str, output: str |
     return read_version(spark, root)
 
 
+def score_change_feed(spark: SparkSession, tables_dir: str, name: str = DEFAULT_CLASSIFIER) -> DataFrame:
+    """Predicted label of every specimen after its change feed has arrived as a stream."""
+    model = saved_model(spark, tables_dir, name)
+    run = run_folder(spark, "predictions")
+    updates = stream_table(spark, tables_dir, "specimen_updates", maxBytesPerTrigger=1 << 30)
+    score_changes(specimens(spark, tables_dir), updates, model, f"{run}/table", f"{run}/checkpoint").awaitTermination()
+    return read_bucket_table(spark, f"{run}/table").select(*PREDICTIONS)
+
+
 def keyed_snapshot_as_of(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The keyed table as it stood at ``as_of``: current rows plus the updates stamped up to then."""
     return keyed.snapshot_as_of(specimens(spark, tables_dir), specimen_updates(spark, tables_dir), as_of)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stemline.config import LABEL, PAYLOAD_FEATURES, SLOT_ORDER
 from stemline.functions.checks import observation_status
-from stemline.functions.text import number_from_text
+from stemline.functions.text import folded_label, has_content, number_from_text
 from stemline.operators.features import assemble_features, categorical_codes, features_as_array
 from stemline.operators.records import cast_features, spread, unpivot_features
 from stemline.plans import sql_fragments as q
@@ -20,6 +20,12 @@ LANDED_COLUMNS = (
     "flower", "station", "_corrupt_record", "landed_at",
 )
 
+# The landed table with its measurements as numbers, as a DDL string.
+TYPED_SCHEMA = (
+    "obs_id bigint, batch_id bigint, SepalLength double, PetalLength double, SepalWidth double, PetalWidth double, "
+    "flower string, station string, _corrupt_record string, landed_at timestamp"
+)
+
 
 def observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed reading table of a folder of tables."""
@@ -75,7 +81,11 @@ def dedupe_landed_observations(spark: SparkSession, tables_dir: str) -> DataFram
     choice is a ``min`` over a struct, which Spark pre-aggregates on the map
     side, so a reading landed many times never gathers in one task.
     """
-    obs = observations(spark, tables_dir)
+    return first_landed(observations(spark, tables_dir))
+
+
+def first_landed(obs: DataFrame) -> DataFrame:
+    """The first landed row of each reading among the given ones (see ``dedupe_landed_observations``)."""
     rest = [c for c in LANDED_COLUMNS if c not in ("obs_id", "batch_id", "landed_at")]
     pick = F.min(F.struct("batch_id", "landed_at", *rest)).alias("m")
     return obs.groupBy("obs_id").agg(pick).select(
@@ -83,6 +93,24 @@ def dedupe_landed_observations(spark: SparkSession, tables_dir: str) -> DataFram
     ).select(*LANDED_COLUMNS)
 
 
+def build_clean_training_table(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """One usable row per reading, with typed measurements and one spelling per label, as a table to train on.
+
+    Of a reading's usable copies the first one counts, in the order of ``dedupe_landed_observations``. Rows that cannot
+    be used are written apart as they landed, with the reason.
+    """
+    out = output or run_folder(spark, "training")
+    obs = observations(spark, tables_dir)
+    blank = F.when(~has_content(LABEL), F.lit("blank_label")).otherwise("ok")
+    reason = F.when(F.col("status") == "ok", blank).otherwise(F.col("status"))
+    checked = obs.withColumn("status", status_of_text(obs)).withColumn("reason", reason).drop("status")
+    checked.where("reason <> 'ok'").write.mode("overwrite").parquet(f"{out}/unusable")
+    first = first_landed(checked.where("reason = 'ok'"))
+    clean = cast_features(first).withColumn(LABEL, folded_label(LABEL))
+    clean.select("obs_id", *PAYLOAD_FEATURES, LABEL, "station", "landed_at").write.mode("overwrite").parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
+
+
 def landed_batch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing batch: rows, usable, corrupt, unusable, unlabelled, first landing time, re-landed rows.
 
@@ -231,6 +259,14 @@ LANDED_BATCH_REPORT_SQL = q.utc_tables(
     "FROM st JOIN fb USING (obs_id) GROUP BY batch_id"
 )
 
+BUILD_CLEAN_TRAINING_TABLE_SQL = q.utc_tables(
+    "WITH " + q.status_cte() + ", r AS (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY batch_id, landed_at, "
+    + ", ".join(f"{c} NULLS FIRST" for c in (*q.FEATURES, "flower", "station"))
+    + f") AS r FROM st WHERE status = 'ok' AND {q.has_content('flower')}) SELECT obs_id, "
+    + ", ".join(f"d_{f} AS {f}" for f in q.FEATURES)
+    + ", regexp_replace(strip_accents(lower(flower)), '^\\s+|\\s+$', '', 'g') AS flower, station, landed_at FROM r WHERE r = 1"
+)
+
 FEATURE_SUMMARY_BY_LABEL_SQL = q.utc_tables(
     "WITH " + q.status_cte() + ", u AS (SELECT flower AS label, "
     + ", ".join(f"d_{f} AS {f}" for f in q.FEATURES)

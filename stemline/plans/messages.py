@@ -10,11 +10,18 @@ from stemline.functions.checks import message_reason
 from stemline.functions.text import has_content, usable_measurement
 from stemline.functions.time import utc_day, utc_hour
 from stemline.operators import offsets, profile
-from stemline.operators.records import landed_messages, message_values, parse_messages, unpivot_features, with_row_id
+from stemline.operators.records import (
+    landed_messages,
+    message_values,
+    parse_messages,
+    readings_in_arrays,
+    unpivot_features,
+    with_row_id,
+)
 from stemline.plans import sql_fragments as q
 from stemline.plans.landed import observations, usable_rows
-from stemline.sources.sinks import write_outcomes
-from stemline.sources.tables import read_table
+from stemline.sources.sinks import append_new, write_outcomes
+from stemline.sources.tables import read_table, shared_copy
 from stemline.workspace import run_folder
 
 
@@ -38,6 +45,29 @@ def dedupe_replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offsets.dedupe_messages(message_log(spark, tables_dir))
 
 
+RECOVERED_COLUMNS = (*offsets.KEY, "element_no", "msg_key", "ts", *PAYLOAD_FEATURES, LABEL)
+
+
+def recover_from_arrays(corrupt: DataFrame, recovered: str, quarantine: str) -> None:
+    """Append the readings in messages that hold a JSON array to one folder, and all other messages to another.
+
+    Takes messages that landing set aside. Copies of a message count once, and a second run adds nothing.
+    """
+    one_each = corrupt.groupBy(*offsets.KEY).agg(F.min(F.struct("ts", "msg_key", "value")).alias("m")).select(*offsets.KEY, "m.*")
+    readings = shared_copy(readings_in_arrays(one_each).select(*RECOVERED_COLUMNS))
+    append_new(readings, recovered, [*offsets.KEY, "element_no"])
+    append_new(one_each.join(readings.select(*offsets.KEY), list(offsets.KEY), "left_anti"), quarantine, list(offsets.KEY))
+
+
+def recover_batched_readings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Readings that landing could not parse because one message packs several into a JSON array."""
+    out = output or run_folder(spark, "recovered")
+    parsed = parse_messages(message_log(spark, tables_dir).where(has_content("value")))
+    corrupt = parsed.where(F.col("_corrupt_record").isNotNull()).select(*offsets.KEY, "ts", "msg_key", "value")
+    recover_from_arrays(shared_copy(corrupt), f"{out}/readings", f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/readings").select(*RECOVERED_COLUMNS)
+
+
 def partition_offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offsets consumed per topic partition: range, rows, distinct offsets and offsets missing."""
     return offsets.offset_ranges(message_log(spark, tables_dir))
@@ -216,6 +246,18 @@ PARTITION_OFFSET_RANGES_SQL = q.utc_tables(
     "FROM messages GROUP BY topic, kafka_partition"
 )
 
+_ELEMENT = "json_extract(value, '$[' || element_no || ']')"
+
+RECOVER_BATCHED_READINGS_SQL = q.utc_tables(
+    "WITH a AS (SELECT DISTINCT topic, kafka_partition, msg_offset, msg_key, ts, value FROM messages "
+    "WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'ARRAY' ELSE false END), "
+    "n AS (SELECT *, unnest(range(json_array_length(value)::BIGINT))::INT AS element_no FROM a), "
+    f"e AS (SELECT * REPLACE ({_ELEMENT} AS value) FROM n) "
+    "SELECT topic, kafka_partition, msg_offset, element_no, msg_key, ts, "
+    + ", ".join(f"{q.json_measurement('value', f)} AS {f}" for f in q.FEATURES)
+    + f", {q.json_label('value')} AS flower FROM e WHERE json_type(value) = 'OBJECT'"
+)
+
 OFFSET_GAPS_SQL = q.utc_tables(
     "WITH d AS (SELECT DISTINCT topic, kafka_partition, msg_offset FROM messages), "
     "l AS (SELECT *, lag(msg_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY msg_offset) AS prev FROM d) "

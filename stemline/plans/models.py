@@ -42,9 +42,10 @@ from stemline.operators.classifiers import (
 from stemline.operators.features import assembler, category_indexer, decoder
 from stemline.operators.metrics import confusion, evaluate, grouped_accuracy, precision_recall
 from stemline.operators.naive_bayes import models_from_stats, predict_with, sufficient_stats
+from stemline.operators.serving import serve_model
 from stemline.operators.stump import best_stump
 from stemline.plans import sql_fragments as q
-from stemline.plans.landed import observations, usable_rows
+from stemline.plans.landed import dedupe_landed_observations, observations, usable_rows
 from stemline.sources.tables import shared_copy
 from stemline.workspace import list_dir, run_folder
 
@@ -246,6 +247,42 @@ def train_and_save_classifier(spark: SparkSession, tables_dir: str, name: str =
         train.unpersist()
 
 
+def promote_retrained_classifier(spark: SparkSession, tables_dir: str, name: str = DEFAULT_CLASSIFIER,
+                                 root: str | None = None, current_age: int = 7, retrained_age: int = 2) -> DataFrame:
+    """Retrain on newer readings, and let the new model serve only if it labels the latest ones better.
+
+    The current model knows the readings landed up to ``current_age`` days before the newest one, the retrained model
+    those up to ``retrained_age`` days before it. Both label the later ones. If the job fails on the way, the current
+    model goes on serving (``operators.serving.serving_model``).
+    """
+    check_classifier(name)
+    root = root or run_folder(spark, "models")
+    landed = F.unix_micros("landed_at")
+    readings = shared_copy(usable_rows(dedupe_landed_observations(spark, tables_dir)).select(landed.alias("landed"), *SLOT_ORDER, LABEL))
+    newest = readings.agg(F.max("landed")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], PROMOTION)
+
+    def until(days: int) -> int:
+        return newest - days * 86_400_000_000
+
+    latest, found, best = readings.where(F.col("landed") > until(retrained_age)), [], None
+    for version, age in (("current", current_age), ("retrained", retrained_age)):
+        known = readings.where(F.col("landed") <= until(age))
+        n = known.count()
+        if n:
+            model = fit_pipeline(known, name)
+            m = evaluate(predict(model, latest)).first()
+            found.append((version, n, m["n_rows"], m["accuracy"]))
+            if best is None or m["accuracy"] > best[1]:
+                serve_model(spark, model, root, name)
+                best = (version, m["accuracy"])
+    return spark.createDataFrame([(*row, row[0] == best[0]) for row in found], PROMOTION)
+
+
+PROMOTION = "model string, n_train bigint, n_rows bigint, accuracy double, serving boolean"
+
+
 def decision_tree_structure(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Nodes of the default decision tree trained on every usable landed row.
 

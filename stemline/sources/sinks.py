@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from stemline.workspace import list_dir, path_exists, read_marker, total_bytes, write_marker
 
@@ -43,6 +44,17 @@ def append_parquet(df: DataFrame, path: str, checkpoint: str | None = None, trig
     return None
 
 
+def append_new(df: DataFrame, path: str, keys: list[str]) -> None:
+    """Append the rows whose key a Parquet folder does not hold yet, so that a repeated run adds nothing.
+
+    Rows are told apart by the folder's content alone; of those in ``df`` no key may occur twice.
+    """
+    spark = df.sparkSession
+    if path_exists(spark, path):
+        df = df.join(spark.read.schema(df.schema).parquet(path).select(*keys), keys, "left_anti").select(*df.columns)
+    df.write.mode("append").parquet(path)
+
+
 def check_output_owner(spark, path: str, checkpoint: str) -> None:
     """Refuse to start a new checkpoint on an output folder that already holds batches.
 
@@ -137,20 +149,31 @@ def write_outcomes(df: DataFrame, path: str, outcome_col: str = "outcome") -> No
 
 
 def publish_messages(df: DataFrame, key: str = "msg_key", value: str = "value", format: str = "kafka",
-                     topic: str | None = None, path: str | None = None, **options) -> None:
-    """Publish keyed messages: each row's ``key`` column is the message key.
+                     topic: str | None = None, path: str | None = None, checkpoint: str | None = None,
+                     trigger: dict | None = None, **options) -> StreamingQuery | None:
+    """Publish keyed messages, from a table or a stream: each row's ``key`` column is the message key.
 
     With ``format="kafka"`` the rows go to ``topic`` (Kafka spreads them over
     partitions by key). Any other format writes the key/value rows as files
     under ``path`` (a topic folder), for offline replays.
+
+    A stream needs ``checkpoint``, and its query is returned. A restart goes on after the last finished micro-batch;
+    Kafka may then hold the messages of an unfinished one twice, a topic folder holds them once.
     """
     rows = df.withColumnsRenamed({key: "key", value: "value"}) if key != "key" or value != "value" else df
-    if format == "kafka":
-        if topic is None:
-            raise ValueError("publishing to Kafka needs a topic")
-        rows.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value").write.format("kafka") \
-            .option("topic", topic).options(**options).save()
-        return
-    if path is None:
+    if format == "kafka" and topic is None:
+        raise ValueError("publishing to Kafka needs a topic")
+    if format != "kafka" and path is None:
         raise ValueError("publishing to files needs a path")
+    if format == "kafka":
+        rows = rows.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")
+        options["topic"] = topic
+    if df.isStreaming:
+        if checkpoint is None:
+            raise ValueError("publishing a stream needs a checkpoint location")
+        if path is not None:
+            check_output_owner(df.sparkSession, path, checkpoint)
+        return (rows.writeStream.format(format).options(**options).option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"availableNow": True})).start(path))
     rows.write.mode("append").format(format).options(**options).save(path)
+    return None

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stemline.workspace import run_folder, total_bytes
+from stemline.workspace import is_dir, run_folder, total_bytes
 
 # A side of a join is broadcast up to this size on disk; compressed, it is several times smaller than in memory.
 BROADCAST_BYTES = 8 << 20
@@ -25,6 +25,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def stream_table(spark: SparkSession, tables_dir: str, name: str, **options) -> DataFrame:
+    """Read one named Parquet table as a stream of its files; a table in one file is picked out of its folder."""
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema).options(**options)
+    return reader.parquet(path) if is_dir(spark, path) else reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+
+
 def shared_copy(df: DataFrame) -> DataFrame:
     """Compute a frame once, as a Parquet table in the session's shared work folder, and read it from there.
 

@@ -82,6 +82,25 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def publish_text(spark: SparkSession, folder: str, prefix: str, number: int, text: str) -> None:
+    """Write a small text as number ``number`` of a series; readers see it whole or not at all.
+
+    Two writers cannot publish the same number: the second one fails.
+    """
+    draft, name = f"{folder}/draft-{uuid.uuid4().hex}", f"{folder}/{prefix}{number:012d}"
+    write_marker(spark, draft, text)
+    fs, path = _fs_and_path(spark, draft)
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    if fs.exists(target) or not fs.rename(path, target):
+        raise FileExistsError(f"{name} was published by another job")
+
+
+def newest_text(spark: SparkSession, folder: str, prefix: str) -> tuple[int, str] | None:
+    """Number and text of the newest text of a series; None if there is none."""
+    name = max((name for name, _, _ in list_dir(spark, folder) if name.startswith(prefix)), default=None)
+    return None if name is None else (int(name.removeprefix(prefix)), read_marker(spark, f"{folder}/{name}"))
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created (recursively)."""
     fs, hpath = _fs_and_path(spark, path)

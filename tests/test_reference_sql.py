@@ -28,6 +28,8 @@ CASES = {
 
 
 CASES.update({
+    "build_clean_training_table": (landed.build_clean_training_table, landed.BUILD_CLEAN_TRAINING_TABLE_SQL),
+    "recover_batched_readings": (messages.recover_batched_readings, messages.RECOVER_BATCHED_READINGS_SQL),
     "message_payloads": (messages.message_payloads, messages.MESSAGE_PAYLOADS_SQL),
     "message_row_ids": (messages.message_row_ids, messages.MESSAGE_ROW_IDS_SQL),
     "dedupe_replayed_messages": (messages.dedupe_replayed_messages, messages.DEDUPE_REPLAYED_MESSAGES_SQL),

@@ -32,8 +32,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below one half; the classifier learns from all labelled ones."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
     model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
-    scored = docs.select(*docs.columns, toxicity_score(F.col("text"), model).alias("_score"))
-    return scored.where("_score < 0.5").select(*docs.columns)
+    return docs.where(toxicity_score(F.col("text"), model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

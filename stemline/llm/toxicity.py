@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stemline.sources.tables import shared_copy
+
 WORDS = re.compile(r"[^\W\d_]+")
 SENTENCES = re.compile(r"[^.!?\n]+")
 
@@ -57,51 +59,65 @@ def _distinct_words(text: Column) -> Column:
 
 
 def _identity_sentences(text: Column) -> Column:
-    """Word lists of the sentences that name a group."""
+    """The identity terms of each sentence that names a group."""
 
     @F.arrow_udf("array<array<string>>")
     def sentences(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
-            lists = (WORDS.findall(s) for s in SENTENCES.findall((text.as_py() or "").lower()))
-            out.append([sorted(set(words)) for words in lists if not SWAPS.keys().isdisjoint(words)])
+            found = (SWAPS.keys() & WORDS.findall(s) for s in SENTENCES.findall((text.as_py() or "").lower()))
+            out.append([sorted(terms) for terms in found if terms])
         return pa.array(out, pa.list_(pa.list_(pa.string())))
 
     return sentences(text)
 
 
-def _evidence(hits: np.ndarray, rows: np.ndarray, label_rows: int, all_rows: int) -> np.ndarray:
+def _places(text: Column, column: dict[str, int]) -> Column:
+    """The columns of the known words in a text."""
+
+    @F.arrow_udf("array<int>")
+    def places(texts: pa.Array) -> pa.Array:
+        found = (column.keys() & WORDS.findall((t.as_py() or "").lower()) for t in texts)
+        return pa.array([sorted(column[w] for w in words) for words in found], pa.list_(pa.int32()))
+
+    return places(text)
+
+
+def _evidence(hits: Column, rows: Column, label_rows: int, all_rows: int) -> Column:
     """Likelihood ratio statistic of word presence against the label: hits of rows with the word carry the label."""
     def term(seen, expected):
-        return np.where(seen > 0, seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9)), 0)
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
-    share = label_rows / max(all_rows, 1)
+    share = label_rows / all_rows
     absent, absent_hits = all_rows - rows, label_rows - hits
     return 2 * (term(hits, rows * share) + term(rows - hits, rows * (1 - share))
                 + term(absent_hits, absent * share) + term(absent - absent_hits, absent * (1 - share)))
 
 
-def _swap_differences(sentences: list[list[str]], column: dict[str, int]) -> np.ndarray:
-    """Feature changes when a sentence's identity terms are replaced, as a matrix of summed squares."""
+def _swap_differences(sentences: list[tuple[list[str], int]], column: dict[str, int]) -> np.ndarray:
+    """Feature changes when a sentence's identity terms are replaced, as a matrix of summed squares.
+
+    Takes the identity terms of sentences, and how many sentences have just these.
+    """
     total = np.zeros((len(column), len(column)))
-    for words in sentences:
-        for term in (w for w in words if w in SWAPS):
+    for words, n in sentences:
+        for term in words:
             for other in (o for o in SWAPS[term] if o not in words):
                 change = np.zeros(len(column))
                 change[[column[w] for w in (term,) if w in column]] = 1
                 change[[column[w] for w in (other,) if w in column]] = -1
                 used = np.flatnonzero(change)
-                total[np.ix_(used, used)] += np.outer(change[used], change[used])
+                total[np.ix_(used, used)] += n * np.outer(change[used], change[used])
     return total
 
 
 def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", max_rows: int = 20_000,
-                 max_words: int = 400, swap_penalty: float = 10.0, shrinkage: float = 0.1,
-                 min_evidence: float = 24.0) -> ToxicityModel:
+                 swap_penalty: float = 10.0, shrinkage: float = 0.1, min_evidence: float = 24.0) -> ToxicityModel:
     """Train on at most about ``max_rows`` labelled rows, chosen by a hash of their text.
 
-    Rows without a text or label are left out and equal texts count once. ``max_words`` bounds the model, whose
-    words need a likelihood ratio statistic of ``min_evidence`` (24: one in a million by chance).
+    Rows without a text or label are left out and equal texts count once. A word enters the model with a likelihood
+    ratio statistic of ``min_evidence`` (24: one in a million by chance). Spark finds these words, so the driver
+    receives no others, however long the texts are.
     ``swap_penalty`` weighs a squared score change under a swap of identity terms against one row's loss.
     Without rows of both labels, every text gets the same score, below 0.5 unless most rows are toxic.
     """
@@ -110,35 +126,26 @@ def fit_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "
     n = rows.count()
     if n > max_rows:  # hashes are spread evenly over all 64-bit integers
         rows = rows.where(F.col("place") < int(-2**63 + 2**64 * max_rows / n))
-    table = (rows.select("label", "place", _distinct_words(F.col("text")).alias("words"),
-                         _identity_sentences(F.col("text")).alias("sentences")).toArrow()
-             .combine_chunks().sort_by([("place", "ascending"), ("label", "ascending")]))
-    place = table["place"].to_numpy()
-    table = table.filter(pa.array(np.diff(place, prepend=place[:1] - 1) != 0))
-    label = table["label"].to_numpy().astype(float)
-    bias = float(np.log((label.sum() + 1) / (len(label) - label.sum() + 2)))
-    if not 0 < label.sum() < len(label):
+    sample = shared_copy(rows.groupBy("place").agg(F.min(F.struct("label", "text")).alias("r")).select("place", "r.*"))
+    size = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("toxic")).first()
+    bias = float(np.log((size.toxic + 1) / (size.n - size.toxic + 2)))
+    if not 0 < size.toxic < size.n:
         return ToxicityModel({}, bias)
 
-    words = table["words"].combine_chunks()
-    coded = words.flatten().dictionary_encode()
-    row = np.repeat(np.arange(len(label)), np.diff(words.offsets.to_numpy()))
-    code, names = coded.indices.to_numpy(), coded.dictionary.to_pylist()
-    seen = np.bincount(code, minlength=len(names))
-    evidence = _evidence(np.bincount(code, label[row], len(names)), seen, label.sum(), len(label))
-    best = [k for k in np.argsort(-evidence, kind="stable")[:max_words].tolist() if evidence[k] >= min_evidence]
-    chosen = sorted({*best, *(k for k, w in enumerate(names) if w in SWAPS)})
-    column = {names[k]: c for c, k in enumerate(chosen)}
-
-    place_of = np.full(len(names), -1)
-    place_of[chosen] = np.arange(len(chosen))
-    x = np.zeros((len(label), len(chosen) + 1), np.float32)
-    known = place_of[code] >= 0
-    x[row[known], place_of[code[known]]] = 1
+    words = (sample.select("label", F.explode(_distinct_words(F.col("text"))).alias("word"))
+             .groupBy("word").agg(F.count("*").alias("rows"), F.sum("label").alias("hits")))
+    telling = _evidence(F.col("hits"), F.col("rows"), size.toxic, size.n) >= min_evidence
+    chosen = words.where(telling | F.col("word").isin(list(SWAPS))).select("word").collect()
+    column = {word: k for k, word in enumerate(sorted(r.word for r in chosen))}
+    sentences = (sample.select(F.explode(_identity_sentences(F.col("text"))).alias("terms")).groupBy("terms").count().collect())
+
+    table = sample.select("place", "label", _places(F.col("text"), column).alias("words")).toArrow().combine_chunks().sort_by("place")
+    label, found = table["label"].to_numpy().astype(float), table["words"].combine_chunks()
+    x = np.zeros((len(label), len(column) + 1), np.float32)
+    x[np.repeat(np.arange(len(label)), np.diff(found.offsets.to_numpy())), found.flatten().to_numpy()] = 1
     x[:, -1] = 1
-    penalty = np.diag([shrinkage] * len(chosen) + [1e-6])
-    sentences = [s for found in table["sentences"].to_pylist() for s in found]
-    penalty[:-1, :-1] += swap_penalty * _swap_differences(sentences, column)
+    penalty = np.diag([shrinkage] * len(column) + [1e-6])
+    penalty[:-1, :-1] += swap_penalty * _swap_differences([(r["terms"], r["count"]) for r in sentences], column)
     return _newton(x, label, penalty, bias, column)
 
 
@@ -152,7 +159,11 @@ def _newton(x: np.ndarray, label: np.ndarray, penalty: np.ndarray, bias: float,
 
     for _ in range(50):
         p = 1 / (1 + np.exp(-(x @ w)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + penalty, x.T @ (p - label) + penalty @ w)
+        curve = penalty.copy()
+        for at in range(0, len(x), 1000):
+            some = x[at:at + 1000]
+            curve += (some.T * (p * (1 - p))[at:at + 1000]) @ some
+        step = np.linalg.solve(curve, x.T @ (p - label) + penalty @ w)
         size = 1.0
         while size > 1e-4 and loss(w - size * step) > loss(w):
             size /= 2

@@ -23,6 +23,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,11 +31,14 @@ from pyspark.sql import functions as F
 # How this family of vocabularies cuts a text into pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded pieces kept from batch to batch; beyond it, the store is emptied and refilled.
-MAX_KEPT_PIECES = 200_000
+# Text encoded at once; a longer text is encoded by itself.
+SLICE_BYTES = 8 << 20
 
-# Pieces merged together; their symbols and index take about 1 KB each.
-PIECES_AT_ONCE = 200_000
+# Bytes of encoded pieces kept from slice to slice; beyond it, the store is emptied and refilled.
+MAX_KEPT_BYTES = 4 << 20
+
+# Bytes of pieces merged together; their symbols and index take about 100 times as much.
+BYTES_AT_ONCE = 1 << 20
 
 
 def _byte_signs() -> dict[str, int]:
@@ -153,16 +157,40 @@ class _Numbers(dict):
         return n
 
 
+def _slices(batch: pa.Array) -> Iterator[pa.Array]:
+    """Consecutive texts of a batch with at most about SLICE_BYTES."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    first = 0
+    while first < len(ends):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES, "right")))
+        yield batch.slice(first, last - first)
+        first = last
+
+
+def _groups(pieces: Iterator[str | tuple]) -> Iterator[list[str | tuple]]:
+    """Pieces in groups of about BYTES_AT_ONCE."""
+    group, size = [], 0
+    for piece in pieces:
+        group.append(piece)
+        size += len(piece) + 1
+        if size >= BYTES_AT_ONCE:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.Array]:
-    """Token ids of each text of each batch; none for null and empty texts."""
+    """Token ids of each text, in slices of the batches; none for null and empty texts."""
     find = regex.compile(PIECES).findall
     special = regex.compile("(" + "|".join(map(regex.escape, sorted(vocabulary.special, key=len, reverse=True))) + ")")
     numbers, ids, sizes = _Numbers(), np.array([], np.int32), np.array([], np.int64)
-    for batch in batches:
-        if len(numbers) > MAX_KEPT_PIECES:
-            numbers, ids, sizes = _Numbers(), np.array([], np.int32), np.array([], np.int64)
+    kept = 0
+    for part in (part for batch in batches for part in _slices(batch)):
+        if kept > MAX_KEPT_BYTES:
+            numbers, ids, sizes, kept = _Numbers(), np.array([], np.int32), np.array([], np.int64), 0
         texts = []
-        for text in batch:
+        for text in part:
             text, pieces = text.as_py() or "", []
             if vocabulary.special and special.search(text):
                 for k, part in enumerate(special.split(text)):
@@ -170,9 +198,11 @@ def encode_batches(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Itera
             else:
                 pieces = find(text)
             texts.append(np.fromiter(map(numbers.__getitem__, pieces), np.int32, len(pieces)))
-        while len(sizes) < len(numbers):
-            new = list(islice(numbers, len(sizes), len(sizes) + PIECES_AT_ONCE))
-            ids, sizes = map(np.concatenate, zip((ids, sizes), encode_pieces(new, vocabulary)))
+        new = [(ids, sizes)]
+        for group in _groups(islice(numbers, len(sizes), None)):
+            new.append(encode_pieces(group, vocabulary))
+            kept += sum(map(len, group))
+        ids, sizes = map(np.concatenate, zip(*new))
         starts = np.cumsum(sizes) - sizes
         out = [_gather(ids, starts[text], sizes[text]) for text in texts]
         offsets = np.cumsum([0, *map(len, out)]).astype(np.int32)

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 FEATURES = 1 << 13
+SMALL_WORDS = {"as", "is", "or", "of", "any", "kind"}
 WINDOW, STEP = 8, 4  # terms
 
 # Sentences end here. Names and years often run into the short notice without a sign between them.
@@ -41,7 +42,7 @@ TEMPLATES = {
         "distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
         "This project is released under the Apache 2.0 license."),
     "mit": (
-        "Released under the MIT License.",
+        "Released under the MIT License.", "MIT License", "MIT licensed",
         "This project is licensed under the terms of the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the Software), to deal in the Software without restriction, including without limitation "
@@ -51,7 +52,7 @@ TEMPLATES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
         "option) any later version.",
-        "Released under the GNU GPL v2 or later."),
+        "Released under the GNU GPL v2 or later.", "GPLv3", "GPLv2"),
     "lgpl": (
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
         "General Public License as published by the Free Software Foundation; either version 2.1 of the License",
@@ -66,14 +67,14 @@ TEMPLATES = {
         "the following conditions are met: Redistributions of source code must retain the above copyright notice, this "
         "list of conditions and the following disclaimer.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Released under the 3-clause BSD License."),
+        "Released under the 3-clause BSD License.", "BSD 2-Clause License", "BSD 3-Clause License"),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
         "Licensed under the Mozilla Public License 2.0."),
     "cc-by": (
         "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-        "Licensed under CC BY 4.0.",
+        "Licensed under CC BY 4.0.", "CC BY 4.0",
         "Text is available under the Creative Commons Attribution-ShareAlike License.",
         "Licensed under CC BY-SA 4.0."),
     "cc-by-nc": (
@@ -118,9 +119,25 @@ def _stretches(paragraph: Column, terms: Column) -> Column:
 
 
 def _telling_words() -> Column:
-    """Template words that are more than the small words of any text: long ones, acronyms and versions."""
-    words = (w for texts in TEMPLATES.values() for text in texts for w in re.findall(r"\w+(?:\.\d+)?", text))
-    return F.array(*map(F.lit, sorted({w.lower() for w in words if len(w) > 4 or w.isupper() and len(w) > 1 or w[-1].isdigit()})))
+    """Template words that are more than the small words of any text: long ones, acronyms and versions.
+
+    Capitals alone make no acronym: a word that templates also write small, such as "AS IS", is none.
+    """
+    words = {w for texts in TEMPLATES.values() for text in texts for w in re.findall(r"\w+(?:\.\d+)?", text)}
+    return F.array(*map(F.lit, sorted({w.lower() for w in words if len(w) > 4 or w[-1].isdigit() and len(w) > 1
+                                       or w.isupper() and len(w) > 1 and w.lower() not in words | SMALL_WORDS})))
+
+
+def _cues() -> Column:
+    """Words of which every template has one: its long ones, else its acronyms and versions.
+
+    Short words such as "MIT" are also words of other languages, so they do not single out a paragraph.
+    """
+    cues = set()
+    for text in (text for texts in TEMPLATES.values() for text in texts):
+        words = re.findall(r"\w+(?:\.\d+)?", text)
+        cues |= {w for w in words if len(w) > 4} or {w for w in words if w.lower() not in SMALL_WORDS | {"by"}}
+    return F.array(*map(F.lit, sorted({w.lower() for w in cues})))
 
 
 def _with_features(df: DataFrame) -> DataFrame:
@@ -206,7 +223,7 @@ def find_licences(docs: DataFrame, classifier: LicenceClassifier, least_share: f
                  .groupBy("family").agg(F.collect_set("run").alias("template")))
     known_runs = F.array(*map(F.lit, sorted({run for row in templates.collect() for run in row.template})))
     # A stretch with too few runs of all templates together has too few of any, so its class is not asked for.
-    lines = (_paragraphs(docs, id_col, text_col).where(F.arrays_overlap("terms", telling))
+    lines = (_paragraphs(docs, id_col, text_col).where(F.arrays_overlap("terms", _cues()))
              .where(F.arrays_overlap(_runs(F.col("terms")), known_runs)).withColumn("line", F.monotonically_increasing_id()))
     possible = (lines.select("line", "id", "place", F.explode(_stretches(F.col("paragraph"), F.col("terms"))).alias("terms"))
                 .withColumn("runs", _runs(F.col("terms")))

@@ -41,5 +41,11 @@ def test_notices_among_other_text(spark, docs):
     assert found == {k: family for k, (_, family) in enumerate(texts) if family}
 
 
+def test_short_names(spark, docs):
+    texts = {"MIT License": "mit", "BSD 2-Clause license": "bsd", "GPLv3": "gpl", "CC-BY 4.0": "cc-by", "MIT licensed": "mit"}
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.family for r in find_licences(rows, fit_licences(docs)).collect()} == dict(enumerate(texts.values()))
+
+
 def test_empty_table(docs):
     assert find_licences(docs.limit(0), fit_licences(docs.limit(0))).count() == 0

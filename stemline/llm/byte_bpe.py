@@ -32,11 +32,14 @@ from pyspark.sql import functions as F
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Text encoded at once; a longer text is encoded by itself.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 # Bytes of encoded pieces kept from slice to slice; beyond it, the store is emptied and refilled.
 MAX_KEPT_BYTES = 4 << 20
 
+# Texts decoded at once.
+ROWS_AT_ONCE = 1000
+
 # Bytes of pieces merged together; their symbols and index take about 100 times as much.
 BYTES_AT_ONCE = 1 << 20
 
@@ -239,9 +242,9 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
         token_bytes = np.frombuffer(b"".join(vocabulary.tokens), np.uint8)
         sizes = np.fromiter(map(len, vocabulary.tokens), np.int64, len(vocabulary.tokens))
         starts = np.cumsum(sizes) - sizes
-        for batch in batches:
+        for part in (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE)):
             out = []
-            for x in batch:
+            for x in part:
                 found = x.values.to_numpy() if x.is_valid else np.array([], np.int32)
                 out.append(_gather(token_bytes, starts[found], sizes[found]).tobytes().decode(errors="replace"))
             yield pa.array(out, pa.string())

@@ -32,10 +32,10 @@ from pyspark.sql import functions as F
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Text encoded at once; a longer text is encoded by itself.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 6 << 20
 
 # Bytes of encoded pieces kept from slice to slice; beyond it, the store is emptied and refilled.
-MAX_KEPT_BYTES = 4 << 20
+MAX_KEPT_BYTES = 8 << 20
 
 # Texts decoded at once.
 ROWS_AT_ONCE = 1000

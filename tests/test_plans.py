@@ -30,10 +30,19 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "station" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_upsert_is_one_shuffle(spark, sf001):
+def test_upsert_leaves_the_table_in_place(spark, sf001):
+    """The feed is reduced beforehand; neither side is shuffled or sorted when it replaces the table's rows."""
     from stemline.operators.keyed import upsert
 
     plan = _plan(upsert(keyed.specimens(spark, sf001), keyed.specimen_updates(spark, sf001)))
+    assert "Exchange hashpartitioning" not in plan and "Sort" not in plan
+    assert "BroadcastHashJoin" in plan
+
+
+def test_latest_update_per_key_is_combined_before_the_shuffle(spark, sf001):
+    from stemline.operators.keyed import latest_per_key
+
+    plan = _plan(latest_per_key(keyed.specimen_updates(spark, sf001)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "partial_max_by" in plan
 

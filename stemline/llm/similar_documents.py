@@ -1,33 +1,29 @@
 """Exact Jaccard join of documents on word shingles, by an inverted index that skips what set relations decide.
 
 Each document is the set of its distinct shingles (five words in a row). Two
-documents are linked if their sets have a Jaccard similarity of 0.8 or more. The
-join first finds every link that matters for the groups of linked documents:
+documents are linked if their sets have a Jaccard similarity of 0.8 or more.
 
 * **Equal sets share their answers.** They are one entry of the index.
 * **Index.** Every shingle has a place in one global order (by hash). A set lists
   itself under its first quarter of shingles. Linked sets then share more than a
   twentieth of their shingles there. Shingles of a single set are dropped.
-* **Answers from similar sets.** Each list first proposes a few sets, its pivots,
-  to all others. Verified links join sets to groups, and what a group's answer
-  already covers is skipped from then on: a list whose sets all belong to one
-  group needs no further work, so thousands of near copies cost a few comparisons
-  each instead of one per pair.
-* **Block skipping.** The remaining lists are cut into blocks by set size. A set
-  meets its own block and the next one only, and within them only sets in which
-  the shared shingle has a position that still allows enough overlap.
-* **Frequent shingles** (in many groups) propose no pairs, unless sets consist of
+* **Answers from similar sets.** Each list names a few of its sets as pivots. Sets
+  that share a third of their listed shingles with a pivot form a cluster with it.
+  In a cluster, one set is compared with all others; what any two others share
+  follows from that answer, corrected by the shingles in which both differ from the
+  first. Near copies differ in few shingles, so this costs little per pair, and it
+  is exact. Thousands of copies with many edits never become rows of pairs. Large
+  clusters are cut into parts, and every two parts meet in a task of their own.
+* **Block skipping.** Sets of different clusters meet in the lists. A list whose
+  sets all belong to one cluster is skipped; the others are cut into blocks by set
+  size. A set meets its own block and the next one only, and within them only sets
+  in which the shared shingle has a position that still allows enough overlap.
+* **Frequent shingles** (in many clusters) propose no pairs, unless sets consist of
   them almost wholly. Sets with many of them are listed under all their shingles
   instead of a quarter, so that they meet their partners under a rarer one.
 
-Proposed pairs are counted over the index first; those that can still be linked
+Pairs from the lists are counted over the index first; those that can still be linked
 are compared in full on their texts.
-
-All links of a set lie in its group, so the groups then give every document's number
-of links. One set of a group is compared with all others; what any two others share
-follows from that answer, corrected by the shingles in which both differ from the
-first. Near copies differ in few shingles, so this costs little per pair, and it is
-exact. Large groups are cut into parts, and every two parts meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -44,10 +40,9 @@ from stemline.sources.tables import shared_copy, small_side
 from stemline.llm.words import Block, mix, word_blocks
 
 WORDS = 5
-PIVOT_ROUNDS = 2
-PIVOTS = 6  # of each list and round
-FREQUENT = 64  # groups in which a shingle occurs
-PART = 1 << 18  # shingles in a part of a large group; a set counts as SET_COST more
+PIVOTS = 6  # of each list
+FREQUENT = 64  # clusters in which a shingle occurs
+PART = 1 << 18  # shingles compared in one task, or in a part of a large cluster; a set counts as SET_COST more
 SET_COST = 250
 CELLS = 1 << 22  # of a table of sets and shingles held at once
 
@@ -168,38 +163,59 @@ def _shared_counts(row: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, some:
     return shared
 
 
-def _count_in_parts(met: pa.Table) -> pa.Table:
-    """For two parts of a group, or one with itself: the copies of all sets that each set is linked with there."""
-    met = met.take(np.unique(met["id"].to_numpy(), return_index=True)[1])
-    a, b, part, copies = (met[c].to_numpy() for c in ("a", "b", "part", "copies"))
-    some, others = np.flatnonzero(part == a), np.flatnonzero(part == b)
+def _smallest_reached(near: np.ndarray, some: np.ndarray, others: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For every set, the smallest id that links lead to; ``near`` tells which of some are linked with which of the others."""
+    reached = ids.copy()
+    a, b = np.nonzero(near)
+    a, b = some[a], others[b]
+    while len(a):
+        before = reached.copy()
+        np.minimum.at(reached, a, reached[b])
+        np.minimum.at(reached, b, reached[a])
+        if (reached == before).all():
+            break
+    return reached
+
+
+def _compare_clusters(met: pa.Table) -> pa.Table:
+    """All sets of some clusters, or two parts of a large one, compared with each other.
+
+    For each set: the number of documents with another set that it is linked with here, and the smallest id it reaches.
+    """
+    met = met.take(np.unique(met["id"].to_numpy(), return_index=True)[1]).sort_by("cluster")
+    cluster, ids, a, b, part, copies = (met[c].to_numpy() for c in ("cluster", "id", "a", "b", "part", "copies"))
     row, hashes, sizes = _shingles_of(met["text"].combine_chunks())
-    shared = _shared_counts(row, hashes, sizes, some, others)
-    near = 100 * shared >= 80 * (sizes[some, None] + sizes[None, others] - shared)
-    links = np.zeros(len(met), np.int64)
-    if a[0] == b[0]:
-        np.fill_diagonal(near, False)
-    else:
-        links[others] = copies[some] @ near
-    links[some] = near @ copies[others]
-    return pa.table({"id": met["id"], "links": links})
-
-
-def _link_counts(own: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """(id, links) for the sets of all groups: how many documents with another set are linked with each."""
-    members = shared_copy(own.join(groups, "id").select("id", "n", "copies", F.col("component").alias("group")))
-    totals = small_side(members.groupBy("group").agg(
-        F.count("*").alias("sets"), F.sum("copies").alias("documents"),
-        F.ceil(F.sum(F.col("n") + SET_COST) / PART).cast("int").alias("parts")))
-    members = members.join(totals, "group")
-    pairs = members.where("sets = 2").select("id", (F.col("documents") - F.col("copies")).alias("links"))
-    cut = small_side(members.where("sets > 2").select(
-        "id", "group", "copies", "parts", F.expr("cast(pmod(xxhash64(id), parts) as int)").alias("part")))
+    links, reached = np.zeros(len(met), np.int64), ids.copy()
+    bounds = np.append(np.flatnonzero(np.append(True, cluster[1:] != cluster[:-1])), len(met))
+    ends = np.searchsorted(row, bounds)
+    for first, last, start, end in zip(bounds, bounds[1:], ends, ends[1:]):
+        here = slice(first, last)
+        some, others = np.flatnonzero(part[here] == a[first]), np.flatnonzero(part[here] == b[first])
+        size, own = sizes[here], copies[here]
+        shared = _shared_counts(row[start:end] - first, hashes[start:end], size, some, others)
+        near = 100 * shared >= 80 * (size[some, None] + size[None, others] - shared)
+        if a[first] == b[first]:
+            np.fill_diagonal(near, False)
+        else:
+            links[first + others] = own[some] @ near
+        links[first + some] = near @ own[others]
+        reached[here] = _smallest_reached(near, some, others, ids[here])
+    return pa.table({"id": ids, "links": links, "reached": reached})
+
+
+def _links_in_clusters(own: DataFrame, clusters: DataFrame, texts: DataFrame) -> DataFrame:
+    """(id, links, reached) for the sets of all clusters, as in ``_compare_clusters``; large clusters give several rows."""
+    members = own.join(clusters, "id")
+    cost = F.sum(F.col("n") + SET_COST)
+    totals = small_side(members.groupBy("cluster").agg(F.ceil(cost / PART).cast("int").alias("parts")))
+    tasks = members.agg(F.coalesce(F.ceil(cost / PART), F.lit(1))).first()[0]
+    cut = small_side(members.join(totals, "cluster").select(
+        "id", "cluster", "copies", "parts", F.expr("cast(pmod(xxhash64(id), parts) as int)").alias("part"),
+        F.expr(f"if(parts = 1, pmod(xxhash64(cluster), {tasks}), cluster)").alias("task")))
     met = (texts.join(cut, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-           .select("group", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"),
-                   "id", "part", "copies", "text"))
-    counted = met.groupBy("group", "a", "b").applyInArrow(_count_in_parts, "id long, links long")
-    return shared_copy(pairs.union(counted.groupBy("id").agg(F.sum("links").alias("links"))))
+           .select("task", "parts", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"),
+                   "cluster", "id", "part", "copies", "text"))
+    return shared_copy(met.groupBy("task", "parts", "a", "b").applyInArrow(_compare_clusters, "id long, links long, reached long"))
 
 
 def _linked(pairs: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
@@ -224,31 +240,26 @@ def _linked(pairs: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
     return shared_copy(compared.mapInArrow(_verify, "a long, b long"))
 
 
-def _with_group(index: DataFrame, links: DataFrame | None) -> DataFrame:
-    """The index lists that still hold sets of several groups, with each set's group."""
-    if links is None:
-        grouped = index.withColumn("group", F.col("id"))
-    else:
-        groups = connected_components(links).withColumnRenamed("component", "group")
-        grouped = index.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
-    several = (grouped.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"))
-               .where("least < most").select("shingle"))
-    return grouped.join(shared_copy(several), "shingle")
+def _clusters(index: DataFrame) -> DataFrame:
+    """(id, cluster) of the sets that share a third of their listed shingles with a pivot of the lists, directly or in steps.
 
-
-def _pivot_pairs(lists: DataFrame, turn: int) -> DataFrame:
-    """Pairs of each list's pivots with its sets of other groups; other pivots in every turn.
-
-    Near copies meet the same pivot in most of their lists. Sets that only share a passage do not meet it often
-    enough, and are left to the lists' own comparison.
+    Which sets form a cluster decides only where they are compared, never whether.
     """
-    pivots = lists.groupBy("shingle").agg(F.array_distinct(F.array(*[
-        F.min(F.struct(F.xxhash64("id", F.lit(turn * PIVOTS + k)).alias("o"), "id", "group", "n")) for k in range(PIVOTS)
+    pivots = index.groupBy("shingle").agg(F.array_distinct(F.array(*[
+        F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("o"), "id", "n")) for k in range(PIVOTS)
     ])).alias("pivots"))
-    met = lists.join(shared_copy(pivots), "shingle").select("id", "group", "n", F.explode("pivots").alias("p"))
-    return (met.where("group <> p.group").where(ENOUGH.format(overlap="least(n, p.n)", x="n", y="p.n"))
-            .groupBy(F.greatest("id", "p.id").alias("a"), F.least("id", "p.id").alias("b"))
-            .agg(F.count("*").alias("lists"), F.min("n").alias("n")).where("12 * lists >= n").select("a", "b"))
+    met = index.join(shared_copy(pivots), "shingle").select("id", "n", F.explode("pivots").alias("p"))
+    near = (met.where("id <> p.id").groupBy(F.col("id").alias("a"), F.col("p.id").alias("b"))
+            .agg(F.count("*").alias("lists"), F.max(F.greatest("n", "p.n")).alias("n")).where("12 * lists >= n"))
+    return connected_components(near.select("a", "b")).withColumnRenamed("component", "cluster")
+
+
+def _open_lists(index: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The index lists that hold sets of several clusters, with each set's cluster as its group."""
+    grouped = index.join(clusters, "id", "left").withColumn("group", F.coalesce("cluster", "id")).drop("cluster")
+    several = (grouped.groupBy("shingle").agg(F.min("group").alias("least"), F.max("group").alias("most"))
+               .where("least < most").select("shingle"))
+    return grouped.join(shared_copy(several), "shingle")
 
 
 def _pairs_in_lists(lists: DataFrame, condition: str) -> DataFrame:
@@ -295,7 +306,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ``component_id`` is the smallest id of the group. Documents without words are linked with nothing. Ids are
     integers and should be unique; a repeated row gets the same answer again, and a null id a null component.
     ``n_links`` is the number of other documents linked with this one, equal ones included, and null for a null id.
-    Without ``count_links`` the column is left out, and only the links that decide the groups are looked for.
+    Without ``count_links`` the column is left out.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = shared_copy(texts.mapInArrow(_describe, "id long, set long, n long"))
@@ -308,19 +319,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     index = listed.join(shared_copy(shared), "shingle").distinct().join(own, "set").select("shingle", "id", "n", "place")
     index = shared_copy(index)
 
-    links = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        lists = _with_group(index, links)
-        pairs = _pivot_pairs(lists, turn) if turn < PIVOT_ROUNDS else _remaining_pairs(lists, texts)
-        found = _linked(pairs, index, texts)
-        links = found if links is None else links.union(found)
+    clusters = shared_copy(_clusters(index))
+    within = _links_in_clusters(own, clusters, texts)
+    across = _linked(_remaining_pairs(_open_lists(index, clusters), texts), index, texts)
+    groups = connected_components(within.select(F.col("id").alias("a"), F.col("reached").alias("b")).union(across))
 
-    groups = connected_components(links)
     named = own.join(groups, "id", "left")
     answers = [F.coalesce("component", "id").alias("group")]
     columns = [F.when(F.expr("n > 0 and id is not null"), F.col("group")).otherwise(F.col("id")).alias("component_id")]
     if count_links:
-        named = named.join(_link_counts(own, groups, texts), "id", "left")
+        copies = own.select(F.col("id").alias("b"), F.col("copies").alias("links"))
+        both = across.union(across.select("b", "a")).join(copies, "b").select("a", "links")
+        links = within.select("id", "links").union(both).groupBy("id").agg(F.sum("links").alias("links"))
+        named = named.join(links, "id", "left")
         answers.append((F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"))
         columns.append(F.expr("case when id is not null then if(n > 0, links, 0) end").alias("n_links"))
     return sets.join(named.select("set", *answers), "set", "left").select(

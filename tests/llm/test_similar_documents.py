@@ -45,11 +45,11 @@ def edited(rng, words, edits):
     return words
 
 
-@pytest.mark.parametrize("frequent,rounds,part", [(64, 3, 1 << 18), (3, 1, 700), (1, 0, 300)])
-def test_equals_all_pairs(spark, monkeypatch, frequent, rounds, part):
+@pytest.mark.parametrize("frequent,pivots,part", [(64, 6, 1 << 18), (3, 2, 700), (1, 1, 300)])
+def test_equals_all_pairs(spark, monkeypatch, frequent, pivots, part):
     """Also with bounds so low that small data takes every path."""
     monkeypatch.setattr(module, "FREQUENT", frequent)
-    monkeypatch.setattr(module, "PIVOT_ROUNDS", rounds)
+    monkeypatch.setattr(module, "PIVOTS", pivots)
     monkeypatch.setattr(module, "PART", part)
     rng = random.Random(13)
     common = [f"c{k}" for k in range(12)]  # a passage in many documents

@@ -101,14 +101,14 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All shingles of each set, with its size and their place in it."""
-    schema = pa.schema([("shingle", pa.int64()), ("id", pa.int64()), ("n", pa.int64()), ("place", pa.int32())])
+    """All shingles of each set, with its group, its size and their place in it."""
+    schema = pa.schema([("shingle", pa.int64()), ("id", pa.int64()), ("group", pa.int64()), ("n", pa.int64()), ("place", pa.int32())])
     for batch in batches:
-        ids = batch["id"].to_numpy()
+        ids, groups = batch["id"].to_numpy(), batch["group"].to_numpy()
         for block in word_blocks(batch["text"], lower=True):
             text, hashes, size, _ = _sets(block)
             place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
-            yield _batch(schema, hashes, ids[block.first + text], size[text], place.astype(np.int32))
+            yield _batch(schema, hashes, ids[block.first + text], groups[block.first + text], size[text], place.astype(np.int32))
 
 
 def _shingles_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -289,9 +289,9 @@ def _remaining_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
 
     # With a twentieth of frequent shingles or less, a set shares a rarer listed one with each of its partners. The
     # others are listed under all their shingles: they share a rare one, or consist of frequent ones almost wholly.
-    heavy = marked.where("frequent").groupBy("id", "n").count().where("25 * count > n").select("id")
-    whole = texts.join(small_side(heavy), "id", "left_semi").mapInArrow(_all_shingles, "shingle long, id long, n long, place int")
-    marked = shared_copy(with_frequency(whole.join(lists.select("id", "group").distinct(), "id")))
+    heavy = marked.where("frequent").groupBy("id", "group", "n").count().where("25 * count > n").select("id", "group")
+    whole = texts.join(small_side(heavy), "id").mapInArrow(_all_shingles, "shingle long, id long, group long, n long, place int")
+    marked = shared_copy(with_frequency(whole))
     pairs = pairs.union(_pairs_in_lists(marked.where("frequent is null"), possible))
     common = marked.where("frequent").groupBy("id", "n").count().where("5 * count >= 4 * n").select("id")
     # Here the first shared shingle is enough: nothing before it is in both sets.

@@ -17,6 +17,7 @@ from stemline.functions.payload import (
     READING,
     allow_repeated_fields,
     field,
+    is_object,
     kind_of,
     parse_reading_stages,
     row_id,
@@ -67,6 +68,25 @@ def landed_messages(df: DataFrame, schema: T.StructType = READING) -> DataFrame:
     )
 
 
+def parsed_payloads(df: DataFrame) -> DataFrame:
+    """Messages with a payload, which is added as VARIANT in ``parsed``: null unless it is exactly one JSON object."""
+    allow_repeated_fields(df.sparkSession)
+    arrays = spread(df.where(has_content("value"))).withColumn("__w", wrapped("value")).withColumn("__v", unwrapped(F.col("__w"), "value"))
+    return arrays.withColumn("parsed", F.when(is_object(F.col("__v"), "value"), F.col("__v"))).drop("__w", "__v")
+
+
+def whole_messages(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Message rows with all fields of the schema, nested ones too, in the struct ``payload``; envelope and text are kept.
+
+    The struct keeps payload fields apart from envelope columns of the same name. A value that does not fit its type
+    is null; in a string field, values other than strings are kept as JSON text.
+    """
+    payload = F.try_variant_get("parsed", "$", f"STRUCT<{schema.toDDL()}>")
+    return parsed_payloads(df).select(
+        "topic", "kafka_partition", "msg_offset", "msg_key", "ts", payload.alias("payload"), "value",
+        F.when(F.col("parsed").isNull(), F.col("value")).alias(CORRUPT))
+
+
 def readings_in_arrays(df: DataFrame, schema: T.StructType = READING) -> DataFrame:
     """The readings of messages whose payload is one JSON array: a row for every element that is an object.
 

@@ -8,13 +8,18 @@ what its sink holds at the end.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stemline.config import LABEL, PAYLOAD_FEATURES
 from stemline.functions.checks import all_usable
+from stemline.functions.text import has_content
 from stemline.operators.classifiers import load_model, predict
+from stemline.operators.inference import infer_payload_schema
 from stemline.operators.metrics import evaluate
 from stemline.operators.records import landed_messages
 from stemline.plans import sql_fragments as q
@@ -23,6 +28,7 @@ from stemline.plans.landed import observations, rows_usable_for
 from stemline.plans.models import saved_model, train_and_save
 from stemline.sources.messages import MESSAGE_COLUMNS, MESSAGE_SCHEMA, message_table_stream, parse_topics
 from stemline.sources.sinks import append_parquet
+from stemline.sources.tables import read_table
 from stemline.streaming import ingest, scoring, windows
 from stemline.streaming.batches import read_newest_batch
 from stemline.workspace import path_exists, run_folder
@@ -98,6 +104,67 @@ def ingest_messages_with_declared_schema(spark: SparkSession, tables_dir: str, s
     return landed.select("topic", "kafka_partition", "msg_offset", "msg_key", "ts", *fields.names, "value", "_corrupt_record")
 
 
+@contextmanager
+def _exact_names(spark: SparkSession) -> Iterator[None]:
+    """Tell columns apart whose names differ only in case, for as long as the block runs."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
+def ingest_messages_with_inferred_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every field that messages carry, by one schema inferred from the whole log, and report what was landed.
+
+    One row per top-level field: its type, and how many landed rows have a value there.
+    """
+    run = run_folder(spark, "landed")
+    with _exact_names(spark):
+        schema = infer_payload_schema(read_table(spark, tables_dir, "messages"))
+        counts = []
+        if schema.fields:
+            _run(ingest.ingest_whole_messages(_stream(spark, tables_dir), schema, f"{run}/data", f"{run}/checkpoint"))
+            landed = spark.read.parquet(f"{run}/data")
+            counts = landed.agg(*[F.count(F.col("payload").getField(f.name)) for f in schema]).first()
+    report = [(f.name, f.dataType.simpleString(), n) for f, n in zip(schema, counts)]
+    return spark.createDataFrame(report, "field string, spark_type string, n_landed bigint")
+
+
+def ingest_messages_to_both_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed the landed folder and the keyed table from one stream, and compare what both hold per topic partition.
+
+    ``n_missing`` and ``n_extra`` count offsets whose reading is in one of the tables only; both should be 0.
+    """
+    run = run_folder(spark, "both-tables")
+    ingest.create_keyed_table(spark, f"{run}/table")
+    _run(ingest.ingest_stream(_stream(spark, tables_dir), f"{run}/data", f"{run}/checkpoint", keyed_sink=f"{run}/table"))
+    landed = _read_back(spark, f"{run}/data", landed_messages(_no_messages(spark)))
+    keyed = ingest.read_keyed_table(spark, f"{run}/table")
+    return compare_tables(read_table(spark, tables_dir, "messages"), landed, keyed)
+
+
+def compare_tables(messages: DataFrame, landed: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Per topic partition of a message log, how many of its rows two tables hold, and how many offsets only one has."""
+    partition = ("topic", "kafka_partition")
+    place = (*partition, "msg_offset")
+    corrupt = F.col("_corrupt_record").isNotNull().cast("long")
+    held = landed.select(*place, F.lit(1).alias("landed"), corrupt.alias("corrupt"), F.lit(0).alias("keyed")).union(
+        keyed.select(*place, F.lit(0), F.lit(0), F.lit(1)))
+    offsets = held.groupBy(*place).agg(*[F.sum(c).alias(c) for c in ("landed", "corrupt", "keyed")])
+    parsed = F.col("landed") > F.col("corrupt")
+    compared = offsets.groupBy(*partition).agg(
+        *[F.sum(c).alias(f"n_{c}") for c in ("landed", "corrupt", "keyed")],
+        F.count_if(parsed & (F.col("keyed") == 0)).alias("n_missing"),
+        F.count_if(~parsed & (F.col("keyed") > 0)).alias("n_extra"))
+    counts = ("n_landed", "n_corrupt", "n_keyed", "n_missing", "n_extra")
+    read = messages.groupBy(*partition).agg(
+        F.count("*").alias("n_messages"), F.count_if(~F.coalesce(has_content("value"), F.lit(False))).alias("n_skipped"))
+    return read.join(compared, list(partition), "left").select(
+        *partition, "n_messages", "n_skipped", *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts])
+
+
 def ingest_messages_to_keyed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert every parsed message into a keyed table keyed by a hash of topic, partition and offset."""
     run = run_folder(spark, "keyed-messages")

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from stemline.config import LABEL, PAYLOAD_TO_KEYED
 from stemline.functions.payload import CORRUPT, READING
 from stemline.operators.keyed import latest_per_key
-from stemline.operators.records import landed_messages, rename_columns, with_row_id
+from stemline.operators.records import landed_messages, rename_columns, whole_messages, with_row_id
 from stemline.sources.sinks import check_output_owner
 from stemline.streaming.batches import (
     batch_table_writer,
@@ -61,6 +61,16 @@ def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict
     return for_each_batch(messages, transformed(both, lambda df: landed_messages(df, schema)), checkpoint, trigger)
 
 
+def ingest_whole_messages(messages: DataFrame, schema: StructType, path: str, checkpoint: str,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Land a message stream with every field of the schema, nested ones too, under ``payload`` (see ``whole_messages``).
+
+    Batches, checkpoint and corrupt payloads are treated as in ``ingest_stream``.
+    """
+    check_output_owner(messages.sparkSession, path, checkpoint)
+    return for_each_batch(messages, transformed(partition_writer(path), lambda df: whole_messages(df, schema)), checkpoint, trigger)
+
+
 def keyed_rows(messages: DataFrame) -> DataFrame:
     """Parsed, parseable messages in the keyed table's layout with a stable ``row_id``."""
     return keyed_layout(landed_messages(messages))

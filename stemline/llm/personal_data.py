@@ -14,7 +14,8 @@ Kinds, in the order in which spans are listed:
 * ``account``: the identifier after a cue word and ``:``, ``=`` or ``#``, or after
   a cue and a word such as ``number`` or ``no.``, where the sign may be missing.
   It has 8 characters or more and at least one digit; after ``IBAN`` it must pass
-  the IBAN check instead. Cues are found in any case.
+  the IBAN check instead. Passwords, secrets, tokens and keys hold any signs: they
+  end at white space or at the closing quote. Cues are found in any case.
 
 Matches of one kind never overlap; spans of different kinds may.
 """
@@ -35,6 +36,7 @@ ARROW_SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
 
 # Words that announce an account number or another identifier.
 CUES = ("account", "acct", "customer no", "iban", "passport", "password", "secret", "ssn", "tax id", "token", "api_key")
+SECRETS = ("password", "secret", "token", "api_key")
 
 LOCAL_CHARS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -46,6 +48,9 @@ LOGIN = re.compile(r"[^\s/?#:@]++:[^\s/?#@]++(?=@)")
 # Stands between a cue and its sign, or ends the cue.
 NUMBER = r"(?:[ \t_-]*(?i:numbers?|num|no|nr|id|code|key)|(?<=(?i: no| id)))(?![A-Za-z0-9_])\.?"
 ACCOUNT = re.compile(rf"(?:{NUMBER}[ \t]*[:=#]?|[ \t]*[:=#])[ \t]*[\"']?([A-Za-z0-9_-]{{8,}})")
+SECRET = re.compile(
+    rf"(?:{NUMBER})?[\"']?[ \t]*[:=][ \t]*"
+    r"""(?:"(?P<double>[^"\n]*)"|'(?P<single>[^'\n]*)'|(?P<bare>[^\s"']*[^\s"'.,;]))""")
 IBAN = re.compile(rf"(?:{NUMBER})?" r"[ \t]*[:=#]?[ \t]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8})")
 
 
@@ -55,7 +60,7 @@ def _anchors() -> ahocorasick.Automaton:
     for sign in ("@", "://", "+", *"0123456789"):
         found.add_word(sign, "digit" if sign.isdigit() else sign)
     for cue in CUES:
-        found.add_word(cue, "iban" if cue == "iban" else "cue")
+        found.add_word(cue, "iban" if cue == "iban" else "secret" if cue in SECRETS else "cue")
     found.make_automaton()
     return found
 
@@ -81,7 +86,7 @@ def spans_of(text: str | None) -> list[tuple[str, int, int]]:
     if not text:
         return []
     spans: dict[str, list[tuple[str, int, int]]] = {kind: [] for kind in KINDS}
-    email_end = ip_end = card_end = 0
+    email_end = ip_end = card_end = account_end = 0
     for last, anchor in _anchors().iter(_lower(text)):
         if anchor == "digit":
             if last >= ip_end:
@@ -109,6 +114,12 @@ def spans_of(text: str | None) -> list[tuple[str, int, int]]:
         elif anchor == "://":
             if m := LOGIN.match(text, last + 1):
                 spans["login"].append(("login", m.start(), m.end()))
+        elif last < account_end:
+            continue
+        elif anchor == "secret" and (m := SECRET.match(text, last + 1)):
+            account_end = m.end()
+            if len(m[m.lastgroup]) >= 8 and any(c.isdigit() for c in m[m.lastgroup]):
+                spans["account"].append(("account", *m.span(m.lastgroup)))
         elif anchor == "iban":
             if (m := IBAN.match(text, last + 1)) and _iban_ok(m[1].replace(" ", "")):
                 spans["account"].append(("account", m.start(1), m.end(1)))

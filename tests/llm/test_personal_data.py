@@ -58,8 +58,17 @@ def test_words_between_cue_and_identifier(text, value):
     assert [text[s:e] for _, s, e in spans_of(text)] == [value] * (value is not None)
 
 
-def test_long_digit_text_is_linear():
+@pytest.mark.parametrize("text,value", [  # all made up
+    ("password=Tr0ub4dor&3xyz next", "Tr0ub4dor&3xyz"), ("password: hunter2!", "hunter2!"), ("Token: ab1.cd2.ef3.", "ab1.cd2.ef3"),
+    ('{"secret": "with 1 space", "x": 2}', "with 1 space"), ("api_key = 'k#1/2+3=='", "k#1/2+3=="), ("token=a1?token=b2345", "a1?token=b2345"),
+    ("password: forgotten", None), ('token = "unclosed 1234567', None)])
+def test_secrets_are_read_to_their_end(text, value):
+    assert [text[s:e] for _, s, e in spans_of(text)] == [value] * (value is not None)
+
+
+def test_long_texts_are_linear():
     assert spans_of("7" * 300_000) == []
+    assert spans_of("token=" * 200_000) == []
 
 
 @pytest.mark.parametrize("make", [find_personal_data, mask_personal_data])

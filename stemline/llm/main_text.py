@@ -30,8 +30,8 @@ from stemline.llm.block_labeller import Items, Params, new_params, predict, trai
 from stemline.llm.words import word_blocks
 
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*>)|<[!?][^>]*>", re.I | re.S)
+    r"<!--.*?-->|<(script|style|template|noscript|textarea)\b[^>]*>.*?</\1\s*>"
+    r"|(?P<unclosed>(?:<!--|<(?:script|style|template|noscript|textarea)\b[^>]*>).*)|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*>)|<[!?][^>]*>", re.I | re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                    "strong sub sup time tt u var wbr br img".split())
@@ -77,8 +77,12 @@ def blocks_of(html: str | None) -> list[Block]:
         parts, linked, path = [], 0, None
 
     html = html or ""
-    for m in [*TAG.finditer(html), None]:
-        text = html[at:m.start() if m else len(html)]
+    # No tag ends behind the last ">". Looking for tags there would search to the end of the page for each "<".
+    last = html.rfind(">") + 1
+    comment = html.find("<!--", last)
+    end = len(html) if comment < 0 else comment
+    for m in [*TAG.finditer(html, 0, last), None]:
+        text = html[at:m.start() if m else end]
         if text:
             parts.append(text)
             if path is None and not text.isspace():
@@ -87,14 +91,14 @@ def blocks_of(html: str | None) -> list[Block]:
                 linked += len(text)
         if m is None:
             break
-        at, tag = m.end(), (m[3] or "").lower()
+        at, tag = end if m["unclosed"] else m.end(), (m[4] or "").lower()
         if not tag:
             continue
         if tag not in INLINE:
             flush()
         elif tag == "br":
             parts.append(" ")
-        if m[2]:
+        if m[3]:
             for k in range(len(stack) - 1, -1, -1):
                 if stack[k][0] == tag:
                     del stack[k:]
@@ -107,7 +111,7 @@ def blocks_of(html: str | None) -> list[Block]:
                     del stack[k:]
                 elif stack[k][0] in CONTAINERS:
                     break
-            stack.append((tag, _names(tag, m[4])))
+            stack.append((tag, _names(tag, m[5])))
     flush()
     return blocks
 

@@ -1,6 +1,7 @@
 """Main text extraction: block splitting, the network's gradients, and accuracy on made-up layouts."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -67,3 +68,16 @@ def test_held_out_pages_and_odd_rows(spark):
     odd = spark.createDataFrame([(None,), ("",), ("<p>",), ("<nav>x",)], "html string")
     assert [r[0] for r in odd.select(extract_main_text(F.col("html"), model)).collect()] == ["", "", "", ""]
     assert fit_main_text(pages.limit(0)) and pages.limit(0).select(extract_main_text(F.col("html"), model)).count() == 0
+
+
+@pytest.mark.parametrize("piece", ["a<b ", "<!a ", "<p '", '<p "', "<script "])
+def test_long_pages_of_unclosed_tags_are_linear(piece):
+    start = time.process_time()
+    assert len(blocks_of("<p>start</p>" + piece * 250_000)) == 2
+    assert time.process_time() - start < 5
+
+
+def test_text_behind_the_last_tag():
+    assert [b.text for b in blocks_of("<p>one</p>two < three <!-- four")] == ["one", "two < three"]
+    assert [b.text for b in blocks_of("<p>one</p><script>x = '<b>' + 1")] == ["one"]
+    assert [b.text for b in blocks_of("<p>one</p><!-- <b>two</b> three")] == ["one"]

@@ -19,8 +19,8 @@ documents are linked if their sets have a Jaccard similarity of 0.8 or more.
   size. A set meets its own block and the next one only, and within them only sets
   in which the shared shingle has a position that still allows enough overlap.
 * **Frequent shingles** (in many clusters) propose no pairs, unless sets consist of
-  them almost wholly. Sets with many of them are listed under all their shingles
-  instead of a quarter, so that they meet their partners under a rarer one.
+  them almost wholly. Sets with many of them are listed under more of their shingles,
+  step by step, until they are sure to meet their partners under a rarer one.
 
 Pairs from the lists are counted over the index first; those that can still be linked
 are compared in full on their texts.
@@ -28,7 +28,7 @@ are compared in full on their texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,7 @@ from stemline.llm.words import Block, mix, word_blocks
 WORDS = 5
 PIVOTS = 6  # of each list
 FREQUENT = 64  # clusters in which a shingle occurs
+LISTED = (5, 8, 20)  # twentieths of a set's shingles that are listed: at first, and while too many of them are frequent
 PART = 1 << 18  # shingles compared in one task, or in a part of a large cluster; a set counts as SET_COST more
 SET_COST = 250
 CELLS = 1 << 22  # of a table of sets and shingles held at once
@@ -100,15 +101,21 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _batch(schema, hashes[first], digest[text[first]], place[first].astype(np.int32))
 
 
-def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All shingles of each set, with its group, its size and their place in it."""
+def _further_shingles(listed: int, wanted: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Finds the shingles between two shares (in twentieths) of each set, with its group, its size and their place in it."""
     schema = pa.schema([("shingle", pa.int64()), ("id", pa.int64()), ("group", pa.int64()), ("n", pa.int64()), ("place", pa.int32())])
-    for batch in batches:
-        ids, groups = batch["id"].to_numpy(), batch["group"].to_numpy()
-        for block in word_blocks(batch["text"], lower=True):
-            text, hashes, size, _ = _sets(block)
-            place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
-            yield _batch(schema, hashes, ids[block.first + text], groups[block.first + text], size[text], place.astype(np.int32))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, groups = batch["id"].to_numpy(), batch["group"].to_numpy()
+            for block in word_blocks(batch["text"], lower=True):
+                text, hashes, size, _ = _sets(block)
+                place = np.arange(len(text)) - (np.cumsum(size) - size)[text]
+                new = (place > listed * size[text] // 20) & (place <= wanted * size[text] // 20)
+                text, hashes, place = text[new], hashes[new], place[new].astype(np.int32)
+                yield _batch(schema, hashes, ids[block.first + text], groups[block.first + text], size[text], place)
+
+    return find
 
 
 def _shingles_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -240,18 +247,19 @@ def _linked(pairs: DataFrame, index: DataFrame, texts: DataFrame) -> DataFrame:
     return shared_copy(compared.mapInArrow(_verify, "a long, b long"))
 
 
-def _clusters(index: DataFrame) -> DataFrame:
+def _clusters(index: DataFrame, own: DataFrame) -> DataFrame:
     """(id, cluster) of the sets that share a third of their listed shingles with a pivot of the lists, directly or in steps.
 
     Which sets form a cluster decides only where they are compared, never whether.
     """
+    # Each mask orders the ids in another way, and gives the id back when applied again.
+    masks = [F.xxhash64(F.lit(k)) for k in range(PIVOTS)]
     pivots = index.groupBy("shingle").agg(F.array_distinct(F.array(*[
-        F.min(F.struct(F.xxhash64("id", F.lit(k)).alias("o"), "id", "n")) for k in range(PIVOTS)
-    ])).alias("pivots"))
-    met = index.join(shared_copy(pivots), "shingle").select("id", "n", F.explode("pivots").alias("p"))
-    near = (met.where("id <> p.id").groupBy(F.col("id").alias("a"), F.col("p.id").alias("b"))
-            .agg(F.count("*").alias("lists"), F.max(F.greatest("n", "p.n")).alias("n")).where("12 * lists >= n"))
-    return connected_components(near.select("a", "b")).withColumnRenamed("component", "cluster")
+        F.min(F.col("id").bitwiseXOR(mask)).bitwiseXOR(mask) for mask in masks])).alias("pivots"))
+    met = index.join(shared_copy(pivots), "shingle").select(F.col("id").alias("a"), "n", F.explode("pivots").alias("b"))
+    near = met.where("a <> b").groupBy("a", "b").agg(F.count("*").alias("lists"), F.first("n").alias("n")).where("12 * lists >= n")
+    near = near.join(own.select(F.col("id").alias("b"), F.col("n").alias("n_b")), "b").where("12 * lists >= n_b")
+    return connected_components(shared_copy(near.select("a", "b"))).withColumnRenamed("component", "cluster")
 
 
 def _open_lists(index: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -278,6 +286,7 @@ def _remaining_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
         return ENOUGH.format(overlap=overlap, x="n_a", y="n")
 
     def with_frequency(lists):
+        lists = shared_copy(lists)
         spread = lists.select("shingle", "group").distinct().groupBy("shingle").count()
         frequent = spread.where(F.col("count") > FREQUENT).select("shingle", F.lit(True).alias("frequent"))
         return lists.join(shared_copy(frequent), "shingle", "left")
@@ -287,12 +296,18 @@ def _remaining_pairs(lists: DataFrame, texts: DataFrame) -> DataFrame:
     marked = with_frequency(lists)
     pairs = _pairs_in_lists(marked.where("frequent is null"), possible)
 
-    # With a twentieth of frequent shingles or less, a set shares a rarer listed one with each of its partners. The
-    # others are listed under all their shingles: they share a rare one, or consist of frequent ones almost wholly.
-    heavy = marked.where("frequent").groupBy("id", "group", "n").count().where("25 * count > n").select("id", "group")
-    whole = texts.join(small_side(heavy), "id").mapInArrow(_all_shingles, "shingle long, id long, group long, n long, place int")
-    marked = shared_copy(with_frequency(whole))
-    pairs = pairs.union(_pairs_in_lists(marked.where("frequent is null"), possible))
+    # Linked sets differ in a fifth of their shingles at most, and share the other listed ones. If fewer than those are
+    # frequent in one of the two, they share a rarer one. Sets with more frequent ones are listed further and meet again.
+    for listed, wanted in zip(LISTED, LISTED[1:]):
+        frequent = marked.where("frequent").drop("frequent")
+        heavy = small_side(frequent.groupBy("id", "group", "n").count().where(f"20 * count > {listed - 4} * n").select("id", "group"))
+        further = texts.join(heavy, "id").mapInArrow(
+            _further_shingles(listed, wanted), "shingle long, id long, group long, n long, place int")
+        again = frequent.join(heavy.select("id"), "id", "left_semi").select(*further.columns)
+        marked = with_frequency(again.union(further))
+        pairs = pairs.union(_pairs_in_lists(marked.where("frequent is null"), possible))
+
+    # With all shingles listed, sets that share no rare one consist of frequent ones almost wholly.
     common = marked.where("frequent").groupBy("id", "n").count().where("5 * count >= 4 * n").select("id")
     # Here the first shared shingle is enough: nothing before it is in both sets.
     first = f"{enough('n_a - place_a')} and {enough('n - place')}"
@@ -319,7 +334,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     index = listed.join(shared_copy(shared), "shingle").distinct().join(own, "set").select("shingle", "id", "n", "place")
     index = shared_copy(index)
 
-    clusters = shared_copy(_clusters(index))
+    clusters = shared_copy(_clusters(index, own))
     within = _links_in_clusters(own, clusters, texts)
     across = _linked(_remaining_pairs(_open_lists(index, clusters), texts), index, texts)
     groups = connected_components(within.select(F.col("id").alias("a"), F.col("reached").alias("b")).union(across))

@@ -64,6 +64,24 @@ def test_equals_all_pairs(spark, monkeypatch, frequent, pivots, part):
     assert sorted(tuple(r) for r in similar_documents(df).collect()) == brute_force(docs)
 
 
+def test_sets_with_common_passages_are_listed_only_as_far_as_needed(spark, monkeypatch):
+    """Documents that are made of common passages by a quarter find their partners without listing all their shingles."""
+    monkeypatch.setattr(module, "FREQUENT", 3)
+    copies, kept = [], module.shared_copy
+    monkeypatch.setattr(module, "shared_copy", lambda df: copies.append(kept(df)) or copies[-1])
+    rng = random.Random(15)
+    passages = [[f"p{k}c{w}" for w in range(20)] for k in range(12)]
+    texts = []
+    for _ in range(30):
+        words = sum(rng.sample(passages, 3), []) + [f"w{rng.randrange(10**6)}" for _ in range(120)]
+        texts += [" ".join(words), " ".join(words[:-9] + [f"w{rng.randrange(10**6)}" for _ in range(9)])]
+    docs = list(enumerate(texts))
+    found = similar_documents(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.collect()) == brute_force(docs)
+    listed = max(c.where("place >= n div 4").count() for c in copies if {"shingle", "group", "place"} <= set(c.columns))
+    assert 0 < listed < sum(n for _, n, _, _ in brute_force(docs)) / 4
+
+
 def test_links_within_a_group(spark):
     """The ends of a chain are in one group, but not linked; a copy counts as a document of its own."""
     words = [f"w{k}" for k in range(104)]

@@ -14,6 +14,9 @@ from stemline.workspace import is_dir, run_folder, total_bytes
 # A side of a join is broadcast up to this size on disk; compressed, it is several times smaller than in memory.
 BROADCAST_BYTES = 8 << 20
 
+# Spark's option to delete a query's shuffle files when it ends, not when the frame is garbage collected.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of a named table inside a folder of ``<name>.parquet`` tables."""
@@ -32,14 +35,25 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, **options) ->
     return reader.parquet(path) if is_dir(spark, path) else reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
+def _write_copy(df: DataFrame) -> str:
+    """Write a frame into a new folder; nothing else needs the shuffle files behind it, so they go at once."""
+    path = run_folder(df.sparkSession, "kept")
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    return path
+
+
 def shared_copy(df: DataFrame) -> DataFrame:
     """Compute a frame once, as a Parquet table in the session's shared work folder, and read it from there.
 
     Later steps neither repeat the work nor depend on the executors that did it.
     """
-    path = run_folder(df.sparkSession, "kept")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_write_copy(df))
 
 
 def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -48,8 +62,7 @@ def small_side(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     A larger one is joined by shuffling; as a table it has one row per key and a shuffle of its own, so Spark
     splits the other side's hot keys.
     """
-    path = run_folder(df.sparkSession, "kept")
-    df.write.parquet(path)
+    path = _write_copy(df)
     kept = df.sparkSession.read.schema(df.schema).parquet(path)
     return F.broadcast(kept) if total_bytes(df.sparkSession, path) <= max_bytes else kept
 

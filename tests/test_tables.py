@@ -2,11 +2,13 @@
 
 import math
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
 
 from stemline.plans import generation, keyed, landed, messages
+from stemline.sources.tables import SHUFFLE_CLEANUP, shared_copy
 
 
 def test_generated_readings_laws(spark, sf001):
@@ -177,3 +179,15 @@ def test_landing_with_keyed_sink(spark, sf001):
     distinct_ok = landed_rows.where(F.col("_corrupt_record").isNull()).select(
         "topic", "kafka_partition", "msg_offset").distinct().count()
     assert table.count() == distinct_ok
+
+
+def test_shared_copy_leaves_no_shuffle_files(spark):
+    """Files that only served to compute a copy are gone once it is written, and the session's setting is as before."""
+    def shuffle_files():
+        blocks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllBlocks()
+        return {b for b in re.findall(r"shuffle_\d+_\d+_\d+", blocks.mkString(" "))}
+
+    before, setting = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP)
+    copy = shared_copy(spark.range(1000).groupBy((F.col("id") % 10).alias("k")).count())
+    assert shuffle_files() <= before and spark.conf.get(SHUFFLE_CLEANUP) == setting
+    assert {r["count"] for r in copy.collect()} == {100}

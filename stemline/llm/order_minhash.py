@@ -10,8 +10,11 @@ a plain MinHash: moving passages around changes the fingerprint.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from stemline.llm.words import Block, mix, word_blocks
 
 SLOTS, WORDS, CHOSEN = 64, 2, 2
 DIGITS = 4  # hexadecimal digits of a slot
+SLICE_BYTES = 3 << 20  # text of a batch that is worked on at once; a row with more is worked on by itself
 PLACE_BITS = np.uint64(28)  # for the position of a k-mer in its text; the rest orders the k-mers
 SEEDS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**64, (2, SLOTS), np.uint64) | np.uint64(1)
 
@@ -76,21 +80,40 @@ def fingerprints_of(texts: pa.Array) -> list[str]:
     return out
 
 
+def _slices(columns: tuple[pa.Array, ...]) -> Iterator[list[pa.Array]]:
+    """Consecutive rows of the columns with at most about SLICE_BYTES of text; an empty batch is one slice."""
+    sizes = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in columns)
+    ends = np.cumsum(sizes)
+    first = last = 0
+    while first < len(ends) or not last:
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + SLICE_BYTES, "right")))
+        yield [c.slice(first, last - first) for c in columns]
+        first = last
+
+
+def fingerprint_columns(*columns: pa.Array) -> pa.Array:
+    """Row by row, the fingerprints of the columns' texts; equal texts of a slice are worked on once."""
+    out = []
+    for part in _slices(columns):
+        coded = pa.chunked_array([c.cast(pa.large_string()) for c in part]).combine_chunks()
+        coded = coded.fill_null("").dictionary_encode()
+        found = pa.array(fingerprints_of(coded.dictionary), pa.string()).take(coded.indices)
+        rows, n = len(part[0]), len(part)
+        turned = np.arange(rows * n).reshape(n, rows).T.ravel()  # column by column to row by row
+        out.append(pa.ListArray.from_arrays(np.arange(0, rows * n + 1, n, dtype=np.int32), found.take(pa.array(turned))))
+    return pa.concat_arrays(out)
+
+
 def fingerprints(*texts: Column) -> Column:
     """Fingerprints of one or more text columns, as an array in their order.
 
     Texts with equal words have equal fingerprints; null and empty texts count as texts without words. A text
-    that occurs several times in a batch, in any of the columns, is worked on once.
+    that occurs several times in nearby rows, in any of the columns, is worked on once.
     """
 
     @F.arrow_udf("array<string>")
     def find(*columns: pa.Array) -> pa.Array:
-        coded = pa.chunked_array([c.cast(pa.large_string()) for c in columns]).combine_chunks()
-        coded = coded.fill_null("").dictionary_encode()
-        found = pa.array(fingerprints_of(coded.dictionary), pa.string()).take(coded.indices)
-        rows, n = len(columns[0]), len(columns)
-        turned = np.arange(rows * n).reshape(n, rows).T.ravel()  # column by column to row by row
-        return pa.ListArray.from_arrays(np.arange(0, rows * n + 1, n, dtype=np.int32), found.take(pa.array(turned)))
+        return fingerprint_columns(*columns)
 
     return find(*texts)
 

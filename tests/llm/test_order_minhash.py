@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from stemline.llm import order_minhash
 from stemline.llm.order_minhash import SLOTS, fingerprints, fingerprints_of, likeness
 
 
@@ -45,3 +46,20 @@ def test_columns_and_odd_rows(spark):
     assert out[0].f[0] == out[1].f[0] and out[3].near == out[4].near == 1.0 and out[0].near == 0.0
     assert [r.f for r in out] == [fingerprints_of(pa.array(list(r))) for r in rows]
     assert df.limit(0).select(fingerprints(F.col("text"))).count() == 0
+
+
+def test_texts_at_once_do_not_grow_with_the_batch(monkeypatch):
+    texts = [f"{k} " * 5000 for k in range(1000, 2000)]
+    columns = pa.array(texts), pa.array(texts[1:] + [None])
+    sizes = []
+
+    def noted(part):
+        sizes.append(part.nbytes)
+        return fingerprints_of(part)
+
+    monkeypatch.setattr(order_minhash, "fingerprints_of", noted)
+    found = order_minhash.fingerprint_columns(*columns)
+    assert max(sizes) < 4e6 < sum(c.nbytes for c in columns) / 10
+    assert len(found) == len(texts)
+    for k in (0, 500, 999):
+        assert found[k].as_py() == fingerprints_of(pa.array([c[k].as_py() for c in columns]))

ingest_messages_with_declared_schema: parse messages while landing them

Symptom: Landing a batch went through three passes: parse and cache it, look whether it has rows, and write it from the cache.
Evidence: The check for rows filled the whole cache, in the slowest stage; a second stage read the cache again to write it.
Fix: A batch that is only landed is parsed as it is written, without a cache. Whether it has any payload is seen from its first messages, before the parse.
Effect: at 1 GB of input CPU 753 -> 609 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 2.54 GB, longest task 42 -> 45 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3315 -> 2884 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 27.69 -> 15.16 GB, longest task 63 -> 54 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 667 -> 676 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.54 GB, longest task 39 -> 56 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,11 +23,14 @@ BatchFn = Callable[[DataFrame, int], None]
 _SCHEMA = "_TABLE_SCHEMA"
 
 
-def skip_empty(fn: BatchFn) -> BatchFn:
-    """Wrap a batch function so that an empty micro-batch writes and reports nothing."""
+def skip_empty(fn: BatchFn, rows: Callable[[DataFrame], DataFrame] = lambda df: df) -> BatchFn:
+    """Wrap a batch function so that an empty micro-batch writes and reports nothing.
+
+    ``rows`` picks the rows that count, if not all do.
+    """
 
     def run(df: DataFrame, batch_id: int) -> None:
-        if df.isEmpty():
+        if rows(df).isEmpty():
             return
         fn(df, batch_id)
 
@@ -53,17 +56,21 @@ def for_each_batch(stream: DataFrame, fn: BatchFn, checkpoint: str, trigger: dic
     return w.start()
 
 
-def transformed(fn: BatchFn, transform: Callable[[DataFrame], DataFrame]) -> BatchFn:
+def transformed(fn: BatchFn, transform: Callable[[DataFrame], DataFrame], keep: bool = True) -> BatchFn:
     """A batch function applied to ``transform(batch)`` instead of the raw batch.
 
     Stateless per-record work (parsing, scoring) placed here runs on the
     micro-batch as a table, so it can be spread over all cores even when the
     source delivers a batch in few partitions. The transformed batch is kept
     (memory, then disk) while ``fn`` runs, so the empty-batch check and the
-    write do not compute it twice.
+    write do not compute it twice. A function that reads its batch only once
+    needs no kept copy: ``keep=False``.
     """
 
     def run(df: DataFrame, batch_id: int) -> None:
+        if not keep:
+            fn(transform(df), batch_id)
+            return
         out = transform(df).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fn(out, batch_id)
@@ -73,12 +80,13 @@ def transformed(fn: BatchFn, transform: Callable[[DataFrame], DataFrame]) -> Bat
     return run
 
 
-def partition_writer(path: str, stamp: bool = True) -> BatchFn:
+def partition_writer(path: str, stamp: bool = True, may_be_empty: bool = True) -> BatchFn:
     """Append a non-empty batch to a Parquet folder, one ``batch_id=<n>`` partition per batch.
 
     The batch's own partition is overwritten (dynamic partition overwrite),
     so a replayed batch replaces its earlier attempt instead of adding rows.
-    ``stamp`` adds ``landed_at``, the time the batch was written.
+    ``stamp`` adds ``landed_at``, the time the batch was written. Batches known
+    to have rows are not checked for them with ``may_be_empty=False``.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
@@ -92,7 +100,7 @@ def partition_writer(path: str, stamp: bool = True) -> BatchFn:
             .parquet(path)
         )
 
-    return skip_empty(write)
+    return skip_empty(write) if may_be_empty else write
 
 
 def create_table(spark: SparkSession, root: str, schema: str) -> str:

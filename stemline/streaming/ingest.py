@@ -6,6 +6,8 @@ batch) and a checkpoint, so a restart resumes after the last committed batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,14 +16,16 @@ from pyspark.sql.types import StructType
 from stemline.config import LABEL, PAYLOAD_TO_KEYED
 from stemline.functions.payload import CORRUPT, READING
 from stemline.operators.keyed import latest_per_key
-from stemline.operators.records import landed_messages, rename_columns, whole_messages, with_row_id
+from stemline.operators.records import landed_messages, message_values, rename_columns, whole_messages, with_row_id
 from stemline.sources.sinks import check_output_owner
 from stemline.streaming.batches import (
+    BatchFn,
     batch_table_writer,
     create_table,
     for_each_batch,
     partition_writer,
     read_batches,
+    skip_empty,
     table_exists,
     transformed,
 )
@@ -32,6 +36,11 @@ KEYED_MESSAGE_COLUMNS = (
 )
 
 
+def _land_parsed(path: str, parse: Callable[[DataFrame], DataFrame]) -> BatchFn:
+    """Parse each batch while it is written. Whether it has any payload is seen from the messages, before the parse."""
+    return skip_empty(transformed(partition_writer(path, may_be_empty=False), parse, keep=False), message_values)
+
+
 def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None,
                   keyed_sink: str | None = None, schema: StructType = READING) -> StreamingQuery:
     """Land a message stream as parsed readings appended to a Parquet folder.
@@ -47,12 +56,11 @@ def ingest_stream(messages: DataFrame, path: str, checkpoint: str, trigger: dict
     keyed by ``row_id``; the batch is parsed once and kept for both writes.
     """
     check_output_owner(messages.sparkSession, path, checkpoint)
-    land = partition_writer(path)
     if keyed_sink is None:
-        return for_each_batch(messages, transformed(land, lambda df: landed_messages(df, schema)), checkpoint, trigger)
+        return for_each_batch(messages, _land_parsed(path, lambda df: landed_messages(df, schema)), checkpoint, trigger)
     if not table_exists(messages.sparkSession, keyed_sink):
         raise FileNotFoundError(f"keyed table {keyed_sink} does not exist")
-    upsert_rows = batch_table_writer(keyed_sink, writer=checkpoint)
+    land, upsert_rows = partition_writer(path), batch_table_writer(keyed_sink, writer=checkpoint)
 
     def both(parsed: DataFrame, batch_id: int) -> None:
         land(parsed, batch_id)
@@ -68,7 +76,7 @@ def ingest_whole_messages(messages: DataFrame, schema: StructType, path: str, ch
     Batches, checkpoint and corrupt payloads are treated as in ``ingest_stream``.
     """
     check_output_owner(messages.sparkSession, path, checkpoint)
-    return for_each_batch(messages, transformed(partition_writer(path), lambda df: whole_messages(df, schema)), checkpoint, trigger)
+    return for_each_batch(messages, _land_parsed(path, lambda df: whole_messages(df, schema)), checkpoint, trigger)
 
 
 def keyed_rows(messages: DataFrame) -> DataFrame:

@@ -41,6 +41,22 @@ def test_landing_restart_adds_nothing(spark, feed):
         ingest.ingest_stream(_stream(spark, path), f"{d}/landed", f"{d}/other-ck")
 
 
+def test_landing_keeps_no_copy_of_a_batch(spark, monkeypatch):
+    """Batches are parsed as they are written, and those without any payload write nothing."""
+    kept = []
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda df, *level: kept.append(df) or df)
+    d = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up payloads: missing and blank ones in one file; a reading that comes twice, a corrupt one and a missing one in another.
+    for name, values in {"a": [None, " "], "b": ['{"flower": "x"}', '{"flower": "x"}', "{", None]}.items():
+        rows = [("t", 0, 1, None, value, None) for value in values]
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{d}/feed/{name}")
+    ingest.ingest_stream(_stream(spark, f"{d}/feed/*"), f"{d}/landed", f"{d}/ck").awaitTermination()
+    landed = spark.read.parquet(f"{d}/landed")
+    assert sorted((r.value, r.flower, r._corrupt_record) for r in landed.collect()) == [
+        ("{", None, "{"), ('{"flower": "x"}', "x", None), ('{"flower": "x"}', "x", None)]
+    assert landed.select("batch_id").distinct().count() == 1 and not kept
+
+
 def test_replayed_batch_rewrites_its_own_partition(spark):
     from stemline.streaming.batches import partition_writer
 
